@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from livetally.operators.changelog import union_all
+
 MONEY = "decimal(15,2)"
 TOTAL = "decimal(38,2)"
 
@@ -43,6 +44,10 @@ class Relation:
     def feed(self) -> str:
         return f"{self.name}_feed"
 
+    def schema(self, columns: Sequence[str] | None = None) -> str:
+        """The names and types of some of its columns, or of all."""
+        return ", ".join(f"{name} {self.fields[name]}" for name in columns or self.fields)
+
     def tag(self, rows: DataFrame) -> DataFrame:
         """Mark rows as this relation's, so that they can share a frame with those of the others."""
         return rows.selectExpr(f"'{self.name}' AS relation", "*")
@@ -124,11 +129,6 @@ class ForeignKey(NamedTuple):
 FOREIGN_KEYS = (ForeignKey(CUSTOMER, ORDER, "o_custkey"), ForeignKey(ORDER, LINEITEM, "l_orderkey"))
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """Stack frames by column name; a column that a frame lacks is null in its rows."""
-    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
-
-
 class Book(NamedTuple):
     """One DataFrame per relation, batch or streaming."""
 
@@ -147,6 +147,10 @@ class Book(NamedTuple):
     def map(self, change: Callable[[DataFrame, Relation], DataFrame]) -> Book:
         return Book(*map(change, self, RELATIONS))
 
+    def tagged(self) -> DataFrame:
+        """All rows in one frame, which ``untag`` takes apart again."""
+        return union_all(self.map(lambda rows, relation: relation.tag(rows)))
+
 
 @dataclass(frozen=True)
 class RevenueView:

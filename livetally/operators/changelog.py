@@ -7,7 +7,8 @@ includes the weight, such as the revenue that a row adds or takes back.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,11 @@ WEIGHT = "weight"
 _COPIES_PER_RUN = 100_000
 
 
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """Stack frames by column name; a column that a frame lacks is null in its rows."""
+    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
+
+
 def sum_by(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """The sums of ``columns`` per key, under the same names."""
     return rows.groupBy(*keys).agg(*(F.expr(f"sum({name}) AS {name}") for name in columns))

@@ -3,34 +3,40 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from livetally.model import union_all
+from livetally.operators.changelog import union_all
 from livetally.settings import MAX_BROADCAST_KEYS
 from livetally.storage.scratch import materialize
 
 
 class KeySet:
-    """The distinct integer keys of some one-column frames, computed and measured once."""
+    """The distinct integer keys of some one-column frames, computed and counted on first use."""
 
     def __init__(self, *frames: DataFrame):
-        keys = materialize(union_all(frame.toDF("_key") for frame in frames).distinct())
-        measures = keys.selectExpr("count(_key)", "nvl(min(_key), 0)", "nvl(max(_key), -1)")
-        self.count, self._lowest, self._highest = measures.first()
-        fits = self.count <= MAX_BROADCAST_KEYS.of(keys.sparkSession)
-        self._keys = F.broadcast(keys) if fits else keys
+        self._frames = frames
 
-    def on(self, column: str) -> Callable[[DataFrame], DataFrame]:
-        """A transformation that keeps the rows whose ``column`` is in the set.
+    def on(self, key: str) -> Callable[[DataFrame], DataFrame]:
+        """A transformation that keeps the rows for which the SQL expression ``key`` is in the set.
 
         The keys' range goes down to the Parquet scan. A set that is small enough is broadcast, so
         that the table is not shuffled.
         """
 
         def narrow(rows: DataFrame) -> DataFrame:
-            in_range = rows.where(f"{column} >= {self._lowest} AND {column} <= {self._highest}")
-            return in_range.join(self._keys, F.expr(f"{column} = _key"), "left_semi")
+            keys, lowest, highest = self._measured
+            in_range = rows.where(f"{key} >= {lowest} AND {key} <= {highest}")
+            return in_range.join(keys, F.expr(f"{key} = _key"), "left_semi")
 
         return narrow
+
+    @cached_property
+    def _measured(self) -> tuple[DataFrame, int, int]:
+        keys = materialize(union_all(frame.toDF("_key") for frame in self._frames).distinct())
+        measures = keys.selectExpr("count(_key)", "nvl(min(_key), 0)", "nvl(max(_key), -1)")
+        count, lowest, highest = measures.first()
+        fits = count <= MAX_BROADCAST_KEYS.of(keys.sparkSession)
+        return F.broadcast(keys) if fits else keys.hint("merge"), lowest, highest

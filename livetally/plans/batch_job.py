@@ -51,5 +51,5 @@ def order_revenue_batch_job(
 ) -> DataFrame:
     """Restore the archived feeds as change files and publish the revenue result from them."""
     files = ChangeFiles.under(scratch_dir(spark, "change-files"))
-    files.land(spark, tables_dir)
+    files.restore(spark, tables_dir)
     return publish_order_revenue(spark, files, output_dir, view)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import datetime, timedelta
 from typing import NamedTuple
@@ -15,7 +15,7 @@ from livetally.functions.times import moment_literal
 from livetally.model import DEFAULT_VIEW, GROUP, LINEITEM, Book, Relation, RevenueView
 from livetally.operators.changelog import WEIGHT, net, sum_by
 from livetally.operators.joins import join_children
-from livetally.plans.revenue import CUSTOMER_KEY, ORDER_DETAILS, PER_ORDER, with_revenue
+from livetally.plans.revenue import CUSTOMER_KEY, ORDER_DETAILS, Grain, priced
 from livetally.sources.logs import read_book
 
 # What turns the result named "old" into the one named "new", for a row of their comparison.
@@ -33,11 +33,15 @@ class Scenario(NamedTuple):
     revenue: str = "revenue"
 
 
-def compare_results(book: Book, first: Scenario, second: Scenario) -> DataFrame:
+def compare_results(
+    book: Book, first: Scenario, second: Scenario, order_columns: Sequence[str] = ORDER_DETAILS
+) -> DataFrame:
     """The groups in which two scenarios' results differ. The book's lines must have ``revenue``.
 
-    Each scenario gives ``<name>_revenue`` and ``<name>_n_live``, null where it lacks the group.
+    A group is an order key with the values of its ``order_columns``. Each scenario gives
+    ``<name>_revenue`` and ``<name>_n_live``, null where it lacks the group.
     """
+    grain = Grain(order=tuple(order_columns))
     scenarios = (first, second)
     names = [first.name, second.name]
 
@@ -48,7 +52,7 @@ def compare_results(book: Book, first: Scenario, second: Scenario) -> DataFrame:
                 f"if({s.condition(relation)}, {s.revenue}, 0) AS {s.name}_amount" for s in scenarios
             ]
         counted = rows.where(" OR ".join(f"({s.condition(relation)})" for s in scenarios))
-        return counted.selectExpr(*PER_ORDER.identity(relation), *values)
+        return counted.selectExpr(*grain.identity(relation), *values)
 
     def each(template: str) -> list[str]:
         return [template.format(name) for name in names]
@@ -57,28 +61,25 @@ def compare_results(book: Book, first: Scenario, second: Scenario) -> DataFrame:
     customers = customers.groupBy("c_custkey").agg(*map(F.expr, each("sum({0}) AS {0}_customer")))
     orders = (
         join_children(customers, orders, CUSTOMER_KEY)
-        .groupBy(F.expr("o_orderkey AS l_orderkey"), *ORDER_DETAILS)
+        .groupBy(F.expr("o_orderkey AS l_orderkey"), *order_columns)
         .agg(*map(F.expr, each("sum({0} * {0}_customer) AS {0}_order")))
     )
     lines = sum_by(lines, ["l_orderkey"], [*names, *each("{0}_amount")])
     both = orders.join(lines, "l_orderkey").selectExpr(
-        *GROUP,
+        "l_orderkey",
+        *order_columns,
         *each("if({0}_order * {0} > 0, {0}_order * {0}_amount, NULL) AS {0}_revenue"),
         *each("if({0}_order * {0} > 0, {0}_order * {0}, NULL) AS {0}_n_live"),
     )
     return both.where(" IS DISTINCT FROM ".join(each("({0}_revenue, {0}_n_live)")))
 
 
-def _with_revenue(book: Book) -> Book:
-    return book._replace(lines=with_revenue(book.lines))
-
-
 def order_revenue_cutoff_move(
     spark: SparkSession, tables_dir: str, view: RevenueView = DEFAULT_VIEW, days: int = 7
 ) -> DataFrame:
     """List the inserts, updates and deletes that move the result's cut-off ``days`` forward."""
     moved = replace(view, cutoff=view.cutoff + timedelta(days=days))
-    book = _with_revenue(read_book(spark, tables_dir))
+    book = priced(read_book(spark, tables_dir))
     changes = compare_results(
         book, Scenario("old", view.condition), Scenario("new", moved.condition)
     )
@@ -100,7 +101,7 @@ def late_change_restatement(
         only=f"arrived_at < {close} OR changed_at < {close}",
     )
     return compare_results(
-        _with_revenue(book.map(view.select)),
+        priced(book.map(view.select)),
         Scenario("reported", lambda relation: "in_time"),
         Scenario("restated"),
     )
@@ -113,7 +114,7 @@ def order_revenue_reconcile(
     book = read_book(spark, tables_dir).map(view.select)
     identities = book.map(lambda changes, relation: net(changes, relation.core))
     return compare_results(
-        _with_revenue(identities),
+        priced(identities),
         Scenario("maintained"),
         Scenario("recomputed", lambda relation: f"{WEIGHT} > 0", weight="1", revenue=LINE_REVENUE),
     )

@@ -2,25 +2,60 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from dataclasses import asdict
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 
-from livetally.model import (
-    DEFAULT_VIEW,
-    GROUP,
-    RELATIONS,
-    RESULT_SCHEMA,
-    Book,
-    Relation,
-    RevenueView,
-    union_all,
-)
-from livetally.operators.changelog import net
-from livetally.operators.lookup import KeySet
-from livetally.plans.comparisons import ACTION, Scenario, compare_results
-from livetally.plans.revenue import PER_ORDER, Grain
-from livetally.session import run_together
-from livetally.sources.logs import ARRIVAL_DAY, read_book
-from livetally.storage.scratch import scratch_dir
-from livetally.storage.tables import NetTable, UpsertTable
+from livetally.functions.times import moment_literal
+from livetally.model import DEFAULT_VIEW, GROUP, Book, RevenueView
+from livetally.plans.maintained import changed_totals, result_table
+from livetally.sources.logs import read_book
+from livetally.storage.folders import NumberedFolders
+from livetally.storage.job_folder import Batch, JobFolder
+from livetally.storage.scratch import scratch_dir, scratch_scope
+
+# A day's batch has the day's ordinal for its number, as ``date.toordinal`` counts.
+_FIRST_DAY = "DATE '0001-01-01'"
+
+
+def _end_of(day: date) -> str:
+    return moment_literal(datetime.combine(day, time.max))
+
+
+def _split_by_day(spark: SparkSession, records: DataFrame) -> dict[int, Book]:
+    """Each day's signed records, cut apart in one pass so that no day reads another's."""
+    path = f"{scratch_dir(spark, 'days')}/records"
+    records.write.partitionBy("day").parquet(path)
+    reader = spark.read.schema(records.drop("day").schema)
+    days = NumberedFolders(spark, path, label="day").numbers()
+    return {day: Book.untag(reader.parquet(f"{path}/day={day}")) for day in days}
+
+
+def order_revenue_daily_merge(
+    spark: SparkSession,
+    tables_dir: str,
+    output_dir: str | None = None,
+    view: RevenueView = DEFAULT_VIEW,
+    last_day: date = date.max,
+) -> DataFrame:
+    """Merge each new day's changes into the stored result, and list what all merges so far did.
+
+    A day is merged once. While records are still arriving, set ``last_day`` to the last full day.
+    """
+    folder = JobFolder(spark, output_dir, "daily-merge", **asdict(view))
+    result = result_table(folder)
+    pending = f"arrived_at <= {_end_of(last_day)}"
+    if (finished := result.last_batch()) > 0:
+        pending += f" AND arrived_at > {_end_of(date.fromordinal(finished))}"
+
+    # Copies of a record share its arrival day, so no day can repeat a record of an earlier one.
+    book = read_book(spark, tables_dir, [f"datediff(arrived_at, {_FIRST_DAY}) + 1 AS day"], pending)
+    with scratch_scope():
+        for day, changes in _split_by_day(spark, book.map(view.select).tagged()).items():
+            result.merge(changed_totals(changes, Batch(folder, day)), day)
+
+    days = result.changes.batches.numbers()
+    return result.changes.read_batches(days, numbered=True).selectExpr(
+        f"date_add({_FIRST_DAY}, batch - 1) AS merge_day", *GROUP, "action", "revenue", "n_live"
+    )

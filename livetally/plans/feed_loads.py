@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from livetally.functions.money import LINE_REVENUE
-from livetally.model import CUSTOMER, LINEITEM, ORDER, RELATIONS, Relation, union_all
+from livetally.model import CUSTOMER, LINEITEM, ORDER, RELATIONS, Relation
+from livetally.operators.changelog import union_all
 from livetally.session import run_together
 from livetally.sources.change_lines import decode_lines, malformed, parse_lines
 from livetally.sources.feeds import FEED_ORIGIN, read_feed
@@ -83,6 +86,7 @@ def feed_strict_load(
             table.append(records.join(missing, "delivery", "left_semi"), last_batch + 1)
         return table.read().selectExpr(f"'{relation.feed}' AS source", "delivery")
 
-    stored = union_all(run_together(spark, load, RELATIONS)).groupBy("source", "delivery").count()
+    tables = run_together(spark, (partial(load, relation) for relation in RELATIONS))
+    stored = union_all(tables).groupBy("source", "delivery").count()
     report = verdicts.join(stored, ["source", "delivery"], "left")
     return report.selectExpr(*verdicts.columns, "nvl(count, 0) AS n_loaded")

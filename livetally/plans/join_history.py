@@ -6,21 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from livetally.functions.money import LINE_REVENUE
-from livetally.model import (
-    DEFAULT_VIEW,
-    GROUP,
-    LINEITEM,
-    ORDER,
-    TOTAL,
-    Book,
-    RevenueView,
-    union_all,
-)
-from livetally.operators.changelog import WEIGHT, latest, sum_by
+from livetally.model import CUSTOMER, DEFAULT_VIEW, GROUP, LINEITEM, ORDER, TOTAL, Book, RevenueView
+from livetally.operators.changelog import WEIGHT, latest, union_all
 from livetally.plans.replay import BY_ARRIVAL, positioned
-from livetally.plans.revenue import LINE_DETAILS
+from livetally.plans.revenue import LINE_DETAILS, priced
 from livetally.sources.logs import read_book
-from livetally.storage.scratch import materialize
 
 
 def _positioned_book(spark: SparkSession, tables_dir: str, view: RevenueView) -> Book:
@@ -60,20 +50,20 @@ def parent_delete_impact(
     spark: SparkSession, tables_dir: str, view: RevenueView = DEFAULT_VIEW
 ) -> DataFrame:
     """Show the orders, line items and revenue that each customer or order delete withdrew."""
-    customers, orders, lines = _positioned_book(spark, tables_dir, view)
-    record = ["relation_rank", "change_id"]
-    withdrawn = materialize(BY_ARRIVAL.order_changes(customers, orders).where("deletes"))
-    effects = BY_ARRIVAL.join_lines(withdrawn, lines).effects()
-    per_order = sum_by(
-        effects.where(f"relation_rank != {LINEITEM.rank}"),
-        [*record, "l_orderkey"],
-        [WEIGHT, "revenue"],
+    book = priced(_positioned_book(spark, tables_dir, view))
+    effects = BY_ARRIVAL.effects(book.customers, BY_ARRIVAL.order_steps(book))
+    withdrawals = effects.where(f"deletes AND relation_rank != {LINEITEM.rank}").selectExpr(
+        "relation_rank",
+        "change_id",
+        WEIGHT,
+        "revenue",
+        f"if(relation_rank = {CUSTOMER.rank}, -n_orders, int({WEIGHT} != 0)) AS n_orders",
     )
-    # Every delete gets a row, also one that withdrew nothing.
-    deletes = [parents.where("deletes").selectExpr(*record) for parents in (customers, orders)]
-    impact = union_all([per_order, *deletes]).groupBy(F.expr(BY_ARRIVAL.source), "change_id")
+    # An order delete that finds no lines has no effect, but gets its row as well.
+    deletes = book.orders.where("deletes").selectExpr("relation_rank", "change_id")
+    impact = union_all([withdrawals, deletes]).groupBy(F.expr(BY_ARRIVAL.source), "change_id")
     return impact.agg(
-        F.expr(f"count_if({WEIGHT} != 0) AS n_orders"),
+        F.expr("nvl(sum(n_orders), 0) AS n_orders"),
         F.expr(f"nvl(-sum({WEIGHT}), 0) AS n_lines"),
         F.expr("nvl(-sum(revenue), 0) AS revenue_withdrawn"),
     )

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from livetally.functions.times import micros_between
-from livetally.model import DEFAULT_VIEW, FOREIGN_KEYS, RELATIONS, Relation, RevenueView, union_all
-from livetally.operators.changelog import WEIGHT, sum_by
+from livetally.model import DEFAULT_VIEW, FOREIGN_KEYS, RELATIONS, Relation, RevenueView
+from livetally.operators.changelog import WEIGHT, sum_by, union_all
 from livetally.operators.sketches import distinct_over_time, frequent_values, quantiles
 from livetally.sources.logs import (
     ARRIVAL_DAY,

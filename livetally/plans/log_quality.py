@@ -2,20 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from livetally.functions.times import micros_between
-from livetally.model import (
-    CUSTOMER,
-    FOREIGN_KEYS,
-    ORDER,
-    RELATIONS,
-    ForeignKey,
-    Relation,
-    union_all,
-)
-from livetally.operators.changelog import WEIGHT, live, violations
+from livetally.model import CUSTOMER, FOREIGN_KEYS, ORDER, RELATIONS, ForeignKey, Relation
+from livetally.operators.changelog import WEIGHT, live, union_all, violations
 from livetally.operators.joins import join_children
 from livetally.operators.sequences import Sequences
 from livetally.session import run_together
@@ -128,4 +122,4 @@ def unmatched_deletes(spark: SparkSession, tables_dir: str) -> DataFrame:
             "settled_at",
         )
 
-    return union_all(run_together(spark, check, RELATIONS))
+    return union_all(run_together(spark, (partial(check, relation) for relation in RELATIONS)))

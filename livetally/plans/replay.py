@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from livetally.model import RELATIONS, Book, Relation
 from livetally.operators.changelog import WEIGHT
+from livetally.operators.joins import join_children
 from livetally.operators.timeline import JoinTimeline
 from livetally.plans.revenue import CUSTOMER_KEY, ORDER_DETAILS, ORDER_KEY, with_revenue
 from livetally.storage.scratch import materialize
@@ -42,17 +43,14 @@ class Replay:
         )
         return timeline.joined_changes()
 
-    def join_lines(
-        self,
-        order_changes: DataFrame,
-        lines: DataFrame,
-        line_columns: Sequence[str] = (),
-        amounts: Sequence[str] = ("revenue",),
+    def timeline(
+        self, book: Book, line_columns: Sequence[str] = (), amounts: Sequence[str] = ("revenue",)
     ) -> JoinTimeline:
-        """The timeline of ``order_changes`` and positioned line item records."""
+        """The timeline of a positioned book's live orders and their line items."""
+        order_changes = materialize(self.order_changes(book.customers, book.orders))
         return JoinTimeline(
             order_changes.withColumnsRenamed(ORDER_KEY),
-            with_revenue(lines),
+            with_revenue(book.lines),
             "l_orderkey",
             self.position,
             ORDER_DETAILS,
@@ -60,12 +58,45 @@ class Replay:
             amounts,
         )
 
-    def timeline(
-        self, book: Book, line_columns: Sequence[str] = (), amounts: Sequence[str] = ("revenue",)
-    ) -> JoinTimeline:
-        """The timeline of a positioned book's joined lines."""
-        order_changes = materialize(self.order_changes(book.customers, book.orders))
-        return self.join_lines(order_changes, book.lines, line_columns, amounts)
+    def order_steps(self, book: Book) -> DataFrame:
+        """How each order and line item record moves what is held for a customer, live or not.
+
+        The book must be positioned and priced. The steps are the joined lines' ``weight`` and
+        ``revenue``, and ``n_orders``: the number of order keys whose lines do not net to 0.
+        """
+        customers = book.customers.select("c_custkey").distinct()
+        orders = join_children(customers, book.orders, CUSTOMER_KEY, "left_semi")
+        timeline = JoinTimeline(
+            orders.withColumnsRenamed(ORDER_KEY),
+            book.lines,
+            "l_orderkey",
+            self.position,
+            parent_columns=["o_custkey"],
+            amounts=["revenue"],
+        )
+        steps = timeline.running_totals().selectExpr(
+            "o_custkey",
+            *self.position,
+            f"{WEIGHT}_change AS {WEIGHT}",
+            "revenue_change AS revenue",
+            f"int({WEIGHT} != 0) - int({WEIGHT} != {WEIGHT}_change) AS n_orders",
+        )
+        return materialize(steps)
+
+    def effects(self, customers: DataFrame, order_steps: DataFrame) -> DataFrame:
+        """The ``weight``, ``revenue`` and ``n_orders`` that each record adds to the whole result.
+
+        Orders are summed up to their customer first, so a customer's record costs one row however
+        many orders it moves.
+        """
+        timeline = JoinTimeline(
+            customers.withColumnsRenamed(CUSTOMER_KEY),
+            order_steps,
+            "o_custkey",
+            self.position,
+            amounts=["revenue", "n_orders"],
+        )
+        return timeline.effects()
 
 
 def positioned(records: DataFrame, relation: Relation) -> DataFrame:

@@ -10,7 +10,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from livetally.functions.money import LINE_REVENUE
 from livetally.functions.times import moment_literal
@@ -43,6 +44,16 @@ def with_revenue(lines: DataFrame) -> DataFrame:
     return with_amount(lines, "revenue", LINE_REVENUE)
 
 
+def priced(book: Book) -> Book:
+    """The book with ``revenue`` on its line items."""
+    return book._replace(lines=with_revenue(book.lines))
+
+
+def by_revenue() -> list[Column]:
+    """The order of the shipping-priority report: highest revenue first, then oldest order."""
+    return [F.desc("revenue"), F.asc("o_orderdate"), F.asc("l_orderkey"), F.asc("o_shippriority")]
+
+
 @dataclass(frozen=True)
 class Grain:
     """The columns of each relation that a result needs besides the order key."""

@@ -2,24 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from livetally.functions.money import EXACT_LINE_REVENUE
 from livetally.model import DEFAULT_VIEW, GROUP, TOTAL, RevenueView
 from livetally.operators.changelog import retractable_sum, with_amount
 from livetally.operators.joins import live_join
 from livetally.operators.ranking import top
-from livetally.plans.revenue import CUSTOMER_KEY, ORDER_KEY, with_revenue
+from livetally.plans.revenue import CUSTOMER_KEY, ORDER_KEY, by_revenue, with_revenue
 from livetally.sources.plain import read_plain_book
 from livetally.storage.published import publish_table
 
 
-def by_revenue() -> list[Column]:
-    """The order of the shipping-priority report: highest revenue first, then oldest order."""
-    return [F.desc("revenue"), F.asc("o_orderdate"), F.asc("l_orderkey"), F.asc("o_shippriority")]
-
-
 def _joined_lines(spark: SparkSession, tables_dir: str, view: RevenueView) -> DataFrame:
     # Parents are unique here and few lines find one, so it pays to join before summing.
     customers, orders, lines = read_plain_book(spark, tables_dir).map(view.select)

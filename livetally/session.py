@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
@@ -18,25 +18,27 @@ def build_session(
     master: str | None = None,
     options: Mapping[str, str] | None = None,
 ) -> SparkSession:
-    """A session for the jobs. Without ``master`` it runs where ``spark-submit`` sends it."""
-    builder = SparkSession.builder.appName(app_name).config(map=dict(options or {}))
+    """A session without a web page. Without ``master`` it runs where ``spark-submit`` sends it."""
+    builder = SparkSession.builder.appName(app_name)
+    builder = builder.config(map={"spark.ui.enabled": "false", **(options or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def fork_session(spark: SparkSession, options: Mapping[str, str]) -> SparkSession:
-    """A session with the settings of ``spark`` plus ``options``; ``spark`` stays as it is."""
+def fork_session(spark: SparkSession, defaults: Mapping[str, str]) -> SparkSession:
+    """A new session with the settings of ``spark``, and ``defaults`` for those that it lacks."""
     fork = spark.newSession()
     inherited = fork.conf.getAll
-    for key, value in {**spark.conf.getAll, **options}.items():
+    for key, value in {**defaults, **spark.conf.getAll}.items():
         if inherited.get(key) != value:
             fork.conf.set(key, value)
     return fork
 
 
-def run_together(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
-    """Run a Spark action for each of a few items at once, so that none leaves the cluster idle."""
+def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Run a few independent Spark actions at once, so that none leaves the cluster idle."""
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
         return [task.result() for task in running]

@@ -18,11 +18,15 @@ class Setting(NamedTuple):
 # Ordered work on one key is cut into slices of about this many rows.
 SLICE_ROWS = Setting("spark.livetally.sliceRows", 65_536)
 
-# A stream join spreads a key over many tasks once one batch brings it this many children.
-HOT_KEY_ROWS = Setting("spark.livetally.hotKeyRows", 20_000)
-
 # Lookups in stored state broadcast at most this many keys, and shuffle beyond that.
 MAX_BROADCAST_KEYS = Setting("spark.livetally.maxBroadcastKeys", 10_000_000)
 
-# State partitions of a new streaming job; 0 means one per core of the cluster.
-STATE_PARTITIONS = Setting("spark.livetally.statePartitions", 0)
+# Stored orders are looked up by key once they take this many times the space of a batch's changes.
+# Below that the batch touches much of the state, and one pass over all of it is cheaper.
+LOOKUP_RATIO = Setting("spark.livetally.lookupRatio", 16)
+
+# A stream takes about this many bytes of each input per batch; 0 takes all that has arrived.
+BATCH_BYTES = Setting("spark.livetally.batchBytes", 0)
+
+# A stream looks for new files this often until it is stopped; with 0 it ends when it has caught up.
+POLL_SECONDS = Setting("spark.livetally.pollSeconds", 0)

@@ -2,25 +2,31 @@
 
 from __future__ import annotations
 
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from livetally.model import RELATIONS, Book, Relation, RevenueView
+from livetally.model import RELATIONS, Book, RevenueView
 from livetally.session import run_together
 from livetally.sources.change_lines import parse_book
 from livetally.sources.feeds import read_feed
 from livetally.sources.files import stream_files
-from livetally.storage.folders import NumberedFolders
+from livetally.storage.folders import Location, NumberedFolders
 
 # The column that says where a line came from.
 FILE_ORIGIN = ("file",)
 
 _TEXT_SCHEMA = "raw_line string"
 
+# A restored drop notes its last delivery in this file, which Spark's readers skip.
+_DELIVERY_NOTE = "_last_delivery"
+_BEFORE_ANY_DELIVERY = -(1 << 32)
+
 # Readers drop a byte order mark at the start of a file. Where one belongs to the first line
 # itself, a second mark in front keeps that line as it was.
-_LANDED_LINE = """if(
+_RESTORED_LINE = """if(
     monotonically_increasing_id() = shiftleft(bigint(spark_partition_id()), 33)
         AND startswith(raw_line, '\\uFEFF'),
     concat('\\uFEFF', raw_line),
@@ -44,22 +50,37 @@ class ChangeFiles(NamedTuple):
         reader = spark.read.schema(_TEXT_SCHEMA).option("recursiveFileLookup", True)
         return parse_book(Book(*(_with_file(reader.text(path)) for path in self)), view)
 
-    def stream(
-        self, spark: SparkSession, view: RevenueView, batch_bytes: int | None = None
-    ) -> DataFrame:
-        """As ``read``, but a stream that takes about ``batch_bytes`` of each input at a time."""
-        texts = (stream_files(spark, path, "text", _TEXT_SCHEMA, batch_bytes) for path in self)
+    def stream(self, spark: SparkSession, view: RevenueView) -> DataFrame:
+        """As ``read``, but a stream of the files that are there and of those to come."""
+        texts = (stream_files(spark, path, "text", _TEXT_SCHEMA) for path in self)
         return parse_book(Book(*map(_with_file, texts)), view)
 
-    def land(self, spark: SparkSession, tables_dir: str, deliveries: str = "true") -> None:
-        """Restore archived feeds as one more drop of files; ``deliveries`` is a SQL condition."""
-
-        def land_feed(relation: Relation) -> None:
-            lines = read_feed(spark, tables_dir, relation).where(deliveries)
-            drops = NumberedFolders(spark, self[relation.rank], label="drop")
-            drops.commit_next(lines.selectExpr(_LANDED_LINE).write.text)
-
-        run_together(spark, land_feed, RELATIONS)
+    def restore(
+        self, spark: SparkSession, tables_dir: str, last_delivery: int | None = None
+    ) -> None:
+        """Write the archived feeds' new deliveries, up to ``last_delivery``, as a drop of files."""
+        feeds = (read_feed(spark, tables_dir, relation) for relation in RELATIONS)
+        if last_delivery is not None:
+            feeds = (feed.where(f"delivery <= {last_delivery}") for feed in feeds)
+        run_together(spark, (partial(_restore, feed, path) for feed, path in zip(feeds, self)))
+
+
+def _restore(feed: DataFrame, path: str) -> None:
+    """Add a drop with the deliveries that follow the last drop's, and note how far it goes."""
+    spark = feed.sparkSession
+    drops = NumberedFolders(spark, path, label="drop")
+    restored = _BEFORE_ANY_DELIVERY
+    if (last_drop := drops.last()) >= 0:
+        restored = int(Location(spark, f"{drops.folder(last_drop)}/{_DELIVERY_NOTE}").read_text())
+
+    def write(folder: str) -> None:
+        written = Observation()
+        lines = feed.where(f"delivery > {restored}")
+        lines = lines.observe(written, F.expr(f"nvl(max(delivery), {restored}) AS last"))
+        lines.selectExpr(_RESTORED_LINE).write.text(folder)
+        Location(spark, f"{folder}/{_DELIVERY_NOTE}").write_text(str(written.get["last"]))
+
+    drops.commit(last_drop + 1, write)
 
 
 def _with_file(text: DataFrame) -> DataFrame:

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from livetally.functions.fields import format_field, parse_field, split_fields
-from livetally.model import CUSTOMER, RELATIONS, Book, Relation, RevenueView, union_all
-from livetally.operators.changelog import WEIGHT
+from livetally.model import CUSTOMER, RELATIONS, Book, Relation, RevenueView
+from livetally.operators.changelog import WEIGHT, union_all
 
 
 class MalformedLineError(ValueError):

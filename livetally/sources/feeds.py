@@ -9,13 +9,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from livetally.model import Relation
+from livetally.operators.changelog import WEIGHT
 from livetally.sources.files import read_table, stream_table
 
-FEED_SCHEMA = "line_id bigint, delivery int, raw_line string"
-
 # The columns that say where in its feed a line came from.
 FEED_ORIGIN = ("line_id", "delivery")
 
+_ORIGIN_SCHEMA = "line_id bigint, delivery int"
+FEED_SCHEMA = f"{_ORIGIN_SCHEMA}, raw_line string"
+
+
+def record_schema(relation: Relation) -> str:
+    """The columns of a feed's decoded lines."""
+    return f"{_ORIGIN_SCHEMA}, {relation.schema()}, op string, {WEIGHT} int"
+
 
 def read_feed(spark: SparkSession, tables_dir: str, relation: Relation) -> DataFrame:
     return read_table(spark, tables_dir, relation.feed, FEED_SCHEMA)

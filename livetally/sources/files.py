@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from livetally.settings import BATCH_BYTES
+from livetally.storage.folders import Location
+
 # By default a file stream skips files that are a week older than the newest it has seen.
 _NO_AGE_LIMIT = "36500d"
 
@@ -17,17 +20,17 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, schema: str) ->
     return spark.read.schema(schema).parquet(table_path(tables_dir, name))
 
 
-def stream_files(
-    spark: SparkSession, path: str, file_format: str, schema: str, batch_bytes: int | None = None
-) -> DataFrame:
-    """The files at or under ``path`` as a stream, about ``batch_bytes`` at a time if given."""
+def stream_files(spark: SparkSession, path: str, file_format: str, schema: str) -> DataFrame:
+    """The file at ``path``, or the files under it, as a stream."""
     reader = spark.readStream.format(file_format).schema(schema)
     reader = reader.options(recursiveFileLookup=True, maxFileAge=_NO_AGE_LIMIT)
-    if batch_bytes:
+    if batch_bytes := BATCH_BYTES.of(spark):
         reader = reader.option("maxBytesPerTrigger", batch_bytes)
-    # A file stream refuses the path of a single file, but takes a pattern that matches it.
-    parent, separator, name = path.rstrip("/").rpartition("/")
-    return reader.load(f"{parent}{separator}{{{name}}}")
+    if Location(spark, path).is_file():
+        # A file stream refuses the path of a single file, but takes a pattern that matches it.
+        parent, separator, name = path.rpartition("/")
+        path = f"{parent}{separator}{{{name}}}"
+    return reader.load(path)
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, schema: str) -> DataFrame:

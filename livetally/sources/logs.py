@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from livetally.model import RELATIONS, Book, Relation, RevenueView, union_all
+from livetally.model import Book, Relation
 from livetally.operators.changelog import WEIGHT
 from livetally.sources.files import read_table, stream_table
 
@@ -24,9 +24,8 @@ ARRIVAL_DAY = "date(arrived_at) AS arrival_day"
 
 
 def log_schema(relation: Relation) -> str:
-    fields = ", ".join(f"{name} {sql_type}" for name, sql_type in relation.fields.items())
     envelope = "change_id bigint, changed_at timestamp_ntz, arrived_at timestamp_ntz, op string"
-    return f"{envelope}, {fields}"
+    return f"{envelope}, {relation.schema()}"
 
 
 def read_log(spark: SparkSession, tables_dir: str, relation: Relation) -> DataFrame:
@@ -47,20 +46,20 @@ def is_usable(relation: Relation) -> str:
     return " AND ".join(f"{name} IS NOT NULL" for name in relation.core)
 
 
-def _signed(log: DataFrame, relation: Relation, extra: Sequence[str]) -> DataFrame:
+def signed_records(log: DataFrame, relation: Relation, extra: Sequence[str] = ()) -> DataFrame:
+    """The usable records: ``change_id``, the ``extra`` and core columns, and ``weight``."""
     weight = f"if({DELETES}, -1, 1) AS {WEIGHT}"
     return log.where(is_usable(relation)).selectExpr("change_id", *extra, *relation.core, weight)
 
 
 def signed_changes(log: DataFrame, relation: Relation, extra: Sequence[str] = ()) -> DataFrame:
-    """Each usable change once: ``change_id``, the ``extra`` and core columns, and ``weight``.
+    """The ``signed_records`` of a batch log, each change once.
 
-    Repeats are told by ``change_id``, never by content, because inserting, deleting and inserting
-    one row again are three changes.
+    Repeats are told by ``change_id``, never by content alone, because inserting, deleting and
+    inserting one row again are three changes.
     """
-    signed = _signed(log, relation, extra)
-    # A stream remembers only the ids. In a batch, distinct() lets later filters reach the scan.
-    return signed.dropDuplicates(["change_id"]) if signed.isStreaming else signed.distinct()
+    # Unlike dropDuplicates() on the id, distinct() lets later filters reach the scan.
+    return signed_records(log, relation, extra).distinct()
 
 
 def read_changes(
@@ -75,23 +74,3 @@ def read_book(
     """The signed changes of all three logs, from the records that meet the SQL ``only``."""
     logs = Book.of(lambda relation: read_log(spark, tables_dir, relation).where(only))
     return logs.map(lambda log, relation: signed_changes(log, relation, extra))
-
-
-def stream_changes(
-    spark: SparkSession,
-    tables_dir: str,
-    view: RevenueView,
-    extra: Sequence[str] = (),
-    relations: Sequence[Relation] = RELATIONS,
-    only: str = "true",
-) -> DataFrame:
-    """The signed changes of several logs as one stream, each once, with its ``relation``'s name.
-
-    Records outside the view or the SQL condition ``only`` are dropped before they take up state.
-    """
-
-    def records(relation: Relation) -> DataFrame:
-        log = view.select(stream_log(spark, tables_dir, relation), relation).where(only)
-        return relation.tag(_signed(log, relation, extra))
-
-    return union_all(map(records, relations)).dropDuplicates(["relation", "change_id"])

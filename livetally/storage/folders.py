@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import re
+import sys
 import uuid
 from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
+# Stands for the number of the last folder, whichever that is.
+LATEST = sys.maxsize
+
 
 class Location:
     """A path on the file system that Spark would use for it."""
@@ -24,6 +28,9 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self._fs.isFile(self._path)
+
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
@@ -36,8 +43,7 @@ class Location:
         return self._fs.getContentSummary(self._path).getLength()
 
     def rename(self, target: Location) -> None:
-        if target.exists() or not self._fs.rename(self._path, target._path):
-            raise OSError(f"cannot commit {target._path.toString()}; is another run writing there?")
+        target._move_here(self._path)
 
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
@@ -47,15 +53,24 @@ class Location:
             stream.close()
 
     def write_text(self, text: str) -> None:
-        stream = self._fs.create(self._path, False)
+        draft = self._path.suffix(f".{uuid.uuid4().hex}")
+        stream = self._fs.create(draft, False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
+        self._move_here(draft)
+
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)
 
     def remove_at_exit(self) -> None:
         self._fs.deleteOnExit(self._path)
 
+    def _move_here(self, source: object) -> None:
+        if self.exists() or not self._fs.rename(source, self._path):
+            raise OSError(f"cannot commit {self._path.toString()}; is another run writing there?")
+
 
 class NumberedFolders:
     """The folders ``<path>/<label>=<number>``, each written once and never changed.
@@ -70,10 +85,10 @@ class NumberedFolders:
         self.path = path
         self.label = label
 
-    def numbers(self) -> list[int]:
+    def numbers(self, through: int = LATEST) -> list[int]:
         names = Location(self.spark, self.path).child_names()
         matches = (re.fullmatch(rf"{self.label}=([0-9]+)", name) for name in names)
-        return sorted(int(match[1]) for match in matches if match)
+        return sorted(int(match[1]) for match in matches if match and int(match[1]) <= through)
 
     def last(self) -> int:
         """The highest committed number, or -1 if there is none."""

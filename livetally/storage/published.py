@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from livetally.storage.folders import NumberedFolders
+from livetally.storage.folders import LATEST, NumberedFolders
 from livetally.storage.scratch import scratch_dir
 
 
@@ -27,6 +27,16 @@ def current_version(spark: SparkSession, path: str) -> str:
     return published.folder(last)
 
 
+def read_published(
+    spark: SparkSession, path: str, schema: str, through: int = LATEST
+) -> DataFrame:
+    """The last table published under ``path`` up to version ``through``; empty if there is none."""
+    published = versions(spark, path)
+    folders = [published.folder(number) for number in published.numbers(through)[-1:]]
+    rows = spark.read.schema(schema).parquet(*folders)
+    return rows if folders else rows.limit(0)
+
+
 def publish(spark: SparkSession, path: str | None, write: Callable[[str], object]) -> str:
     """Have ``write`` fill the next version, in scratch space without a ``path``; return its folder."""
     return versions(spark, path or scratch_dir(spark, "output")).commit_next(write)

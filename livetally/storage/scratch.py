@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +14,8 @@ from livetally.storage.folders import Location
 
 _SHARED_FOLDER = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[Location] | None] = ContextVar("made_in_scope", default=None)
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -24,14 +29,31 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder that lasts until the application ends."""
+    """A new, empty folder. It lasts to the end of its ``scratch_scope``, or of the application."""
     path = f"{_shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
-    location = Location(spark, path)
-    location.make_folder()
-    location.remove_at_exit()
+    folder = Location(spark, path)
+    folder.make_folder()
+    made = _made_in_scope.get()
+    if made is None:
+        folder.remove_at_exit()
+    else:
+        made.append(folder)
     return path
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside on leaving, so that a long job piles none up."""
+    made: list[Location] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            folder.remove()
+
+
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table and read it back, in ``spark`` if that is given.
 

@@ -6,18 +6,15 @@ changes nothing, and the table can be read as it stood after any batch.
 
 from __future__ import annotations
 
-import sys
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from livetally.operators.changelog import WEIGHT, net
-from livetally.storage.folders import Location, NumberedFolders
-
-LATEST = sys.maxsize
+from livetally.storage.folders import LATEST, Location, NumberedFolders
 
 # A keyed table considers a new snapshot after every few batches. It takes one when the batches
 # since the last have grown to a share of its size, or have become too many to list cheaply.
@@ -35,34 +32,33 @@ def _everything(rows: DataFrame) -> DataFrame:
 class AppendTable:
     """All rows ever appended. A plain Parquet reader or file stream on ``path`` sees them too."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
         self.spark = spark
         self.path = path
-        self.schema = schema
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.batches = NumberedFolders(spark, path)
 
-    def append(self, rows: DataFrame, batch: int) -> None:
+    def append(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Write ``rows`` as ``batch``, unless that is already there, and return what it holds."""
         self.batches.commit(batch, rows.selectExpr(*self.schema.names).write.parquet)
+        return self.read_batches([batch])
 
     def read(self, through: int = LATEST) -> DataFrame:
         """The table as it stood after batch ``through``."""
-        return self.read_batches([n for n in self.batches.numbers() if n <= through])
+        return self.read_batches(self.batches.numbers(through))
 
     def read_batches(self, batches: Sequence[int], numbered: bool = False) -> DataFrame:
         """The rows of some batches; ``numbered`` adds the column ``batch``."""
         reader = self.spark.read.schema(self.schema)
         if numbered:
             reader = reader.option("basePath", self.path)
-        return reader.parquet(*map(self.batches.folder, batches))
+        rows = reader.parquet(*map(self.batches.folder, batches))
+        # Told that there are no rows, the planner drops the joins and unions with them.
+        return rows if batches else rows.limit(0)
 
     def size_in_bytes(self, batches: Sequence[int]) -> int:
         return sum(Location(self.spark, self.batches.folder(n)).size_in_bytes() for n in batches)
 
-    def stream(self) -> DataFrame:
-        Location(self.spark, self.path).make_folder()
-        reader = self.spark.readStream.schema(self.schema)
-        return reader.parquet(self.path, recursiveFileLookup=True)
-
 
 class KeyedTable(ABC):
     """The latest snapshot under ``snapshots/``, merged on reading with the later ``changes/``.
@@ -70,80 +66,102 @@ class KeyedTable(ABC):
     Snapshots leave out deleted rows and are sorted by key, so that lookups can skip most of them.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str]
+    ):
         self.keys = list(keys)
-        self.changes = AppendTable(spark, f"{path}/changes", self._change_schema(schema))
         self.snapshots = AppendTable(spark, f"{path}/snapshots", schema)
+        self.columns = self.snapshots.schema.names
+        self.changes = AppendTable(spark, f"{path}/changes", self._change_schema())
 
     @abstractmethod
     def read(self, through: int = LATEST, narrow: Narrow = _everything) -> DataFrame:
         """One row per key after batch ``through``. ``narrow`` picks keys ahead of the merge."""
 
-    def last_batch(self) -> int:
-        """The last batch written, or -1 if there is none."""
-        return self.changes.batches.last()
+    def last_batch(self, through: int = LATEST) -> int:
+        """The last batch written up to ``through``, or -1 if there is none."""
+        snapshot, pending = self._parts(through)
+        return max(snapshot + pending, default=-1)
+
+    def size_in_bytes(self, through: int = LATEST) -> int:
+        """How much a read of the table after batch ``through`` has to scan."""
+        snapshot, pending = self._parts(through)
+        return self.snapshots.size_in_bytes(snapshot) + self.changes.size_in_bytes(pending)
 
     def compact(self, through: int) -> None:
         """Write the snapshot of batch ``through``; later reads no longer touch older folders."""
         rows = self.read(through).repartitionByRange(*self.keys).sortWithinPartitions(*self.keys)
         self.snapshots.append(rows, through)
 
-    def _change_schema(self, schema: StructType) -> StructType:
-        return schema
+    def _change_schema(self) -> StructType:
+        return self.snapshots.schema
 
     def _parts(self, through: int) -> tuple[list[int], list[int]]:
         """The snapshot to start from, if any, and the batches of changes that follow it."""
-        snapshot = [n for n in self.snapshots.batches.numbers() if n <= through][-1:]
+        snapshot = self.snapshots.batches.numbers(through)[-1:]
         covered = max(snapshot, default=-1)
-        return snapshot, [n for n in self.changes.batches.numbers() if covered < n <= through]
+        return snapshot, [n for n in self.changes.batches.numbers(through) if n > covered]
 
-    def _apply(self, rows: DataFrame, batch: int) -> None:
-        self.changes.append(rows, batch)
+    def _apply(self, rows: DataFrame, batch: int) -> DataFrame:
+        written = self.changes.append(rows, batch)
+        if self._wants_snapshot(batch):
+            self.compact(batch)
+        return written
+
+    def _wants_snapshot(self, batch: int) -> bool:
         snapshot, pending = self._parts(batch)
         if not pending or len(pending) % _SNAPSHOT_CHECK_BATCHES:
-            return
+            return False
+        if len(pending) >= _SNAPSHOT_MAX_BATCHES:
+            return True
         allowance = _SNAPSHOT_SIZE_SHARE * self.snapshots.size_in_bytes(snapshot)
-        if len(pending) >= _SNAPSHOT_MAX_BATCHES or self.changes.size_in_bytes(pending) > allowance:
-            self.compact(batch)
+        return self.changes.size_in_bytes(pending) > allowance
 
 
 class NetTable(KeyedTable):
     """Sums of signed rows: ``weight`` and every other column that is not a key add up."""
 
-    def add(self, rows: DataFrame, batch: int) -> None:
-        self._apply(rows, batch)
+    def add(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Add signed rows as ``batch`` and return them as written."""
+        return self._apply(rows, batch)
 
-    def signed_rows(self, through: int = LATEST) -> DataFrame:
+    def signed_rows(self, through: int = LATEST, narrow: Narrow = _everything) -> DataFrame:
         """Rows that sum to the table, for callers that aggregate them anyway."""
         snapshot, pending = self._parts(through)
         rows = self.changes.read_batches(pending)
-        return rows.unionByName(self.snapshots.read_batches(snapshot)) if snapshot else rows
+        if snapshot:
+            rows = rows.unionByName(self.snapshots.read_batches(snapshot))
+        return narrow(rows) if snapshot or pending else rows
 
     def read(self, through: int = LATEST, narrow: Narrow = _everything) -> DataFrame:
-        amounts = [name for name in self.changes.schema.names if name not in (*self.keys, WEIGHT)]
-        return net(narrow(self.signed_rows(through)), self.keys, amounts)
+        amounts = [name for name in self.columns if name not in (*self.keys, WEIGHT)]
+        return net(self.signed_rows(through, narrow), self.keys, amounts)
 
 
 class UpsertTable(KeyedTable):
-    """The latest row of each key. In ``changes/``, a row marked ``deleted`` is a tombstone."""
+    """The latest row of each key. Its ``changes/`` are also a feed of what each batch did."""
+
+    def merge(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Apply at most one row per key as ``batch``, and return the rows as written.
 
-    def upsert(self, rows: DataFrame, batch: int, deleted: str = "false") -> None:
-        """Replace the keys of ``rows``, one row each; remove those that meet the SQL ``deleted``."""
-        self._apply(rows.selectExpr("*", f"{deleted} AS deleted"), batch)
+        A row whose ``action`` is ``delete`` removes its key. Any other replaces the stored row.
+        """
+        return self._apply(rows, batch)
 
     def read(self, through: int = LATEST, narrow: Narrow = _everything) -> DataFrame:
         snapshot, pending = self._parts(through)
         if not pending:
-            return narrow(self.snapshots.read_batches(snapshot))
+            stored = self.snapshots.read_batches(snapshot)
+            return narrow(stored) if snapshot else stored
         changed = self._latest_changes(pending, narrow)
-        rows = changed.where("NOT deleted").selectExpr(*self.snapshots.schema.names)
+        rows = changed.where("action != 'delete'").selectExpr(*self.columns)
         if not snapshot:
             return rows
         stored = narrow(self.snapshots.read_batches(snapshot))
         return rows.unionByName(stored.join(changed, self.keys, "left_anti"))
 
-    def _change_schema(self, schema: StructType) -> StructType:
-        return StructType([*schema.fields, StructField("deleted", BooleanType())])
+    def _change_schema(self) -> StructType:
+        return StructType([*self.snapshots.schema.fields, StructField("action", StringType())])
 
     def _latest_changes(self, batches: Sequence[int], narrow: Narrow) -> DataFrame:
         if len(batches) == 1:
