@@ -17,9 +17,14 @@ _SHAPES = {
 }
 
 
-def split_fields(line: str) -> str:
-    """The array of a line's fields, without the trailing empty ones."""
-    return f"split(trim(TRAILING '|' FROM {line}), r'\\|')"
+def split_fields(line: str, count: int) -> str:
+    """The array of a line's first ``count`` fields, followed by the rest of the line if any."""
+    return f"split({line}, r'\\|', {count + 1})"
+
+
+def without_empty_end(text: str) -> str:
+    """Some fields, without the trailing empty ones."""
+    return f"trim(TRAILING '|' FROM {text})"
 
 
 def parse_field(text: str, sql_type: str) -> str:

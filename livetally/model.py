@@ -44,6 +44,10 @@ class Relation:
     def feed(self) -> str:
         return f"{self.name}_feed"
 
+    def place(self, column: str) -> int:
+        """Which field of a change line holds ``column``, counted from 0."""
+        return list(self.fields).index(column)
+
     def schema(self, columns: Sequence[str] | None = None) -> str:
         """The names and types of some of its columns, or of all."""
         return ", ".join(f"{name} {self.fields[name]}" for name in columns or self.fields)

@@ -1,18 +1,27 @@
-"""Picking the rows of a few keys out of a large stored table."""
+"""Picking the rows of a few keys out of a large table."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from livetally.operators.changelog import union_all
+from livetally.operators.sizes import is_small
 from livetally.settings import MAX_BROADCAST_KEYS
 from livetally.storage.scratch import materialize
 
 
+class _Keys(NamedTuple):
+    rows: DataFrame
+    lowest: int
+    highest: int
+    fit_a_broadcast: bool
+
+
 class KeySet:
     """The distinct integer keys of some one-column frames, computed and counted on first use."""
 
@@ -27,16 +36,22 @@ class KeySet:
         """
 
         def narrow(rows: DataFrame) -> DataFrame:
-            keys, lowest, highest = self._measured
-            in_range = rows.where(f"{key} >= {lowest} AND {key} <= {highest}")
-            return in_range.join(keys, F.expr(f"{key} = _key"), "left_semi")
+            keys = self._keys
+            in_range = rows.where(f"{key} >= {keys.lowest} AND {key} <= {keys.highest}")
+            wanted = keys.rows.hint("broadcast" if keys.fit_a_broadcast else "merge")
+            return in_range.join(wanted, F.expr(f"{key} = _key"), "left_semi")
 
         return narrow
 
+    def thin_out(self, rows: DataFrame, key: str) -> DataFrame:
+        """Drop rows that a later join on ``key`` would drop, where that saves shuffling them."""
+        if is_small(rows) or not self._keys.fit_a_broadcast:
+            return rows
+        return self.on(key)(rows)
+
     @cached_property
-    def _measured(self) -> tuple[DataFrame, int, int]:
-        keys = materialize(union_all(frame.toDF("_key") for frame in self._frames).distinct())
-        measures = keys.selectExpr("count(_key)", "nvl(min(_key), 0)", "nvl(max(_key), -1)")
+    def _keys(self) -> _Keys:
+        rows = materialize(union_all(frame.toDF("_key") for frame in self._frames).distinct())
+        measures = rows.selectExpr("count(_key)", "nvl(min(_key), 0)", "nvl(max(_key), -1)")
         count, lowest, highest = measures.first()
-        fits = count <= MAX_BROADCAST_KEYS.of(keys.sparkSession)
-        return F.broadcast(keys) if fits else keys.hint("merge"), lowest, highest
+        return _Keys(rows, lowest, highest, count <= MAX_BROADCAST_KEYS.of(rows.sparkSession))

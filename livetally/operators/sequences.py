@@ -1,70 +1,60 @@
 """Running sums and look-ahead along each key's rows, for keys of any size.
 
 A window puts a whole key into one task. Here a key that is too large for that is cut into slices
-at boundaries drawn from a sample. Each slice gets its own window, and a small table of slice totals
+at positions drawn from a sample. Each slice gets its own window, and a small table of slice totals
 carries the sums over from one slice to the next. The sample only balances the work: every choice
-of boundaries gives the same result.
+of cuts gives the same result.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
+from livetally.operators.sizes import estimated_bytes, is_small
 from livetally.settings import SLICE_ROWS
+from livetally.storage.scratch import materialize
 
 _SAMPLES_PER_SLICE = 16
 
-# Beyond this many boundaries the slices grow instead. It bounds all that is collected or broadcast.
-_MAX_BOUNDARIES = 32_768
+# Beyond this many cuts the slices grow instead. It bounds everything that is broadcast here.
+_MAX_CUTS = 16_384
 
-# JSON would otherwise cut timestamps to milliseconds.
-_JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+# A low guess at a row's size in its files, which keeps the sample of a very large input small.
+_BYTES_PER_ROW = 8
 
 Expressions = Mapping[str, str]
 
 
-@dataclass(frozen=True)
-class _Boundaries:
-    """A constant, sorted array of ``count`` places ``(key, position)`` at which slices begin."""
-
-    places: Column
-    count: int
-
-    def slice_of(self, place: Column) -> Column:
-        """The number of boundaries at or before ``place``, by binary search."""
-        steps = [1 << power for power in reversed(range(self.count.bit_length()))]
-
-        def advance(passed: Column, step: Column) -> Column:
-            ahead = passed + step
-            return F.when(F.get(self.places, ahead - 1) <= place, ahead).otherwise(passed)
-
-        return F.aggregate(F.lit(steps), F.lit(0), advance)
-
-
 @dataclass(frozen=True)
 class Sequences:
-    """Rows grouped by ``keys`` and sorted by ``order``, which must have no ties within a key."""
+    """Rows grouped by ``keys`` and sorted by ``order``, which must have no ties within a key.
+
+    ``cuts`` has a row per hot key, with the sorted positions at which its slices begin.
+    """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    boundaries: _Boundaries | None = None
+    cuts: DataFrame | None = None
+    most_cuts: int = 0
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sequences:
-        """Sample ``rows`` for hot keys and decide where to cut them. This runs a Spark job."""
+        """Decide where to cut the hot keys of ``rows``. Unless they are few, this samples them."""
         whole = cls(tuple(keys), tuple(order))
-        return replace(whole, boundaries=whole._find_boundaries(rows))
+        if is_small(rows):
+            return whole
+        cuts = materialize(whole._draw_cuts(rows))
+        most_cuts = cuts.selectExpr("max(size(_cuts))").first()[0]
+        return replace(whole, cuts=cuts, most_cuts=most_cuts) if most_cuts else whole
 
     def refine(self, rows: DataFrame, more_keys: Sequence[str]) -> Sequences:
         """The same order within finer keys, which can only be hot if one of these is."""
         keys = (*self.keys, *more_keys)
-        if self.boundaries is None:
+        if self.cuts is None:
             return Sequences(keys, self.order)
         return Sequences.of(rows, keys, self.order)
 
@@ -77,48 +67,68 @@ class Sequences:
     ) -> DataFrame:
         """Add columns, each given as its name and a SQL expression.
 
-        ``running`` are summed up to and including the row and ``totals`` over the whole key; neither
-        may be null. ``following`` are taken from the key's next row, and are null on its last.
+        ``running`` are summed up to and including the row and ``totals`` over the whole key;
+        neither may be null. ``following`` come from the key's next row, and are null on its last.
         """
         running, totals, following = running or {}, totals or {}, following or {}
-        if self.boundaries is None:
+        if self.cuts is None:
             return rows.selectExpr("*", *self._windows(self.keys, running, totals, following))
 
-        sliced = rows.selectExpr("*", f"{self._place} AS _place")
-        sliced = sliced.withColumn("_slice", self.boundaries.slice_of(F.col("_place")))
-        windows = self._windows([*self.keys, "_slice"], running, totals, following)
-        edges = self._edges(sliced, running, totals, following)
-        same_slice = F.expr(f"{self._is_key('_edge_key')} AND _slice = _edge_slice")
-        joined = sliced.selectExpr("*", *windows, self._ends_slice).join(
-            F.broadcast(edges), same_slice, "left"
-        )
-        return joined.selectExpr(
+        look_ahead = {**following, "_goes_on": "true"}
+        windows = self._windows([*self.keys, "_slice"], running, totals, look_ahead)
+        within = self._sliced(rows, "left").selectExpr("*", *windows)
+        edges = self._edges(self._sliced(rows, "inner"), running, totals, following)
+        same_slice = self._has_key("_edge_key") & F.expr("_slice = _edge_slice")
+        return within.join(F.broadcast(edges), same_slice, "left").selectExpr(
             *rows.columns,
             *(f"{name} + coalesce(_edge_{name}, 0) AS {name}" for name in running),
             *(f"coalesce(_edge_{name}, {name}) AS {name}" for name in totals),
-            *(f"if(_ends_slice, _edge_{name}, {name}) AS {name}" for name in following),
+            *(f"if(_goes_on, {name}, _edge_{name}) AS {name}" for name in following),
         )
 
     @property
-    def _sorted(self) -> str:
-        return ", ".join(self.order)
+    def _key(self) -> str:
+        return f"struct({', '.join(self.keys)})"
 
     @property
-    def _place(self) -> str:
-        return f"struct(struct({', '.join(self.keys)}) AS key, struct({self._sorted}) AS position)"
+    def _position(self) -> str:
+        return f"struct({', '.join(self.order)})"
 
-    @property
-    def _ends_slice(self) -> str:
-        window = f"PARTITION BY {', '.join(self.keys)}, _slice ORDER BY {self._sorted}"
-        return f"lead(true) OVER ({window}) IS NULL AS _ends_slice"
+    def _has_key(self, struct: str) -> Column:
+        return F.expr(" AND ".join(f"{name} <=> {struct}.{name}" for name in self.keys))
 
-    def _is_key(self, struct: str) -> str:
-        return " AND ".join(f"{name} <=> {struct}.{name}" for name in self.keys)
+    def _draw_cuts(self, rows: DataFrame) -> DataFrame:
+        slice_rows = max(
+            SLICE_ROWS.of(rows.sparkSession), estimated_bytes(rows) // (_BYTES_PER_ROW * _MAX_CUTS)
+        )
+        per_slice = min(_SAMPLES_PER_SLICE, slice_rows)
+        # Being a plain filter, the draw sinks down to the scan.
+        drawn = f"pmod(xxhash64({', '.join(self.keys + self.order)}), {slice_rows // per_slice}) = 0"
+        sample = rows.where(drawn).selectExpr(f"{self._key} AS _hot_key", f"{self._position} AS cut")
+        numbered = sample.selectExpr(
+            "*", "row_number() OVER (PARTITION BY _hot_key ORDER BY cut) - 1 AS n"
+        )
+        cuts = numbered.where(f"n > 0 AND n % {per_slice} = 0")
+        cuts = cuts.orderBy(F.xxhash64("_hot_key", "n")).limit(_MAX_CUTS)
+        return cuts.groupBy("_hot_key").agg(F.expr("sort_array(collect_list(cut)) AS _cuts"))
+
+    def _sliced(self, rows: DataFrame, how: str) -> DataFrame:
+        """Add ``_slice``, the number of its key's cuts at or before each row.
+
+        The binary search is spelled out step by step, because Spark compiles plain expressions but
+        interprets lambda functions. An ``inner`` join keeps only the hot keys.
+        """
+        sliced = rows.join(F.broadcast(self.cuts), self._has_key("_hot_key"), how)
+        sliced = sliced.selectExpr("*", f"{self._position} AS _position", "0 AS _slice")
+        for step in (1 << power for power in reversed(range(self.most_cuts.bit_length()))):
+            passed = f"get(_cuts, _slice + {step - 1}) <= _position"
+            sliced = sliced.withColumn("_slice", F.expr(f"_slice + if({passed}, {step}, 0)"))
+        return sliced.drop("_hot_key", "_cuts", "_position")
 
     def _windows(
         self, keys: Sequence[str], running: Expressions, totals: Expressions, following: Expressions
     ) -> list[str]:
-        whole = f"PARTITION BY {', '.join(keys)} ORDER BY {self._sorted}"
+        whole = f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(self.order)}"
         so_far = f"{whole} ROWS UNBOUNDED PRECEDING"
         all_rows = f"{whole} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
         return [
@@ -128,52 +138,20 @@ class Sequences:
         ]
 
     def _edges(
-        self, sliced: DataFrame, running: Expressions, totals: Expressions, following: Expressions
+        self, hot_rows: DataFrame, running: Expressions, totals: Expressions, following: Expressions
     ) -> DataFrame:
-        """What each slice of a hot key needs from the others: at most two rows per boundary."""
-        hot_keys = sliced.sparkSession.range(1, numPartitions=1).select(
-            F.explode(self.boundaries.places["key"]).alias("_hot_key")
-        )
-        is_hot = F.expr(self._is_key("_hot_key"))
-        hot_rows = sliced.join(F.broadcast(hot_keys), is_hot, "left_semi")
+        """What each slice of a hot key needs from the others: at most two rows per cut."""
         summaries = [
             *(f"sum({value}) AS {name}" for name, value in {**running, **totals}.items()),
-            *(f"min_by({value}, _place.position) AS {name}" for name, value in following.items()),
+            *(f"min_by({value}, {self._position}) AS {name}" for name, value in following.items()),
         ]
-        slices = hot_rows.groupBy(F.expr("_place.key AS _edge_key"), "_slice")
-        in_order = "PARTITION BY _edge_key ORDER BY _slice"
-        earlier = f"{in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-        return slices.agg(*map(F.expr, summaries)).selectExpr(
-            "_edge_key",
+        slices = hot_rows.groupBy(*self.keys, "_slice").agg(*map(F.expr, summaries))
+        of_key = f"PARTITION BY {', '.join(self.keys)}"
+        earlier = f"{of_key} ORDER BY _slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        return slices.selectExpr(
+            f"{self._key} AS _edge_key",
             "_slice AS _edge_slice",
             *(f"sum({name}) OVER ({earlier}) AS _edge_{name}" for name in running),
-            *(f"sum({name}) OVER (PARTITION BY _edge_key) AS _edge_{name}" for name in totals),
-            *(f"lead({name}) OVER ({in_order}) AS _edge_{name}" for name in following),
-        )
-
-    def _sample(self, rows: DataFrame, stride: int) -> DataFrame:
-        """The places of one row in ``stride``. Being a plain filter, this sinks down to the scan."""
-        drawn = f"pmod(xxhash64({', '.join(self.keys)}, {self._sorted}), {stride}) = 0"
-        return rows.where(drawn).selectExpr(f"{self._place} AS place")
-
-    def _find_boundaries(self, rows: DataFrame) -> _Boundaries | None:
-        slice_rows = SLICE_ROWS.of(rows.sparkSession)
-        per_slice = min(_SAMPLES_PER_SLICE, slice_rows)
-        stride = slice_rows // per_slice
-
-        key_sizes = self._sample(rows, stride).groupBy("place.key").count()
-        hot_samples = key_sizes.where(f"count > {per_slice}").selectExpr("sum(count)").first()[0]
-        if hot_samples is None:
-            return None
-
-        stride *= math.ceil(hot_samples / (per_slice * _MAX_BOUNDARIES))
-        numbered = self._sample(rows, stride).selectExpr(
-            "place", "row_number() OVER (PARTITION BY place.key ORDER BY place.position) - 1 AS n"
+            *(f"sum({name}) OVER ({of_key}) AS _edge_{name}" for name in totals),
+            *(f"lead({name}) OVER ({of_key} ORDER BY _slice) AS _edge_{name}" for name in following),
         )
-        starts = numbered.where(f"n > 0 AND n % {per_slice} = 0")
-        places = F.to_json(F.expr("sort_array(collect_list(place))"), _JSON_OPTIONS)
-        text, count = starts.agg(places, F.count("*")).first()
-        if not count:
-            return None
-        array_type = ArrayType(starts.schema["place"].dataType)
-        return _Boundaries(F.from_json(F.lit(text), array_type, _JSON_OPTIONS), count)

@@ -13,14 +13,27 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from livetally.operators.changelog import WEIGHT
+from livetally.operators.changelog import WEIGHT, union_all
 from livetally.operators.joins import span_join
+from livetally.operators.lookup import KeySet
 from livetally.operators.sequences import Sequences
 from livetally.storage.scratch import materialize
 
+# A key's changes are matched with each other in blocks of at most this many of each kind.
+_BLOCK_PARENTS = 64
+_BLOCK_CHILDREN = 65_536
+
+# Two clocks run along a key's changes. An epoch passes with every parent change. Ticks pass with
+# every change, at a rate that lets either kind alone fill a block.
+_CLOCKS = {
+    "epoch": "int(is_parent)",
+    "tick": f"if(is_parent, {_BLOCK_CHILDREN // _BLOCK_PARENTS}, 1)",
+}
+_BLOCKS = {"epoch": _BLOCK_PARENTS, "tick": _BLOCK_CHILDREN}
+
 
 class JoinTimeline:
-    """The signed rows of a parent and a child that share the column ``key``, applied in ``order``.
+    """The signed rows of a parent and a child that share the integer ``key``, applied in ``order``.
 
     A parent's *version* is the value of its ``parent_columns``, and a child's identity that of its
     ``child_columns``. Rows of one key may tie in ``order`` only if they are different versions.
@@ -42,14 +55,16 @@ class JoinTimeline:
         self.parent_columns = list(parent_columns)
         self.child_columns = list(child_columns)
         self.sums = [WEIGHT, *amounts]
-        parents = parents.selectExpr(key, *order, *parent_columns, WEIGHT, "true AS is_parent")
-        children = children.selectExpr(
+        self._parents = parents.selectExpr(key, *order, *parent_columns, WEIGHT, "true AS is_parent")
+        self._children = children.selectExpr(
             key, *order, *child_columns, *self.sums, "false AS is_parent"
         )
-        self._changes = parents.unionByName(children, allowMissingColumns=True)
 
     def effects(self) -> DataFrame:
-        """For every change, the weight and amounts that it adds to the join of its key."""
+        """The weight and amounts that each change adds to the join of its key.
+
+        Every parent change has a row. A child change whose parent never comes may have none.
+        """
         return self._by_key.selectExpr(
             self.key,
             *self.order,
@@ -65,30 +80,27 @@ class JoinTimeline:
         ``weight`` and the amounts are the totals just afterwards, and ``<name>_change`` the steps
         by which they got there.
         """
-        changes = self._with_balances(self.parent_columns, self._by_key_once.where("is_parent"))
-        by_parents = changes.selectExpr(
-            self.key,
-            *self.order,
-            *self.parent_columns,
-            *(f"balance * held_{name} AS {name}" for name in self.sums),
-            *(f"{WEIGHT} * held_{name} AS {name}_change" for name in self.sums),
-        )
-        by_children = self._children_with_versions().selectExpr(
-            self.key,
-            *self.order,
-            *self.parent_columns,
-            *(f"balance * held_{name} AS {name}" for name in self.sums),
-            *(f"balance * {name} AS {name}_change" for name in self.sums),
-        )
         moved = " OR ".join(f"{name}_change != 0" for name in self.sums)
-        return by_parents.unionByName(by_children).where(moved)
+        return self._totals(self._stored()).where(moved)
+
+    def switches(self) -> DataFrame:
+        """The ``running_totals`` at which a version's weight rises above 0 or falls back."""
+        turns_sign = f"sign(held_{WEIGHT}) != sign(held_{WEIGHT} - {WEIGHT})"
+        totals = self._totals(self._stored(f"is_parent OR {turns_sign}"))
+        return totals.where(f"({WEIGHT} > 0) != ({WEIGHT} - {WEIGHT}_change > 0)")
 
     def joined_changes(self) -> DataFrame:
         """The change log of the join: each joined row that a change adds or withdraws, signed."""
+        changes = self._stored()
         columns = [self.key, *self.order, *self.parent_columns, *self.child_columns]
         columns.append(f"{WEIGHT} * balance AS {WEIGHT}")
-        by_parents = self._parents_with_held_children().selectExpr(*columns)
-        return by_parents.unionByName(self._children_with_versions().selectExpr(*columns))
+        by_parents = self._parents_with_held_children(changes).selectExpr(*columns)
+        return by_parents.unionByName(self._children_with_versions(changes).selectExpr(*columns))
+
+    @cached_property
+    def _changes(self) -> DataFrame:
+        children = KeySet(self._parents.select(self.key)).thin_out(self._children, self.key)
+        return union_all([self._parents, children])
 
     @cached_property
     def _sequences(self) -> Sequences:
@@ -96,54 +108,66 @@ class JoinTimeline:
 
     @cached_property
     def _by_key(self) -> DataFrame:
-        """Each change with what its key holds by then. ``epoch`` counts the parent changes."""
+        """Each change with the clocks and with what its key holds by then."""
         held = {f"held_{name}": f"if(is_parent, 0, {name})" for name in self.sums}
         return self._sequences.scan(
             self._changes,
-            running={
-                "epoch": "int(is_parent)",
-                "parent_weight": f"if(is_parent, {WEIGHT}, 0)",
-                **held,
-            },
-            totals={"last_epoch": "int(is_parent)"},
+            running={**_CLOCKS, "parent_weight": f"if(is_parent, {WEIGHT}, 0)", **held},
+            totals={f"last_{clock}": step for clock, step in _CLOCKS.items()},
         )
 
-    @cached_property
-    def _by_key_once(self) -> DataFrame:
+    def _stored(self, needed: str = "true") -> DataFrame:
         """``_by_key`` for several readers, without the keys that never have a parent."""
-        return materialize(self._by_key.where("last_epoch > 0"))
-
-    def _with_balances(self, identity: Sequence[str], changes: DataFrame) -> DataFrame:
-        """Add each identity's running weight, and the epoch of its next change."""
+        return materialize(self._by_key.where(f"last_epoch > 0 AND ({needed})"))
+
+    def _totals(self, changes: DataFrame) -> DataFrame:
+        def totals(rows: DataFrame, step: str) -> DataFrame:
+            return rows.selectExpr(
+                self.key,
+                *self.order,
+                *self.parent_columns,
+                *(f"balance * held_{name} AS {name}" for name in self.sums),
+                *(f"{step.format(name)} AS {name}_change" for name in self.sums),
+            )
+
+        versions = self._with_balances(changes.where("is_parent"), self.parent_columns)
+        children = self._children_with_versions(changes, versions)
+        by_parents = totals(versions, f"{WEIGHT} * held_{{}}")
+        return by_parents.unionByName(totals(children, "balance * {}"))
+
+    def _with_balances(self, changes: DataFrame, identity: Sequence[str]) -> DataFrame:
+        """Add each identity's running weight, and the clocks at its next change."""
         return self._sequences.refine(changes, identity).scan(
-            changes, running={"balance": WEIGHT}, following={"next_epoch": "epoch"}
+            changes,
+            running={"balance": WEIGHT},
+            following={f"next_{clock}": clock for clock in _CLOCKS},
         )
 
-    def _spans(
-        self, identity: Sequence[str], changes: DataFrame, first: str, last: str
+    def _with_held(
+        self, changes: DataFrame, balances: DataFrame, identity: Sequence[str], clock: str
     ) -> DataFrame:
-        """The epochs ``first`` to ``last`` for which each change leaves its identity held."""
-        held = self._with_balances(identity, changes).where("balance != 0")
-        return held.selectExpr(
+        """Pair changes with each identity that the other side holds by then, and its ``balance``."""
+        spans = balances.where("balance != 0").selectExpr(
             self.key,
             *identity,
             "balance",
-            f"{first} AS span_first",
-            f"coalesce({last}, last_epoch) AS span_last",
+            f"{clock} + 1 AS held_from",
+            f"coalesce(next_{clock}, last_{clock}) AS held_to",
         )
+        points = changes.drop(*identity)
+        return span_join(spans, points, [self.key], "held_from", "held_to", clock, _BLOCKS[clock])
 
-    def _children_with_versions(self) -> DataFrame:
-        """Each child change with every parent version held at that time and its ``balance``."""
-        children = self._by_key_once.where("NOT is_parent").drop(*self.parent_columns)
+    def _children_with_versions(
+        self, changes: DataFrame, versions: DataFrame | None = None
+    ) -> DataFrame:
+        children = changes.where("NOT is_parent")
         if not self.parent_columns:
             return children.withColumnRenamed("parent_weight", "balance").where("balance != 0")
-        parents = self._by_key_once.where("is_parent")
-        versions = self._spans(self.parent_columns, parents, "epoch", "next_epoch - 1")
-        return span_join(versions, children, [self.key], "span_first", "span_last", "epoch")
-
-    def _parents_with_held_children(self) -> DataFrame:
-        """Each parent change with every child identity held at that time and its ``balance``."""
-        parents = self._by_key_once.where("is_parent").drop(*self.child_columns)
-        children = self._by_key_once.where("NOT is_parent AND epoch < last_epoch")
-        held = self._spans(self.child_columns, children, "epoch + 1", "next_epoch")
-        return span_join(held, parents, [self.key], "span_first", "span_last", "epoch")
+        if versions is None:
+            versions = self._with_balances(changes.where("is_parent"), self.parent_columns)
+        return self._with_held(children, versions, self.parent_columns, "tick")
+
+    def _parents_with_held_children(self, changes: DataFrame) -> DataFrame:
+        children = changes.where("NOT is_parent AND epoch < last_epoch")
+        balances = self._with_balances(children, self.child_columns)
+        return self._with_held(changes.where("is_parent"), balances, self.child_columns, "epoch")

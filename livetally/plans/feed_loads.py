@@ -12,10 +12,10 @@ from livetally.model import CUSTOMER, LINEITEM, ORDER, RELATIONS, Relation
 from livetally.operators.changelog import union_all
 from livetally.session import run_together
 from livetally.sources.change_lines import decode_lines, malformed, parse_lines
-from livetally.sources.feeds import FEED_ORIGIN, read_feed
+from livetally.sources.feeds import FEED_ORIGIN, read_feed, record_schema
+from livetally.storage.job_folder import JobFolder
 from livetally.storage.published import publish_table
-from livetally.storage.scratch import materialize, scratch_dir
-from livetally.storage.tables import AppendTable
+from livetally.storage.scratch import materialize
 
 
 def decode_customer_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -72,18 +72,18 @@ def feed_strict_load(
     ``output_dir``. A run appends, in one commit, the accepted deliveries that the table lacks, so
     loading again adds nothing and a repaired delivery is picked up by the next run.
     """
-    output_dir = output_dir or scratch_dir(spark, "strict-load")
+    folder = JobFolder(spark, output_dir, "strict-load")
     verdicts = materialize(_judge_deliveries(spark, tables_dir))
 
     def load(relation: Relation) -> DataFrame:
-        records = decode_lines(read_feed(spark, tables_dir, relation), relation)
-        table = AppendTable(spark, f"{output_dir}/{relation.name}", records.schema)
+        table = folder.append_table(relation.name, record_schema(relation))
         accepted = verdicts.where(f"source = '{relation.feed}' AND status = 'loaded'")
         last_batch = table.batches.last()
         loaded = table.read(last_batch).select("delivery").distinct()
         missing = accepted.join(loaded, "delivery", "left_anti")
         if not missing.isEmpty():
-            table.append(records.join(missing, "delivery", "left_semi"), last_batch + 1)
+            lines = read_feed(spark, tables_dir, relation).join(missing, "delivery", "left_semi")
+            table.append(decode_lines(lines, relation), last_batch + 1)
         return table.read().selectExpr(f"'{relation.feed}' AS source", "delivery")
 
     tables = run_together(spark, (partial(load, relation) for relation in RELATIONS))

@@ -74,8 +74,7 @@ def order_revenue_tombstones(
 ) -> DataFrame:
     """Give a tombstone for each group that has left the result, with the record that ended it."""
     book = _positioned_book(spark, tables_dir, view)
-    counts = BY_ARRIVAL.timeline(book, amounts=()).running_totals()
-    entries_and_exits = counts.where(f"({WEIGHT} > 0) != ({WEIGHT} - {WEIGHT}_change > 0)")
+    entries_and_exits = BY_ARRIVAL.timeline(book, amounts=()).switches()
     ended = latest(entries_and_exits, GROUP, BY_ARRIVAL.position).where(f"{WEIGHT} <= 0")
     return ended.selectExpr(
         *GROUP,

@@ -11,6 +11,7 @@ from livetally.functions.times import micros_between
 from livetally.model import CUSTOMER, FOREIGN_KEYS, ORDER, RELATIONS, ForeignKey, Relation
 from livetally.operators.changelog import WEIGHT, live, union_all, violations
 from livetally.operators.joins import join_children
+from livetally.operators.lookup import KeySet
 from livetally.operators.sequences import Sequences
 from livetally.session import run_together
 from livetally.sources.logs import ARRIVAL_ORDER, read_changes, source_column
@@ -104,6 +105,9 @@ def unmatched_deletes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     def check(relation: Relation) -> DataFrame:
         changes = read_changes(spark, tables_dir, relation, ["arrived_at"])
+        digest = f"xxhash64({', '.join(relation.core)})"
+        deleted = KeySet(changes.where(f"{WEIGHT} < 0").selectExpr(digest))
+        changes = deleted.thin_out(changes, digest)
         identities = Sequences.of(changes, relation.core, ARRIVAL_ORDER)
         balances = identities.scan(changes, running={"balance": WEIGHT})
         # Each record is a step between "level" and the balance above it. The steps at one level

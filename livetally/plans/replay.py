@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from livetally.model import RELATIONS, Book, Relation
 from livetally.operators.changelog import WEIGHT
-from livetally.operators.joins import join_children
+from livetally.operators.lookup import KeySet
 from livetally.operators.timeline import JoinTimeline
 from livetally.plans.revenue import CUSTOMER_KEY, ORDER_DETAILS, ORDER_KEY, with_revenue
 from livetally.storage.scratch import materialize
@@ -64,8 +64,7 @@ class Replay:
         The book must be positioned and priced. The steps are the joined lines' ``weight`` and
         ``revenue``, and ``n_orders``: the number of order keys whose lines do not net to 0.
         """
-        customers = book.customers.select("c_custkey").distinct()
-        orders = join_children(customers, book.orders, CUSTOMER_KEY, "left_semi")
+        orders = KeySet(book.customers.select("c_custkey")).thin_out(book.orders, "o_custkey")
         timeline = JoinTimeline(
             orders.withColumnsRenamed(ORDER_KEY),
             book.lines,

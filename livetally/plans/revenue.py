@@ -99,12 +99,19 @@ def order_revenue(book: Book, view: RevenueView = DEFAULT_VIEW) -> DataFrame:
     return order_totals(book, view).where("n_live > 0")
 
 
+def order_revenue_current(
+    spark: SparkSession, tables_dir: str, view: RevenueView = DEFAULT_VIEW
+) -> DataFrame:
+    """Compute each order's unshipped revenue after all inserts and deletes in the logs."""
+    return order_revenue(read_book(spark, tables_dir), view)
+
+
 def order_revenue_as_of(
     spark: SparkSession,
     tables_dir: str,
     moment: datetime | None = datetime(2024, 3, 7, 12),
     view: RevenueView = DEFAULT_VIEW,
 ) -> DataFrame:
-    """The result from the log records that had arrived by ``moment``; from all if it is None."""
+    """Rebuild the result from the records that had arrived by ``moment``; from all without one."""
     arrived = "true" if moment is None else f"arrived_at <= {moment_literal(moment)}"
     return order_revenue(read_book(spark, tables_dir, only=arrived), view)

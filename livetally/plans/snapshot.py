@@ -12,12 +12,14 @@ from livetally.operators.ranking import top
 from livetally.plans.revenue import CUSTOMER_KEY, ORDER_KEY, by_revenue, with_revenue
 from livetally.sources.plain import read_plain_book
 from livetally.storage.published import publish_table
+from livetally.storage.scratch import materialize
 
 
 def _joined_lines(spark: SparkSession, tables_dir: str, view: RevenueView) -> DataFrame:
-    # Parents are unique here and few lines find one, so it pays to join before summing.
     customers, orders, lines = read_plain_book(spark, tables_dir).map(view.select)
-    return with_revenue(live_join(live_join(customers, orders, CUSTOMER_KEY), lines, ORDER_KEY))
+    # Few lines find an order here, so it pays to learn the orders' size and to join before summing.
+    open_orders = materialize(live_join(customers, orders, CUSTOMER_KEY).drop("c_mktsegment"))
+    return with_revenue(live_join(open_orders, lines, ORDER_KEY))
 
 
 def _totals(spark: SparkSession, tables_dir: str, view: RevenueView) -> DataFrame:

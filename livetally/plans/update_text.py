@@ -11,7 +11,6 @@ from livetally.functions.money import LINE_REVENUE
 from livetally.functions.result_text import format_result, parse_result
 from livetally.model import DEFAULT_VIEW, GROUP, Book, RevenueView
 from livetally.operators.changelog import WEIGHT, single_steps
-from livetally.operators.joins import join_children
 from livetally.operators.sequences import Sequences
 from livetally.plans.replay import BY_DELIVERY, SIDE_BY_SIDE, positioned
 from livetally.plans.revenue import LINE_DETAILS
@@ -78,11 +77,11 @@ def result_text_compact(
     return publish_table(latest_totals(spark, f"{folder}/text"), output_dir)
 
 
-def _with_turns(feed: DataFrame) -> DataFrame:
-    """Add each line's ``turn``: how far into its delivery it stands."""
-    starts = feed.groupBy("delivery").agg(F.expr("min(line_id) AS first_id"))
-    lines = join_children(starts, feed, {"delivery": "delivery"})
-    return lines.selectExpr(*feed.columns, "line_id - first_id AS turn")
+def _with_turns(parsed: DataFrame, feeds: Book) -> DataFrame:
+    """Add each parsed line's ``turn``: how far into its feed's delivery it stands."""
+    delivery = ["relation", "delivery"]
+    starts = materialize(feeds.tagged().groupBy(*delivery).agg(F.expr("min(line_id) AS first_id")))
+    return parsed.join(starts, delivery).selectExpr(*parsed.columns, "line_id - first_id AS turn")
 
 
 def order_revenue_emission_trace(
@@ -96,9 +95,10 @@ def order_revenue_emission_trace(
     The feeds are read side by side, a line of each in turn. A parent record that moves many line
     items gives a total after each of them. ``emission_no`` numbers the totals of a group.
     """
-    feeds = Book(*map(_with_turns, _read_feeds(spark, tables_dir)))
+    feeds = _read_feeds(spark, tables_dir)
     parsed = materialize(parse_book(feeds, view))
-    timeline = SIDE_BY_SIDE.timeline(book_records(parsed).map(positioned), LINE_DETAILS, amounts=())
+    records = book_records(_with_turns(parsed, feeds)).map(positioned)
+    timeline = SIDE_BY_SIDE.timeline(records, LINE_DETAILS, amounts=())
     steps = materialize(single_steps(timeline.joined_changes()))
     order = [*SIDE_BY_SIDE.position, *LINE_DETAILS, "copy"]
     totals = Sequences.of(steps, GROUP, order).scan(

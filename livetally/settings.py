@@ -15,11 +15,14 @@ class Setting(NamedTuple):
         return int(spark.conf.get(self.key, str(self.default)))
 
 
+# Input below this size is neither sampled for hot keys nor thinned out ahead of a join.
+SMALL_BYTES = Setting("spark.livetally.smallBytes", 4 << 20)
+
 # Ordered work on one key is cut into slices of about this many rows.
 SLICE_ROWS = Setting("spark.livetally.sliceRows", 65_536)
 
-# Lookups in stored state broadcast at most this many keys, and shuffle beyond that.
-MAX_BROADCAST_KEYS = Setting("spark.livetally.maxBroadcastKeys", 10_000_000)
+# Lookups by key broadcast at most this many keys, and shuffle beyond that.
+MAX_BROADCAST_KEYS = Setting("spark.livetally.maxBroadcastKeys", 2_000_000)
 
 # Stored orders are looked up by key once they take this many times the space of a batch's changes.
 # Below that the batch touches much of the state, and one pass over all of it is cheaper.

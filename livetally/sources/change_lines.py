@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from livetally.functions.fields import format_field, parse_field, split_fields
+from livetally.functions.fields import format_field, parse_field, split_fields, without_empty_end
 from livetally.model import CUSTOMER, RELATIONS, Book, Relation, RevenueView
 from livetally.operators.changelog import WEIGHT, union_all
 
@@ -22,12 +22,18 @@ class MalformedLineError(ValueError):
 
 
 def _op(relation: Relation) -> str:
-    """INSERT, DELETE or null for an unknown op, from the array ``_fields``."""
-    if relation is not CUSTOMER:
-        return "if(element_at(_fields, -1) = 'DELETE', 'DELETE', 'INSERT')"
-    place = len(relation.fields)
-    return f"""CASE WHEN size(_fields) != {place + 1} THEN 'INSERT'
-                    WHEN _fields[{place}] IN ('INSERT', 'DELETE') THEN _fields[{place}] END"""
+    """INSERT, DELETE, or null for an unknown op.
+
+    A customer line has an op if exactly one field follows its columns. Any other line deletes if
+    its last field says so, wherever that stands.
+    """
+    if relation is CUSTOMER:
+        rest = without_empty_end(f"get(_fields, {len(relation.fields)})")
+        return f"""CASE WHEN {rest} IN ('INSERT', 'DELETE') THEN {rest}
+                        WHEN nvl({rest}, '') = '' OR contains({rest}, '|') THEN 'INSERT' END"""
+    # The first test only spares most lines the slower second one.
+    deletes = f"contains(raw_line, 'DELETE') AND {without_empty_end('raw_line')} LIKE '%|DELETE'"
+    return f"if({deletes}, 'DELETE', 'INSERT')"
 
 
 def parse_lines(
@@ -38,14 +44,14 @@ def parse_lines(
     ``columns`` must include the core ones and defaults to all. ``bad_column`` names the first thing
     that makes the line malformed, and is null on well-formed lines.
     """
-    wanted = columns or relation.fields
+    places = {name: relation.place(name) for name in columns or relation.fields}
     values = [
-        f"{parse_field(f'get(_fields, {place})', sql_type)} AS {name}"
-        for place, (name, sql_type) in enumerate(relation.fields.items())
-        if name in wanted
+        f"{parse_field(f'get(_fields, {place})', relation.fields[name])} AS {name}"
+        for name, place in places.items()
     ]
     values.append(f"{_op(relation)} AS op")
-    split = lines.selectExpr("*", f"{split_fields('raw_line')} AS _fields")
+    needed = len(relation.fields) if relation is CUSTOMER else max(places.values()) + 1
+    split = lines.selectExpr("*", f"{split_fields('raw_line', needed)} AS _fields")
     # Filters stop at a generator. Pushed below it, each would split and parse the line again.
     parsed = split.selectExpr(*lines.columns, f"inline(array(struct({', '.join(values)})))")
     faults = " ".join(f"WHEN {name} IS NULL THEN '{name}'" for name in (*relation.core, "op"))
@@ -61,8 +67,8 @@ def well_formed(parsed: DataFrame) -> DataFrame:
 
 def malformed(parsed: DataFrame, relation: Relation, origin: Sequence[str]) -> DataFrame:
     """The rejects among parsed lines: their feed, ``origin`` columns, text, and what is wrong."""
-    places = ", ".join(f"'{name}', {place}" for place, name in enumerate(relation.fields))
-    field = f"get({split_fields('raw_line')}, map({places})[bad_column])"
+    places = ", ".join(f"'{name}', {relation.place(name)}" for name in relation.core)
+    field = f"get({split_fields('raw_line', len(relation.fields))}, map({places})[bad_column])"
     return parsed.where("bad_column IS NOT NULL").selectExpr(
         f"'{relation.feed}' AS source",
         *origin,

@@ -15,6 +15,9 @@ from livetally.sources.files import read_table, stream_table
 # The columns that say where in its feed a line came from.
 FEED_ORIGIN = ("line_id", "delivery")
 
+# The order in which one feed's lines apply.
+FEED_ORDER = ("delivery", "line_id")
+
 _ORIGIN_SCHEMA = "line_id bigint, delivery int"
 FEED_SCHEMA = f"{_ORIGIN_SCHEMA}, raw_line string"
 

@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from livetally.operators.changelog import WEIGHT, net
 from livetally.storage.folders import LATEST, Location, NumberedFolders
@@ -22,6 +22,9 @@ _SNAPSHOT_CHECK_BATCHES = 8
 _SNAPSHOT_SIZE_SHARE = 0.25
 _SNAPSHOT_MAX_BATCHES = 256
 
+_BATCH = StructField("batch", IntegerType())
+_ACTION = StructField("action", StringType())
+
 Narrow = Callable[[DataFrame], DataFrame]
 
 
@@ -49,12 +52,14 @@ class AppendTable:
 
     def read_batches(self, batches: Sequence[int], numbered: bool = False) -> DataFrame:
         """The rows of some batches; ``numbered`` adds the column ``batch``."""
-        reader = self.spark.read.schema(self.schema)
+        fields = [*self.schema.fields, _BATCH] if numbered else self.schema.fields
+        reader = self.spark.read.schema(StructType(fields))
+        if not batches:
+            # Told that there are no rows, the planner drops the joins and unions with them.
+            return reader.parquet().limit(0)
         if numbered:
             reader = reader.option("basePath", self.path)
-        rows = reader.parquet(*map(self.batches.folder, batches))
-        # Told that there are no rows, the planner drops the joins and unions with them.
-        return rows if batches else rows.limit(0)
+        return reader.parquet(*map(self.batches.folder, batches))
 
     def size_in_bytes(self, batches: Sequence[int]) -> int:
         return sum(Location(self.spark, self.batches.folder(n)).size_in_bytes() for n in batches)
@@ -161,7 +166,7 @@ class UpsertTable(KeyedTable):
         return rows.unionByName(stored.join(changed, self.keys, "left_anti"))
 
     def _change_schema(self) -> StructType:
-        return StructType([*self.snapshots.schema.fields, StructField("action", StringType())])
+        return StructType([*self.snapshots.schema.fields, _ACTION])
 
     def _latest_changes(self, batches: Sequence[int], narrow: Narrow) -> DataFrame:
         if len(batches) == 1:

@@ -11,7 +11,6 @@ from livetally.model import LINEITEM, RELATIONS, Book, Relation, RevenueView
 from livetally.operators.changelog import WEIGHT, union_all
 from livetally.operators.lookup import KeySet
 from livetally.session import run_together
-from livetally.settings import BATCH_BYTES
 from livetally.sources.logs import signed_records, stream_log
 from livetally.storage.job_folder import Batch, JobFolder
 from livetally.storage.scratch import materialize
@@ -53,12 +52,9 @@ def stream_records(
 ) -> DataFrame:
     """The signed records of some logs as one tagged stream, repeats still included.
 
-    Records outside ``view`` or the SQL condition ``only`` are dropped at the scan. Files may hold
-    records in any order, so a job that applies them ``in_order`` takes all new files at once.
+    Records outside ``view`` or the SQL condition ``only`` are dropped at the scan.
     """
-    session = stream_session(folder)
-    if in_order:
-        session.conf.set(BATCH_BYTES.key, 0)
+    session = stream_session(folder, in_order)
 
     def records(relation: Relation) -> DataFrame:
         wanted = f"({only}) AND {view.condition(relation)}" if view else only

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from livetally.session import fork_session
-from livetally.settings import POLL_SECONDS
+from livetally.settings import BATCH_BYTES, POLL_SECONDS
 from livetally.storage.folders import Location
 from livetally.storage.job_folder import Batch, JobFolder
 from livetally.storage.scratch import scratch_scope
@@ -51,10 +51,17 @@ class RunReport(NamedTuple):
     seconds: float
 
 
-def stream_session(folder: JobFolder) -> SparkSession:
-    """The session in which to open a job's streams. The caller's own settings take precedence."""
+def stream_session(folder: JobFolder, in_order: bool = False) -> SparkSession:
+    """The session in which to open a job's streams. The caller's own settings take precedence.
+
+    Files may hold records in any order, so a job that applies them ``in_order`` gets all new files
+    in one batch.
+    """
     renames = _PLAIN_RENAMES if Location(folder.spark, folder.path).is_posix() else {}
-    return fork_session(folder.spark, {**_STATE_ON_DISK, **renames})
+    session = fork_session(folder.spark, {**_STATE_ON_DISK, **renames})
+    if in_order:
+        session.conf.set(BATCH_BYTES.key, 0)
+    return session
 
 
 def run_flows(folder: JobFolder, *flows: Flow) -> RunReport:

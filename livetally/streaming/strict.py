@@ -19,10 +19,14 @@ from livetally.operators.joins import live_semi_join
 from livetally.plans.maintained import merge_rows, result_table, update_book
 from livetally.plans.revenue import CUSTOMER_KEY, ORDER_DETAILS, ORDER_KEY, Grain
 from livetally.session import run_together
+from livetally.sources.change_lines import book_records, book_rejects, parse_book
+from livetally.sources.feeds import FEED_ORDER, FEED_ORIGIN, stream_feed
 from livetally.sources.logs import ARRIVAL_ORDER
 from livetally.storage.job_folder import Batch, JobFolder
+from livetally.storage.scratch import materialize
 from livetally.streaming.log_streams import apply_changes, stream_records
 from livetally.streaming.revenue_job import write_totals
+from livetally.streaming.runner import Flow, run_flows, stream_session
 
 
 def _held_totals(held: Book, order: Sequence[str], prefix: str) -> DataFrame:
@@ -35,7 +39,7 @@ def _held_totals(held: Book, order: Sequence[str], prefix: str) -> DataFrame:
     )
 
 
-def changed_held_totals(changes: Book, batch: Batch, order: Sequence[str]) -> DataFrame:
+def _changed_totals(changes: Book, batch: Batch, order: Sequence[str]) -> DataFrame:
     """Apply a batch of records in ``order`` to the held rows; give the totals' ``merge_rows``."""
     orders, lines = run_together(
         batch.folder.spark,
@@ -53,6 +57,11 @@ def changed_held_totals(changes: Book, batch: Batch, order: Sequence[str]) -> Da
     return merge_rows(both.where("NOT (old_revenue <=> new_revenue AND old_n_live <=> new_n_live)"))
 
 
+def _upsert(changes: Book, batch: Batch, order: Sequence[str]) -> None:
+    merged = result_table(batch.folder).merge(_changed_totals(changes, batch, order), batch.number)
+    write_totals(merged, batch, valid="action != 'delete'")
+
+
 def order_revenue_strict_stream(
     spark: SparkSession,
     tables_dir: str,
@@ -66,12 +75,30 @@ def order_revenue_strict_stream(
     lands after later ones were applied takes effect then.
     """
     folder = JobFolder(spark, output_dir, "strict-revenue", **asdict(view))
-    result = result_table(folder)
+    records = stream_records(folder, tables_dir, view, extra=["arrived_at"], in_order=True)
+    apply_changes(folder, records, partial(_upsert, order=ARRIVAL_ORDER))
+    return result_table(folder).read()
 
-    def upsert(changes: Book, batch: Batch) -> None:
-        merged = result.merge(changed_held_totals(changes, batch, ARRIVAL_ORDER), batch.number)
-        write_totals(merged, batch, valid="action != 'delete'")
 
-    records = stream_records(folder, tables_dir, view, extra=["arrived_at"], in_order=True)
-    apply_changes(folder, records, upsert)
-    return result.read()
+def order_revenue_strict_feeds(
+    spark: SparkSession,
+    tables_dir: str,
+    output_dir: str | None = None,
+    view: RevenueView = DEFAULT_VIEW,
+) -> DataFrame:
+    """Keep the ``result`` current by liveness from the feeds, whose resent lines carry no id.
+
+    Lines apply by delivery and ``line_id``. Malformed ones go to ``quarantine``.
+    """
+    folder = JobFolder(spark, output_dir, "strict-feed-revenue", **asdict(view))
+    session = stream_session(folder, in_order=True)
+    feeds = Book.of(partial(stream_feed, session, tables_dir))
+
+    def upsert(lines: DataFrame, batch: Batch) -> None:
+        parsed = materialize(lines, spark)
+        rejects = book_rejects(parsed, FEED_ORIGIN)
+        folder.append_table("quarantine", rejects.schema).append(rejects, batch.number)
+        _upsert(book_records(parsed), batch, FEED_ORDER)
+
+    run_flows(folder, Flow(parse_book(feeds, view), upsert))
+    return result_table(folder).read()
