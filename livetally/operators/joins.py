@@ -22,8 +22,11 @@ def join_children(
     would rule that out. Joining on a hash of the key as well gives the join shuffles of its own.
     """
     keys = list(on.values())
-    key_hash = f"hash({', '.join(keys)}) AS _key_hash"
-    parents = parents.withColumnsRenamed(dict(on)).selectExpr("*", key_hash)
+    parents = parents.withColumnsRenamed(dict(on))
+    # Equal keys of different types would hash differently.
+    alike = [key for key in keys if parents.schema[key].dataType == children.schema[key].dataType]
+    key_hash = f"hash({', '.join(alike) or 0}) AS _key_hash"
+    parents = parents.selectExpr("*", key_hash)
     joined = children.selectExpr("*", key_hash).join(parents, [*keys, "_key_hash"], how)
     return joined.drop("_key_hash")
 

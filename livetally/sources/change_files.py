@@ -5,8 +5,7 @@ from __future__ import annotations
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from livetally.model import RELATIONS, Book, RevenueView
 from livetally.session import run_together
@@ -20,10 +19,6 @@ FILE_ORIGIN = ("file",)
 
 _TEXT_SCHEMA = "raw_line string"
 
-# A restored drop notes its last delivery in this file, which Spark's readers skip.
-_DELIVERY_NOTE = "_last_delivery"
-_BEFORE_ANY_DELIVERY = -(1 << 32)
-
 # Readers drop a byte order mark at the start of a file. Where one belongs to the first line
 # itself, a second mark in front keeps that line as it was.
 _RESTORED_LINE = """if(
@@ -66,21 +61,14 @@ class ChangeFiles(NamedTuple):
 
 
 def _restore(feed: DataFrame, path: str) -> None:
-    """Add a drop with the deliveries that follow the last drop's, and note how far it goes."""
-    spark = feed.sparkSession
-    drops = NumberedFolders(spark, path, label="drop")
-    restored = _BEFORE_ANY_DELIVERY
-    if (last_drop := drops.last()) >= 0:
-        restored = int(Location(spark, f"{drops.folder(last_drop)}/{_DELIVERY_NOTE}").read_text())
-
-    def write(folder: str) -> None:
-        written = Observation()
-        lines = feed.where(f"delivery > {restored}")
-        lines = lines.observe(written, F.expr(f"nvl(max(delivery), {restored}) AS last"))
-        lines.selectExpr(_RESTORED_LINE).write.text(folder)
-        Location(spark, f"{folder}/{_DELIVERY_NOTE}").write_text(str(written.get["last"]))
-
-    drops.commit(last_drop + 1, write)
+    """Write the deliveries that ``path`` lacks into one folder, named for the last of them."""
+    Location(feed.sparkSession, path).make_folder()
+    drops = NumberedFolders(feed.sparkSession, path, label="through")
+    if restored := drops.numbers():
+        feed = feed.where(f"delivery > {restored[-1]}")
+    last_delivery = feed.selectExpr("max(delivery)").first()[0]
+    if last_delivery is not None:
+        drops.commit(last_delivery, feed.selectExpr(_RESTORED_LINE).write.text)
 
 
 def _with_file(text: DataFrame) -> DataFrame:

@@ -87,7 +87,7 @@ class NumberedFolders:
 
     def numbers(self, through: int = LATEST) -> list[int]:
         names = Location(self.spark, self.path).child_names()
-        matches = (re.fullmatch(rf"{self.label}=([0-9]+)", name) for name in names)
+        matches = (re.fullmatch(rf"{self.label}=(-?[0-9]+)", name) for name in names)
         return sorted(int(match[1]) for match in matches if match and int(match[1]) <= through)
 
     def last(self) -> int:

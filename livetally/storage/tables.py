@@ -33,7 +33,7 @@ def _everything(rows: DataFrame) -> DataFrame:
 
 
 class AppendTable:
-    """All rows ever appended. A plain Parquet reader or file stream on ``path`` sees them too."""
+    """All rows ever appended. A plain Parquet reader on ``path`` sees them too."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
         self.spark = spark
@@ -61,6 +61,11 @@ class AppendTable:
             reader = reader.option("basePath", self.path)
         return reader.parquet(*map(self.batches.folder, batches))
 
+    def stream(self) -> DataFrame:
+        """The table as a stream, for a job that follows the one that writes it."""
+        reader = self.spark.readStream.schema(self.schema)
+        return reader.parquet(self.path, recursiveFileLookup=True)
+
     def size_in_bytes(self, batches: Sequence[int]) -> int:
         return sum(Location(self.spark, self.batches.folder(n)).size_in_bytes() for n in batches)
 

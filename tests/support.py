@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -81,6 +83,12 @@ def assert_as_defined(result: DataFrame, query: Callable, tables_dir: str | Path
     return rows
 
 
+def physical_plan(frame: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def text_lines(folder: str | Path) -> list[str]:
     """The lines of all part files under ``folder``, in the order of their paths."""
     parts = sorted(Path(folder).rglob("part-*.txt"))

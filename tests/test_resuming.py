@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -13,6 +15,7 @@ from tests.awkward import awkward_tables
 from tests.support import assert_as_defined, run_cases_together, write_tables
 
 PARTS = 3
+MOST_COMMITS_PER_BATCH = 10
 
 # These jobs count on records landing in the order of their arrival; the others take any order.
 IN_ORDER = {
@@ -85,15 +88,19 @@ def resumed_runs(request, spark, as_if_large, crashing, tmp_path_factory):
         crashing.add(output_dir)
         with pytest.raises(Crash):
             run(spark, tables_dir)
-        while output_dir in crashing:
-            try:
+        for _ in range(MOST_COMMITS_PER_BATCH):
+            with suppress(Crash):
                 run(spark, tables_dir)
-            except Crash:
-                continue
-            crashing.remove(output_dir)
+                break
+        else:
+            pytest.fail("the job never got through its batch")
+        crashing.remove(output_dir)
 
         run(as_if_large, write_tables(root / name, third))
+
+        written = set(Path(output_dir).rglob("part-*"))
         run(spark, tables_dir)
+        assert set(Path(output_dir).rglob("part-*")) == written
 
     yield from run_cases_together(request, run_in_parts)
 
