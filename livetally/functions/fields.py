@@ -37,5 +37,6 @@ def parse_field(text: str, sql_type: str) -> str:
 def format_field(value: str, sql_type: str) -> str:
     """A value as a field. The format has no escapes, so separators in text become blanks."""
     if sql_type == "string":
-        return f"coalesce(translate({value}, '|\\r\\n', '   '), '')"
+        for separator in ("|", r"\r", r"\n"):
+            value = f"replace({value}, '{separator}', ' ')"
     return f"coalesce(cast({value} AS string), '')"

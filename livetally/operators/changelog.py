@@ -77,7 +77,7 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
 def single_steps(changes: DataFrame) -> DataFrame:
     """Spell out a weight of n as n rows of weight 1, or of -1, numbered by ``copy`` from 1.
 
-    The copies are made in runs that are spread over tasks first, as one row may stand for very many.
+    The copies are made in runs that are spread over tasks first, as a weight may be huge.
     """
     copies = f"abs(bigint({WEIGHT}))"
     runs = changes.where(f"{WEIGHT} != 0").selectExpr(

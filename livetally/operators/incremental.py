@@ -45,8 +45,10 @@ def join_changes(
     if all_parents.last_batch(batch.previous) < 0:
         return live_join(parents, children, on)
 
-    current = all_parents.read(batch.number, KeySet(children.select(child_key)).on(parent_key))
-    held = all_children.read(batch.previous, KeySet(parents.select(parent_key)).on(child_key))
+    with_new_children = KeySet(children.select(child_key)).at_least(parent_key)
+    of_changed_parents = KeySet(parents.select(parent_key)).at_least(child_key)
+    current = all_parents.read(batch.number, with_new_children)
+    held = all_children.read(batch.previous, of_changed_parents)
     joined = live_join(current, children, on).unionByName(live_join(parents, held, on))
     return net(joined, [column for column in joined.columns if column != WEIGHT])
 
@@ -65,13 +67,13 @@ def set_changes(
     record's ``details``. Inserting a member again or deleting a stranger changes nothing.
     """
     columns = [*identity, *details]
-    changes = latest(records.select(*{*columns, *order}, WEIGHT), identity, order)
+    changes = latest(records.select(*dict.fromkeys([*columns, *order]), WEIGHT), identity, order)
     changes = changes.where(f"{WEIGHT} > 0").selectExpr(*columns, f"1L AS {WEIGHT}")
     members = batch.state(name, changes.schema, columns)
     if members.last_batch(batch.previous) >= 0:
         # Looked up by the whole identity, since one key may own a large share of the members.
         digest = f"xxhash64({', '.join(identity)})"
-        similar = members.read(batch.previous, KeySet(records.selectExpr(digest)).on(digest))
+        similar = members.read(batch.previous, KeySet(records.selectExpr(digest)).at_least(digest))
         replaced = similar.join(records.select(*identity).distinct(), list(identity), "left_semi")
         leaving = replaced.selectExpr(*columns, f"-{WEIGHT} AS {WEIGHT}")
         changes = net(changes.unionByName(leaving), columns)
@@ -84,5 +86,5 @@ def updated_sums(steps: DataFrame, totals: UpsertTable, batch: Batch, lookup: st
     ``lookup`` is an integer SQL expression on the keys, by which the stored rows are found.
     """
     sums = [column for column in steps.columns if column not in totals.keys]
-    stored = totals.read(batch.previous, KeySet(steps.selectExpr(lookup)).on(lookup))
+    stored = totals.read(batch.previous, KeySet(steps.selectExpr(lookup)).exactly(lookup))
     return sum_by(steps.unionByName(stored.selectExpr(*steps.columns)), totals.keys, sums)

@@ -14,44 +14,68 @@ from livetally.operators.sizes import is_small
 from livetally.settings import MAX_BROADCAST_KEYS
 from livetally.storage.scratch import materialize
 
+# Changes mostly touch recent keys and a few old ones. One range would span all that lies between.
+_MAX_RANGES = 16
 
-class _Keys(NamedTuple):
-    rows: DataFrame
+Narrow = Callable[[DataFrame], DataFrame]
+
+
+class _Extent(NamedTuple):
+    n_keys: int
     lowest: int
     highest: int
-    fit_a_broadcast: bool
 
 
 class KeySet:
-    """The distinct integer keys of some one-column frames, computed and counted on first use."""
+    """The distinct integer keys of some one-column frames, computed and counted on first use.
+
+    Its lookups take the table's key as a SQL expression. Ranges of keys go down to the Parquet
+    scan, and a set that is small enough is broadcast, so that the table is not shuffled.
+    """
 
     def __init__(self, *frames: DataFrame):
         self._frames = frames
 
-    def on(self, key: str) -> Callable[[DataFrame], DataFrame]:
-        """A transformation that keeps the rows for which the SQL expression ``key`` is in the set.
+    def exactly(self, key: str) -> Narrow:
+        """A transformation that keeps the rows of a stored table whose ``key`` is in the set."""
+        return lambda rows: self._semi_join(rows.where(self._in_ranges(key)), key)
 
-        The keys' range goes down to the Parquet scan. A set that is small enough is broadcast, so
-        that the table is not shuffled.
-        """
-
-        def narrow(rows: DataFrame) -> DataFrame:
-            keys = self._keys
-            in_range = rows.where(f"{key} >= {keys.lowest} AND {key} <= {keys.highest}")
-            wanted = keys.rows.hint("broadcast" if keys.fit_a_broadcast else "merge")
-            return in_range.join(wanted, F.expr(f"{key} = _key"), "left_semi")
-
-        return narrow
+    def at_least(self, key: str) -> Narrow:
+        """As ``exactly``, but it keeps other rows too where dropping them would not pay."""
+        return lambda rows: (
+            rows if is_small(rows) else self.thin_out(rows.where(self._in_ranges(key)), key)
+        )
 
     def thin_out(self, rows: DataFrame, key: str) -> DataFrame:
         """Drop rows that a later join on ``key`` would drop, where that saves shuffling them."""
-        if is_small(rows) or not self._keys.fit_a_broadcast:
-            return rows
-        return self.on(key)(rows)
+        return rows if is_small(rows) or not self._fits_a_broadcast else self._semi_join(rows, key)
+
+    def _semi_join(self, rows: DataFrame, key: str) -> DataFrame:
+        keys = self._keys.hint("broadcast" if self._fits_a_broadcast else "merge")
+        return rows.join(keys, F.expr(f"{key} = _key"), "left_semi")
+
+    def _in_ranges(self, key: str) -> str:
+        ranges = (f"({key} >= {lowest} AND {key} <= {highest})" for lowest, highest in self._ranges)
+        return " OR ".join(ranges) or "false"
+
+    @property
+    def _fits_a_broadcast(self) -> bool:
+        return self._extent.n_keys <= MAX_BROADCAST_KEYS.of(self._keys.sparkSession)
+
+    @cached_property
+    def _keys(self) -> DataFrame:
+        return materialize(union_all(frame.toDF("_key") for frame in self._frames).distinct())
+
+    @cached_property
+    def _extent(self) -> _Extent:
+        return _Extent(*self._keys.selectExpr("count(_key)", "min(_key)", "max(_key)").first())
 
     @cached_property
-    def _keys(self) -> _Keys:
-        rows = materialize(union_all(frame.toDF("_key") for frame in self._frames).distinct())
-        measures = rows.selectExpr("count(_key)", "nvl(min(_key), 0)", "nvl(max(_key), -1)")
-        count, lowest, highest = measures.first()
-        return _Keys(rows, lowest, highest, count <= MAX_BROADCAST_KEYS.of(rows.sparkSession))
+    def _ranges(self) -> list[tuple[int, int]]:
+        """The lowest and highest key within each of a few equal parts of the whole range."""
+        n_keys, lowest, highest = self._extent
+        if not n_keys:
+            return []
+        part = F.expr(f"width_bucket(_key, {lowest}D, {highest}D, {_MAX_RANGES - 1})")
+        parts = self._keys.dropna().groupBy(part).agg(F.min("_key"), F.max("_key"))
+        return sorted(row[1:] for row in parts.collect())

@@ -20,6 +20,9 @@ from livetally.storage.scratch import materialize
 
 _SAMPLES_PER_SLICE = 16
 
+# A key that would get fewer cuts than this is not worth slicing.
+_MIN_CUTS = 4
+
 # Beyond this many cuts the slices grow instead. It bounds everything that is broadcast here.
 _MAX_CUTS = 16_384
 
@@ -102,15 +105,17 @@ class Sequences:
             SLICE_ROWS.of(rows.sparkSession), estimated_bytes(rows) // (_BYTES_PER_ROW * _MAX_CUTS)
         )
         per_slice = min(_SAMPLES_PER_SLICE, slice_rows)
+        stride = slice_rows // per_slice
         # Being a plain filter, the draw sinks down to the scan.
-        drawn = f"pmod(xxhash64({', '.join(self.keys + self.order)}), {slice_rows // per_slice}) = 0"
-        sample = rows.where(drawn).selectExpr(f"{self._key} AS _hot_key", f"{self._position} AS cut")
+        drawn = rows.where(f"pmod(xxhash64({', '.join(self.keys + self.order)}), {stride}) = 0")
+        sample = drawn.selectExpr(f"{self._key} AS _hot_key", f"{self._position} AS cut")
         numbered = sample.selectExpr(
             "*", "row_number() OVER (PARTITION BY _hot_key ORDER BY cut) - 1 AS n"
         )
         cuts = numbered.where(f"n > 0 AND n % {per_slice} = 0")
         cuts = cuts.orderBy(F.xxhash64("_hot_key", "n")).limit(_MAX_CUTS)
-        return cuts.groupBy("_hot_key").agg(F.expr("sort_array(collect_list(cut)) AS _cuts"))
+        per_key = cuts.groupBy("_hot_key").agg(F.expr("sort_array(collect_list(cut)) AS _cuts"))
+        return per_key.where(f"size(_cuts) >= {_MIN_CUTS}")
 
     def _sliced(self, rows: DataFrame, how: str) -> DataFrame:
         """Add ``_slice``, the number of its key's cuts at or before each row.
@@ -147,11 +152,12 @@ class Sequences:
         ]
         slices = hot_rows.groupBy(*self.keys, "_slice").agg(*map(F.expr, summaries))
         of_key = f"PARTITION BY {', '.join(self.keys)}"
-        earlier = f"{of_key} ORDER BY _slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        in_order = f"{of_key} ORDER BY _slice"
+        earlier = f"{in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
         return slices.selectExpr(
             f"{self._key} AS _edge_key",
             "_slice AS _edge_slice",
             *(f"sum({name}) OVER ({earlier}) AS _edge_{name}" for name in running),
             *(f"sum({name}) OVER ({of_key}) AS _edge_{name}" for name in totals),
-            *(f"lead({name}) OVER ({of_key} ORDER BY _slice) AS _edge_{name}" for name in following),
+            *(f"lead({name}) OVER ({in_order}) AS _edge_{name}" for name in following),
         )

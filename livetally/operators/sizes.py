@@ -8,7 +8,7 @@ from livetally.settings import SMALL_BYTES
 
 
 def estimated_bytes(rows: DataFrame) -> int:
-    """The planner's estimate, but no more than the sources hold: it multiplies the sides of joins."""
+    """The planner's estimate, up to what the sources hold: it multiplies the sides of a join."""
     plan = rows._jdf.queryExecution().optimizedPlan()
     leaves = plan.collectLeaves()
     sources = sum(leaves.apply(n).stats().sizeInBytes() for n in range(leaves.size()))

@@ -55,7 +55,9 @@ class JoinTimeline:
         self.parent_columns = list(parent_columns)
         self.child_columns = list(child_columns)
         self.sums = [WEIGHT, *amounts]
-        self._parents = parents.selectExpr(key, *order, *parent_columns, WEIGHT, "true AS is_parent")
+        self._parents = parents.selectExpr(
+            key, *order, *parent_columns, WEIGHT, "true AS is_parent"
+        )
         self._children = children.selectExpr(
             key, *order, *child_columns, *self.sums, "false AS is_parent"
         )
@@ -146,7 +148,7 @@ class JoinTimeline:
     def _with_held(
         self, changes: DataFrame, balances: DataFrame, identity: Sequence[str], clock: str
     ) -> DataFrame:
-        """Pair changes with each identity that the other side holds by then, and its ``balance``."""
+        """Pair changes with each identity that the other side then holds, and its ``balance``."""
         spans = balances.where("balance != 0").selectExpr(
             self.key,
             *identity,

@@ -8,6 +8,7 @@ from livetally.model import CUSTOMER, LINEITEM, ORDER, Relation
 from livetally.sources.change_lines import encode_line
 from livetally.sources.logs import ARRIVAL_DAY, read_log, signed_changes
 from livetally.storage.published import publish
+from livetally.storage.scratch import materialize
 from livetally.storage.text import write_ordered_text
 
 
@@ -20,6 +21,7 @@ def export_log(log: DataFrame, relation: Relation, output_dir: str | None) -> Da
     lines = signed_changes(log, relation, [ARRIVAL_DAY, *details]).selectExpr(
         relation.key, "change_id", "arrival_day", f"{encode_line(relation)} AS raw_line"
     )
+    lines = materialize(lines)
 
     def write(folder: str) -> None:
         write_ordered_text(lines, "raw_line", folder, [relation.key, "change_id"], ["arrival_day"])

@@ -15,6 +15,7 @@ from livetally.operators.lookup import KeySet
 from livetally.operators.sequences import Sequences
 from livetally.session import run_together
 from livetally.sources.logs import ARRIVAL_ORDER, read_changes, source_column
+from livetally.storage.scratch import materialize
 
 
 def changelog_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -113,7 +114,7 @@ def unmatched_deletes(spark: SparkSession, tables_dir: str) -> DataFrame:
         # Each record is a step between "level" and the balance above it. The steps at one level
         # alternate, so the one after a delete is the insert that settles it.
         steps = balances.selectExpr("*", f"least(balance, balance - {WEIGHT}) AS level")
-        steps = steps.where("level < 0")
+        steps = materialize(steps.where("level < 0"))
         paired = identities.refine(steps, ["level"]).scan(
             steps, following={"settled_at": "arrived_at"}
         )

@@ -87,18 +87,18 @@ def update_book(changes: Book, grain: Grain, batch: Batch) -> BookUpdate:
 def _affected_rows(tables: Sequence[NetTable], changes: Book, through: int) -> Book:
     """The stored rows of the orders that changed, or whose customer or line items did."""
     customers, orders, lines = tables
-    of_changed_customers = KeySet(changes.customers.select("c_custkey")).on("o_custkey")
+    of_changed_customers = KeySet(changes.customers.select("c_custkey")).exactly("o_custkey")
     affected = KeySet(
         orders.signed_rows(through, of_changed_customers).select("o_orderkey"),
         changes.orders.select("o_orderkey"),
         changes.lines.select("l_orderkey"),
     )
-    versions = materialize(orders.read(through, affected.on("o_orderkey")))
+    versions = materialize(orders.read(through, affected.exactly("o_orderkey")))
     owners = KeySet(versions.select("o_custkey"), changes.orders.select("o_custkey"))
     return Book(
-        customers.signed_rows(through, owners.on("c_custkey")),
+        customers.signed_rows(through, owners.exactly("c_custkey")),
         versions,
-        lines.signed_rows(through, affected.on("l_orderkey")),
+        lines.signed_rows(through, affected.exactly("l_orderkey")),
     )
 
 

@@ -24,16 +24,6 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def fork_session(spark: SparkSession, defaults: Mapping[str, str]) -> SparkSession:
-    """A new session with the settings of ``spark``, and ``defaults`` for those that it lacks."""
-    fork = spark.newSession()
-    inherited = fork.conf.getAll
-    for key, value in {**defaults, **spark.conf.getAll}.items():
-        if inherited.get(key) != value:
-            fork.conf.set(key, value)
-    return fork
-
-
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run a few independent Spark actions at once, so that none leaves the cluster idle."""
     with ThreadPoolExecutor() as pool:

@@ -18,8 +18,8 @@ class Setting(NamedTuple):
 # Input below this size is neither sampled for hot keys nor thinned out ahead of a join.
 SMALL_BYTES = Setting("spark.livetally.smallBytes", 4 << 20)
 
-# Ordered work on one key is cut into slices of about this many rows.
-SLICE_ROWS = Setting("spark.livetally.sliceRows", 65_536)
+# Ordered work on a hot key is cut into slices of about this many rows.
+SLICE_ROWS = Setting("spark.livetally.sliceRows", 16_384)
 
 # Lookups by key broadcast at most this many keys, and shuffle beyond that.
 MAX_BROADCAST_KEYS = Setting("spark.livetally.maxBroadcastKeys", 2_000_000)

@@ -47,7 +47,10 @@ class ChangeFiles(NamedTuple):
 
     def stream(self, spark: SparkSession, view: RevenueView) -> DataFrame:
         """As ``read``, but a stream of the files that are there and of those to come."""
-        texts = (stream_files(spark, path, "text", _TEXT_SCHEMA) for path in self)
+        texts = (
+            stream_files(spark, path, "text", _TEXT_SCHEMA, recursiveFileLookup=True)
+            for path in self
+        )
         return parse_book(Book(*map(_with_file, texts)), view)
 
     def restore(

@@ -31,5 +31,7 @@ def read_feed(spark: SparkSession, tables_dir: str, relation: Relation) -> DataF
     return read_table(spark, tables_dir, relation.feed, FEED_SCHEMA)
 
 
-def stream_feed(spark: SparkSession, tables_dir: str, relation: Relation) -> DataFrame:
-    return stream_table(spark, tables_dir, relation.feed, FEED_SCHEMA)
+def stream_feed(
+    spark: SparkSession, tables_dir: str, relation: Relation, in_order: bool = False
+) -> DataFrame:
+    return stream_table(spark, tables_dir, relation.feed, FEED_SCHEMA, in_order)

@@ -20,18 +20,31 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, schema: str) ->
     return spark.read.schema(schema).parquet(table_path(tables_dir, name))
 
 
-def stream_files(spark: SparkSession, path: str, file_format: str, schema: str) -> DataFrame:
-    """The file at ``path``, or the files under it, as a stream."""
-    reader = spark.readStream.format(file_format).schema(schema)
-    reader = reader.options(recursiveFileLookup=True, maxFileAge=_NO_AGE_LIMIT)
-    if batch_bytes := BATCH_BYTES.of(spark):
+def stream_files(
+    spark: SparkSession,
+    path: str,
+    file_format: str,
+    schema: str,
+    in_order: bool = False,
+    **options: object,
+) -> DataFrame:
+    """The file at ``path``, or the files under it, as a stream.
+
+    Files may hold records in any order, so a job that applies them ``in_order`` gets all new files
+    in one batch, whatever the batch size is set to.
+    """
+    reader = spark.readStream.options(maxFileAge=_NO_AGE_LIMIT, **options)
+    batch_bytes = BATCH_BYTES.of(spark)
+    if batch_bytes and not in_order:
         reader = reader.option("maxBytesPerTrigger", batch_bytes)
     if Location(spark, path).is_file():
         # A file stream refuses the path of a single file, but takes a pattern that matches it.
         parent, separator, name = path.rpartition("/")
         path = f"{parent}{separator}{{{name}}}"
-    return reader.load(path)
+    return reader.load(path, file_format, schema)
 
 
-def stream_table(spark: SparkSession, tables_dir: str, name: str, schema: str) -> DataFrame:
-    return stream_files(spark, table_path(tables_dir, name), "parquet", schema)
+def stream_table(
+    spark: SparkSession, tables_dir: str, name: str, schema: str, in_order: bool = False
+) -> DataFrame:
+    return stream_files(spark, table_path(tables_dir, name), "parquet", schema, in_order)

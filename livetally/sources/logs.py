@@ -32,8 +32,10 @@ def read_log(spark: SparkSession, tables_dir: str, relation: Relation) -> DataFr
     return read_table(spark, tables_dir, relation.log, log_schema(relation))
 
 
-def stream_log(spark: SparkSession, tables_dir: str, relation: Relation) -> DataFrame:
-    return stream_table(spark, tables_dir, relation.log, log_schema(relation))
+def stream_log(
+    spark: SparkSession, tables_dir: str, relation: Relation, in_order: bool = False
+) -> DataFrame:
+    return stream_table(spark, tables_dir, relation.log, log_schema(relation), in_order)
 
 
 def source_column(relation: Relation) -> str:

@@ -21,10 +21,6 @@ class Location:
         self._path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(path)
         self._fs = self._path.getFileSystem(context._jsc.hadoopConfiguration())
 
-    def is_posix(self) -> bool:
-        """Whether this is a local disk or a mounted share, rather than HDFS or an object store."""
-        return self._fs.getUri().getScheme() == "file"
-
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 

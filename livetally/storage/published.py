@@ -38,7 +38,7 @@ def read_published(
 
 
 def publish(spark: SparkSession, path: str | None, write: Callable[[str], object]) -> str:
-    """Have ``write`` fill the next version, in scratch space without a ``path``; return its folder."""
+    """Have ``write`` fill the next version, in scratch space without a ``path``, and say where."""
     return versions(spark, path or scratch_dir(spark, "output")).commit_next(write)
 
 

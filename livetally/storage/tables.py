@@ -7,13 +7,14 @@ changes nothing, and the table can be read as it stood after any batch.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from livetally.operators.changelog import WEIGHT, net
+from livetally.operators.lookup import Narrow
 from livetally.storage.folders import LATEST, Location, NumberedFolders
 
 # A keyed table considers a new snapshot after every few batches. It takes one when the batches
@@ -25,8 +26,6 @@ _SNAPSHOT_MAX_BATCHES = 256
 _BATCH = StructField("batch", IntegerType())
 _ACTION = StructField("action", StringType())
 
-Narrow = Callable[[DataFrame], DataFrame]
-
 
 def _everything(rows: DataFrame) -> DataFrame:
     return rows

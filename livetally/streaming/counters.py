@@ -17,7 +17,9 @@ from livetally.storage.job_folder import Batch, JobFolder
 from livetally.streaming.log_streams import apply_changes, stream_records
 
 _TOTALS = f"l_orderkey bigint, revenue {TOTAL}, n_live bigint, live boolean"
-_ALERTS = f"change_id bigint, arrived_at timestamp_ntz, {ORDER.schema(ORDER.core)}, live_count bigint"
+_ALERTS = (
+    f"change_id bigint, arrived_at timestamp_ntz, {ORDER.schema(ORDER.core)}, live_count bigint"
+)
 
 
 def line_totals_stream(
@@ -31,7 +33,8 @@ def line_totals_stream(
     totals = folder.upsert_table("totals", _TOTALS, ["l_orderkey"])
 
     def upsert(changes: Book, batch: Batch) -> None:
-        steps = with_revenue(changes.lines).selectExpr("l_orderkey", "revenue", f"{WEIGHT} n_live")
+        lines = with_revenue(changes.lines)
+        steps = lines.selectExpr("l_orderkey", "revenue", f"{WEIGHT} AS n_live")
         sums = updated_sums(steps, totals, batch, lookup="l_orderkey")
         totals.merge(sums.selectExpr("*", "n_live > 0 AS live", "'upsert' AS action"), batch.number)
 
@@ -59,7 +62,7 @@ def duplicate_order_alerts(
         def alert() -> None:
             in_order = Sequences.of(orders, ["o_orderkey"], ARRIVAL_ORDER)
             inserts = in_order.scan(orders, running={"in_batch": WEIGHT}).where(f"{WEIGHT} > 0")
-            touched = KeySet(orders.select("o_orderkey")).on("o_orderkey")
+            touched = KeySet(orders.select("o_orderkey")).at_least("o_orderkey")
             earlier = counters.read(batch.previous, touched).withColumnRenamed(WEIGHT, "earlier")
             counted = join_children(earlier, inserts, {"o_orderkey": "o_orderkey"}, "left")
             counted = counted.selectExpr("*", "nvl(earlier, 0) + in_batch AS live_count")

@@ -8,7 +8,7 @@ from livetally.model import CUSTOMER, ORDER, Relation
 from livetally.operators.changelog import latest
 from livetally.sources.logs import DELETES, stream_log
 from livetally.storage.job_folder import Batch, JobFolder
-from livetally.streaming.runner import Flow, run_flows, stream_session
+from livetally.streaming.runner import Flow, run_flows
 
 
 def keep_current_rows(
@@ -20,7 +20,7 @@ def keep_current_rows(
     neither overwrites a newer one nor brings a deleted row back.
     """
     folder = JobFolder(spark, output_dir, f"current-{relation.name}")
-    log = stream_log(stream_session(folder), tables_dir, relation)
+    log = stream_log(spark, tables_dir, relation)
     records = log.where(f"{relation.key} IS NOT NULL").selectExpr(
         *relation.fields, "change_id", f"if({DELETES}, 'delete', 'upsert') AS action"
     )

@@ -14,7 +14,7 @@ from livetally.session import run_together
 from livetally.sources.change_lines import decode_lines
 from livetally.sources.feeds import FEED_SCHEMA, record_schema, stream_feed
 from livetally.storage.job_folder import Batch, JobFolder
-from livetally.streaming.runner import Flow, run_flows, stream_session
+from livetally.streaming.runner import Flow, run_flows
 
 
 class _FeedTables:
@@ -46,10 +46,9 @@ def feed_ingest_stream(
 ) -> DataFrame:
     """Stream the feeds into a typed table each and a ``quarantine``, and account for every line."""
     folder = JobFolder(spark, output_dir, "feed-ingest")
-    session = stream_session(folder)
     feeds = [_FeedTables(folder, relation) for relation in RELATIONS]
     flows = [
-        Flow(stream_feed(session, tables_dir, feed.relation), feed.append, feed.relation.name)
+        Flow(stream_feed(spark, tables_dir, feed.relation), feed.append, feed.relation.name)
         for feed in feeds
     ]
     run_flows(folder, *flows)

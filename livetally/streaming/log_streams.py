@@ -14,7 +14,7 @@ from livetally.session import run_together
 from livetally.sources.logs import signed_records, stream_log
 from livetally.storage.job_folder import Batch, JobFolder
 from livetally.storage.scratch import materialize
-from livetally.streaming.runner import Flow, RunReport, run_flows, stream_session
+from livetally.streaming.runner import Flow, RunReport, run_flows
 
 
 class SeenChanges:
@@ -33,7 +33,7 @@ class SeenChanges:
 
     def first_copies(self, records: DataFrame) -> DataFrame:
         """The batch's records that no earlier batch had, once each."""
-        candidates = KeySet(records.select("change_id")).on("change_id")
+        candidates = KeySet(records.select("change_id")).at_least("change_id")
         seen = self._ids.signed_rows(self._batch.previous, candidates)
         return records.distinct().join(seen, self._ID, "left_anti")
 
@@ -54,11 +54,10 @@ def stream_records(
 
     Records outside ``view`` or the SQL condition ``only`` are dropped at the scan.
     """
-    session = stream_session(folder, in_order)
 
     def records(relation: Relation) -> DataFrame:
         wanted = f"({only}) AND {view.condition(relation)}" if view else only
-        log = stream_log(session, tables_dir, relation).where(wanted)
+        log = stream_log(folder.spark, tables_dir, relation, in_order).where(wanted)
         return relation.tag(signed_records(log, relation, extra))
 
     return union_all(map(records, relations))

@@ -47,7 +47,7 @@ def revenue_movement_stream(
     output_dir: str | None = None,
     view: RevenueView = DEFAULT_VIEW,
 ) -> DataFrame:
-    """Keep the table ``movements`` of the revenue that each log's inserts and deletes move per hour.
+    """Keep the table ``movements`` of what each log's inserts and deletes move per hour.
 
     A record that lands late is credited to the hour of its ``arrived_at`` all the same.
     """

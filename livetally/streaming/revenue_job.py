@@ -16,7 +16,7 @@ from livetally.sources.change_lines import book_records, book_rejects, refuse_ma
 from livetally.storage.folders import NumberedFolders
 from livetally.storage.job_folder import Batch, JobFolder
 from livetally.storage.scratch import materialize, scratch_dir
-from livetally.streaming.runner import Flow, RunReport, run_flows, stream_session
+from livetally.streaming.runner import Flow, RunReport, run_flows
 
 _QUARANTINE = "source string, file string, raw_line string, bad_column string, reason string"
 
@@ -52,7 +52,7 @@ class RevenueStream:
 
     def run(self) -> RunReport:
         """Apply the files that no earlier run has read."""
-        lines = self.files.stream(stream_session(self.folder), self.view)
+        lines = self.files.stream(self.folder.spark, self.view)
         return run_flows(self.folder, Flow(lines, self._apply))
 
     def _apply(self, lines: DataFrame, batch: Batch) -> None:

@@ -73,7 +73,7 @@ def customer_revenue_stream(
     def upsert(changes: Book, batch: Batch) -> None:
         totals = changed_totals(changes, batch, Grain(order=("o_custkey",)))
         changed = open_orders.merge(totals, batch.number).select("o_custkey")
-        orders = open_orders.read(batch.number, KeySet(changed).on("o_custkey"))
+        orders = open_orders.read(batch.number, KeySet(changed).exactly("o_custkey"))
         # The bare keys give a row to the customers that have no open order left.
         rollup = union_all([orders, changed]).groupBy(F.expr("o_custkey AS c_custkey"))
         rollup = rollup.agg(

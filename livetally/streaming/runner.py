@@ -3,36 +3,30 @@
 from __future__ import annotations
 
 import logging
+import threading
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from livetally.session import fork_session
-from livetally.settings import BATCH_BYTES, POLL_SECONDS
-from livetally.storage.folders import Location
+from livetally.settings import POLL_SECONDS
 from livetally.storage.job_folder import Batch, JobFolder
 from livetally.storage.scratch import scratch_scope
 
 logger = logging.getLogger(__name__)
 
-_STREAMING = "org.apache.spark.sql.execution.streaming"
-
-# Aggregation state lives on disk, and a batch uploads only what it changed.
 _STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# A POSIX rename is atomic as it is. Spark's default way starts several processes for each one.
-_PLAIN_RENAMES = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
-    )
-}
+_starting = threading.Lock()
 
 
 class Flow(NamedTuple):
@@ -51,23 +45,25 @@ class RunReport(NamedTuple):
     seconds: float
 
 
-def stream_session(folder: JobFolder, in_order: bool = False) -> SparkSession:
-    """The session in which to open a job's streams. The caller's own settings take precedence.
-
-    Files may hold records in any order, so a job that applies them ``in_order`` gets all new files
-    in one batch.
-    """
-    renames = _PLAIN_RENAMES if Location(folder.spark, folder.path).is_posix() else {}
-    session = fork_session(folder.spark, {**_STATE_ON_DISK, **renames})
-    if in_order:
-        session.conf.set(BATCH_BYTES.key, 0)
-    return session
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep aggregation state in RocksDB, unless the session has chosen."""
+    with _starting:
+        unset = [key for key in _STATE_ON_DISK if spark.conf.get(key, None) is None]
+        try:
+            for key in unset:
+                spark.conf.set(key, _STATE_ON_DISK[key])
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
 
 
 def run_flows(folder: JobFolder, *flows: Flow) -> RunReport:
     """Run streams from their saved progress until their input is used up, or they are stopped.
 
-    If one fails, the others are stopped and its error is raised.
+    They show in ``spark.streams`` and report to its listeners. If one fails, the others are stopped
+    and its error is raised.
     """
     started = time.monotonic()
     poll = POLL_SECONDS.of(folder.spark)
@@ -91,7 +87,8 @@ def run_flows(folder: JobFolder, *flows: Flow) -> RunReport:
 
     queries: list[StreamingQuery] = []
     try:
-        queries.extend(map(start, flows))
+        with _state_on_disk(folder.spark):
+            queries.extend(map(start, flows))
         running = queries
         while running:
             running = [query for query in running if not query.awaitTermination(1)]
@@ -105,5 +102,5 @@ def run_flows(folder: JobFolder, *flows: Flow) -> RunReport:
             query.stop()
 
     report = RunReport(len(applied), time.monotonic() - started)
-    logger.info("%s applied %d batches in %.0f ms", folder.job, report.batches, report.seconds * 1e3)
+    logger.info("%s applied %d batches in %.3f s", folder.job, *report)
     return report

@@ -26,7 +26,7 @@ from livetally.storage.job_folder import Batch, JobFolder
 from livetally.storage.scratch import materialize
 from livetally.streaming.log_streams import apply_changes, stream_records
 from livetally.streaming.revenue_job import write_totals
-from livetally.streaming.runner import Flow, run_flows, stream_session
+from livetally.streaming.runner import Flow, run_flows
 
 
 def _held_totals(held: Book, order: Sequence[str], prefix: str) -> DataFrame:
@@ -91,8 +91,7 @@ def order_revenue_strict_feeds(
     Lines apply by delivery and ``line_id``. Malformed ones go to ``quarantine``.
     """
     folder = JobFolder(spark, output_dir, "strict-feed-revenue", **asdict(view))
-    session = stream_session(folder, in_order=True)
-    feeds = Book.of(partial(stream_feed, session, tables_dir))
+    feeds = Book.of(partial(stream_feed, spark, tables_dir, in_order=True))
 
     def upsert(lines: DataFrame, batch: Batch) -> None:
         parsed = materialize(lines, spark)

@@ -9,7 +9,7 @@ from datetime import date, datetime, timedelta
 from decimal import Decimal
 from random import Random
 
-from livetally.model import CUSTOMER, LINEITEM, ORDER, RELATIONS, Relation
+from livetally.model import CUSTOMER, LINEITEM, MONEY, ORDER, RELATIONS, Relation
 
 _CUSTOMER_KEYS = [1, 1, 1, 2, 3, -4, 2**40]
 _ORDER_KEYS = [10] * 7 + [0, -11, 2**63 - 1, *range(12, 24)]
@@ -29,7 +29,7 @@ _VALUES = {
     "l_discount": [*map(Decimal, ["0.10", "0.05", "1.00"])],
     "l_shipdate": [date(1995, 3, day) for day in (15, 16, 16, 23)] + [date(2099, 12, 31)],
 }
-_OTHER_VALUES = {"int": 7, "bigint": -8, "date": date(1996, 2, 29), "decimal(15,2)": Decimal("0.50")}
+_OTHER_VALUES = {"int": 7, "bigint": -8, "date": date(1996, 2, 29), MONEY: Decimal("0.50")}
 
 # Moments on both sides of the jobs' default limits, and one that New York's clocks skipped.
 _ARRIVALS = [
@@ -59,7 +59,9 @@ _DAMAGES = [
 
 def _row(random: Random, relation: Relation, texts: list) -> dict:
     def choices(name: str, sql_type: str) -> list:
-        return _VALUES.get(name) or (texts if sql_type == "string" else [_OTHER_VALUES[sql_type], None])
+        if name in _VALUES:
+            return _VALUES[name]
+        return texts if sql_type == "string" else [_OTHER_VALUES[sql_type], None]
 
     return {name: random.choice(choices(name, kind)) for name, kind in relation.fields.items()}
 
@@ -91,7 +93,8 @@ def _feed(random: Random, relation: Relation) -> list[dict]:
         line = "|".join("" if value is None else str(value) for value in record.values())
         if random.random() < 0.15:
             line = random.choice(_DAMAGES)(line)
-        lines.append({"line_id": number, "delivery": random.choice([1, 2, 6, 7, 12]), "raw_line": line})
+        delivery = random.choice([1, 2, 6, 7, 12])
+        lines.append({"line_id": number, "delivery": delivery, "raw_line": line})
     flawless = "1|2|3|4|1995-03-01|6|0|0|INSERT" + "||1995-04-01" * (relation is LINEITEM)
     lines.append({"line_id": -1, "delivery": 9, "raw_line": flawless})
     random.shuffle(lines)
@@ -99,7 +102,8 @@ def _feed(random: Random, relation: Relation) -> list[dict]:
 
 
 def _plain_tables(random: Random) -> dict[str, list[dict]]:
-    moments = [datetime(1995, 3, 14, 23, 59), datetime(1995, 3, 15, 12), datetime(1995, 3, 16), None]
+    before, after = datetime(1995, 3, 14, 23, 59), datetime(1995, 3, 16)
+    moments = [before, datetime(1995, 3, 15, 12), after, None]
     prices = [1.005, 2.675, 0.15, -0.15, 10.1, 999_999_999_999.994, 1e12, float("nan"), None]
     return {
         "customer": [
@@ -110,7 +114,7 @@ def _plain_tables(random: Random) -> dict[str, list[dict]]:
             {
                 "o_orderkey": key,
                 "o_custkey": random.choice([0, 0, 1, 1, 2, 3, None]),
-                "o_orderdate": random.choice(moments + moments[:1] * 6),
+                "o_orderdate": random.choice(moments + [before] * 6),
             }
             for key in range(40)
         ],
@@ -119,7 +123,7 @@ def _plain_tables(random: Random) -> dict[str, list[dict]]:
                 "l_orderkey": random.randrange(45),
                 "l_extendedprice": random.choice(prices),
                 "l_discount": random.choice([0.1, 0.045, 1.0, 0.5, float("inf"), None]),
-                "l_shipdate": random.choice(moments + moments[2:3] * 6),
+                "l_shipdate": random.choice(moments + [after] * 6),
             }
             for _ in range(400)
         ],

@@ -5,10 +5,9 @@ from pathlib import Path
 
 import pytest
 
-from livetally.session import build_session, fork_session
-from livetally.settings import LOOKUP_RATIO, SLICE_ROWS, SMALL_BYTES
+from livetally.session import build_session
 from tests.awkward import awkward_tables
-from tests.support import TABLES, write_tables
+from tests.support import AS_IF_LARGE, TABLES, with_settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -27,11 +26,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def as_if_large(spark):
-    """A session that treats even a few rows as it would a large input, in a zone other than UTC."""
-    settings = {SMALL_BYTES.key: "0", SLICE_ROWS.key: "8", LOOKUP_RATIO.key: "0"}
-    session = fork_session(spark, settings)
-    session.conf.set("spark.sql.session.timeZone", "America/New_York")
-    return session
+    """A session that takes the paths for large inputs, in a time zone other than UTC."""
+    return with_settings(spark, {**AS_IF_LARGE, "spark.sql.session.timeZone": "America/New_York"})
 
 
 @pytest.fixture(scope="session")

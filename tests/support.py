@@ -13,13 +13,17 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from livetally.definitions import definition
 from livetally.model import MONEY, RELATIONS
+from livetally.settings import LOOKUP_RATIO, SLICE_ROWS, SMALL_BYTES
 from livetally.sources.feeds import FEED_SCHEMA
 from livetally.sources.logs import log_schema
 
+# Settings under which even a few rows are treated as a large input would be.
+AS_IF_LARGE = {SMALL_BYTES.key: 0, SLICE_ROWS.key: 8, LOOKUP_RATIO.key: 0}
+
 TABLES = {
     **{relation.log: log_schema(relation) for relation in RELATIONS},
     **{relation.feed: FEED_SCHEMA for relation in RELATIONS},
@@ -45,6 +49,14 @@ _ARROW_TYPES = {
 _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
 
 
+def with_settings(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
+    """A new session with some settings of its own."""
+    session = spark.newSession()
+    for key, value in settings.items():
+        session.conf.set(key, value)
+    return session
+
+
 def write_tables(folder: Path, tables: Mapping[str, Sequence[dict]]) -> str:
     """Add one file to each of ``tables`` under ``folder``; columns that a row lacks are null."""
     for name, rows in tables.items():
@@ -79,7 +91,8 @@ def assert_as_defined(result: DataFrame, query: Callable, tables_dir: str | Path
     columns, expected = run_sql(definition(query), tables_dir)
     assert result.dtypes == columns, f"{result.dtypes} instead of {columns}"
     rows = rows_of(result)
-    assert rows == expected, f"extra: {list(rows - expected)[:3]}, lost: {list(expected - rows)[:3]}"
+    extra, missing = list(rows - expected), list(expected - rows)
+    assert rows == expected, f"extra rows: {extra[:3]}, missing rows: {missing[:3]}"
     return rows
 
 
@@ -102,7 +115,7 @@ def run_cases_together(
 
     Jobs on tiny inputs mostly wait for Spark to plan them, so several at once end much sooner.
     """
-    tests = [test for test in request.node.session.items if request.fixturename in test.fixturenames]
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
     pool = ThreadPoolExecutor(max_workers=6)
     yield {test.name: pool.submit(check, **test.callspec.params) for test in tests}
     pool.shutdown(cancel_futures=True)

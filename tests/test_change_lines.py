@@ -65,7 +65,7 @@ OUTCOMES = {
 FIELDS = {
     "bigint": {
         **{"007": 7, "+7": 7, "-9223372036854775808": -(2**63), "0" * 30 + "1": 1},
-        **dict.fromkeys(["9223372036854775808", " 7", "7 ", "7\n", "7.0", "1e3", "7L", "٧", "-", ""]),
+        **dict.fromkeys([str(2**63), " 7", "7 ", "7\n", "7.0", "1e3", "7L", "٧", "-", ""]),
     },
     MONEY: {
         **{text: Decimal(text) for text in ["0.1", "+5", "-0.05", "9999999999999.99"]},
@@ -85,7 +85,8 @@ def test_each_line_inserts_deletes_or_is_rejected(spark, relation):
     for columns in (None, relation.core):
         parsed = parse_lines(lines, relation, columns)
         ops = parsed.where("bad_column IS NULL").select("raw_line", "op")
-        faults = malformed(parsed, relation, []).selectExpr("raw_line", "bad_column || ' ' || reason")
+        faults = malformed(parsed, relation, [])
+        faults = faults.selectExpr("raw_line", "bad_column || ' ' || reason")
         assert dict(ops.union(faults).collect()) == OUTCOMES[relation]
 
 

@@ -13,9 +13,8 @@ from livetally.operators.joins import live_join, live_semi_join, span_join
 from livetally.operators.lookup import KeySet
 from livetally.operators.sequences import Sequences
 from livetally.operators.timeline import JoinTimeline
-from livetally.session import fork_session
 from livetally.settings import MAX_BROADCAST_KEYS
-from tests.support import physical_plan, rows_of
+from tests.support import physical_plan, rows_of, with_settings
 
 PARENTS = "id long, color string, at int, weight int"
 CHILDREN = "parent_id long, size int, at int, weight int"
@@ -73,7 +72,8 @@ def test_net_live_and_clamp(spark):
 
 
 def test_single_steps_spell_out_any_weight(spark):
-    changes = spark.createDataFrame([("a", 250_001), ("b", -2), ("c", 0)], "name string, weight int")
+    rows = [("a", 250_001), ("b", -2), ("c", 0)]
+    changes = spark.createDataFrame(rows, "name string, weight int")
     steps = single_steps(changes).groupBy("name", "weight").agg({"*": "count", "copy": "sum"})
     assert rows_of(steps.select("name", "weight", "count(1)", "sum(copy)")) == Counter(
         [("a", 1, 250_001, sum(range(250_002))), ("b", -1, 2, 3)]
@@ -88,7 +88,8 @@ def test_live_join_of_net_rows_equals_the_net_of_all_pairs(spark, family):
 
 
 def test_live_semi_join_does_not_multiply_children(spark):
-    parents = spark.createDataFrame([(1, 1), (1, 1), (2, 1), (2, -1), (3, -1)], "id int, weight int")
+    history = [(1, 1), (1, 1), (2, 1), (2, -1), (3, -1)]
+    parents = spark.createDataFrame(history, "id int, weight int")
     children = spark.createDataFrame([(n, 5) for n in (1, 2, 3, 4, None)], "parent_id int, n int")
     assert rows_of(live_semi_join(parents, children, ON)) == Counter([(1, 5)])
 
@@ -187,8 +188,8 @@ def test_timeline_totals_follow_each_version(session, family):
 
 @pytest.mark.parametrize(("limit", "join"), [(3, "BroadcastHashJoin"), (2, "SortMergeJoin")])
 def test_key_sets_are_broadcast_only_up_to_the_limit(spark, limit, join):
-    session = fork_session(spark, {MAX_BROADCAST_KEYS.key: str(limit)})
+    session = with_settings(spark, {MAX_BROADCAST_KEYS.key: str(limit)})
     keys = KeySet(session.range(5, 7), session.range(6, 90, 80))
-    found = keys.on("id")(session.range(100))
+    found = keys.exactly("id")(session.range(100))
     assert rows_of(found) == Counter([(5,), (6,), (86,)])
     assert join in physical_plan(found)

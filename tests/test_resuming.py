@@ -1,4 +1,4 @@
-"""Incremental jobs end with the same result however their input is cut up and wherever they crash."""
+"""Incremental jobs give the same result however their input is cut and wherever they crash."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""What the revenue jobs write, and their command line. The change lines are made up for the tests."""
+"""The revenue jobs' outputs and command line. The change lines are made up for the tests."""
 
 from __future__ import annotations
 
@@ -19,13 +19,20 @@ from livetally.plans.daily_merge import order_revenue_daily_merge
 from livetally.plans.reports import order_revenue_all_views
 from livetally.plans.revenue import order_revenue_as_of, order_revenue_current
 from livetally.plans.update_text import latest_totals, order_revenue_update_text
-from livetally.session import fork_session
 from livetally.settings import BATCH_BYTES, POLL_SECONDS
 from livetally.sources.change_files import ChangeFiles
 from livetally.sources.change_lines import MalformedLineError
 from livetally.storage.published import current_version
+from livetally.streaming.ingest import feed_ingest_stream
 from livetally.streaming.revenue_job import RevenueStream
-from tests.support import assert_as_defined, rows_of, text_lines, write_tables
+from tests.support import (
+    AS_IF_LARGE,
+    assert_as_defined,
+    rows_of,
+    text_lines,
+    with_settings,
+    write_tables,
+)
 
 CUSTOMERS = ["1|N|a|3|p|1.00|BUILDING|c|", "2|N|a|3|p|1.00|O'HARE|c|"]
 ORDERS = [f"{key}|{key // 10}|O|5.00|1995-03-01|p|k|0|c|" for key in (10, 11, 20)]
@@ -106,30 +113,51 @@ def test_strict_stream_fails_before_writing_and_can_go_on_leniently(spark, files
     assert revenues(job.result.read()) == {10: "9.05", 11: "-0.45"}
 
 
-def test_stream_gives_the_same_result_a_file_at_a_time(as_if_large, files, output_dir):
+def test_stream_gives_the_same_result_a_file_at_a_time(spark, files, output_dir):
     for flip in range(8):
         land(files.customers, CUSTOMERS[0] + ("INSERT" if flip % 2 else "DELETE"))
         land(files.lines, line(10, "1.00"))
-    job = RevenueStream(fork_session(as_if_large, {BATCH_BYTES.key: "1"}), files, output_dir)
+    session = with_settings(spark, {**AS_IF_LARGE, BATCH_BYTES.key: 1})
+    job = RevenueStream(session, files, output_dir)
     assert job.run().batches == 9
     assert job.result.snapshots.batches.numbers() == [7]
     assert revenues(job.result.read()) == {10: "16.25", 11: "-0.45"}
 
 
-def test_a_polling_stream_picks_up_files_until_it_fails(spark, files, output_dir):
-    job = RevenueStream(fork_session(spark, {POLL_SECONDS.key: "1"}), files, output_dir, strict=True)
+def test_a_polling_stream_picks_up_files_until_it_is_stopped(spark, files, output_dir):
+    session = with_settings(spark, {POLL_SECONDS.key: 1})
+    settings = session.conf.getAll
+    job = RevenueStream(session, files, output_dir)
+
+    def wait_for_batch(number):
+        deadline = time.monotonic() + 120
+        while not Path(output_dir, f"checkpoints/main/commits/{number}").exists():
+            assert time.monotonic() < deadline
+            time.sleep(0.2)
+
     with ThreadPoolExecutor() as pool:
         running = pool.submit(job.run)
-        while job.result.last_batch() < 0 and not running.done():
-            time.sleep(0.2)
-        land(files.lines, "broken")
-        with pytest.raises(MalformedLineError):
-            running.result()
-    assert revenues(job.result.read()) == {10: "9.05", 11: "-0.45"}
+        try:
+            wait_for_batch(0)
+            land(files.lines, line(11, "1.50"))
+            wait_for_batch(1)
+        finally:
+            for stream in session.streams.active:
+                stream.stop()
+        assert running.result().batches == 2
+    assert revenues(job.result.read()) == {10: "9.05", 11: "0.90"}
+    assert session.conf.getAll == settings
+
+
+def test_feeds_may_be_partitioned_by_delivery(spark, awkward_dir, tmp_path):
+    for relation in RELATIONS:
+        feed = spark.read.parquet(f"{awkward_dir}/{relation.feed}.parquet")
+        feed.write.partitionBy("delivery").parquet(f"{tmp_path}/{relation.feed}.parquet")
+    assert_as_defined(feed_ingest_stream(spark, str(tmp_path)), feed_ingest_stream, awkward_dir)
 
 
 def test_restored_feeds_keep_a_byte_order_mark_that_starts_a_line(spark, tmp_path, output_dir):
-    marked = {"line_id": 1, "delivery": 1, "raw_line": f"﻿{CUSTOMERS[0]}"}
+    marked = {"line_id": 1, "delivery": 1, "raw_line": f"\N{BYTE ORDER MARK}{CUSTOMERS[0]}"}
     tables_dir = write_tables(tmp_path, {relation.feed: [marked] for relation in RELATIONS})
     job = RevenueStream(spark, ChangeFiles.under(f"{tmp_path}/input"), output_dir)
     job.files.restore(spark, tables_dir)
@@ -138,7 +166,7 @@ def test_restored_feeds_keep_a_byte_order_mark_that_starts_a_line(spark, tmp_pat
 
 
 def test_update_text_lists_each_groups_totals_in_the_order_applied(spark, awkward_dir, output_dir):
-    session = fork_session(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    session = with_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     updates = order_revenue_update_text(session, awkward_dir, output_dir).collect()
     places = {
         (relation.feed, row.line_id): (row.delivery, relation.rank, row.line_id)

@@ -9,11 +9,11 @@ import pytest
 from livetally.catalog import QUERIES
 from livetally.operators.changelog import net
 from livetally.operators.joins import live_join
+from livetally.operators.lookup import KeySet
 from livetally.operators.sequences import Sequences
 from livetally.operators.timeline import JoinTimeline
-from livetally.session import fork_session
 from livetally.settings import SLICE_ROWS, SMALL_BYTES
-from tests.support import physical_plan
+from tests.support import physical_plan, with_settings
 
 ROWS = 300_000
 
@@ -32,7 +32,7 @@ def scaled_down(spark):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
     }
-    session = fork_session(spark, settings)
+    session = with_settings(spark, settings)
     session.conf.set("spark.sql.shuffle.partitions", 32)
     return session
 
@@ -67,6 +67,14 @@ def test_decoding_splits_each_line_once(spark, awkward_dir):
     assert physical_plan(QUERIES["decode_lineitem_feed"](spark, awkward_dir)).count("split(") == 1
 
 
+def test_a_lookup_skips_the_keys_between_an_old_one_and_the_recent_ones(spark, tmp_path):
+    spark.range(ROWS).write.parquet(f"{tmp_path}/table")
+    keys = KeySet(spark.range(3, 4), spark.range(ROWS - 9, ROWS))
+    found = keys.exactly("id")(spark.read.parquet(f"{tmp_path}/table"))
+    assert "And(GreaterThanOrEqual(id,3),LessThanOrEqual(id,3))" in physical_plan(found)
+    assert found.count() == 10
+
+
 def test_a_join_spreads_the_children_of_a_hot_parent(scaled_down):
     children = scaled_down.range(ROWS, numPartitions=16).selectExpr("id", SKEWED_KEY, "1 AS weight")
     parents = scaled_down.range(ROWS // 6).selectExpr("id AS parent", "1 AS weight")
@@ -82,12 +90,12 @@ def test_running_sums_spread_a_hot_key_even_within_one_instant(scaled_down):
 
 
 def test_a_key_that_is_hot_on_both_sides_is_replayed_without_its_pairs(scaled_down):
-    steps = scaled_down.range(ROWS).selectExpr("0L AS key", "id AS at")
+    steps = scaled_down.range(ROWS).selectExpr("0L AS key", "id AS at", "id DIV 4 AS version")
     # The parent is inserted and deleted in turn, with one child insert after each of its changes.
-    parents = steps.where("at % 2 = 0").selectExpr("*", "at DIV 4 AS version", "1 - at % 4 AS weight")
+    parents = steps.where("at % 2 = 0").selectExpr("*", "1 - at % 4 AS weight")
     children = steps.where("at % 2 = 1").selectExpr("*", "1 AS weight")
     totals = JoinTimeline(parents, children, "key", ["at"], ["version"]).running_totals()
-    # Three changes in four move a total, but the first insert finds no child, and the last no parent.
+    # Three changes in four move a total. The first parent has no child, the last child no parent.
     expected = (ROWS * 3 // 4 - 1, ROWS // 2 - 1)
     assert totals.selectExpr("count(*)", "max(weight)").first() == expected
     assert _largest_share(totals, "weight") < 0.1
