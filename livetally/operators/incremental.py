@@ -31,7 +31,7 @@ def join_changes(
 
     def state(side: str, rows: DataFrame, key: str) -> NetTable:
         details = [column for column in rows.columns if column not in (key, WEIGHT)]
-        return batch.state(f"{name}_{side}", rows.schema, [key, *details])
+        return batch.folder.state(f"{name}_{side}", rows.schema, [key, *details])
 
     all_parents = state("parents", parents, parent_key)
     all_children = state("children", children, child_key)
@@ -69,7 +69,7 @@ def set_changes(
     columns = [*identity, *details]
     changes = latest(records.select(*dict.fromkeys([*columns, *order]), WEIGHT), identity, order)
     changes = changes.where(f"{WEIGHT} > 0").selectExpr(*columns, f"1L AS {WEIGHT}")
-    members = batch.state(name, changes.schema, columns)
+    members = batch.folder.state(name, changes.schema, columns)
     if members.last_batch(batch.previous) >= 0:
         # Looked up by the whole identity, since one key may own a large share of the members.
         digest = f"xxhash64({', '.join(identity)})"

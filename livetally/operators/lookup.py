@@ -26,6 +26,10 @@ class _Extent(NamedTuple):
     highest: int
 
 
+def _semi_join(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    return rows.join(keys, F.expr(f"{key} = _key"), "left_semi")
+
+
 class KeySet:
     """The distinct integer keys of some one-column frames, computed and counted on first use.
 
@@ -38,21 +42,27 @@ class KeySet:
 
     def exactly(self, key: str) -> Narrow:
         """A transformation that keeps the rows of a stored table whose ``key`` is in the set."""
-        return lambda rows: self._semi_join(rows.where(self._in_ranges(key)), key)
+
+        def narrow(rows: DataFrame) -> DataFrame:
+            if is_small(rows):
+                return _semi_join(rows, self._distinct, key)
+            return _semi_join(rows.where(self._in_ranges(key)), self._hinted, key)
+
+        return narrow
 
     def at_least(self, key: str) -> Narrow:
         """As ``exactly``, but it keeps other rows too where dropping them would not pay."""
-        return lambda rows: (
-            rows if is_small(rows) else self.thin_out(rows.where(self._in_ranges(key)), key)
-        )
+
+        def narrow(rows: DataFrame) -> DataFrame:
+            return rows if is_small(rows) else self.thin_out(rows.where(self._in_ranges(key)), key)
+
+        return narrow
 
     def thin_out(self, rows: DataFrame, key: str) -> DataFrame:
         """Drop rows that a later join on ``key`` would drop, where that saves shuffling them."""
-        return rows if is_small(rows) or not self._fits_a_broadcast else self._semi_join(rows, key)
-
-    def _semi_join(self, rows: DataFrame, key: str) -> DataFrame:
-        keys = self._keys.hint("broadcast" if self._fits_a_broadcast else "merge")
-        return rows.join(keys, F.expr(f"{key} = _key"), "left_semi")
+        if is_small(rows) or not self._fits_a_broadcast:
+            return rows
+        return _semi_join(rows, self._hinted, key)
 
     def _in_ranges(self, key: str) -> str:
         ranges = (f"({key} >= {lowest} AND {key} <= {highest})" for lowest, highest in self._ranges)
@@ -62,9 +72,17 @@ class KeySet:
     def _fits_a_broadcast(self) -> bool:
         return self._extent.n_keys <= MAX_BROADCAST_KEYS.of(self._keys.sparkSession)
 
+    @property
+    def _hinted(self) -> DataFrame:
+        return self._keys.hint("broadcast" if self._fits_a_broadcast else "merge")
+
+    @cached_property
+    def _distinct(self) -> DataFrame:
+        return union_all(frame.toDF("_key") for frame in self._frames).distinct()
+
     @cached_property
     def _keys(self) -> DataFrame:
-        return materialize(union_all(frame.toDF("_key") for frame in self._frames).distinct())
+        return materialize(self._distinct)
 
     @cached_property
     def _extent(self) -> _Extent:

@@ -21,7 +21,7 @@ from livetally.storage.scratch import materialize
 
 # A key's changes are matched with each other in blocks of at most this many of each kind.
 _BLOCK_PARENTS = 64
-_BLOCK_CHILDREN = 65_536
+_BLOCK_CHILDREN = 16_384
 
 # Two clocks run along a key's changes. An epoch passes with every parent change. Ticks pass with
 # every change, at a rate that lets either kind alone fill a block.

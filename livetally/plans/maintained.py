@@ -70,7 +70,7 @@ def update_book(changes: Book, grain: Grain, batch: Batch) -> BookUpdate:
 
     def store(relation: Relation) -> tuple[NetTable, DataFrame]:
         rows = grain.net(changes[relation.rank], relation)
-        table = batch.state(relation.name, rows.schema, grain.identity(relation))
+        table = batch.folder.state(relation.name, rows.schema, grain.identity(relation))
         return table, table.add(rows, batch.number)
 
     tables, written = zip(*run_together(spark, (partial(store, r) for r in RELATIONS)))

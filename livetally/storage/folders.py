@@ -17,9 +17,10 @@ class Location:
     """A path on the file system that Spark would use for it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        context = spark.sparkContext
-        self._path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(path)
-        self._fs = self._path.getFileSystem(context._jsc.hadoopConfiguration())
+        self.spark = spark
+        self.path = path
+        self._path = self._java("org.apache.hadoop.fs.Path")(path)
+        self._fs = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)
@@ -31,15 +32,21 @@ class Location:
         self._fs.mkdirs(self._path)
 
     def child_names(self) -> list[str]:
-        if not self.exists():
+        statuses = self._fs.listStatus(self._path) if self.exists() else []
+        if not len(statuses):
             return []
-        return [status.getPath().getName() for status in self._fs.listStatus(self._path)]
+        # Fetched as the one text "{path,path}", since each name alone takes several JVM calls.
+        children = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(children)
+        parent = children[0].getParent().toString()
+        return [name[:-1] for name in listing.split(f"{parent}/")[1:]]
 
     def size_in_bytes(self) -> int:
         return self._fs.getContentSummary(self._path).getLength()
 
     def rename(self, target: Location) -> None:
-        target._move_here(self._path)
+        if target.exists() or not self._fs.rename(self._path, target._path):
+            raise OSError(f"cannot commit {target.path}; is another run writing there?")
 
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
@@ -49,13 +56,14 @@ class Location:
             stream.close()
 
     def write_text(self, text: str) -> None:
-        draft = self._path.suffix(f".{uuid.uuid4().hex}")
-        stream = self._fs.create(draft, False)
+        """Make this a new file that holds ``text``, in one step."""
+        draft = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}")
+        stream = self._fs.create(draft._path, False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        self._move_here(draft)
+        draft.rename(self)
 
     def remove(self) -> None:
         self._fs.delete(self._path, True)
@@ -63,9 +71,8 @@ class Location:
     def remove_at_exit(self) -> None:
         self._fs.deleteOnExit(self._path)
 
-    def _move_here(self, source: object) -> None:
-        if self.exists() or not self._fs.rename(source, self._path):
-            raise OSError(f"cannot commit {self._path.toString()}; is another run writing there?")
+    def _java(self, class_name: str):
+        return getattr(self.spark.sparkContext._jvm, class_name)
 
 
 class NumberedFolders:
@@ -80,6 +87,7 @@ class NumberedFolders:
         self.spark = spark
         self.path = path
         self.label = label
+        self._made_here: dict[int, Location] = {}
 
     def numbers(self, through: int = LATEST) -> list[int]:
         names = Location(self.spark, self.path).child_names()
@@ -100,7 +108,13 @@ class NumberedFolders:
             staging = f"{self.path}/_staging/{uuid.uuid4().hex}"
             write(staging)
             Location(self.spark, staging).rename(target)
-        return self.folder(number)
+            self._made_here[number] = target
+        return target.path
 
     def commit_next(self, write: Callable[[str], object]) -> str:
         return self.commit(self.last() + 1, write)
+
+    def remove_own(self, below: int) -> None:
+        """Remove the folders under a number that this very object made. Earlier runs' stay."""
+        for number in [number for number in self._made_here if number < below]:
+            self._made_here.pop(number).remove()

@@ -25,6 +25,7 @@ class JobFolder:
         self.spark = spark
         self.job = job
         self.path = path or scratch_dir(spark, job)
+        self._states: dict[str, NetTable] = {}
         self._bind(json.dumps({"job": job, **parameters}, default=str, sort_keys=True))
 
     def append_table(self, name: str, schema: StructType | str) -> AppendTable:
@@ -33,6 +34,12 @@ class JobFolder:
     def upsert_table(self, name: str, schema: StructType | str, keys: Sequence[str]) -> UpsertTable:
         return UpsertTable(self.spark, f"{self.path}/{name}", schema, keys)
 
+    def state(self, name: str, schema: StructType | str, keys: Sequence[str]) -> NetTable:
+        """A table that only the job itself reads."""
+        if name not in self._states:
+            self._states[name] = NetTable(self.spark, f"{self.path}/state/{name}", schema, keys)
+        return self._states[name]
+
     def _bind(self, description: str) -> None:
         record = Location(self.spark, f"{self.path}/job.json")
         if not record.exists():
@@ -54,6 +61,3 @@ class Batch(NamedTuple):
     @property
     def previous(self) -> int:
         return self.number - 1
-
-    def state(self, name: str, schema: StructType | str, keys: Sequence[str]) -> NetTable:
-        return NetTable(self.folder.spark, f"{self.folder.path}/state/{name}", schema, keys)

@@ -21,7 +21,7 @@ from livetally.storage.folders import LATEST, Location, NumberedFolders
 # since the last have grown to a share of its size, or have become too many to list cheaply.
 _SNAPSHOT_CHECK_BATCHES = 8
 _SNAPSHOT_SIZE_SHARE = 0.25
-_SNAPSHOT_MAX_BATCHES = 256
+_SNAPSHOT_MAX_BATCHES = 64
 
 _BATCH = StructField("batch", IntegerType())
 _ACTION = StructField("action", StringType())
@@ -128,10 +128,16 @@ class KeyedTable(ABC):
 
 
 class NetTable(KeyedTable):
-    """Sums of signed rows: ``weight`` and every other column that is not a key add up."""
+    """A job's state as sums of signed rows: ``weight`` and all columns but the keys add up."""
 
     def add(self, rows: DataFrame, batch: int) -> DataFrame:
-        """Add signed rows as ``batch`` and return them as written."""
+        """Add signed rows as ``batch`` and return them as written.
+
+        No batch before this one will run again, so what an earlier snapshot has replaced is freed.
+        """
+        for snapshot in self.snapshots.batches.numbers(batch - 1)[-1:]:
+            self.changes.batches.remove_own(below=snapshot + 1)
+            self.snapshots.batches.remove_own(below=snapshot)
         return self._apply(rows, batch)
 
     def signed_rows(self, through: int = LATEST, narrow: Narrow = _everything) -> DataFrame:

@@ -17,6 +17,7 @@ from livetally.storage.job_folder import Batch, JobFolder
 from livetally.streaming.log_streams import apply_changes, stream_records
 
 _TOTALS = f"l_orderkey bigint, revenue {TOTAL}, n_live bigint, live boolean"
+_COUNTERS = f"o_orderkey bigint, {WEIGHT} bigint"
 _ALERTS = (
     f"change_id bigint, arrived_at timestamp_ntz, {ORDER.schema(ORDER.core)}, live_count bigint"
 )
@@ -54,7 +55,7 @@ def duplicate_order_alerts(
 
     def watch(changes: Book, batch: Batch) -> None:
         orders = changes.orders
-        counters = batch.state("counters", f"o_orderkey bigint, {WEIGHT} bigint", ["o_orderkey"])
+        counters = batch.folder.state("counters", _COUNTERS, ["o_orderkey"])
 
         def count() -> None:
             counters.add(net(orders, ["o_orderkey"]), batch.number)

@@ -29,7 +29,7 @@ class SeenChanges:
     def __init__(self, batch: Batch):
         self._batch = batch
         schema = f"change_id bigint, relation string, {WEIGHT} bigint"
-        self._ids = batch.state("seen", schema, self._ID)
+        self._ids = batch.folder.state("seen", schema, self._ID)
 
     def first_copies(self, records: DataFrame) -> DataFrame:
         """The batch's records that no earlier batch had, once each."""

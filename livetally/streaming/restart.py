@@ -42,7 +42,8 @@ def order_revenue_compact_restart(
     """Compact what arrived before ``moment`` into a base, and stream the rest on top of it.
 
     ``base_revenue`` is what a group had from the base alone. The new stream need not know the ids
-    of the compacted records, because their repeats carry the same ``arrived_at``.
+    of the compacted records, because their repeats carry the same ``arrived_at``. The base is
+    written once, so all records from before ``moment`` must have landed.
     """
     folder = JobFolder(spark, output_dir, "compact-restart", moment=moment, **asdict(view))
     result = result_table(folder)
@@ -52,7 +53,8 @@ def order_revenue_compact_restart(
         result.merge(changed_totals(changes, Batch(folder, number)), number)
 
     base = _write_base(read_book(spark, tables_dir, only=in_base), folder)
-    merge(base.map(view.select), _BASE_BATCH)
+    if result.last_batch() < _BASE_BATCH:
+        merge(base.map(view.select), _BASE_BATCH)
     apply_changes(
         folder,
         stream_records(folder, tables_dir, view, only=f"NOT {in_base}"),

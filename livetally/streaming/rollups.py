@@ -19,17 +19,21 @@ from livetally.plans.maintained import RESULT_SCHEMA, changed_totals, result_tab
 from livetally.plans.revenue import Grain, by_revenue
 from livetally.storage.job_folder import Batch, JobFolder
 from livetally.storage.published import read_published, versions
+from livetally.storage.scratch import materialize
+from livetally.storage.tables import UpsertTable
 from livetally.streaming.log_streams import apply_changes, stream_records
 
 _RANKING = f"place int, {RESULT_SCHEMA}"
-_OPEN_ORDERS = f"o_custkey bigint, l_orderkey bigint, revenue {TOTAL}"
+_OPEN_ORDERS = f"o_custkey bigint, l_orderkey bigint, revenue {TOTAL}, old_revenue {TOTAL}"
 _CUSTOMERS = f"c_custkey bigint, n_orders bigint, revenue {TOTAL}, max_order_revenue {TOTAL}"
 
+_FELL = "action = 'delete' OR revenue < old_revenue"
+
 
 def _contenders(leaders: DataFrame, merged: DataFrame) -> DataFrame | None:
     """The only groups that can lead after a merge; None if a leader fell, for then any can."""
     moved = merged.join(leaders.selectExpr(*GROUP, "revenue AS old_revenue"), list(GROUP))
-    if not moved.where("action = 'delete' OR revenue < old_revenue").isEmpty():
+    if not moved.where(_FELL).isEmpty():
         return None
     unmoved = leaders.drop("place").join(moved, list(GROUP), "left_anti")
     return unmoved.unionByName(merged.where("action != 'delete'").drop("action"))
@@ -59,6 +63,38 @@ def order_revenue_top_ten_stream(
     return read_published(spark, ranking, _RANKING)
 
 
+def _rolled_up(changed_orders: DataFrame, customers: UpsertTable, batch: Batch) -> DataFrame:
+    """The figures of the customers whose orders changed, from their stored ones and the changes.
+
+    ``max_order_revenue`` is null where the largest order has fallen, for then any may lead.
+    """
+    steps = changed_orders.selectExpr(
+        "o_custkey AS c_custkey",
+        "int(action = 'insert') - int(action = 'delete') AS n_orders",
+        "revenue - nvl(old_revenue, 0) AS revenue",
+        "if(action = 'delete', NULL, revenue) AS max_order_revenue",
+        f"if({_FELL}, old_revenue, NULL) AS fell_from",
+    )
+    stored = customers.read(batch.previous, KeySet(steps.select("c_custkey")).exactly("c_custkey"))
+    figures = union_all([steps, stored]).groupBy("c_custkey")
+    return figures.agg(
+        F.expr("sum(n_orders) AS n_orders"),
+        F.expr("sum(revenue) AS revenue"),
+        F.expr("nullif(max(max_order_revenue), max(fell_from)) AS max_order_revenue"),
+        F.expr("if(sum(n_orders) = 0, 'delete', 'upsert') AS action"),
+    )
+
+
+def _with_new_leaders(figures: DataFrame, open_orders: UpsertTable, batch: Batch) -> DataFrame:
+    """Fill in the missing maxima. Only these customers' orders are read again."""
+    figures = materialize(figures)
+    leaderless = KeySet(figures.where("max_order_revenue IS NULL").select("c_custkey"))
+    orders = open_orders.read(batch.number, leaderless.exactly("o_custkey"))
+    largest = orders.groupBy(F.expr("o_custkey AS c_custkey")).agg(F.expr("max(revenue) AS found"))
+    filled = figures.join(largest, "c_custkey", "left")
+    return filled.withColumn("max_order_revenue", F.coalesce("max_order_revenue", "found"))
+
+
 def customer_revenue_stream(
     spark: SparkSession,
     tables_dir: str,
@@ -72,17 +108,10 @@ def customer_revenue_stream(
 
     def upsert(changes: Book, batch: Batch) -> None:
         totals = changed_totals(changes, batch, Grain(order=("o_custkey",)))
-        changed = open_orders.merge(totals, batch.number).select("o_custkey")
-        orders = open_orders.read(batch.number, KeySet(changed).exactly("o_custkey"))
-        # The bare keys give a row to the customers that have no open order left.
-        rollup = union_all([orders, changed]).groupBy(F.expr("o_custkey AS c_custkey"))
-        rollup = rollup.agg(
-            F.expr("count(revenue) AS n_orders"),
-            F.expr("sum(revenue) AS revenue"),
-            F.expr("max(revenue) AS max_order_revenue"),
-            F.expr("if(count(revenue) = 0, 'delete', 'upsert') AS action"),
-        )
-        customers.merge(rollup, batch.number)
+        figures = _rolled_up(open_orders.merge(totals, batch.number), customers, batch)
+        if batch.number > 0:
+            figures = _with_new_leaders(figures, open_orders, batch)
+        customers.merge(figures, batch.number)
 
     apply_changes(folder, stream_records(folder, tables_dir, view), upsert)
     return customers.read()

@@ -7,12 +7,14 @@ from __future__ import annotations
 
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from functools import partial
 from typing import NamedTuple
 
 import pytest
 
 from livetally.catalog import QUERIES
 from livetally.model import CUSTOMER, LINEITEM, ORDER, RELATIONS
+from livetally.session import run_together
 from tests.support import write_tables
 
 
@@ -68,7 +70,8 @@ def results(spark, tmp_path_factory):
             tables[relation.feed].append({"line_id": number, "delivery": step, "raw_line": line})
     tables_dir = write_tables(tmp_path_factory.mktemp("histories"), tables)
     names = ["current", "clamped", "strict_stream", "emission_trace", "tombstones"]
-    return {name: QUERIES[f"order_revenue_{name}"](spark, tables_dir).collect() for name in names}
+    runs = [partial(QUERIES[f"order_revenue_{name}"], spark, tables_dir) for name in names]
+    return {name: result.collect() for name, result in zip(names, run_together(spark, runs))}
 
 
 @pytest.mark.parametrize(("key", "history"), list(enumerate(HISTORIES)))

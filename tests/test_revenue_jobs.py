@@ -132,7 +132,7 @@ def test_a_polling_stream_picks_up_files_until_it_is_stopped(spark, files, outpu
     def wait_for_batch(number):
         deadline = time.monotonic() + 120
         while not Path(output_dir, f"checkpoints/main/commits/{number}").exists():
-            assert time.monotonic() < deadline
+            assert time.monotonic() < deadline and not running.done()
             time.sleep(0.2)
 
     with ThreadPoolExecutor() as pool:

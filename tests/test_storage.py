@@ -10,6 +10,7 @@ import pytest
 
 from livetally.operators.incremental import set_changes
 from livetally.session import run_together
+from livetally.storage.folders import Location
 from livetally.storage.job_folder import Batch, JobFolder
 from livetally.storage.published import publish, publish_table, read_published
 from livetally.storage.scratch import scratch_dir, scratch_scope
@@ -20,6 +21,15 @@ def _frame(spark, names, *rows):
     return spark.sql(f"VALUES {', '.join(map(str, rows))} AS given({names})").coalesce(1)
 
 
+def test_folders_are_listed_whatever_their_names(spark, tmp_path):
+    folder = tmp_path / "a, b"
+    assert Location(spark, str(folder)).child_names() == []
+    names = ["batch=1", "c,d}", "é f"]
+    for name in names:
+        (folder / name).mkdir(parents=True)
+    assert sorted(Location(spark, str(folder)).child_names()) == names
+
+
 def test_a_batch_written_again_changes_nothing(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path), "id long")
     assert table.read().collect() == []
@@ -54,13 +64,15 @@ def test_a_failed_run_leaves_the_published_output_alone(spark, tmp_path):
     assert read_published(spark, str(tmp_path), "id long").count() == 3
 
 
-def test_net_table_compacts_by_itself_and_drops_cancelled_rows(spark, tmp_path):
-    table = NetTable(spark, str(tmp_path), "id int, weight bigint", ["id"])
-    for batch in range(9):
-        moves = _frame(spark, "id, weight", (batch, -1), (batch + 1, 1))
-        table.add(moves.selectExpr("id", "bigint(weight) AS weight"), batch)
+def test_state_compacts_by_itself_and_frees_only_what_this_run_wrote(spark, tmp_path):
+    for run in (range(2), range(2, 9)):
+        table = NetTable(spark, str(tmp_path), "id int, weight bigint", ["id"])
+        for batch in run:
+            moves = _frame(spark, "id, weight", (batch, -1), (batch + 1, 1))
+            table.add(moves.selectExpr("id", "bigint(weight) AS weight"), batch)
     assert dict(table.snapshots.read().collect()) == {0: -1, 8: 1}
-    for batch in (3, 7, 8):
+    assert table.changes.batches.numbers() == [0, 1, 8]
+    for batch in (7, 8):
         assert dict(table.read(batch).collect()) == {0: -1, batch + 1: 1}
 
 
@@ -90,7 +102,7 @@ def test_a_stored_set_forgets_deleted_members(spark, tmp_path):
 
     assert apply(0, (1, 1, 1), (1, 2, 1), (2, 3, 1), (3, 4, 1), (3, 5, -1)) == {1: 1, 2: 1}
     assert apply(1, (1, 6, -1), (2, 7, 1), (4, 8, -1)) == {1: -1}
-    members = Batch(folder, 1).state("members", "id int, weight bigint", ["id"])
+    members = folder.state("members", "id int, weight bigint", ["id"])
     members.compact(1)
     assert dict(members.snapshots.read().collect()) == {2: 1}
 
