@@ -123,19 +123,17 @@ class JoinTimeline:
         return materialize(self._by_key.where(f"last_epoch > 0 AND ({needed})"))
 
     def _totals(self, changes: DataFrame) -> DataFrame:
-        def totals(rows: DataFrame, step: str) -> DataFrame:
-            return rows.selectExpr(
-                self.key,
-                *self.order,
-                *self.parent_columns,
-                *(f"balance * held_{name} AS {name}" for name in self.sums),
-                *(f"{step.format(name)} AS {name}_change" for name in self.sums),
-            )
-
+        """A version's total is its balance times what the key holds; a change moves one factor."""
+        columns = [self.key, *self.order, *self.parent_columns]
+        columns += [f"balance * held_{name} AS {name}" for name in self.sums]
         versions = self._with_balances(changes.where("is_parent"), self.parent_columns)
-        children = self._children_with_versions(changes, versions)
-        by_parents = totals(versions, f"{WEIGHT} * held_{{}}")
-        return by_parents.unionByName(totals(children, "balance * {}"))
+        by_parents = versions.selectExpr(
+            *columns, *(f"{WEIGHT} * held_{name} AS {name}_change" for name in self.sums)
+        )
+        by_children = self._children_with_versions(changes, versions).selectExpr(
+            *columns, *(f"balance * {name} AS {name}_change" for name in self.sums)
+        )
+        return by_parents.unionByName(by_children)
 
     def _with_balances(self, changes: DataFrame, identity: Sequence[str]) -> DataFrame:
         """Add each identity's running weight, and the clocks at its next change."""

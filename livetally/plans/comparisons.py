@@ -32,46 +32,58 @@ class Scenario(NamedTuple):
     weight: str = WEIGHT
     revenue: str = "revenue"
 
+    def measures(self, relation: Relation) -> list[str]:
+        """What a row counts for: ``<name>_<relation>``, and for a line item ``<name>_amount``."""
+        counts = self.condition(relation)
+        columns = [f"if({counts}, {self.weight}, 0) AS {self.name}_{relation.name}"]
+        if relation is LINEITEM:
+            columns.append(f"if({counts}, {self.revenue}, 0) AS {self.name}_amount")
+        return columns
+
+    def total(self, measure: str) -> str:
+        """A group's total of the line items' ``measure``; null if the group has no live lines."""
+        order = f"{self.name}_order"
+        return f"if({order} * {self.name}_lineitem > 0, {order} * {self.name}_{measure}, NULL)"
+
 
 def compare_results(
     book: Book, first: Scenario, second: Scenario, order_columns: Sequence[str] = ORDER_DETAILS
 ) -> DataFrame:
-    """The groups in which two scenarios' results differ. The book's lines must have ``revenue``.
+    """The groups in which two scenarios' results on a ``priced`` book differ.
 
     A group is an order key with the values of its ``order_columns``. Each scenario gives
     ``<name>_revenue`` and ``<name>_n_live``, null where it lacks the group.
     """
     grain = Grain(order=tuple(order_columns))
     scenarios = (first, second)
-    names = [first.name, second.name]
 
-    def weigh(rows: DataFrame, relation: Relation) -> DataFrame:
-        values = [f"if({s.condition(relation)}, {s.weight}, 0) AS {s.name}" for s in scenarios]
-        if relation is LINEITEM:
-            values += [
-                f"if({s.condition(relation)}, {s.revenue}, 0) AS {s.name}_amount" for s in scenarios
-            ]
-        counted = rows.where(" OR ".join(f"({s.condition(relation)})" for s in scenarios))
-        return counted.selectExpr(*grain.identity(relation), *values)
+    def measure(rows: DataFrame, relation: Relation) -> DataFrame:
+        counted = rows.where(f"({first.condition(relation)}) OR ({second.condition(relation)})")
+        return counted.selectExpr(
+            *grain.identity(relation), *first.measures(relation), *second.measures(relation)
+        )
 
-    def each(template: str) -> list[str]:
-        return [template.format(name) for name in names]
-
-    customers, orders, lines = book.map(weigh)
-    customers = customers.groupBy("c_custkey").agg(*map(F.expr, each("sum({0}) AS {0}_customer")))
+    customers, orders, lines = book.map(measure)
+    customers = sum_by(customers, ["c_custkey"], customers.columns[1:])
+    lines = sum_by(lines, ["l_orderkey"], lines.columns[1:])
+    live_weights = [f"sum({s.name}_order * {s.name}_customer) AS {s.name}_order" for s in scenarios]
     orders = (
         join_children(customers, orders, CUSTOMER_KEY)
         .groupBy(F.expr("o_orderkey AS l_orderkey"), *order_columns)
-        .agg(*map(F.expr, each("sum({0} * {0}_customer) AS {0}_order")))
+        .agg(*map(F.expr, live_weights))
     )
-    lines = sum_by(lines, ["l_orderkey"], [*names, *each("{0}_amount")])
     both = orders.join(lines, "l_orderkey").selectExpr(
         "l_orderkey",
         *order_columns,
-        *each("if({0}_order * {0} > 0, {0}_order * {0}_amount, NULL) AS {0}_revenue"),
-        *each("if({0}_order * {0} > 0, {0}_order * {0}, NULL) AS {0}_n_live"),
+        *(f"{s.total('amount')} AS {s.name}_revenue" for s in scenarios),
+        *(f"{s.total('lineitem')} AS {s.name}_n_live" for s in scenarios),
     )
-    return both.where(" IS DISTINCT FROM ".join(each("({0}_revenue, {0}_n_live)")))
+    return both.where(totals_differ(first.name, second.name))
+
+
+def totals_differ(first: str, second: str) -> str:
+    """The SQL condition that a group's totals under two names are not the same."""
+    return f"NOT ({first}_revenue <=> {second}_revenue AND {first}_n_live <=> {second}_n_live)"
 
 
 def order_revenue_cutoff_move(

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from livetally.model import RELATIONS, Book, RevenueView
 from livetally.session import run_together
@@ -43,7 +45,7 @@ class ChangeFiles(NamedTuple):
     def read(self, spark: SparkSession, view: RevenueView) -> DataFrame:
         """The parsed lines of all three inputs, as ``parse_book`` gives them."""
         reader = spark.read.schema(_TEXT_SCHEMA).option("recursiveFileLookup", True)
-        return parse_book(Book(*(_with_file(reader.text(path)) for path in self)), view)
+        return _parse(map(reader.text, self), view)
 
     def stream(self, spark: SparkSession, view: RevenueView) -> DataFrame:
         """As ``read``, but a stream of the files that are there and of those to come."""
@@ -51,7 +53,7 @@ class ChangeFiles(NamedTuple):
             stream_files(spark, path, "text", _TEXT_SCHEMA, recursiveFileLookup=True)
             for path in self
         )
-        return parse_book(Book(*map(_with_file, texts)), view)
+        return _parse(texts, view)
 
     def restore(
         self, spark: SparkSession, tables_dir: str, last_delivery: int | None = None
@@ -74,5 +76,7 @@ def _restore(feed: DataFrame, path: str) -> None:
         drops.commit(last_delivery, feed.selectExpr(_RESTORED_LINE).write.text)
 
 
-def _with_file(text: DataFrame) -> DataFrame:
-    return text.selectExpr("raw_line", "_metadata.file_path AS file")
+def _parse(texts: Iterable[DataFrame], view: RevenueView) -> DataFrame:
+    """Only the malformed lines keep the name of their ``file``."""
+    lines = Book(*(text.selectExpr("raw_line", "_metadata.file_path AS file") for text in texts))
+    return parse_book(lines, view).withColumn("file", F.expr("nvl2(bad_column, file, NULL)"))

@@ -16,6 +16,7 @@ from livetally.model import DEFAULT_VIEW, GROUP, LINEITEM, ORDER, Book, RevenueV
 from livetally.operators.changelog import latest, live, retractable_sum
 from livetally.operators.incremental import set_changes
 from livetally.operators.joins import live_semi_join
+from livetally.plans.comparisons import totals_differ
 from livetally.plans.maintained import merge_rows, result_table, update_book
 from livetally.plans.revenue import CUSTOMER_KEY, ORDER_DETAILS, ORDER_KEY, Grain
 from livetally.session import run_together
@@ -54,7 +55,7 @@ def _changed_totals(changes: Book, batch: Batch, order: Sequence[str]) -> DataFr
     if update.stored is None:
         return merge_rows(after.selectExpr("*", "NULL AS old_n_live"))
     both = _held_totals(update.stored, order, "old").join(after, list(GROUP), "full")
-    return merge_rows(both.where("NOT (old_revenue <=> new_revenue AND old_n_live <=> new_n_live)"))
+    return merge_rows(both.where(totals_differ("old", "new")))
 
 
 def _upsert(changes: Book, batch: Batch, order: Sequence[str]) -> None:
