@@ -16,7 +16,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from livetally.definitions import definition
-from livetally.model import MONEY, RELATIONS
+from livetally.model import MONEY, RELATIONS, TOTAL
 from livetally.settings import LOOKUP_RATIO, SLICE_ROWS, SMALL_BYTES
 from livetally.sources.feeds import FEED_SCHEMA
 from livetally.sources.logs import log_schema
@@ -45,6 +45,7 @@ _ARROW_TYPES = {
     "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),
     MONEY: pa.decimal128(15, 2),
+    TOTAL: pa.decimal128(38, 2),
 }
 _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
 
@@ -57,11 +58,22 @@ def with_settings(spark: SparkSession, settings: Mapping[str, object]) -> SparkS
     return session
 
 
+def _arrow_schema(schema: str) -> pa.Schema:
+    columns = (column.split() for column in schema.split(", "))
+    return pa.schema((name, _ARROW_TYPES[sql_type]) for name, sql_type in columns)
+
+
+def frame_of(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A few rows as a DataFrame. Handed over as Arrow, they need no Python in the tasks."""
+    columns = _arrow_schema(schema)
+    table = pa.Table.from_pylist([dict(zip(columns.names, row)) for row in rows], columns)
+    return spark.createDataFrame(table, schema)
+
+
 def write_tables(folder: Path, tables: Mapping[str, Sequence[dict]]) -> str:
     """Add one file to each of ``tables`` under ``folder``; columns that a row lacks are null."""
     for name, rows in tables.items():
-        columns = (column.split() for column in TABLES[name].split(", "))
-        schema = pa.schema((column, _ARROW_TYPES[sql_type]) for column, sql_type in columns)
+        schema = _arrow_schema(TABLES[name])
         table_dir = folder / f"{name}.parquet"
         table_dir.mkdir(parents=True, exist_ok=True)
         part = len(list(table_dir.iterdir()))

@@ -14,7 +14,7 @@ from livetally.plans.export import export_log
 from livetally.sources.change_lines import decode_lines, malformed, parse_lines
 from livetally.sources.logs import read_changes, read_log
 from livetally.storage.published import current_version
-from tests.support import rows_of, text_lines
+from tests.support import frame_of, rows_of, text_lines
 
 A_CUSTOMER = "1|N1|a|3|p|1.00|BUILDING|c"
 AN_ORDER = "10|1|O|5.00|1995-03-01|p|k|0|c"
@@ -81,7 +81,7 @@ FIELDS = {
 
 @pytest.mark.parametrize("relation", RELATIONS, ids=lambda relation: relation.name)
 def test_each_line_inserts_deletes_or_is_rejected(spark, relation):
-    lines = spark.createDataFrame([(line,) for line in OUTCOMES[relation]], "raw_line string")
+    lines = frame_of(spark, [(line,) for line in OUTCOMES[relation]], "raw_line string")
     for columns in (None, relation.core):
         parsed = parse_lines(lines, relation, columns)
         ops = parsed.where("bad_column IS NULL").select("raw_line", "op")
@@ -92,7 +92,7 @@ def test_each_line_inserts_deletes_or_is_rejected(spark, relation):
 
 @pytest.mark.parametrize("sql_type", FIELDS)
 def test_only_exact_shapes_parse(spark, sql_type):
-    texts = spark.createDataFrame([(text,) for text in FIELDS[sql_type]], "text string")
+    texts = frame_of(spark, [(text,) for text in FIELDS[sql_type]], "text string")
     parsed = texts.selectExpr("text", parse_field("text", sql_type))
     assert dict(parsed.collect()) == FIELDS[sql_type]
 
@@ -106,7 +106,7 @@ def test_line_revenue_rounds_halves_away_from_zero(spark):
         ("9999999999999.99", "-9999999999999.99", "100000000000009799999999999.99"),
     ]
     schema = f"l_extendedprice {MONEY}, l_discount {MONEY}, expected decimal(38,2)"
-    lines = spark.createDataFrame([tuple(map(Decimal, case)) for case in cases], schema)
+    lines = frame_of(spark, [tuple(map(Decimal, case)) for case in cases], schema)
     assert lines.where(f"{LINE_REVENUE} IS DISTINCT FROM expected").collect() == []
 
 

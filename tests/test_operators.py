@@ -14,10 +14,10 @@ from livetally.operators.lookup import KeySet
 from livetally.operators.sequences import Sequences
 from livetally.operators.timeline import JoinTimeline
 from livetally.settings import MAX_BROADCAST_KEYS
-from tests.support import physical_plan, rows_of, with_settings
+from tests.support import frame_of, physical_plan, rows_of, with_settings
 
-PARENTS = "id long, color string, at int, weight int"
-CHILDREN = "parent_id long, size int, at int, weight int"
+PARENTS = "id bigint, color string, at int, weight int"
+CHILDREN = "parent_id bigint, size int, at int, weight int"
 ON = {"id": "parent_id"}
 
 
@@ -57,15 +57,15 @@ def _pairs(family):
 
 
 def _timeline(session, family):
-    parents = session.createDataFrame(family[0], PARENTS).withColumnsRenamed(ON)
-    children = session.createDataFrame(family[1], CHILDREN)
+    parents = frame_of(session, family[0], PARENTS).withColumnsRenamed(ON)
+    children = frame_of(session, family[1], CHILDREN)
     return JoinTimeline(parents, children, "parent_id", ["at"], ["color"], ["size"])
 
 
 def test_net_live_and_clamp(spark):
     weights = {"gone": [1, -1], "once": [1, -1, 1], "twice": [1, 1], "stray": [-1]}
     rows = [(name, weight) for name, history in weights.items() for weight in history]
-    changes = spark.createDataFrame(rows, "name string, weight int")
+    changes = frame_of(spark, rows, "name string, weight int")
     assert dict(net(changes, ["name"]).collect()) == {"once": 1, "twice": 2, "stray": -1}
     assert dict(live(changes, ["name"]).collect()) == {"once": 1, "twice": 2}
     assert dict(clamp(changes, ["name"]).collect()) == {"once": 1, "twice": 1}
@@ -73,7 +73,7 @@ def test_net_live_and_clamp(spark):
 
 def test_single_steps_spell_out_any_weight(spark):
     rows = [("a", 250_001), ("b", -2), ("c", 0)]
-    changes = spark.createDataFrame(rows, "name string, weight int")
+    changes = frame_of(spark, rows, "name string, weight int")
     steps = single_steps(changes).groupBy("name", "weight").agg({"*": "count", "copy": "sum"})
     assert rows_of(steps.select("name", "weight", "count(1)", "sum(copy)")) == Counter(
         [("a", 1, 250_001, sum(range(250_002))), ("b", -1, 2, 3)]
@@ -81,28 +81,28 @@ def test_single_steps_spell_out_any_weight(spark):
 
 
 def test_live_join_of_net_rows_equals_the_net_of_all_pairs(spark, family):
-    parents = net(spark.createDataFrame(family[0], PARENTS), ["id", "color"])
-    children = net(spark.createDataFrame(family[1], CHILDREN), ["parent_id", "size"])
+    parents = net(frame_of(spark, family[0], PARENTS), ["id", "color"])
+    children = net(frame_of(spark, family[1], CHILDREN), ["parent_id", "size"])
     joined = live_join(parents, children, ON).select("parent_id", "color", "size", "weight")
     assert rows_of(joined) == _net((key, *rest) for key, _, *rest in _pairs(family))
 
 
 def test_live_semi_join_does_not_multiply_children(spark):
     history = [(1, 1), (1, 1), (2, 1), (2, -1), (3, -1)]
-    parents = spark.createDataFrame(history, "id int, weight int")
-    children = spark.createDataFrame([(n, 5) for n in (1, 2, 3, 4, None)], "parent_id int, n int")
+    parents = frame_of(spark, history, "id int, weight int")
+    children = frame_of(spark, [(n, 5) for n in (1, 2, 3, 4, None)], "parent_id int, n int")
     assert rows_of(live_semi_join(parents, children, ON)) == Counter([(1, 5)])
 
 
 def test_live_join_matches_keys_of_different_widths(spark):
-    parents = spark.createDataFrame([(1, 1)], "id int, weight int")
-    children = spark.createDataFrame([(1, -1)], "parent_id long, weight int")
+    parents = frame_of(spark, [(1, 1)], "id int, weight int")
+    children = frame_of(spark, [(1, -1)], "parent_id bigint, weight int")
     assert rows_of(live_join(parents, children, ON)) == Counter([(1, -1)])
 
 
 def test_live_join_and_retractable_sum_run_on_streams(spark, family, tmp_path):
     def stream(name, rows, schema):
-        spark.createDataFrame(rows, schema).repartition(2).write.parquet(f"{tmp_path}/{name}")
+        frame_of(spark, rows, schema).repartition(2).write.parquet(f"{tmp_path}/{name}")
         reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
         return reader.parquet(f"{tmp_path}/{name}").drop("at")
 
@@ -125,8 +125,8 @@ def test_span_join_pairs_spans_with_the_points_inside(spark):
     spans = [(n % 2, n, random.randint(-30, 30), random.randint(-30, 30)) for n in range(40)]
     points = list(product(range(2), range(-32, 33, 3)))
     paired = span_join(
-        spark.createDataFrame(spans, "key int, span int, low int, high int"),
-        spark.createDataFrame(points, "key int, at int"),
+        frame_of(spark, spans, "key int, span int, low int, high int"),
+        frame_of(spark, points, "key int, at int"),
         ["key"],
         "low",
         "high",
@@ -155,7 +155,7 @@ def test_sequences_equal_a_walk_along_each_key(session):
             expected[(*row, sum(values[: n + 1]), sum(values), upcoming[n])] += 1
 
     random.shuffle(rows)
-    frame = session.createDataFrame(rows, "key string, day int, id int, value int")
+    frame = frame_of(session, rows, "key string, day int, id int, value int")
     scanned = Sequences.of(frame, ["key"], ["day", "id"]).scan(
         frame,
         running={"so_far": "value"},

@@ -15,10 +15,7 @@ from livetally.storage.job_folder import Batch, JobFolder
 from livetally.storage.published import publish, publish_table, read_published
 from livetally.storage.scratch import scratch_dir, scratch_scope
 from livetally.storage.tables import AppendTable, NetTable, UpsertTable
-
-
-def _frame(spark, names, *rows):
-    return spark.sql(f"VALUES {', '.join(map(str, rows))} AS given({names})").coalesce(1)
+from tests.support import frame_of
 
 
 def test_folders_are_listed_whatever_their_names(spark, tmp_path):
@@ -68,8 +65,8 @@ def test_state_compacts_by_itself_and_frees_only_what_this_run_wrote(spark, tmp_
     for run in (range(2), range(2, 9)):
         table = NetTable(spark, str(tmp_path), "id int, weight bigint", ["id"])
         for batch in run:
-            moves = _frame(spark, "id, weight", (batch, -1), (batch + 1, 1))
-            table.add(moves.selectExpr("id", "bigint(weight) AS weight"), batch)
+            moves = frame_of(spark, [(batch, -1), (batch + 1, 1)], "id int, weight bigint")
+            table.add(moves, batch)
     assert dict(table.snapshots.read().collect()) == {0: -1, 8: 1}
     assert table.changes.batches.numbers() == [0, 1, 8]
     for batch in (7, 8):
@@ -85,7 +82,7 @@ def test_upsert_table_keeps_the_latest_rows_across_a_snapshot(spark, tmp_path):
         [(4, "", "delete"), (1, "z", "update")],
     ]
     for number, rows in enumerate(batches):
-        table.merge(_frame(spark, "id, name, action", *rows), number)
+        table.merge(frame_of(spark, rows, "id int, name string, action string"), number)
         if number == 1:
             table.compact(number)
     assert dict(table.read(0).collect()) == {1: "a", 2: "b", 3: "c"}
@@ -97,7 +94,7 @@ def test_a_stored_set_forgets_deleted_members(spark, tmp_path):
     folder = JobFolder(spark, str(tmp_path), "sets")
 
     def apply(number, *records):
-        rows = _frame(spark, "id, at, weight", *records)
+        rows = frame_of(spark, records, "id int, at int, weight int")
         return dict(set_changes(rows, ["id"], ["at"], Batch(folder, number), "members").collect())
 
     assert apply(0, (1, 1, 1), (1, 2, 1), (2, 3, 1), (3, 4, 1), (3, 5, -1)) == {1: 1, 2: 1}
