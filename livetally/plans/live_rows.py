@@ -8,6 +8,7 @@ from livetally.functions.money import LINE_REVENUE
 from livetally.model import DEFAULT_VIEW, GROUP, LINEITEM, ORDER, Book, RevenueView
 from livetally.operators.changelog import WEIGHT, clamp, live, retractable_sum
 from livetally.operators.joins import join_children, live_semi_join
+from livetally.operators.lookup import KeySet
 from livetally.plans.revenue import (
     CUSTOMER_KEY,
     LINE_DETAILS,
@@ -16,6 +17,7 @@ from livetally.plans.revenue import (
     with_revenue,
 )
 from livetally.sources.logs import read_book
+from livetally.storage.scratch import materialize
 
 
 def _live_orders(book: Book) -> DataFrame:
@@ -35,8 +37,9 @@ def live_order_lines(
 ) -> DataFrame:
     """List the live line items behind the result, each with its order's values and its revenue."""
     book = read_book(spark, tables_dir).map(view.select)
-    orders = _live_orders(book).drop(WEIGHT)
-    return join_children(orders, live(book.lines, LINEITEM.core), ORDER_KEY).selectExpr(
+    orders = materialize(_live_orders(book).drop(WEIGHT))
+    lines = KeySet(orders.select("o_orderkey")).thin_out(book.lines, "l_orderkey")
+    return join_children(orders, live(lines, LINEITEM.core), ORDER_KEY).selectExpr(
         "l_orderkey",
         "o_custkey",
         *ORDER_DETAILS,

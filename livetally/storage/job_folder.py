@@ -40,6 +40,21 @@ class JobFolder:
             self._states[name] = NetTable(self.spark, f"{self.path}/state/{name}", schema, keys)
         return self._states[name]
 
+    def checkpoint(self, stream: str) -> str:
+        """Where a stream saves its progress.
+
+        Without its checkpoint a stream numbers its batches from 0 again, and the tables would take
+        them for repeats. A checkpoint that has gone missing is therefore refused.
+        """
+        checkpoint = Location(self.spark, f"{self.path}/checkpoints/{stream}")
+        started = Location(self.spark, f"{self.path}/started/{stream}")
+        if not started.exists():
+            checkpoint.make_folder()
+            started.write_text("")
+        elif not checkpoint.exists():
+            raise FileNotFoundError(f"{checkpoint.path} is gone; start over in a new output folder")
+        return checkpoint.path
+
     def _bind(self, description: str) -> None:
         record = Location(self.spark, f"{self.path}/job.json")
         if not record.exists():

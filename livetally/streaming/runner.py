@@ -82,8 +82,7 @@ def run_flows(folder: JobFolder, *flows: Flow) -> RunReport:
             applied.append(number)
 
         writer = flow.rows.writeStream.outputMode(flow.output_mode).trigger(**trigger)
-        checkpoint = f"{folder.path}/checkpoints/{flow.name}"
-        return writer.foreachBatch(apply).start(checkpointLocation=checkpoint)
+        return writer.foreachBatch(apply).start(checkpointLocation=folder.checkpoint(flow.name))
 
     queries: list[StreamingQuery] = []
     try:

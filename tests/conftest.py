@@ -9,6 +9,9 @@ from livetally.session import build_session
 from tests.awkward import awkward_tables
 from tests.support import AS_IF_LARGE, TABLES, with_settings, write_tables
 
+# The inputs are tiny, so the JVM's optimising compiler would only cost time.
+_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,9 +20,10 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "OFF",
-        "spark.driver.memory": "6g",
-        # The inputs are tiny, so the JVM's optimising compiler would only cost time.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": _JVM_OPTIONS,
     }
     return build_session("livetally-tests", "local[*]", options)
 

@@ -10,6 +10,7 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 
 from livetally.catalog import QUERIES
 from livetally.cli import build_parser, main
@@ -207,6 +208,16 @@ def test_command_line_runs_the_job_on_single_files(spark, files, output_dir, cap
     assert rows_of(saved) == Counter([(20, Decimal("0.90"))])
 
 
+def test_command_line_reads_the_latest_totals_and_refuses_other_text(spark, tmp_path, output_dir):
+    text_dir = f"{tmp_path}/text"
+    land(text_dir, total(10, "1.00"), total(11, "2.00"), total(10, "-3.00"))
+    main(["latest", text_dir, "--save", output_dir])
+    assert revenues(spark.read.parquet(output_dir)) == {10: "-3.00", 11: "2.00"}
+    land(text_dir, "something else")
+    with pytest.raises(PySparkException, match="not a result line"):
+        main(["latest", text_dir])
+
+
 def test_command_line_passes_options_to_a_query(spark, awkward_dir, output_dir):
     main(["order_revenue_top_ten", awkward_dir, "--count", "3", "--save", output_dir])
     assert sorted(row.place for row in spark.read.parquet(output_dir).collect()) == [1, 2, 3]

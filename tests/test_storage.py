@@ -111,6 +111,14 @@ def test_a_job_folder_refuses_other_parameters(spark, tmp_path):
         JobFolder(spark, str(tmp_path), "revenue", segment="MACHINERY")
 
 
+def test_a_job_folder_refuses_to_go_on_without_its_checkpoint(spark, tmp_path):
+    folder = JobFolder(spark, str(tmp_path), "revenue")
+    assert folder.checkpoint("main") == folder.checkpoint("main")
+    Path(folder.checkpoint("main")).rmdir()
+    with pytest.raises(FileNotFoundError, match="start over"):
+        folder.checkpoint("main")
+
+
 def test_a_scratch_scope_removes_only_what_was_made_inside(spark):
     outside = Path(scratch_dir(spark, "outside"))
     with scratch_scope():
