@@ -43,7 +43,7 @@ def live_join(
     A parent insert thus brings in all its children and a parent delete takes them out again,
     whichever side comes first. Net both sides beforehand to keep the pairs few. Children that are
     summed per key have no hot key to split, and without ``split_hot_keys`` keep their partitioning.
-    Streams have no adaptive execution; their hot keys are spread by a shard column in ``on``.
+    Two streams join too, but keep every row in Spark's state; ``join_changes`` keeps net rows.
     """
     parents = parents.withColumnRenamed(WEIGHT, "_parent_weight")
     if split_hot_keys and not children.isStreaming:

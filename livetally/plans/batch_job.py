@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from livetally.functions.result_text import format_result
 from livetally.model import DEFAULT_VIEW, RevenueView
 from livetally.plans.revenue import order_revenue
+from livetally.session import run_together
 from livetally.sources.change_files import FILE_ORIGIN, ChangeFiles
-from livetally.sources.change_lines import book_records, book_rejects, refuse_malformed
+from livetally.sources.change_lines import book_records, malformed, refuse_malformed
 from livetally.storage.published import publish
 from livetally.storage.scratch import materialize, scratch_dir
 
@@ -27,7 +30,7 @@ def publish_order_revenue(
     the previous version stays current.
     """
     parsed = materialize(files.read(spark, view))
-    rejects = book_rejects(parsed, FILE_ORIGIN)
+    rejects = malformed(parsed, FILE_ORIGIN)
     if strict:
         refuse_malformed(rejects)
     result = order_revenue(book_records(parsed), view).withColumn("result_line", format_result())
@@ -35,11 +38,14 @@ def publish_order_revenue(
     def table_in(folder: str) -> DataFrame:
         return spark.read.schema(result.schema).parquet(f"{folder}/table")
 
-    def write(folder: str) -> None:
-        rejects.write.parquet(f"{folder}/quarantine")
+    def write_result(folder: str) -> None:
         result.write.parquet(f"{folder}/table")
         table_in(folder).select("result_line").write.text(f"{folder}/text")
 
+    def write(folder: str) -> None:
+        write_rejects = partial(rejects.write.parquet, f"{folder}/quarantine")
+        run_together(spark, [partial(write_result, folder), write_rejects])
+
     return table_in(publish(spark, output_dir, write))
 
 

@@ -36,7 +36,7 @@ def decode_lineitem_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feed_rejects(feed: DataFrame, relation: Relation) -> DataFrame:
     """The malformed lines of a feed, batch or streaming."""
-    return malformed(parse_lines(feed, relation, relation.core), relation, FEED_ORIGIN)
+    return malformed(relation.tag(parse_lines(feed, relation, relation.core)), FEED_ORIGIN)
 
 
 def feed_quarantine(
@@ -47,7 +47,7 @@ def feed_quarantine(
     return publish_table(union_all(rejects), output_dir)
 
 
-def _judge_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _check_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     def checked_lines(relation: Relation) -> DataFrame:
         parsed = parse_lines(read_feed(spark, tables_dir, relation), relation, relation.core)
         return parsed.selectExpr(
@@ -73,7 +73,7 @@ def feed_strict_load(
     loading again adds nothing and a repaired delivery is picked up by the next run.
     """
     folder = JobFolder(spark, output_dir, "strict-load")
-    verdicts = materialize(_judge_deliveries(spark, tables_dir))
+    verdicts = materialize(_check_deliveries(spark, tables_dir))
 
     def load(relation: Relation) -> DataFrame:
         table = folder.append_table(relation.name, record_schema(relation))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,8 @@ from livetally.operators.changelog import WEIGHT, single_steps
 from livetally.operators.sequences import Sequences
 from livetally.plans.replay import BY_DELIVERY, SIDE_BY_SIDE, positioned
 from livetally.plans.revenue import LINE_DETAILS
-from livetally.sources.change_lines import book_records, book_rejects, parse_book
+from livetally.session import run_together
+from livetally.sources.change_lines import book_records, malformed, parse_book
 from livetally.sources.feeds import FEED_ORIGIN, read_feed
 from livetally.storage.published import publish, publish_table
 from livetally.storage.scratch import materialize
@@ -31,8 +33,11 @@ def _publish_updates(
     """Publish ``text``, each group's updates in ``order``, and the ``quarantine`` of the input."""
 
     def write(folder: str) -> None:
-        book_rejects(parsed, FEED_ORIGIN).write.parquet(f"{folder}/quarantine")
-        write_ordered_text(updates, format_result(), f"{folder}/text", [*GROUP, *order])
+        lines = partial(
+            write_ordered_text, updates, format_result(), f"{folder}/text", [*GROUP, *order]
+        )
+        rejects = partial(malformed(parsed, FEED_ORIGIN).write.parquet, f"{folder}/quarantine")
+        run_together(updates.sparkSession, [lines, rejects])
 
     return publish(updates.sparkSession, output_dir, write)
 

@@ -7,7 +7,7 @@ whose op is unknown. Other fields that do not parse become null.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -65,12 +65,18 @@ def well_formed(parsed: DataFrame) -> DataFrame:
     return parsed.where("bad_column IS NULL").drop("raw_line", "bad_column")
 
 
-def malformed(parsed: DataFrame, relation: Relation, origin: Sequence[str]) -> DataFrame:
-    """The rejects among parsed lines: their feed, ``origin`` columns, text, and what is wrong."""
-    places = ", ".join(f"'{name}', {relation.place(name)}" for name in relation.core)
-    field = f"get({split_fields('raw_line', len(relation.fields))}, map({places})[bad_column])"
+def _sql_map(entries: Mapping[str, int | str]) -> str:
+    return "map(" + ", ".join(f"{key!r}, {value!r}" for key, value in entries.items()) + ")"
+
+
+def malformed(parsed: DataFrame, origin: Sequence[str]) -> DataFrame:
+    """The rejects among tagged, parsed lines: their feed, ``origin`` columns, text and fault."""
+    places = {name: relation.place(name) for relation in RELATIONS for name in relation.core}
+    fields = split_fields("raw_line", max(places.values()) + 1)
+    field = f"get({fields}, {_sql_map(places)}[bad_column])"
+    feeds = _sql_map({relation.name: relation.feed for relation in RELATIONS})
     return parsed.where("bad_column IS NOT NULL").selectExpr(
-        f"'{relation.feed}' AS source",
+        f"{feeds}[relation] AS source",
         *origin,
         "raw_line",
         "bad_column",
@@ -98,7 +104,7 @@ def parse_book(lines: Book, view: RevenueView) -> DataFrame:
     """What a revenue job needs of three inputs of lines, in one narrow frame that is cheap to keep.
 
     It holds the records in the view with their core columns, and the malformed lines with their
-    text. ``book_records`` and ``book_rejects`` take it apart.
+    text. ``book_records`` and ``malformed`` take it apart.
     """
 
     def parse(text: DataFrame, relation: Relation) -> DataFrame:
@@ -113,10 +119,6 @@ def book_records(parsed: DataFrame) -> Book:
     return Book.untag(well_formed(parsed))
 
 
-def book_rejects(parsed: DataFrame, origin: Sequence[str]) -> DataFrame:
-    return union_all(malformed(relation.pick(parsed), relation, origin) for relation in RELATIONS)
-
-
 def encode_line(relation: Relation) -> str:
     """The SQL expression that renders a signed row with all its columns as a change line."""
     fields = [format_field(name, sql_type) for name, sql_type in relation.fields.items()]

@@ -23,7 +23,7 @@ feed_lines AS (
     )
 ),
 -- The first fault of each line, which is null if it is well-formed.
-judged_lines AS (
+checked_lines AS (
     SELECT *, if(op = 'DELETE', -1, 1) AS weight,
         CASE source
             WHEN 'customer_feed' THEN CASE
@@ -48,7 +48,7 @@ customer_records AS (
     SELECT line_id, delivery, integers[1] AS c_custkey, texts[2] AS c_name, texts[3] AS c_address,
         try_cast(integers[4] AS INT) AS c_nationkey, texts[5] AS c_phone, decimals[6] AS c_acctbal,
         texts[7] AS c_mktsegment, texts[8] AS c_comment, op, weight, place, turn
-    FROM judged_lines
+    FROM checked_lines
     WHERE source = 'customer_feed' AND fault IS NULL
 ),
 order_records AS (
@@ -57,7 +57,7 @@ order_records AS (
         texts[6] AS o_orderpriority, texts[7] AS o_clerk,
         try_cast(integers[8] AS INT) AS o_shippriority, texts[9] AS o_comment,
         op, weight, place, turn
-    FROM judged_lines
+    FROM checked_lines
     WHERE source = 'order_feed' AND fault IS NULL
 ),
 line_records AS (
@@ -69,6 +69,6 @@ line_records AS (
         texts[14] AS l_shipinstruct, texts[15] AS l_shipmode, texts[16] AS l_comment, op, weight,
         round(decimals[6]::DECIMAL(20, 2) * (1 - decimals[7]), 2)::DECIMAL(38, 2) AS worth,
         place, turn
-    FROM judged_lines
+    FROM checked_lines
     WHERE source = 'lineitem_feed' AND fault IS NULL
 )

@@ -12,7 +12,7 @@ from livetally.operators.changelog import union_all
 from livetally.plans.maintained import changed_totals, result_table
 from livetally.session import run_together
 from livetally.sources.change_files import FILE_ORIGIN, ChangeFiles
-from livetally.sources.change_lines import book_records, book_rejects, refuse_malformed
+from livetally.sources.change_lines import book_records, malformed, refuse_malformed
 from livetally.storage.folders import NumberedFolders
 from livetally.storage.job_folder import Batch, JobFolder
 from livetally.storage.scratch import materialize, scratch_dir
@@ -58,10 +58,10 @@ class RevenueStream:
     def _apply(self, lines: DataFrame, batch: Batch) -> None:
         parsed = materialize(lines, self.folder.spark)
         if self.strict:
-            refuse_malformed(book_rejects(parsed, FILE_ORIGIN))
+            refuse_malformed(malformed(parsed, FILE_ORIGIN))
 
         def set_rejects_aside() -> None:
-            self.quarantine.append(book_rejects(parsed, FILE_ORIGIN), batch.number)
+            self.quarantine.append(malformed(parsed, FILE_ORIGIN), batch.number)
 
         def update_totals() -> None:
             merged = self.result.merge(changed_totals(book_records(parsed), batch), batch.number)

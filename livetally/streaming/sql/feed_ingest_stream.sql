@@ -4,5 +4,5 @@ SELECT source, delivery,
     count(*) FILTER (fault IS NULL AND weight < 0) AS n_deletes,
     count(fault) AS n_rejected,
     count(DISTINCT integers[1]) FILTER (fault IS NULL) AS n_keys
-FROM judged_lines
+FROM checked_lines
 GROUP BY ALL

@@ -20,7 +20,7 @@ from livetally.plans.comparisons import totals_differ
 from livetally.plans.maintained import merge_rows, result_table, update_book
 from livetally.plans.revenue import CUSTOMER_KEY, ORDER_DETAILS, ORDER_KEY, Grain
 from livetally.session import run_together
-from livetally.sources.change_lines import book_records, book_rejects, parse_book
+from livetally.sources.change_lines import book_records, malformed, parse_book
 from livetally.sources.feeds import FEED_ORDER, FEED_ORIGIN, stream_feed
 from livetally.sources.logs import ARRIVAL_ORDER
 from livetally.storage.job_folder import Batch, JobFolder
@@ -96,7 +96,7 @@ def order_revenue_strict_feeds(
 
     def upsert(lines: DataFrame, batch: Batch) -> None:
         parsed = materialize(lines, spark)
-        rejects = book_rejects(parsed, FEED_ORIGIN)
+        rejects = malformed(parsed, FEED_ORIGIN)
         folder.append_table("quarantine", rejects.schema).append(rejects, batch.number)
         _upsert(book_records(parsed), batch, FEED_ORDER)
 

@@ -85,7 +85,7 @@ def test_each_line_inserts_deletes_or_is_rejected(spark, relation):
     for columns in (None, relation.core):
         parsed = parse_lines(lines, relation, columns)
         ops = parsed.where("bad_column IS NULL").select("raw_line", "op")
-        faults = malformed(parsed, relation, [])
+        faults = malformed(relation.tag(parsed), [])
         faults = faults.selectExpr("raw_line", "bad_column || ' ' || reason")
         assert dict(ops.union(faults).collect()) == OUTCOMES[relation]
 
