@@ -10,6 +10,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from livetally.session import is_local
 from livetally.storage.folders import Location
 
 _SHARED_FOLDER = "spark.checkpoint.dir"
@@ -22,7 +23,7 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(_SHARED_FOLDER, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise ValueError(f"set {_SHARED_FOLDER} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="livetally-"))
     return context.getCheckpointDir()

@@ -13,6 +13,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from livetally.session import is_local
 from livetally.settings import POLL_SECONDS
 from livetally.storage.job_folder import Batch, JobFolder
 from livetally.storage.scratch import scratch_scope
@@ -46,13 +47,17 @@ class RunReport(NamedTuple):
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Streams started inside keep aggregation state in RocksDB, unless the session has chosen."""
+    defaults = dict(_STATE_ON_DISK)
+    if is_local(spark):
+        # Each partition opens a store of its own, and Spark would not merge the small ones.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with _starting:
-        unset = [key for key in _STATE_ON_DISK if spark.conf.get(key, None) is None]
+        unset = [key for key in defaults if spark.conf.get(key, None) is None]
         try:
             for key in unset:
-                spark.conf.set(key, _STATE_ON_DISK[key])
+                spark.conf.set(key, defaults[key])
             yield
         finally:
             for key in unset:
@@ -86,7 +91,7 @@ def run_flows(folder: JobFolder, *flows: Flow) -> RunReport:
 
     queries: list[StreamingQuery] = []
     try:
-        with _state_on_disk(folder.spark):
+        with _state_defaults(folder.spark):
             queries.extend(map(start, flows))
         running = queries
         while running:
