@@ -16,6 +16,7 @@ from livetally.plans import (
     reports,
     revenue,
     snapshot,
+    tombstones,
     update_text,
 )
 from livetally.streaming import (
@@ -23,6 +24,7 @@ from livetally.streaming import (
     current_rows,
     ingest,
     joined_logs,
+    liveness_job,
     log_streams,
     movement,
     restart,
@@ -35,6 +37,7 @@ from livetally.streaming import (
 INCREMENTAL_JOBS = (
     revenue_job.order_revenue_stream_job,
     revenue_job.order_revenue_resume_job,
+    liveness_job.order_revenue_liveness_job,
     strict.order_revenue_strict_stream,
     strict.order_revenue_strict_feeds,
     daily_merge.order_revenue_daily_merge,
@@ -61,6 +64,7 @@ BATCH_QUERIES = (
     update_text.result_text_compact,
     revenue.order_revenue_current,
     revenue.order_revenue_as_of,
+    revenue.order_revenue_at_audit,
     snapshot.order_revenue_snapshot,
     snapshot.order_revenue_top_ten,
     snapshot.rounding_drift,
@@ -70,7 +74,7 @@ BATCH_QUERIES = (
     join_history.live_order_changes,
     join_history.live_line_changes,
     join_history.parent_delete_impact,
-    join_history.order_revenue_tombstones,
+    tombstones.order_revenue_tombstones,
     comparisons.order_revenue_cutoff_move,
     comparisons.late_change_restatement,
     comparisons.order_revenue_reconcile,

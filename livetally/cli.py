@@ -16,6 +16,8 @@ from livetally.plans.batch_job import publish_order_revenue
 from livetally.plans.update_text import latest_totals
 from livetally.session import build_session
 from livetally.sources.change_files import ChangeFiles
+from livetally.storage.job_folder import superseded_state
+from livetally.streaming.liveness_job import ChangeFileLivenessJob
 from livetally.streaming.revenue_job import RevenueStream
 
 # The option for each optional parameter that a query may have.
@@ -46,6 +48,16 @@ def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
     return job.result.read()
 
 
+def _liveness(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Write a total after every change in change files, counting resent lines once.
+
+    Lines apply by file and position. Each duplicate order is reported as a warning.
+    """
+    job = ChangeFileLivenessJob(spark, _files(args), args.output_dir, _view(args), args.strict)
+    job.run()
+    return job.result()
+
+
 def _batch(spark: SparkSession, args: Namespace) -> DataFrame:
     """Publish each order's unshipped revenue from complete change files."""
     return publish_order_revenue(spark, _files(args), args.output_dir, _view(args), args.strict)
@@ -53,7 +65,13 @@ def _batch(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _latest(spark: SparkSession, args: Namespace) -> DataFrame:
     """Read a job's text output and keep the latest total of each order."""
-    return latest_totals(spark, args.text_dir)
+    return latest_totals(spark, args.text_dir, args.by_order)
+
+
+def _superseded(spark: SparkSession, args: Namespace) -> None:
+    """List the folders of a job's state that it no longer needs, one on each line."""
+    for folder in superseded_state(spark, args.output_dir):
+        print(folder)
 
 
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -90,7 +108,7 @@ def build_parser() -> ArgumentParser:
         )
         return command
 
-    for name, run in {"stream": _stream, "batch": _batch}.items():
+    for name, run in {"stream": _stream, "liveness": _liveness, "batch": _batch}.items():
         command = add_command(name, run, run)
         for relation in ChangeFiles._fields:
             command.add_argument(relation, help="a change file, or a folder of them")
@@ -98,7 +116,10 @@ def build_parser() -> ArgumentParser:
         command.add_argument("--strict", action="store_true", help="fail on a malformed line")
         _add_view(command)
 
-    add_command("latest", _latest, _latest).add_argument("text_dir")
+    latest = add_command("latest", _latest, _latest)
+    latest.add_argument("text_dir")
+    latest.add_argument("--by-order", action="store_true", help="for text counted by liveness")
+    add_command("superseded", _superseded, _superseded).add_argument("output_dir")
 
     for name, query in QUERIES.items():
         command = add_command(name, _query, query)
@@ -118,6 +139,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = build_session(f"livetally {args.command}", options=settings)
     started = time.monotonic()
     result = args.run(spark, args)
+    if result is None:
+        return
     if args.save:
         result.write.parquet(args.save)
         result = spark.read.schema(result.schema).parquet(args.save)

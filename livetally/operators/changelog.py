@@ -33,6 +33,11 @@ def with_amount(changes: DataFrame, name: str, value: str) -> DataFrame:
     return changes.selectExpr("*", f"{WEIGHT} * ({value}) AS {name}")
 
 
+def negated(changes: DataFrame, amounts: Sequence[str] = ()) -> DataFrame:
+    """The signed rows that take these back."""
+    return changes.withColumns({name: -F.col(name) for name in (WEIGHT, *amounts)})
+
+
 def retractable_sum(changes: DataFrame, keys: Sequence[str], amounts: Sequence[str]) -> DataFrame:
     """Totals that follow inserts and deletes: the amounts per key, and ``n_live``, its net rows.
 

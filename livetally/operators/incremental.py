@@ -6,16 +6,19 @@ of the history. Each batch is summed before it meets the state, and reads only i
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from livetally.operators.changelog import WEIGHT, latest, net, sum_by
-from livetally.operators.joins import live_join
-from livetally.operators.lookup import KeySet
+from livetally.operators.changelog import WEIGHT, latest, negated, net, sum_by
+from livetally.operators.joins import join_children, live_join
+from livetally.operators.lookup import KeySet, Narrow
 from livetally.session import run_together
 from livetally.storage.job_folder import Batch
+from livetally.storage.scratch import materialize
 from livetally.storage.tables import NetTable, UpsertTable
 
 
@@ -53,6 +56,36 @@ def join_changes(
     return net(joined, [column for column in joined.columns if column != WEIGHT])
 
 
+class StoredSet:
+    """A job's set of rows ``like`` these, which tell their members by ``identity``.
+
+    One key may own a large share of the members. They are therefore stored, and looked up, by their
+    first column and then by a digest of the whole identity.
+    """
+
+    def __init__(self, batch: Batch, name: str, like: DataFrame, identity: Sequence[str]):
+        self._batch = batch
+        self._identity = list(identity)
+        self._digest = f"xxhash64({', '.join(identity)}) AS digest"
+        others = [column for column in like.columns if column not in (identity[0], WEIGHT)]
+        schema = like.selectExpr("*", self._digest).schema
+        self.table = batch.folder.state(f"held_{name}", schema, [identity[0], "digest", *others])
+
+    def members_like(self, records: DataFrame) -> DataFrame:
+        """The members before this batch that have the identity of one of the records."""
+        key = self._identity[0]
+        by_key = KeySet(records.select(key)).at_least(key)
+        by_digest = KeySet(records.selectExpr(self._digest)).at_least("digest")
+        similar = self.table.read(self._batch.previous, lambda rows: by_digest(by_key(rows)))
+        wanted = records.select(*self._identity).distinct()
+        return similar.drop("digest").join(wanted, self._identity, "left_semi")
+
+    def add(self, changes: DataFrame) -> DataFrame:
+        """Store this batch's signed members, and return those that do not cancel."""
+        rows = net(changes.selectExpr("*", self._digest), self.table.keys)
+        return self.table.add(rows, self._batch.number).drop("digest")
+
+
 def set_changes(
     records: DataFrame,
     identity: Sequence[str],
@@ -60,24 +93,79 @@ def set_changes(
     batch: Batch,
     name: str,
     details: Sequence[str] = (),
+    source: Callable[[], DataFrame] | None = None,
 ) -> DataFrame:
     """The signed rows by which a batch of records changes a stored set.
 
     An identity is in the set, once, if its last record by ``order`` inserts it. It then has that
     record's ``details``. Inserting a member again or deleting a stranger changes nothing.
+
+    The set forgets its deletes, so it cannot tell whether a record that lands late still counts.
+    Such records are weighed against those that ``source`` gives for their identities.
     """
     columns = [*identity, *details]
-    changes = latest(records.select(*dict.fromkeys([*columns, *order]), WEIGHT), identity, order)
-    changes = changes.where(f"{WEIGHT} > 0").selectExpr(*columns, f"1L AS {WEIGHT}")
-    members = batch.folder.state(name, changes.schema, columns)
-    if members.last_batch(batch.previous) >= 0:
-        # Looked up by the whole identity, since one key may own a large share of the members.
-        digest = f"xxhash64({', '.join(identity)})"
-        similar = members.read(batch.previous, KeySet(records.selectExpr(digest)).at_least(digest))
-        replaced = similar.join(records.select(*identity).distinct(), list(identity), "left_semi")
-        leaving = replaced.selectExpr(*columns, f"-{WEIGHT} AS {WEIGHT}")
-        changes = net(changes.unionByName(leaving), columns)
-    return members.add(changes, batch.number)
+    needed = [*dict.fromkeys([*columns, *order]), WEIGHT]
+    records = deciding = records.select(*needed)
+    late = _late_records(records, order, batch, name) if source else None
+    if late is not None:
+        since = from_first_of(late, order)(source().select(*needed))
+        same = dict(zip(identity, identity))
+        rivals = join_children(late.select(*identity).distinct(), since, same, "left_semi")
+        deciding = records.unionByName(rivals)
+    entering = latest(deciding, identity, order).where(f"{WEIGHT} > 0")
+    entering = entering.selectExpr(*columns, f"1L AS {WEIGHT}")
+    members = StoredSet(batch, name, entering, identity)
+    return members.add(entering.unionByName(negated(members.members_like(records))))
+
+
+def _late_records(
+    records: DataFrame, order: Sequence[str], batch: Batch, name: str
+) -> DataFrame | None:
+    """Note how far the batch gets, and give any of its records that earlier ones have passed."""
+    last = records.orderBy(*map(F.desc, order)).limit(1).selectExpr(*order, f"1L AS {WEIGHT}")
+    marks = batch.folder.state(f"reached_{name}", last.schema, order)
+    marks.add(last, batch.number)
+    if marks.last_batch(batch.previous) < 0:
+        return None
+    late = _before_last_of(marks.signed_rows(batch.previous), order)(records)
+    return None if late.isEmpty() else late
+
+
+def _before_last_of(records: DataFrame, order: Sequence[str]) -> Narrow:
+    last = records.select(F.max(F.struct(*order))).scalar()
+    return lambda rows: rows.where(F.struct(*order) < last)
+
+
+def from_first_of(records: DataFrame, order: Sequence[str]) -> Narrow:
+    """Keeps the rows from the first of the records on. The order's first column prunes a scan."""
+    start = records.select(F.min(order[0])).scalar()
+    first = records.select(F.min(F.struct(*order))).scalar()
+    return lambda rows: rows.where((F.col(order[0]) >= start) & (F.struct(*order) >= first))
+
+
+def applied_after(
+    records: DataFrame, journal: NetTable, order: Sequence[str], batch: Batch
+) -> DataFrame:
+    """What a journal, sorted by ``order``, held before the batch after the first of its records."""
+    ahead = journal.read(batch.previous, from_first_of(records, order))
+    return materialize(ahead) if journal.last_batch(batch.previous) >= 0 else ahead
+
+
+class Overtaken(NamedTuple):
+    """A batch's ``late`` records, and those of earlier batches that are ``ahead`` of one."""
+
+    late: DataFrame
+    ahead: DataFrame
+
+
+def journal_records(records: DataFrame, order: Sequence[str], batch: Batch) -> Overtaken | None:
+    """Keep the batch's signed records, and tell whether any of them belong before earlier ones."""
+    records = records.withColumn(WEIGHT, F.col(WEIGHT).cast("long"))
+    others = [column for column in records.columns if column not in (*order, WEIGHT)]
+    journal = batch.folder.state("journal", records.schema, [*order, *others])
+    journal.add(records, batch.number)
+    ahead = applied_after(records, journal, order, batch)
+    return None if ahead.isEmpty() else Overtaken(_before_last_of(ahead, order)(records), ahead)
 
 
 def updated_sums(steps: DataFrame, totals: UpsertTable, batch: Batch, lookup: str) -> DataFrame:

@@ -8,6 +8,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from livetally.operators.changelog import WEIGHT, live
 
@@ -80,3 +81,37 @@ def span_join(
     points = points.selectExpr("*", f"{at} DIV {block} AS _block")
     paired = points.join(spans, [*keys, "_block"]).where(f"{at} >= {first} AND {at} <= {last}")
     return paired.drop("_block", first, last)
+
+
+def span_max(
+    spans: DataFrame,
+    points: DataFrame,
+    keys: Sequence[str],
+    first: str,
+    last: str,
+    at: str,
+    value: str,
+) -> DataFrame:
+    """For each point, the greatest ``value`` of its key's spans of positive integers that cover it.
+
+    Spans and points meet in aligned blocks of 1, 2, 4, ... integers, of which each has only a
+    logarithmic number. However many spans overlap, their pairs with the points are never made.
+    """
+
+    def levels(length: str) -> str:
+        return f"explode(sequence(0, length(bin({length})) - 1)) AS _level"
+
+    inside = spans.selectExpr("*", levels(f"{last} - {first} + 1")).selectExpr(
+        *keys,
+        value,
+        "_level",
+        f"shiftright({first} - 1, _level) + 1 AS _low",
+        f"shiftright({last} + 1, _level) - 1 AS _high",
+    )
+    blocks = inside.where("_low <= _high").selectExpr("*", "explode(array(_low, _high)) AS _block")
+    block, greatest = [*keys, "_level", "_block"], F.max(value).alias(value)
+    # Block 0 holds the number 0 and so lies in no span, which bounds the levels of a point.
+    asked = points.selectExpr(*keys, at, levels(at))
+    asked = asked.selectExpr("*", f"shiftright({at}, _level) AS _block")
+    met = join_children(blocks.groupBy(*block).agg(greatest), asked, dict(zip(block, block)))
+    return met.groupBy(*keys, at).agg(greatest)

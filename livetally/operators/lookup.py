@@ -11,9 +11,14 @@ from pyspark.sql import functions as F
 
 from livetally.operators.changelog import union_all
 from livetally.operators.sizes import is_small
-from livetally.settings import MAX_BROADCAST_KEYS
+from livetally.settings import MAX_BROADCAST_KEYS, MAX_LISTED_KEYS
 from livetally.storage.scratch import materialize
 
+# Parquet skips the pages between the values of an IN list only up to this length, given this
+# setting. Much longer lists would overflow its stack.
+_LIST_LENGTH = 128
+SKIP_BETWEEN_KEYS = {"spark.sql.parquet.pushdown.inFilterThreshold": str(_LIST_LENGTH)}
+
 # Changes mostly touch recent keys and a few old ones. One range would span all that lies between.
 _MAX_RANGES = 16
 
@@ -29,8 +34,9 @@ class _Extent(NamedTuple):
 class KeySet:
     """The distinct integer keys of some one-column frames, computed and counted on first use.
 
-    Its lookups take the table's key as a SQL expression. Ranges of keys go down to the Parquet
-    scan, and a set that is small enough is broadcast, so that the table is not shuffled.
+    Its lookups take the table's key as a SQL expression. Up to ``MAX_LISTED_KEYS`` keys go down to
+    the Parquet scan one by one, which then reads about a page for each from a sorted table. A
+    larger set goes down as a few ranges and is joined, by a broadcast if it is small enough.
     """
 
     def __init__(self, *frames: DataFrame):
@@ -38,13 +44,21 @@ class KeySet:
 
     def exactly(self, key: str) -> Narrow:
         """A transformation that keeps the rows of a stored table whose ``key`` is in the set."""
-        return lambda rows: self._semi_join(rows.where(self._in_ranges(key)), key)
+
+        def narrow(rows: DataFrame) -> DataFrame:
+            near = rows.where(self._near(key))
+            return self._semi_join(near, key) if self._listed is None else near
+
+        return narrow
 
     def at_least(self, key: str) -> Narrow:
         """As ``exactly``, but it keeps other rows too where dropping them would not pay."""
 
         def narrow(rows: DataFrame) -> DataFrame:
-            return rows if is_small(rows) else self.thin_out(rows.where(self._in_ranges(key)), key)
+            if is_small(rows):
+                return rows
+            near = rows.where(self._near(key))
+            return self.thin_out(near, key) if self._listed is None else near
 
         return narrow
 
@@ -56,17 +70,33 @@ class KeySet:
         keys = self._keys.hint("broadcast" if self._fits_a_broadcast else "merge")
         return rows.join(keys, F.expr(f"{key} = _key"), "left_semi")
 
-    def _in_ranges(self, key: str) -> str:
-        ranges = (f"({key} >= {lowest} AND {key} <= {highest})" for lowest, highest in self._ranges)
-        return " OR ".join(ranges) or "false"
+    def _near(self, key: str) -> str:
+        """A condition for the scan that all keys meet. If they are listed, no others do."""
+        if self._listed is None:
+            tests = [f"({key} >= {low} AND {key} <= {high})" for low, high in self._ranges]
+        else:
+            starts = range(0, len(self._listed), _LIST_LENGTH)
+            lists = (", ".join(map(str, self._listed[at : at + _LIST_LENGTH])) for at in starts)
+            tests = [f"{key} IN ({values})" for values in lists]
+        return " OR ".join(tests) or "false"
 
     @property
     def _fits_a_broadcast(self) -> bool:
         return self._extent.n_keys <= MAX_BROADCAST_KEYS.of(self._keys.sparkSession)
 
+    @property
+    def _distinct(self) -> DataFrame:
+        return union_all(frame.toDF("_key") for frame in self._frames).dropna().distinct()
+
+    @cached_property
+    def _listed(self) -> list[int] | None:
+        most = MAX_LISTED_KEYS.of(self._frames[0].sparkSession)
+        keys = self._distinct.coalesce(1).take(most + 1)
+        return sorted(key for (key,) in keys) if len(keys) <= most else None
+
     @cached_property
     def _keys(self) -> DataFrame:
-        return materialize(union_all(frame.toDF("_key") for frame in self._frames).distinct())
+        return materialize(self._distinct)
 
     @cached_property
     def _extent(self) -> _Extent:
@@ -79,5 +109,5 @@ class KeySet:
         if not n_keys:
             return []
         part = F.expr(f"width_bucket(_key, {lowest}D, {highest}D, {_MAX_RANGES - 1})")
-        parts = self._keys.dropna().groupBy(part).agg(F.min("_key"), F.max("_key"))
+        parts = self._keys.groupBy(part).agg(F.min("_key"), F.max("_key"))
         return sorted(row[1:] for row in parts.collect())

@@ -1,4 +1,4 @@
-"""Running sums and look-ahead along each key's rows, for keys of any size.
+"""Running sums and neighbouring values along each key's rows, for keys of any size.
 
 A window puts a whole key into one task. Here a key that is too large for that is cut into slices
 at positions drawn from a sample. Each slice gets its own window, and a small table of slice totals
@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from livetally.operators.sizes import estimated_bytes, is_small
+from livetally.operators.sizes import is_plain_scan, is_small
 from livetally.settings import SLICE_ROWS
 from livetally.storage.scratch import materialize
 
@@ -26,12 +27,16 @@ _MIN_CUTS = 4
 # Beyond this many cuts the slices grow instead. It bounds everything that is broadcast here.
 _MAX_CUTS = 16_384
 
-# A low guess at a row's size in its files, which keeps the sample of a very large input small.
-_BYTES_PER_ROW = 8
-
 Expressions = Mapping[str, str]
 
 
+class _Wanted(NamedTuple):
+    running: Expressions
+    totals: Expressions
+    following: Expressions
+    preceding: Expressions
+
+
 @dataclass(frozen=True)
 class Sequences:
     """Rows grouped by ``keys`` and sorted by ``order``, which must have no ties within a key.
@@ -50,7 +55,11 @@ class Sequences:
         whole = cls(tuple(keys), tuple(order))
         if is_small(rows):
             return whole
-        cuts = materialize(whole._draw_cuts(rows))
+        hot_keys = materialize(whole._hot_keys(rows))
+        hot_rows = hot_keys.selectExpr("sum(n_rows)").first()[0]
+        if not hot_rows:
+            return whole
+        cuts = materialize(whole._draw_cuts(rows, hot_keys, hot_rows))
         most_cuts = cuts.selectExpr("max(size(_cuts))").first()[0]
         return replace(whole, cuts=cuts, most_cuts=most_cuts) if most_cuts else whole
 
@@ -67,26 +76,33 @@ class Sequences:
         running: Expressions | None = None,
         totals: Expressions | None = None,
         following: Expressions | None = None,
+        preceding: Expressions | None = None,
     ) -> DataFrame:
         """Add columns, each given as its name and a SQL expression.
 
         ``running`` are summed up to and including the row and ``totals`` over the whole key;
-        neither may be null. ``following`` come from the key's next row, and are null on its last.
+        neither may be null. ``following`` come from the key's next row and ``preceding`` from the
+        one before, and are null where there is none.
         """
-        running, totals, following = running or {}, totals or {}, following or {}
+        wanted = _Wanted(running or {}, totals or {}, following or {}, preceding or {})
         if self.cuts is None:
-            return rows.selectExpr("*", *self._windows(self.keys, running, totals, following))
+            return rows.selectExpr("*", *self._windows(self.keys, wanted))
 
-        look_ahead = {**following, "_goes_on": "true"}
-        windows = self._windows([*self.keys, "_slice"], running, totals, look_ahead)
+        rows = _cheap_to_read_again(rows)
+        with_flags = wanted._replace(
+            following={**wanted.following, "_goes_on": "true"},
+            preceding={**wanted.preceding, "_went_before": "true"},
+        )
+        windows = self._windows([*self.keys, "_slice"], with_flags)
         within = self._sliced(rows, "left").selectExpr("*", *windows)
-        edges = self._edges(self._sliced(rows, "inner"), running, totals, following)
+        edges = self._edges(self._sliced(rows, "inner"), wanted)
         same_slice = self._has_key("_edge_key") & F.expr("_slice = _edge_slice")
         return within.join(F.broadcast(edges), same_slice, "left").selectExpr(
             *rows.columns,
-            *(f"{name} + coalesce(_edge_{name}, 0) AS {name}" for name in running),
-            *(f"coalesce(_edge_{name}, {name}) AS {name}" for name in totals),
-            *(f"if(_goes_on, {name}, _edge_{name}) AS {name}" for name in following),
+            *(f"{name} + coalesce(_edge_{name}, 0) AS {name}" for name in wanted.running),
+            *(f"coalesce(_edge_{name}, {name}) AS {name}" for name in wanted.totals),
+            *(f"if(_goes_on, {name}, _edge_{name}) AS {name}" for name in wanted.following),
+            *(f"if(_went_before, {name}, _edge_{name}) AS {name}" for name in wanted.preceding),
         )
 
     @property
@@ -100,15 +116,27 @@ class Sequences:
     def _has_key(self, struct: str) -> Column:
         return F.expr(" AND ".join(f"{name} <=> {struct}.{name}" for name in self.keys))
 
-    def _draw_cuts(self, rows: DataFrame) -> DataFrame:
-        slice_rows = max(
-            SLICE_ROWS.of(rows.sparkSession), estimated_bytes(rows) // (_BYTES_PER_ROW * _MAX_CUTS)
-        )
-        per_slice = min(_SAMPLES_PER_SLICE, slice_rows)
-        stride = slice_rows // per_slice
+    def _sample(self, rows: DataFrame, stride: int) -> DataFrame:
+        """About one row in ``stride``, as its ``_hot_key`` and its position, ``cut``."""
         # Being a plain filter, the draw sinks down to the scan.
         drawn = rows.where(f"pmod(xxhash64({', '.join(self.keys + self.order)}), {stride}) = 0")
-        sample = drawn.selectExpr(f"{self._key} AS _hot_key", f"{self._position} AS cut")
+        return drawn.selectExpr(f"{self._key} AS _hot_key", f"{self._position} AS cut")
+
+    def _hot_keys(self, rows: DataFrame) -> DataFrame:
+        """The largest of the keys that are worth slicing, with an estimate of their ``n_rows``."""
+        slice_rows = SLICE_ROWS.of(rows.sparkSession)
+        stride = max(1, slice_rows // _SAMPLES_PER_SLICE)
+        keys = self._sample(rows, stride).groupBy("_hot_key")
+        sizes = keys.agg(F.expr(f"count(*) * {stride} AS n_rows"))
+        hot = sizes.where(f"n_rows > {_MIN_CUTS * slice_rows}")
+        return hot.orderBy(F.desc("n_rows")).limit(_MAX_CUTS // _MIN_CUTS)
+
+    def _draw_cuts(self, rows: DataFrame, hot_keys: DataFrame, hot_rows: int) -> DataFrame:
+        """Slices grow with the rows of the hot keys alone, never with the rest of the table."""
+        slice_rows = max(SLICE_ROWS.of(rows.sparkSession), hot_rows // _MAX_CUTS)
+        per_slice = min(_SAMPLES_PER_SLICE, slice_rows)
+        sample = self._sample(rows, slice_rows // per_slice)
+        sample = sample.join(F.broadcast(hot_keys), "_hot_key", "left_semi")
         numbered = sample.selectExpr(
             "*", "row_number() OVER (PARTITION BY _hot_key ORDER BY cut) - 1 AS n"
         )
@@ -130,9 +158,8 @@ class Sequences:
             sliced = sliced.withColumn("_slice", F.expr(f"_slice + if({passed}, {step}, 0)"))
         return sliced.drop("_hot_key", "_cuts", "_position")
 
-    def _windows(
-        self, keys: Sequence[str], running: Expressions, totals: Expressions, following: Expressions
-    ) -> list[str]:
+    def _windows(self, keys: Sequence[str], wanted: _Wanted) -> list[str]:
+        running, totals, following, preceding = wanted
         whole = f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(self.order)}"
         so_far = f"{whole} ROWS UNBOUNDED PRECEDING"
         all_rows = f"{whole} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
@@ -140,15 +167,16 @@ class Sequences:
             *(f"sum({value}) OVER ({so_far}) AS {name}" for name, value in running.items()),
             *(f"sum({value}) OVER ({all_rows}) AS {name}" for name, value in totals.items()),
             *(f"lead({value}) OVER ({whole}) AS {name}" for name, value in following.items()),
+            *(f"lag({value}) OVER ({whole}) AS {name}" for name, value in preceding.items()),
         ]
 
-    def _edges(
-        self, hot_rows: DataFrame, running: Expressions, totals: Expressions, following: Expressions
-    ) -> DataFrame:
+    def _edges(self, hot_rows: DataFrame, wanted: _Wanted) -> DataFrame:
         """What each slice of a hot key needs from the others: at most two rows per cut."""
+        running, totals, following, preceding = wanted
         summaries = [
             *(f"sum({value}) AS {name}" for name, value in {**running, **totals}.items()),
             *(f"min_by({value}, {self._position}) AS {name}" for name, value in following.items()),
+            *(f"max_by({value}, {self._position}) AS {name}" for name, value in preceding.items()),
         ]
         slices = hot_rows.groupBy(*self.keys, "_slice").agg(*map(F.expr, summaries))
         of_key = f"PARTITION BY {', '.join(self.keys)}"
@@ -160,4 +188,17 @@ class Sequences:
             *(f"sum({name}) OVER ({earlier}) AS _edge_{name}" for name in running),
             *(f"sum({name}) OVER ({of_key}) AS _edge_{name}" for name in totals),
             *(f"lead({name}) OVER ({in_order}) AS _edge_{name}" for name in following),
+            *(f"lag({name}) OVER ({in_order}) AS _edge_{name}" for name in preceding),
         )
+
+
+def _cheap_to_read_again(rows: DataFrame) -> DataFrame:
+    return rows if is_small(rows) or is_plain_scan(rows) else materialize(rows)
+
+
+def scan_by(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: Expressions
+) -> DataFrame:
+    """One ``Sequences.scan`` of the rows, which are computed once for the sample and the scan."""
+    rows = _cheap_to_read_again(rows)
+    return Sequences.of(rows, keys, order).scan(rows, **columns)

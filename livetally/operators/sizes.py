@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 
 from livetally.settings import SMALL_BYTES
@@ -15,6 +17,12 @@ def estimated_bytes(rows: DataFrame) -> int:
     return min(plan.stats().sizeInBytes(), sources)
 
 
+def is_plain_scan(rows: DataFrame) -> bool:
+    """Whether the rows come from their sources without a shuffle."""
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    return not re.search(r"^[ :+-]*(Aggregate|Join|Window|Sort|Repartition)", plan, re.MULTILINE)
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether one task is done with ``rows`` sooner than a job could look for a better way."""
     return estimated_bytes(rows) < SMALL_BYTES.of(rows.sparkSession)

@@ -27,17 +27,17 @@ def _sketch(rows: DataFrame, keys: Sequence[str], build: str, merge: str) -> Dat
 
 
 def quantiles(
-    rows: DataFrame, keys: Sequence[str], value: str, percents: Sequence[int]
+    rows: DataFrame, keys: Sequence[str], value: str, percents: Sequence[int], kind: str = "bigint"
 ) -> DataFrame:
-    """Per key and ``pct``, the ``quantile`` of the bigint ``value``: always one that occurs."""
+    """Per key and ``pct``, the ``quantile`` of a bigint or double ``value``: one that occurs."""
     sketches = _sketch(
         rows,
         keys,
-        f"kll_sketch_agg_bigint({value}, {_QUANTILE_SIZE})",
-        f"kll_merge_agg_bigint(sketch, {_QUANTILE_SIZE})",
+        f"kll_sketch_agg_{kind}({value}, {_QUANTILE_SIZE})",
+        f"kll_merge_agg_{kind}(sketch, {_QUANTILE_SIZE})",
     )
     points = ", ".join(
-        f"struct({pct} AS pct, kll_sketch_get_quantile_bigint(sketch, {pct / 100}D) AS quantile)"
+        f"struct({pct} AS pct, kll_sketch_get_quantile_{kind}(sketch, {pct / 100}D) AS quantile)"
         for pct in percents
     )
     return sketches.selectExpr(*keys, "n_rows", f"inline(array({points}))")

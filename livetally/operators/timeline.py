@@ -85,11 +85,15 @@ class JoinTimeline:
         moved = " OR ".join(f"{name}_change != 0" for name in self.sums)
         return self._totals(self._stored()).where(moved)
 
-    def switches(self) -> DataFrame:
-        """The ``running_totals`` at which a version's weight rises above 0 or falls back."""
+    def sign_changes(self) -> DataFrame:
+        """The ``running_totals`` at which a version's weight changes its sign; 0 counts as one."""
         turns_sign = f"sign(held_{WEIGHT}) != sign(held_{WEIGHT} - {WEIGHT})"
         totals = self._totals(self._stored(f"is_parent OR {turns_sign}"))
-        return totals.where(f"({WEIGHT} > 0) != ({WEIGHT} - {WEIGHT}_change > 0)")
+        return totals.where(f"sign({WEIGHT}) != sign({WEIGHT} - {WEIGHT}_change)")
+
+    def switches(self) -> DataFrame:
+        """The ``running_totals`` at which a version's weight rises above 0 or falls back."""
+        return self.sign_changes().where(f"({WEIGHT} > 0) != ({WEIGHT} - {WEIGHT}_change > 0)")
 
     def joined_changes(self) -> DataFrame:
         """The change log of the join: each joined row that a change adds or withdraws, signed."""

@@ -1,35 +1,95 @@
-"""A stored revenue table, refreshed a day at a time by a batch job."""
+"""A stored revenue table, refreshed a day at a time.
+
+New log files are read once, into a journal of net records by day, and the days are merged from
+there. Records that land for a day that was already merged reopen it: one step takes that day and
+the later ones back, and they are merged again. The steps are planned in writing before the first
+is taken, so a run that crashes is finished by the next exactly as it began.
+"""
 
 from __future__ import annotations
 
 from dataclasses import asdict
-from datetime import date, datetime, time
+from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from livetally.functions.times import moment_literal
-from livetally.model import DEFAULT_VIEW, GROUP, Book, RevenueView
+from livetally.model import DEFAULT_VIEW, GROUP, RELATIONS, Book, RevenueView
+from livetally.operators.changelog import WEIGHT, negated, net
 from livetally.plans.maintained import changed_totals, result_table
-from livetally.sources.logs import read_book
-from livetally.storage.folders import NumberedFolders
 from livetally.storage.job_folder import Batch, JobFolder
-from livetally.storage.scratch import scratch_dir, scratch_scope
+from livetally.storage.scratch import scratch_scope
+from livetally.streaming.log_streams import apply_changes, stream_records
+
+_RECORD = ["day", "relation", *(name for relation in RELATIONS for name in relation.core)]
+_JOURNAL = ", ".join(
+    ["day date, relation string", *(r.schema(r.core) for r in RELATIONS), f"{WEIGHT} bigint"]
+)
+_PLANS = "number int, day date, takes_back boolean, through int"
+
+
+class _Step(NamedTuple):
+    """Merge a ``day`` as the journal has it ``through`` a batch, or take it back with all later."""
+
+    number: int
+    day: date
+    takes_back: bool
+    through: int
+
 
-# A day's batch has the day's ordinal for its number, as ``date.toordinal`` counts.
-_FIRST_DAY = "DATE '0001-01-01'"
+class _DailyMerge:
+    def __init__(self, folder: JobFolder, last_day: date):
+        self.folder = folder
+        self.last_day = last_day
+        self.journal = folder.state("journal", _JOURNAL, _RECORD)
+        self.plans = folder.append_table("plans", _PLANS)
+        self.result = result_table(folder)
+        # A few steps per calendar day.
+        self.steps = sorted(_Step(*row) for row in self.plans.read().collect())
 
+    def take_in(self, changes: Book, batch: Batch) -> None:
+        added = self.journal.add(net(changes.tagged(), _RECORD), batch.number)
+        is_planned = bool(self.steps) and self.steps[-1].through == batch.number
+        if not is_planned:
+            self.plan(batch.number, added.selectExpr("min(day)").first()[0])
+        self.carry_out()
 
-def _end_of(day: date) -> str:
-    return moment_literal(datetime.combine(day, time.max))
+    def plan(self, through: int, first_new_day: date | None = None) -> None:
+        """Write down the steps that bring the result up to the journal's batch ``through``."""
+        merged_to = self.steps[-1].day if self.steps else None
+        due = f"day > DATE '{merged_to}'" if merged_to else "true"
+        steps, days = [], set()
+        if merged_to and first_new_day and first_new_day <= merged_to:
+            due = f"day >= DATE '{first_new_day}'"
+            steps.append((first_new_day, True, through - 1))
+            days.update(step.day for step in self.steps if step.day >= first_new_day)
+        due += f" AND day <= DATE '{max(self.last_day, merged_to or date.min)}'"
+        journalled = self.journal.signed_rows(through).where(due).select("day").distinct()
+        days.update(day for (day,) in journalled.collect())
+        steps += [(day, False, through) for day in sorted(days)]
+        if planned := [_Step(n, *step) for n, step in enumerate(steps, start=len(self.steps))]:
+            rows = ", ".join("({}, DATE '{}', {}, {})".format(*step) for step in planned)
+            table = self.folder.spark.sql(f"VALUES {rows}").toDF(*_Step._fields).coalesce(1)
+            self.plans.append(table, planned[0].number)
+            self.steps += planned
 
+    def carry_out(self) -> None:
+        for step in self.steps[self.result.last_batch() + 1 :]:
+            last = self.steps[step.number - 1].day if step.takes_back else step.day
+            records = self.journal.signed_rows(step.through)
+            records = records.where(f"day BETWEEN DATE '{step.day}' AND DATE '{last}'")
+            changes = Book.untag(negated(records) if step.takes_back else records)
+            with scratch_scope():
+                totals = changed_totals(changes, Batch(self.folder, step.number))
+                self.result.merge(totals, step.number)
 
-def _split_by_day(spark: SparkSession, records: DataFrame) -> dict[int, Book]:
-    """Each day's signed records, cut apart in one pass so that no day reads another's."""
-    path = f"{scratch_dir(spark, 'days')}/records"
-    records.write.partitionBy("day").parquet(path)
-    reader = spark.read.schema(records.drop("day").schema)
-    days = NumberedFolders(spark, path, label="day").numbers()
-    return {day: Book.untag(reader.parquet(f"{path}/day={day}")) for day in days}
+    def merges(self) -> DataFrame:
+        """What the last merge of each day did."""
+        last = {step.day: step.number for step in self.steps if not step.takes_back}
+        days = ", ".join(f"{number}, '{day}'" for day, number in last.items()) or "0, NULL"
+        return self.result.changes.read_batches(list(last.values()), numbered=True).selectExpr(
+            f"date(map({days})[batch]) AS merge_day", *GROUP, "action", "revenue", "n_live"
+        )
 
 
 def order_revenue_daily_merge(
@@ -39,23 +99,17 @@ def order_revenue_daily_merge(
     view: RevenueView = DEFAULT_VIEW,
     last_day: date = date.max,
 ) -> DataFrame:
-    """Merge each new day's changes into the stored result, and list what all merges so far did.
+    """Merge each day's changes into the stored result, and list what every day so far did.
 
-    A day is merged once. While records are still arriving, set ``last_day`` to the last full day.
+    No record is too late. Those after ``last_day`` wait for a later run, which spares a day that is
+    still arriving from being merged twice.
     """
     folder = JobFolder(spark, output_dir, "daily-merge", **asdict(view))
-    result = result_table(folder)
-    pending = f"arrived_at <= {_end_of(last_day)}"
-    if (finished := result.last_batch()) > 0:
-        pending += f" AND arrived_at > {_end_of(date.fromordinal(finished))}"
-
-    # Copies of a record share its arrival day, so no day can repeat a record of an earlier one.
-    book = read_book(spark, tables_dir, [f"datediff(arrived_at, {_FIRST_DAY}) + 1 AS day"], pending)
-    with scratch_scope():
-        for day, changes in _split_by_day(spark, book.map(view.select).tagged()).items():
-            result.merge(changed_totals(changes, Batch(folder, day)), day)
-
-    days = result.changes.batches.numbers()
-    return result.changes.read_batches(days, numbered=True).selectExpr(
-        f"date_add({_FIRST_DAY}, batch - 1) AS merge_day", *GROUP, "action", "revenue", "n_live"
-    )
+    job = _DailyMerge(folder, last_day)
+    job.carry_out()
+    records = stream_records(folder, tables_dir, view, extra=["date(arrived_at) AS day"])
+    apply_changes(folder, records, job.take_in)
+    # Days that an earlier run held back may be due although no file is new.
+    job.plan(job.journal.last_batch())
+    job.carry_out()
+    return job.merges()

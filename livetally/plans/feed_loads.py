@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from livetally.functions.money import LINE_REVENUE
 from livetally.model import CUSTOMER, LINEITEM, ORDER, RELATIONS, Relation
 from livetally.operators.changelog import union_all
+from livetally.operators.lookup import KeySet
 from livetally.session import run_together
 from livetally.sources.change_lines import decode_lines, malformed, parse_lines
-from livetally.sources.feeds import FEED_ORIGIN, read_feed, record_schema
+from livetally.sources.feeds import FEED_ORDER, FEED_ORIGIN, read_feed, record_schema
 from livetally.storage.job_folder import JobFolder
 from livetally.storage.published import publish_table
 from livetally.storage.scratch import materialize
@@ -68,22 +69,24 @@ def feed_strict_load(
 ) -> DataFrame:
     """Load only flawless deliveries into typed change tables, and report on every delivery.
 
-    One malformed line refuses that feed's whole delivery. Each feed has its table under
-    ``output_dir``. A run appends, in one commit, the accepted deliveries that the table lacks, so
-    loading again adds nothing and a repaired delivery is picked up by the next run.
+    One malformed line refuses that feed's whole delivery. Each feed has its keyed table under
+    ``output_dir``. In one commit, a run replaces the deliveries that have another number of lines
+    than the table holds, and withdraws those that a later file has spoilt. Loading again therefore
+    adds nothing, and a delivery that was repaired or completed is picked up by the next run.
     """
     folder = JobFolder(spark, output_dir, "strict-load")
     verdicts = materialize(_check_deliveries(spark, tables_dir))
 
     def load(relation: Relation) -> DataFrame:
-        table = folder.append_table(relation.name, record_schema(relation))
-        accepted = verdicts.where(f"source = '{relation.feed}' AND status = 'loaded'")
-        last_batch = table.batches.last()
-        loaded = table.read(last_batch).select("delivery").distinct()
-        missing = accepted.join(loaded, "delivery", "left_anti")
-        if not missing.isEmpty():
-            lines = read_feed(spark, tables_dir, relation).join(missing, "delivery", "left_semi")
-            table.append(decode_lines(lines, relation), last_batch + 1)
+        table = folder.upsert_table(relation.name, record_schema(relation), FEED_ORDER)
+        held = table.read().groupBy("delivery").count()
+        compared = verdicts.where(f"source = '{relation.feed}'").join(held, "delivery", "left")
+        changed = materialize(compared.where("if(status = 'loaded', n_lines, 0) != nvl(count, 0)"))
+        if not changed.isEmpty():
+            accepted = KeySet(changed.where("status = 'loaded'").select("delivery"))
+            lines = accepted.exactly("delivery")(read_feed(spark, tables_dir, relation))
+            outdated = KeySet(changed.where("count > 0").select("delivery")).exactly("delivery")
+            table.replace(decode_lines(lines, relation), table.last_batch() + 1, outdated)
         return table.read().selectExpr(f"'{relation.feed}' AS source", "delivery")
 
     tables = run_together(spark, (partial(load, relation) for relation in RELATIONS))

@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from livetally.functions.money import LINE_REVENUE
-from livetally.model import CUSTOMER, DEFAULT_VIEW, GROUP, LINEITEM, ORDER, TOTAL, Book, RevenueView
-from livetally.operators.changelog import WEIGHT, latest, union_all
+from livetally.model import CUSTOMER, DEFAULT_VIEW, GROUP, LINEITEM, ORDER, Book, RevenueView
+from livetally.operators.changelog import WEIGHT, union_all
 from livetally.plans.replay import BY_ARRIVAL, positioned
 from livetally.plans.revenue import LINE_DETAILS, priced
 from livetally.sources.logs import read_book
 
 
-def _positioned_book(spark: SparkSession, tables_dir: str, view: RevenueView) -> Book:
+def positioned_book(spark: SparkSession, tables_dir: str, view: RevenueView) -> Book:
+    """The logs' changes in view, with their positions in the order of arrival."""
     return read_book(spark, tables_dir, ["arrived_at"]).map(view.select).map(positioned)
 
 
@@ -25,7 +26,7 @@ def live_order_changes(
     A customer insert brings in the orders held for it and a delete withdraws them. An order's own
     changes pass while its customer is live.
     """
-    book = _positioned_book(spark, tables_dir, view)
+    book = positioned_book(spark, tables_dir, view)
     changes = BY_ARRIVAL.order_changes(book.customers, book.orders)
     return changes.selectExpr(BY_ARRIVAL.source, "change_id", *ORDER.core, WEIGHT)
 
@@ -34,7 +35,7 @@ def live_line_changes(
     spark: SparkSession, tables_dir: str, view: RevenueView = DEFAULT_VIEW
 ) -> DataFrame:
     """Derive the change log of joined line items, each with the record that caused the change."""
-    book = _positioned_book(spark, tables_dir, view)
+    book = positioned_book(spark, tables_dir, view)
     changes = BY_ARRIVAL.timeline(book, LINE_DETAILS, amounts=()).joined_changes()
     return changes.selectExpr(
         BY_ARRIVAL.source,
@@ -50,7 +51,7 @@ def parent_delete_impact(
     spark: SparkSession, tables_dir: str, view: RevenueView = DEFAULT_VIEW
 ) -> DataFrame:
     """Show the orders, line items and revenue that each customer or order delete withdrew."""
-    book = priced(_positioned_book(spark, tables_dir, view))
+    book = priced(positioned_book(spark, tables_dir, view))
     effects = BY_ARRIVAL.effects(book.customers, BY_ARRIVAL.order_steps(book))
     withdrawals = effects.where(f"deletes AND relation_rank != {LINEITEM.rank}").selectExpr(
         "relation_rank",
@@ -67,20 +68,3 @@ def parent_delete_impact(
         F.expr(f"nvl(-sum({WEIGHT}), 0) AS n_lines"),
         F.expr("nvl(-sum(revenue), 0) AS revenue_withdrawn"),
     )
-
-
-def order_revenue_tombstones(
-    spark: SparkSession, tables_dir: str, view: RevenueView = DEFAULT_VIEW
-) -> DataFrame:
-    """Give a tombstone for each group that has left the result, with the record that ended it."""
-    book = _positioned_book(spark, tables_dir, view)
-    entries_and_exits = BY_ARRIVAL.timeline(book, amounts=()).switches()
-    ended = latest(entries_and_exits, GROUP, BY_ARRIVAL.position).where(f"{WEIGHT} <= 0")
-    return ended.selectExpr(
-        *GROUP,
-        BY_ARRIVAL.source,
-        "change_id",
-        "arrived_at AS ended_at",
-        "false AS live",
-        f"cast(0 AS {TOTAL}) AS revenue",
-    )

@@ -13,7 +13,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from livetally.model import GROUP, RELATIONS, TOTAL, Book, Relation
+from livetally.model import GROUP, ORDER, RELATIONS, TOTAL, Book, Relation
 from livetally.operators.lookup import KeySet
 from livetally.plans.comparisons import ACTION, Scenario, compare_results
 from livetally.plans.revenue import PER_ORDER, Grain
@@ -28,7 +28,7 @@ RESULT_SCHEMA = (
 )
 
 # However few its changes, looking up a batch's keys costs as much as for one of this size.
-_SMALLEST_BATCH_BYTES = 1 << 20
+_SMALLEST_BATCH_BYTES = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -52,48 +52,51 @@ class BookUpdate:
 
         return self.changes.map(combine)
 
-    def new_joins(self) -> list[Book]:
-        """Books whose joins, taken together, hold each line that the batch joins exactly once."""
-        if self.stored is None:
-            return [self.changes]
-        now = Book(*map(DataFrame.unionByName, self.stored, self.changes))
-        return [
-            Book(self.changes.customers, self.stored.orders, self.stored.lines),
-            Book(now.customers, self.changes.orders, self.stored.lines),
-            Book(now.customers, now.orders, self.changes.lines),
-        ]
 
+def update_book(
+    changes: Book, grain: Grain, batch: Batch, touched: Book | None = None
+) -> BookUpdate:
+    """Add a batch of signed records to the job's stored book.
 
-def update_book(changes: Book, grain: Grain, batch: Batch) -> BookUpdate:
-    """Add a batch of signed records to the job's stored book."""
+    The stored rows are those for the keys of ``touched``, by default of the changes that are left
+    once they are netted.
+    """
     spark = batch.folder.spark
 
-    def store(relation: Relation) -> tuple[NetTable, DataFrame]:
-        rows = grain.net(changes[relation.rank], relation)
-        table = batch.folder.state(relation.name, rows.schema, grain.identity(relation))
+    def store(rows: DataFrame, name: str, keys: Sequence[str]) -> tuple[NetTable, DataFrame]:
+        table = batch.folder.state(name, rows.schema, keys)
         return table, table.add(rows, batch.number)
 
-    tables, written = zip(*run_together(spark, (partial(store, r) for r in RELATIONS)))
-    netted = Book(*written)
+    netted = changes.map(grain.net)
+    copies = [(netted[r.rank], r.name, grain.identity(r)) for r in RELATIONS]
+    # Orders are looked up from both of their ends, so they are kept sorted by each.
+    by_customer = list(dict.fromkeys(["o_custkey", *grain.identity(ORDER)]))
+    copies.append((netted.orders, "order_by_customer", by_customer))
+    tables, written = zip(*run_together(spark, (partial(store, *copy) for copy in copies)))
+    *tables, orders_by_customer = tables
+    netted = Book(*written[: len(RELATIONS)])
     stored_bytes = sum(table.size_in_bytes(batch.previous) for table in tables)
     if not stored_bytes:
         return BookUpdate(netted, None)
     batch_bytes = sum(table.changes.size_in_bytes([batch.number]) for table in tables)
     if stored_bytes < LOOKUP_RATIO.of(spark) * max(batch_bytes, _SMALLEST_BATCH_BYTES):
         return BookUpdate(netted, Book(*(table.signed_rows(batch.previous) for table in tables)))
-    return BookUpdate(netted, _affected_rows(tables, netted, batch.previous))
+    stored = _affected_rows(tables, orders_by_customer, touched or netted, batch.previous)
+    return BookUpdate(netted, stored)
 
 
-def _affected_rows(tables: Sequence[NetTable], changes: Book, through: int) -> Book:
+def _affected_rows(
+    tables: Sequence[NetTable], orders_by_customer: NetTable, changes: Book, through: int
+) -> Book:
     """The stored rows of the orders that changed, or whose customer or line items did."""
     customers, orders, lines = tables
     of_changed_customers = KeySet(changes.customers.select("c_custkey")).exactly("o_custkey")
     affected = KeySet(
-        orders.signed_rows(through, of_changed_customers).select("o_orderkey"),
+        orders_by_customer.signed_rows(through, of_changed_customers).select("o_orderkey"),
         changes.orders.select("o_orderkey"),
         changes.lines.select("l_orderkey"),
     )
-    versions = materialize(orders.read(through, affected.exactly("o_orderkey")))
+    versions = materialize(orders.signed_rows(through, affected.exactly("o_orderkey")))
     owners = KeySet(versions.select("o_custkey"), changes.orders.select("o_custkey"))
     return Book(
         customers.signed_rows(through, owners.exactly("c_custkey")),

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from livetally.model import RELATIONS, Book, Relation
 from livetally.operators.changelog import WEIGHT
+from livetally.operators.joins import join_children
 from livetally.operators.lookup import KeySet
 from livetally.operators.timeline import JoinTimeline
 from livetally.plans.revenue import CUSTOMER_KEY, ORDER_DETAILS, ORDER_KEY, with_revenue
@@ -47,7 +48,10 @@ class Replay:
         self, book: Book, line_columns: Sequence[str] = (), amounts: Sequence[str] = ("revenue",)
     ) -> JoinTimeline:
         """The timeline of a positioned book's live orders and their line items."""
-        order_changes = materialize(self.order_changes(book.customers, book.orders))
+        # An order that never has a line would be fanned out for nothing.
+        with_lines = book.lines.select("l_orderkey").distinct()
+        orders = join_children(with_lines, book.orders, {"l_orderkey": "o_orderkey"}, "left_semi")
+        order_changes = materialize(self.order_changes(book.customers, orders))
         return JoinTimeline(
             order_changes.withColumnsRenamed(ORDER_KEY),
             with_revenue(book.lines),

@@ -7,14 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from livetally.model import CUSTOMER, DEFAULT_VIEW, GROUP, TOTAL, Book, RevenueView
+from livetally.model import CUSTOMER, DEFAULT_VIEW, GROUP, Book, RevenueView
 from livetally.operators.changelog import WEIGHT, retractable_sum, sum_by
-from livetally.operators.joins import span_join
+from livetally.operators.joins import join_children, span_join
 from livetally.operators.sketches import quantiles
 from livetally.plans.revenue import Grain, order_revenue
 from livetally.sources.files import read_table
 from livetally.sources.logs import read_book, read_changes
 from livetally.storage.published import publish_table
+from livetally.storage.scratch import materialize
 
 _NATION = "n_nationkey int, n_name string, n_regionkey int"
 _REGION = "r_regionkey int, r_name string"
@@ -100,10 +101,9 @@ def order_revenue_quantiles(
 ) -> DataFrame:
     """Estimate the spread of revenue per order within each shipping priority."""
     result = order_revenue(read_book(spark, tables_dir), view)
-    cents = quantiles(result, ["o_shippriority"], "bigint(revenue * 100)", percents)
-    return cents.selectExpr(
-        "o_shippriority",
-        "pct",
-        "n_rows AS n_groups",
-        f"cast(quantile * 0.01 AS {TOTAL}) AS revenue_at",
-    )
+    totals = materialize(result.selectExpr("o_shippriority", "revenue", "double(revenue) AS rough"))
+    points = quantiles(totals, ["o_shippriority"], "rough", percents, kind="double")
+    # A sketch holds doubles, which rank any total but do not keep the cents of a huge one.
+    exact = join_children(points, totals, {"o_shippriority": "o_shippriority", "quantile": "rough"})
+    by_point = exact.groupBy("o_shippriority", "pct", F.col("n_rows").alias("n_groups"))
+    return by_point.agg(F.min("revenue").alias("revenue_at"))

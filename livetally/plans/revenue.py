@@ -32,6 +32,9 @@ from livetally.sources.logs import read_book
 CUSTOMER_KEY = {"c_custkey": "o_custkey"}
 ORDER_KEY = {"o_orderkey": "l_orderkey"}
 
+# The moment for which the standing audit rebuilds the result.
+AUDIT_MOMENT = datetime(2024, 3, 7, 12)
+
 # The columns of an order that the result shows beside its key.
 ORDER_DETAILS = ("o_orderdate", "o_shippriority")
 
@@ -109,9 +112,16 @@ def order_revenue_current(
 def order_revenue_as_of(
     spark: SparkSession,
     tables_dir: str,
-    moment: datetime | None = datetime(2024, 3, 7, 12),
+    moment: datetime | None = None,
     view: RevenueView = DEFAULT_VIEW,
 ) -> DataFrame:
     """Rebuild the result from the records that had arrived by ``moment``; from all without one."""
     arrived = "true" if moment is None else f"arrived_at <= {moment_literal(moment)}"
     return order_revenue(read_book(spark, tables_dir, only=arrived), view)
+
+
+def order_revenue_at_audit(
+    spark: SparkSession, tables_dir: str, view: RevenueView = DEFAULT_VIEW
+) -> DataFrame:
+    """Rebuild the result as it stood at noon on 7 March 2024, the moment of the standing audit."""
+    return order_revenue_as_of(spark, tables_dir, AUDIT_MOMENT, view)

@@ -64,11 +64,16 @@ def order_revenue_update_text(
     return described.withColumn("result_line", format_result())
 
 
-def latest_totals(spark: SparkSession, text_dir: str) -> DataFrame:
-    """Each group's last ``revenue`` in a job's text output, and its number of lines there."""
+def latest_totals(spark: SparkSession, text_dir: str, by_order: bool = False) -> DataFrame:
+    """Each group's last ``revenue`` in a job's text output, and its number of lines there.
+
+    A group whose last line is a tombstone is left out. The jobs that count by liveness have one
+    total per order, whatever its date and priority, so their text is to be read ``by_order``.
+    """
     lines = read_ordered_text(spark, text_dir).withColumn("total", parse_result("line"))
-    groups = lines.selectExpr("place", "total.*").groupBy(*GROUP)
-    return groups.agg(F.expr("max_by(revenue, place) AS revenue"), F.expr("count(*) AS n_updates"))
+    groups = lines.groupBy(*(f"total.{name}" for name in (GROUP[:1] if by_order else GROUP)))
+    last = groups.agg(F.expr("max_by(total, place) AS last"), F.expr("count(*) AS n_updates"))
+    return last.where("last.valid").select("last.*", "n_updates").drop("valid")
 
 
 def result_text_compact(

@@ -21,6 +21,9 @@ SMALL_BYTES = Setting("spark.livetally.smallBytes", 4 << 20)
 # Ordered work on a hot key is cut into slices of about this many rows.
 SLICE_ROWS = Setting("spark.livetally.sliceRows", 16_384)
 
+# Lookups by key name at most this many keys to the scan one by one, and join beyond that.
+MAX_LISTED_KEYS = Setting("spark.livetally.maxListedKeys", 8192)
+
 # Lookups by key broadcast at most this many keys, and shuffle beyond that.
 MAX_BROADCAST_KEYS = Setting("spark.livetally.maxBroadcastKeys", 2_000_000)
 

@@ -14,12 +14,16 @@ from livetally.session import run_together
 from livetally.sources.change_lines import parse_book
 from livetally.sources.feeds import read_feed
 from livetally.sources.files import stream_files
-from livetally.storage.folders import Location, NumberedFolders
+from livetally.storage.folders import Location
 
 # The column that says where a line came from.
 FILE_ORIGIN = ("file",)
 
 _TEXT_SCHEMA = "raw_line string"
+_ANY_DEPTH = 4096
+
+# Only the malformed lines keep the path of their file.
+_FILE_OF_REJECTS = "nvl2(bad_column, file, NULL)"
 
 # Readers drop a byte order mark at the start of a file. Where one belongs to the first line
 # itself, a second mark in front keeps that line as it was.
@@ -49,34 +53,58 @@ class ChangeFiles(NamedTuple):
 
     def stream(self, spark: SparkSession, view: RevenueView) -> DataFrame:
         """As ``read``, but a stream of the files that are there and of those to come."""
-        texts = (
-            stream_files(spark, path, "text", _TEXT_SCHEMA, recursiveFileLookup=True)
-            for path in self
+        return _parse((_stream_text(spark, path) for path in self), view)
+
+    def stream_deliveries(self, spark: SparkSession, view: RevenueView) -> DataFrame:
+        """As ``stream``, with a ``delivery`` and a ``line_id`` that ``in_file_order`` completes.
+
+        The numbers in a file's path below its input folder are its delivery, so "orders-9.tbl"
+        goes with "customer-009.tbl" and before "orders-10.tbl". Files of one delivery go by name.
+        """
+
+        def lines(path: str) -> DataFrame:
+            depth = len(Location(spark, path).segments())
+            segments = "array_remove(split(_metadata.file_path, '/'), '')"
+            return _stream_text(spark, path, in_order=True).selectExpr(
+                "raw_line",
+                "_metadata.file_path AS file",
+                "_metadata.file_block_start AS split",
+                f"array_join(slice({segments}, {depth + 1}, {_ANY_DEPTH}), '/') AS name",
+            )
+
+        # Each number is led by its length, so that the texts sort as the numbers do.
+        numbers = "regexp_extract_all(name, '0*([0-9]+)')"
+        delivery = f"array_join(transform({numbers}, n -> chr(64 + length(n)) || n), '')"
+        placed = parse_book(Book(*map(lines, self)), view).withColumns(
+            {
+                "delivery": F.expr(delivery),
+                "line_id": F.expr("struct(name, split, 0L AS row)"),
+                "file": F.expr(_FILE_OF_REJECTS),
+            }
         )
-        return _parse(texts, view)
+        return placed.drop("name", "split")
 
-    def restore(
-        self, spark: SparkSession, tables_dir: str, last_delivery: int | None = None
-    ) -> None:
-        """Write the archived feeds' new deliveries, up to ``last_delivery``, as a drop of files."""
+    def restore(self, spark: SparkSession, tables_dir: str) -> None:
+        """Write the archived feeds as change files into these folders, which must be new."""
         feeds = (read_feed(spark, tables_dir, relation) for relation in RELATIONS)
-        if last_delivery is not None:
-            feeds = (feed.where(f"delivery <= {last_delivery}") for feed in feeds)
-        run_together(spark, (partial(_restore, feed, path) for feed, path in zip(feeds, self)))
+        run_together(spark, (partial(write_change_files, *pair) for pair in zip(feeds, self)))
+
+
+def write_change_files(feed: DataFrame, path: str) -> None:
+    """Write a feed's lines, unchanged, as the text files of a new folder."""
+    feed.selectExpr(_RESTORED_LINE).write.text(path)
+
+
+def in_file_order(lines: DataFrame) -> DataFrame:
+    """Number the lines in a batch of ``stream_deliveries``, which the stream itself cannot do."""
+    row = F.monotonically_increasing_id()
+    return lines.withColumn("line_id", F.col("line_id").withField("row", row))
 
 
-def _restore(feed: DataFrame, path: str) -> None:
-    """Write the deliveries that ``path`` lacks into one folder, named for the last of them."""
-    Location(feed.sparkSession, path).make_folder()
-    drops = NumberedFolders(feed.sparkSession, path, label="through")
-    if restored := drops.numbers():
-        feed = feed.where(f"delivery > {restored[-1]}")
-    last_delivery = feed.selectExpr("max(delivery)").first()[0]
-    if last_delivery is not None:
-        drops.commit(last_delivery, feed.selectExpr(_RESTORED_LINE).write.text)
+def _stream_text(spark: SparkSession, path: str, in_order: bool = False) -> DataFrame:
+    return stream_files(spark, path, "text", _TEXT_SCHEMA, in_order, recursiveFileLookup=True)
 
 
 def _parse(texts: Iterable[DataFrame], view: RevenueView) -> DataFrame:
-    """Only the malformed lines keep the name of their ``file``."""
     lines = Book(*(text.selectExpr("raw_line", "_metadata.file_path AS file") for text in texts))
-    return parse_book(lines, view).withColumn("file", F.expr("nvl2(bad_column, file, NULL)"))
+    return parse_book(lines, view).withColumn("file", F.expr(_FILE_OF_REJECTS))

@@ -28,6 +28,10 @@ class Location:
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 
+    def segments(self) -> list[str]:
+        """The parts of the full address between its slashes, the scheme first."""
+        return [part for part in self._fs.makeQualified(self._path).toString().split("/") if part]
+
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
@@ -114,7 +118,7 @@ class NumberedFolders:
     def commit_next(self, write: Callable[[str], object]) -> str:
         return self.commit(self.last() + 1, write)
 
-    def remove_own(self, below: int) -> None:
-        """Remove the folders under a number that this very object made. Earlier runs' stay."""
-        for number in [number for number in self._made_here if number < below]:
+    def remove_own(self, number: int) -> None:
+        """Remove the folder of a number if this very object made it. Those of earlier runs stay."""
+        if number in self._made_here:
             self._made_here.pop(number).remove()

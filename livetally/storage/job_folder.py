@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -13,6 +13,9 @@ from livetally.storage.folders import Location
 from livetally.storage.scratch import scratch_dir
 from livetally.storage.tables import AppendTable, NetTable, UpsertTable
 
+# Counts up whenever the jobs' state changes its form, so that an older folder is refused.
+_STATE_FORMAT = 2
+
 
 class JobFolder:
     """``path``, or scratch space without one, bound to one job and its ``parameters``.
@@ -26,7 +29,8 @@ class JobFolder:
         self.job = job
         self.path = path or scratch_dir(spark, job)
         self._states: dict[str, NetTable] = {}
-        self._bind(json.dumps({"job": job, **parameters}, default=str, sort_keys=True))
+        description = {"job": job, "state_format": _STATE_FORMAT, **parameters}
+        self._bind(json.dumps(description, default=str, sort_keys=True))
 
     def append_table(self, name: str, schema: StructType | str) -> AppendTable:
         return AppendTable(self.spark, f"{self.path}/{name}", schema)
@@ -63,6 +67,17 @@ class JobFolder:
             raise ValueError(f"{self.path} belongs to {record.read_text()}, not to {description}")
 
 
+def superseded_state(spark: SparkSession, output_dir: str) -> Iterator[str]:
+    """The folders of a job's state that it will never read again, not even after a crash.
+
+    A run frees only those that it made itself. The others may be removed at any time.
+    """
+    for name in sorted(Location(spark, f"{output_dir}/state").child_names()):
+        table = NetTable(spark, f"{output_dir}/state/{name}", StructType(), keys=[])
+        for folders, number in table.superseded(table.last_batch() - 1):
+            yield folders.folder(number)
+
+
 class Batch(NamedTuple):
     """One step of an incremental job.
 

@@ -7,7 +7,9 @@ changes nothing, and the table can be read as it stood after any batch.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,13 +17,16 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from livetally.operators.changelog import WEIGHT, net
 from livetally.operators.lookup import Narrow
+from livetally.operators.sizes import is_small
 from livetally.storage.folders import LATEST, Location, NumberedFolders
 
-# A keyed table considers a new snapshot after every few batches. It takes one when the batches
-# since the last have grown to a share of its size, or have become too many to list cheaply.
-_SNAPSHOT_CHECK_BATCHES = 8
+# After this many batches a keyed table merges them, after this many merges those, and so on. It
+# takes a new snapshot instead once they have grown to a share of the last one's size.
+_MERGE_BATCHES = 8
 _SNAPSHOT_SIZE_SHARE = 0.25
-_SNAPSHOT_MAX_BATCHES = 64
+
+# A lookup then reads one short page per key, and no dictionary of all keys.
+_FOR_LOOKUPS = {"parquet.page.row.count.limit": "512", "parquet.enable.dictionary": "false"}
 
 _BATCH = StructField("batch", IntegerType())
 _ACTION = StructField("action", StringType())
@@ -32,17 +37,27 @@ def _everything(rows: DataFrame) -> DataFrame:
 
 
 class AppendTable:
-    """All rows ever appended. A plain Parquet reader on ``path`` sees them too."""
+    """All rows ever appended. A plain Parquet reader on ``path`` sees them too.
+
+    Each batch can be ``sorted_by`` some columns, so that a filter on them skips most of it.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        sorted_by: Sequence[str] = (),
+    ):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.sorted_by = sorted_by
         self.batches = NumberedFolders(spark, path)
 
     def append(self, rows: DataFrame, batch: int) -> DataFrame:
         """Write ``rows`` as ``batch``, unless that is already there, and return what it holds."""
-        self.batches.commit(batch, rows.selectExpr(*self.schema.names).write.parquet)
+        self.batches.commit(batch, partial(self._write, rows.selectExpr(*self.schema.names)))
         return self.read_batches([batch])
 
     def read(self, through: int = LATEST) -> DataFrame:
@@ -68,63 +83,108 @@ class AppendTable:
     def size_in_bytes(self, batches: Sequence[int]) -> int:
         return sum(Location(self.spark, self.batches.folder(n)).size_in_bytes() for n in batches)
 
+    def _write(self, rows: DataFrame, path: str) -> None:
+        if not self.sorted_by:
+            rows.write.parquet(path)
+            return
+        if not is_small(rows):
+            rows = rows.repartitionByRange(*self.sorted_by)
+        rows.sortWithinPartitions(*self.sorted_by).write.options(**_FOR_LOOKUPS).parquet(path)
+
+
+class _Parts(NamedTuple):
+    """The numbers of the folders that make up a keyed table after some batch."""
+
+    snapshots: list[int]
+    merged: list[int]
+    changes: list[int]
+
+
+def _merge_span(batch: int) -> int:
+    """How many batches are merged after this one, itself included."""
+    span = 1
+    while (batch + 1) % (span * _MERGE_BATCHES) == 0:
+        span *= _MERGE_BATCHES
+    return span
+
 
 class KeyedTable(ABC):
     """The latest snapshot under ``snapshots/``, merged on reading with the later ``changes/``.
 
-    Snapshots leave out deleted rows and are sorted by key, so that lookups can skip most of them.
+    Runs of those are also kept ``merged/``, so that small batches on a large snapshot neither pile
+    up nor cause it to be written again. All folders are sorted by key.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str]
     ):
         self.keys = list(keys)
-        self.snapshots = AppendTable(spark, f"{path}/snapshots", schema)
+        self.snapshots = AppendTable(spark, f"{path}/snapshots", schema, keys)
         self.columns = self.snapshots.schema.names
-        self.changes = AppendTable(spark, f"{path}/changes", self._change_schema())
+        self.merged = AppendTable(spark, f"{path}/merged", self._change_schema(), keys)
+        self.changes = AppendTable(spark, f"{path}/changes", self._change_schema(), keys)
+        self._tiers = (self.snapshots, self.merged, self.changes)
 
     @abstractmethod
     def read(self, through: int = LATEST, narrow: Narrow = _everything) -> DataFrame:
         """One row per key after batch ``through``. ``narrow`` picks keys ahead of the merge."""
 
+    @abstractmethod
+    def _net_changes(self, parts: _Parts, narrow: Narrow = _everything) -> DataFrame:
+        """At most one change per key that does what all since the snapshot did."""
+
     def last_batch(self, through: int = LATEST) -> int:
         """The last batch written up to ``through``, or -1 if there is none."""
-        snapshot, pending = self._parts(through)
-        return max(snapshot + pending, default=-1)
+        return max((number for numbers in self._parts(through) for number in numbers), default=-1)
 
     def size_in_bytes(self, through: int = LATEST) -> int:
-        """How much a read of the table after batch ``through`` has to scan."""
-        snapshot, pending = self._parts(through)
-        return self.snapshots.size_in_bytes(snapshot) + self.changes.size_in_bytes(pending)
+        """How much a read of the whole table after batch ``through`` has to scan."""
+        return sum(map(AppendTable.size_in_bytes, self._tiers, self._parts(through)))
 
     def compact(self, through: int) -> None:
         """Write the snapshot of batch ``through``; later reads no longer touch older folders."""
-        rows = self.read(through).repartitionByRange(*self.keys).sortWithinPartitions(*self.keys)
-        self.snapshots.append(rows, through)
+        self.snapshots.append(self.read(through), through)
+
+    def superseded(self, through: int) -> Iterator[tuple[NumberedFolders, int]]:
+        """The folders that no read after batch ``through`` or a later one touches."""
+        for tier, needed in zip(self._tiers, self._parts(through)):
+            yield from ((tier.batches, n) for n in tier.batches.numbers(through) if n not in needed)
 
     def _change_schema(self) -> StructType:
         return self.snapshots.schema
 
-    def _parts(self, through: int) -> tuple[list[int], list[int]]:
-        """The snapshot to start from, if any, and the batches of changes that follow it."""
-        snapshot = self.snapshots.batches.numbers(through)[-1:]
-        covered = max(snapshot, default=-1)
-        return snapshot, [n for n in self.changes.batches.numbers(through) if n > covered]
+    def _parts(self, through: int) -> _Parts:
+        snapshots, merged, changes = (tier.batches.numbers(through) for tier in self._tiers)
+        parts = _Parts(snapshots[-1:], [], [])
+        covered = max(snapshots, default=-1)
+        for number in sorted({*merged, *changes}, reverse=True):
+            if covered < number <= through and number in merged:
+                parts.merged.append(number)
+                through = number - _merge_span(number)
+            elif covered < number <= through:
+                parts.changes.append(number)
+        return parts
+
+    def _pending(self, parts: _Parts, numbered: bool = False) -> DataFrame:
+        rows = self.changes.read_batches(parts.changes, numbered)
+        if parts.merged:
+            rows = rows.unionByName(self.merged.read_batches(parts.merged, numbered))
+        return rows
 
     def _apply(self, rows: DataFrame, batch: int) -> DataFrame:
         written = self.changes.append(rows, batch)
-        if self._wants_snapshot(batch):
-            self.compact(batch)
+        if _merge_span(batch) > 1 and (parts := self._parts(batch)).changes:
+            allowance = (1 + _SNAPSHOT_SIZE_SHARE) * self.snapshots.size_in_bytes(parts.snapshots)
+            if self.size_in_bytes(batch) > allowance:
+                self.compact(batch)
+            else:
+                self.merged.append(self._net_changes(self._last_run(parts, batch)), batch)
         return written
 
-    def _wants_snapshot(self, batch: int) -> bool:
-        snapshot, pending = self._parts(batch)
-        if not pending or len(pending) % _SNAPSHOT_CHECK_BATCHES:
-            return False
-        if len(pending) >= _SNAPSHOT_MAX_BATCHES:
-            return True
-        allowance = _SNAPSHOT_SIZE_SHARE * self.snapshots.size_in_bytes(snapshot)
-        return self.changes.size_in_bytes(pending) > allowance
+    @staticmethod
+    def _last_run(parts: _Parts, batch: int) -> _Parts:
+        before = batch - _merge_span(batch)
+        return _Parts([], *([n for n in numbers if n > before] for numbers in parts[1:]))
 
 
 class NetTable(KeyedTable):
@@ -133,24 +193,28 @@ class NetTable(KeyedTable):
     def add(self, rows: DataFrame, batch: int) -> DataFrame:
         """Add signed rows as ``batch`` and return them as written.
 
-        No batch before this one will run again, so what an earlier snapshot has replaced is freed.
+        No batch before this one will run again, so what this run made only for those is freed.
         """
-        for snapshot in self.snapshots.batches.numbers(batch - 1)[-1:]:
-            self.changes.batches.remove_own(below=snapshot + 1)
-            self.snapshots.batches.remove_own(below=snapshot)
+        for folders, number in self.superseded(batch - 1):
+            folders.remove_own(number)
         return self._apply(rows, batch)
 
     def signed_rows(self, through: int = LATEST, narrow: Narrow = _everything) -> DataFrame:
         """Rows that sum to the table, for callers that aggregate them anyway."""
-        snapshot, pending = self._parts(through)
-        rows = self.changes.read_batches(pending)
-        if snapshot:
-            rows = rows.unionByName(self.snapshots.read_batches(snapshot))
-        return narrow(rows) if snapshot or pending else rows
+        parts = self._parts(through)
+        rows = self._pending(parts)
+        if parts.snapshots:
+            rows = rows.unionByName(self.snapshots.read_batches(parts.snapshots))
+        return narrow(rows) if any(parts) else rows
 
     def read(self, through: int = LATEST, narrow: Narrow = _everything) -> DataFrame:
-        amounts = [name for name in self.columns if name not in (*self.keys, WEIGHT)]
-        return net(self.signed_rows(through, narrow), self.keys, amounts)
+        return self._net(self.signed_rows(through, narrow))
+
+    def _net_changes(self, parts: _Parts, narrow: Narrow = _everything) -> DataFrame:
+        return self._net(narrow(self._pending(parts)))
+
+    def _net(self, rows: DataFrame) -> DataFrame:
+        return net(rows, self.keys, [c for c in self.columns if c not in (*self.keys, WEIGHT)])
 
 
 class UpsertTable(KeyedTable):
@@ -163,25 +227,29 @@ class UpsertTable(KeyedTable):
         """
         return self._apply(rows, batch)
 
+    def replace(self, rows: DataFrame, batch: int, narrow: Narrow) -> DataFrame:
+        """Put ``rows`` in the place of the stored rows that ``narrow`` picks, as one ``merge``."""
+        gone = self.read(batch - 1, narrow).join(rows, self.keys, "left_anti")
+        upserts = rows.selectExpr(*self.columns, "'upsert' AS action")
+        return self.merge(upserts.unionByName(gone.selectExpr("*", "'delete' AS action")), batch)
+
     def read(self, through: int = LATEST, narrow: Narrow = _everything) -> DataFrame:
-        snapshot, pending = self._parts(through)
-        if not pending:
-            stored = self.snapshots.read_batches(snapshot)
-            return narrow(stored) if snapshot else stored
-        changed = self._latest_changes(pending, narrow)
+        parts = self._parts(through)
+        stored = self.snapshots.read_batches(parts.snapshots)
+        if not parts.merged and not parts.changes:
+            return narrow(stored) if parts.snapshots else stored
+        changed = self._net_changes(parts, narrow)
         rows = changed.where("action != 'delete'").selectExpr(*self.columns)
-        if not snapshot:
+        if not parts.snapshots:
             return rows
-        stored = narrow(self.snapshots.read_batches(snapshot))
-        return rows.unionByName(stored.join(changed, self.keys, "left_anti"))
+        return rows.unionByName(narrow(stored).join(changed, self.keys, "left_anti"))
 
     def _change_schema(self) -> StructType:
         return StructType([*self.snapshots.schema.fields, _ACTION])
 
-    def _latest_changes(self, batches: Sequence[int], narrow: Narrow) -> DataFrame:
-        if len(batches) == 1:
-            return narrow(self.changes.read_batches(batches))
+    def _net_changes(self, parts: _Parts, narrow: Narrow = _everything) -> DataFrame:
+        if len(parts.merged + parts.changes) == 1:
+            return narrow(self._pending(parts))
         values = [name for name in self.changes.schema.names if name not in self.keys]
-        changes = narrow(self.changes.read_batches(batches, numbered=True))
         latest = (F.expr(f"max_by({name}, batch) AS {name}") for name in values)
-        return changes.groupBy(*self.keys).agg(*latest)
+        return narrow(self._pending(parts, numbered=True)).groupBy(*self.keys).agg(*latest)

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from livetally.model import LINEITEM, ORDER, TOTAL, Book
 from livetally.operators.changelog import WEIGHT, net
-from livetally.operators.incremental import updated_sums
+from livetally.operators.incremental import journal_records, updated_sums
 from livetally.operators.joins import join_children
 from livetally.operators.lookup import KeySet
-from livetally.operators.sequences import Sequences
+from livetally.operators.sequences import scan_by
 from livetally.plans.revenue import with_revenue
 from livetally.session import run_together
 from livetally.sources.logs import ARRIVAL_ORDER
 from livetally.storage.job_folder import Batch, JobFolder
+from livetally.storage.tables import NetTable
 from livetally.streaming.log_streams import apply_changes, stream_records
 
 _TOTALS = f"l_orderkey bigint, revenue {TOTAL}, n_live bigint, live boolean"
@@ -43,32 +46,46 @@ def line_totals_stream(
     return totals.read()
 
 
+def _alert_changes(orders: DataFrame, counters: NetTable, batch: Batch) -> DataFrame:
+    """The batch's alerts, and the corrections that its late records make to earlier ones."""
+    replayed = orders.selectExpr("*", "true AS fresh")
+    if overtaken := journal_records(orders, ARRIVAL_ORDER, batch):
+        ahead = KeySet(overtaken.late.select("o_orderkey")).exactly("o_orderkey")(overtaken.ahead)
+        replayed = replayed.unionByName(ahead.selectExpr("*", "false AS fresh"))
+    scanned = scan_by(
+        replayed,
+        ["o_orderkey"],
+        ARRIVAL_ORDER,
+        running={"in_replay": WEIGHT, "shift": f"if(fresh, {WEIGHT}, 0)"},
+        totals={"taken_back": f"if(fresh, 0, {WEIGHT})"},
+    )
+    touched = KeySet(orders.select("o_orderkey")).at_least("o_orderkey")
+    earlier = counters.read(batch.previous, touched).withColumnRenamed(WEIGHT, "earlier")
+    inserts = scanned.where(f"{WEIGHT} > 0")
+    counted = join_children(earlier, inserts, {"o_orderkey": "o_orderkey"}, "left")
+    counted = counted.selectExpr("*", "nvl(earlier, 0) - taken_back + in_replay AS live_count")
+    is_corrected = "shift != 0 AND greatest(live_count, live_count - shift) > 1"
+    changed = counted.where(f"if(fresh, live_count > 1, {is_corrected})")
+    return changed.selectExpr("*", "if(live_count > 1, 'upsert', 'delete') AS action")
+
+
 def duplicate_order_alerts(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Append to the table ``alerts`` whenever an insert makes an order key live more than once.
+    """Add to the table ``alerts`` whenever an insert makes an order key live more than once.
 
-    Records count in order of arrival. One that lands after later ones were applied counts then.
+    Records count in order of arrival. One that lands after later ones of its key has these counted
+    again, which may raise, correct or withdraw their alerts. Otherwise an alert is written once.
     """
     folder = JobFolder(spark, output_dir, "duplicate-order-alerts")
-    alerts = folder.append_table("alerts", _ALERTS)
+    alerts = folder.upsert_table("alerts", _ALERTS, ["change_id"])
+    counters = folder.state("counters", _COUNTERS, ["o_orderkey"])
 
     def watch(changes: Book, batch: Batch) -> None:
-        orders = changes.orders
-        counters = batch.folder.state("counters", _COUNTERS, ["o_orderkey"])
-
-        def count() -> None:
-            counters.add(net(orders, ["o_orderkey"]), batch.number)
-
         def alert() -> None:
-            in_order = Sequences.of(orders, ["o_orderkey"], ARRIVAL_ORDER)
-            inserts = in_order.scan(orders, running={"in_batch": WEIGHT}).where(f"{WEIGHT} > 0")
-            touched = KeySet(orders.select("o_orderkey")).at_least("o_orderkey")
-            earlier = counters.read(batch.previous, touched).withColumnRenamed(WEIGHT, "earlier")
-            counted = join_children(earlier, inserts, {"o_orderkey": "o_orderkey"}, "left")
-            counted = counted.selectExpr("*", "nvl(earlier, 0) + in_batch AS live_count")
-            alerts.append(counted.where("live_count > 1"), batch.number)
+            alerts.merge(_alert_changes(changes.orders, counters, batch), batch.number)
 
+        count = partial(counters.add, net(changes.orders, ["o_orderkey"]), batch.number)
         run_together(spark, [alert, count])
 
     records = stream_records(

@@ -8,6 +8,7 @@ from livetally.model import CUSTOMER, ORDER, Relation
 from livetally.operators.changelog import latest
 from livetally.sources.logs import DELETES, stream_log
 from livetally.storage.job_folder import Batch, JobFolder
+from livetally.storage.scratch import materialize
 from livetally.streaming.runner import Flow, run_flows
 
 
@@ -27,10 +28,8 @@ def keep_current_rows(
     table = folder.upsert_table("current", records.drop("action").schema, [relation.key])
 
     def merge(deciding: DataFrame, batch: Batch) -> None:
-        # Spark saves a batch's state while its rows are read, so they must be read on a rerun too.
-        if table.last_batch() == batch.number:
-            deciding.write.format("noop").mode("append").save()
-        table.merge(deciding, batch.number)
+        # Spark saves a batch's state while its rows are read, so they are read once on every run.
+        table.merge(materialize(deciding, spark), batch.number)
 
     deciding = latest(records, [relation.key], ["change_id"])
     run_flows(folder, Flow(deciding, merge, output_mode="update"))

@@ -16,6 +16,9 @@ from livetally.storage.job_folder import Batch, JobFolder
 from livetally.storage.scratch import materialize
 from livetally.streaming.runner import Flow, RunReport, run_flows
 
+# The columns that tell a change in any of the logs from all others.
+CHANGE_ID = ["change_id", "relation"]
+
 
 class SeenChanges:
     """The ids of all changes that a job has applied, by which it knows repeats however late.
@@ -24,21 +27,21 @@ class SeenChanges:
     a record that is sent over and over does not end up in one task.
     """
 
-    _ID = ["change_id", "relation"]
-
     def __init__(self, batch: Batch):
         self._batch = batch
         schema = f"change_id bigint, relation string, {WEIGHT} bigint"
-        self._ids = batch.folder.state("seen", schema, self._ID)
+        self._ids = batch.folder.state("seen", schema, CHANGE_ID)
 
-    def first_copies(self, records: DataFrame) -> DataFrame:
-        """The batch's records that no earlier batch had, once each."""
+    def first_copies(self, records: DataFrame, covered: DataFrame | None = None) -> DataFrame:
+        """The batch's records, once each, but for those of earlier batches or ``covered``."""
         candidates = KeySet(records.select("change_id")).at_least("change_id")
         seen = self._ids.signed_rows(self._batch.previous, candidates)
-        return records.distinct().join(seen, self._ID, "left_anti")
+        if covered is not None:
+            seen = union_all([seen, candidates(covered)])
+        return records.distinct().join(seen, CHANGE_ID, "left_anti")
 
     def remember(self, changes: DataFrame) -> None:
-        self._ids.add(changes.selectExpr(*self._ID, f"1L AS {WEIGHT}"), self._batch.number)
+        self._ids.add(changes.selectExpr(*CHANGE_ID, f"1L AS {WEIGHT}"), self._batch.number)
 
 
 def stream_records(
@@ -47,16 +50,15 @@ def stream_records(
     view: RevenueView | None = None,
     relations: Sequence[Relation] = RELATIONS,
     extra: Sequence[str] = (),
-    only: str = "true",
     in_order: bool = False,
 ) -> DataFrame:
     """The signed records of some logs as one tagged stream, repeats still included.
 
-    Records outside ``view`` or the SQL condition ``only`` are dropped at the scan.
+    Records outside ``view`` are dropped at the scan.
     """
 
     def records(relation: Relation) -> DataFrame:
-        wanted = f"({only}) AND {view.condition(relation)}" if view else only
+        wanted = view.condition(relation) if view else "true"
         log = stream_log(folder.spark, tables_dir, relation, in_order).where(wanted)
         return relation.tag(signed_records(log, relation, extra))
 
@@ -64,13 +66,19 @@ def stream_records(
 
 
 def apply_changes(
-    folder: JobFolder, records: DataFrame, apply: Callable[[Book, Batch], object]
+    folder: JobFolder,
+    records: DataFrame,
+    apply: Callable[[Book, Batch], object],
+    covered: DataFrame | None = None,
 ) -> RunReport:
-    """Run ``stream_records``, and call ``apply`` with each batch's changes that are not repeats."""
+    """Run ``stream_records``, and call ``apply`` with each batch's changes that are not repeats.
+
+    ``covered`` has the ``CHANGE_ID`` of changes that were applied before the stream began.
+    """
 
     def apply_first_copies(rows: DataFrame, batch: Batch) -> None:
         seen = SeenChanges(batch)
-        changes = materialize(seen.first_copies(rows), folder.spark)
+        changes = materialize(seen.first_copies(rows, covered), folder.spark)
         steps = [partial(apply, Book.untag(changes), batch), partial(seen.remember, changes)]
         run_together(folder.spark, steps)
 

@@ -1,4 +1,9 @@
-"""Revenue entering and leaving the result, hour by hour."""
+"""Revenue entering and leaving the result, hour by hour.
+
+A joined line is credited to the last of its three records. Records that land in order are later
+than all that is stored, so they meet only net balances. A late one may be overtaken by stored
+records, and just those are taken out of the balances again and replayed with it.
+"""
 
 from __future__ import annotations
 
@@ -6,14 +11,16 @@ from dataclasses import asdict
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from livetally.functions.times import hour_start
-from livetally.model import DEFAULT_VIEW, TOTAL, Book, RevenueView
-from livetally.operators.changelog import WEIGHT, sum_by, union_all
-from livetally.operators.incremental import updated_sums
+from livetally.model import DEFAULT_VIEW, LINEITEM, TOTAL, Book, Relation, RevenueView
+from livetally.operators.changelog import WEIGHT, negated, net, sum_by, union_all
+from livetally.operators.incremental import Overtaken, journal_records, updated_sums
+from livetally.operators.lookup import KeySet
 from livetally.plans.maintained import update_book
 from livetally.plans.replay import BY_ARRIVAL, positioned
-from livetally.plans.revenue import Grain
+from livetally.plans.revenue import Grain, priced
 from livetally.session import run_together
 from livetally.storage.job_folder import Batch, JobFolder
 from livetally.storage.scratch import materialize
@@ -25,22 +32,62 @@ _MOVEMENTS = (
     f"n_live_change bigint, revenue_change {TOTAL}"
 )
 
-# Which of three records came last depends on their exact positions, so the state keeps those.
-_PER_RECORD = Grain(BY_ARRIVAL.position, BY_ARRIVAL.position, BY_ARRIVAL.position)
+_BALANCES = Grain(order=())
 
 
-def _hourly_movement(book: Book) -> DataFrame:
-    """What a positioned book's joined lines add up to, by the record that completed each."""
-    effects = BY_ARRIVAL.effects(book.customers, BY_ARRIVAL.order_steps(book)).selectExpr(
+def _hourly_movement(*books: Book, sign: int = 1) -> DataFrame:
+    """What the joined lines of some positioned, priced books add up to, by their last record."""
+    book = Book(*map(union_all, zip(*books)))
+    effects = BY_ARRIVAL.effects(book.customers, BY_ARRIVAL.order_steps(book))
+    effects = effects.where("arrived_at IS NOT NULL").selectExpr(
         f"{hour_start('arrived_at')} AS hour_start",
         BY_ARRIVAL.source,
         "if(deletes, 'DELETE', 'INSERT') AS op",
-        f"{WEIGHT} AS n_live_change",
-        "revenue AS revenue_change",
+        f"{sign} * {WEIGHT} AS n_live_change",
+        f"{'-' * (sign < 0)}revenue AS revenue_change",
     )
     return materialize(sum_by(effects, _CAUSE, ["n_live_change", "revenue_change"]))
 
 
+def _opening(stored: Book, replayed: Book | None = None) -> Book:
+    """The balances without the ``replayed`` records. Having no arrival, they come before all."""
+
+    def balances(rows: DataFrame, relation: Relation) -> DataFrame:
+        amounts = ["revenue"] if relation is LINEITEM else []
+        if replayed:
+            rows = union_all([rows, negated(replayed[relation.rank], amounts)])
+        rows = net(rows, _BALANCES.identity(relation), amounts)
+        return positioned(rows, relation).withColumn("change_id", F.col(relation.key))
+
+    return Book.untag(materialize(stored.map(balances).tagged()))
+
+
+def _movement_with_late_records(records: Book, overtaken: Overtaken, batch: Batch) -> DataFrame:
+    """The movement with the batch less that without it, for what its late records can join."""
+    late, ahead = Book.untag(overtaken.late), Book.untag(overtaken.ahead)
+    of_late_customers = KeySet(late.customers.select("c_custkey")).exactly("o_custkey")
+    with_late_lines = KeySet(late.lines.select("l_orderkey")).exactly("o_orderkey")
+    orders = union_all([of_late_customers(ahead.orders), with_late_lines(ahead.orders)]).distinct()
+    orders = materialize(orders)
+    touched = records._replace(orders=union_all([records.orders, orders]))
+    stored = update_book(records, _BALANCES, batch, touched).stored
+    parents = (late.orders, of_late_customers(orders), of_late_customers(stored.orders))
+    lines = KeySet(*(rows.select("o_orderkey") for rows in parents)).exactly("l_orderkey")
+    replayed = priced(Book(ahead.customers, orders, lines(ahead.lines)))
+    before = partial(_hourly_movement, _opening(stored, replayed), replayed)
+    both = [partial(before, priced(records)), partial(before, sign=-1)]
+    return union_all(run_together(batch.folder.spark, both))
+
+
+def _movement(changes: Book, batch: Batch) -> DataFrame:
+    records = changes.map(positioned)
+    if overtaken := journal_records(records.tagged(), BY_ARRIVAL.position, batch):
+        return _movement_with_late_records(records, overtaken, batch)
+    if stored := update_book(records, _BALANCES, batch, touched=records).stored:
+        return _hourly_movement(_opening(stored), priced(records))
+    return _hourly_movement(priced(records))
+
+
 def revenue_movement_stream(
     spark: SparkSession,
     tables_dir: str,
@@ -55,8 +102,7 @@ def revenue_movement_stream(
     movements = folder.upsert_table("movements", _MOVEMENTS, _CAUSE)
 
     def upsert(changes: Book, batch: Batch) -> None:
-        books = update_book(changes.map(positioned), _PER_RECORD, batch).new_joins()
-        steps = union_all(run_together(spark, (partial(_hourly_movement, book) for book in books)))
+        steps = _movement(changes, batch)
         sums = updated_sums(steps, movements, batch, lookup=f"xxhash64({', '.join(_CAUSE)})")
         action = "if(n_live_change = 0 AND revenue_change = 0, 'delete', 'upsert') AS action"
         movements.merge(sums.selectExpr("*", action), batch.number)

@@ -9,27 +9,39 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from livetally.functions.times import moment_literal
-from livetally.model import DEFAULT_VIEW, GROUP, RELATIONS, Book, Relation, RevenueView
-from livetally.operators.changelog import net
+from livetally.model import DEFAULT_VIEW, GROUP, RELATIONS, Book, RevenueView
+from livetally.operators.changelog import net, union_all
 from livetally.plans.maintained import changed_totals, result_table
 from livetally.plans.revenue import order_totals
 from livetally.session import run_together
 from livetally.sources.logs import read_book
+from livetally.storage.folders import NumberedFolders
 from livetally.storage.job_folder import Batch, JobFolder
-from livetally.streaming.log_streams import apply_changes, stream_records
+from livetally.streaming.log_streams import CHANGE_ID, apply_changes, stream_records
 
 # The base is the job's first batch, and the stream's batches are numbered on from it.
 _BASE_BATCH = 0
 
 
-def _write_base(history: Book, folder: JobFolder) -> Book:
-    """Write each log's net rows under ``base``, negative ones too: their insert may yet come."""
+def _write_base(history: Book, view: RevenueView, folder: JobFolder) -> tuple[Book, DataFrame]:
+    """Commit, in one step, each log's net rows and the ids of the changes in view that they cover.
 
-    def write(relation: Relation) -> DataFrame:
-        rows = net(history[relation.rank], relation.core)
-        return folder.append_table(f"base/{relation.name}", rows.schema).append(rows, _BASE_BATCH)
+    Negative net rows stay too, because their insert may yet come.
+    """
+    spark = folder.spark
+    tables = {relation.name: net(history[relation.rank], relation.core) for relation in RELATIONS}
+    covered = history.map(view.select).tagged().select(*CHANGE_ID)
+    tables["covered"] = covered.sortWithinPartitions(*CHANGE_ID)
+
+    def write(path: str) -> None:
+        writes = (partial(rows.write.parquet, f"{path}/{name}") for name, rows in tables.items())
+        run_together(spark, writes)
 
-    return Book(*run_together(folder.spark, (partial(write, relation) for relation in RELATIONS)))
+    base = NumberedFolders(spark, f"{folder.path}/base").commit(_BASE_BATCH, write)
+    *relations, covered = (
+        spark.read.schema(rows.schema).parquet(f"{base}/{name}") for name, rows in tables.items()
+    )
+    return Book(*relations), covered
 
 
 def order_revenue_compact_restart(
@@ -41,26 +53,29 @@ def order_revenue_compact_restart(
 ) -> DataFrame:
     """Compact what arrived before ``moment`` into a base, and stream the rest on top of it.
 
-    ``base_revenue`` is what a group had from the base alone. The new stream need not know the ids
-    of the compacted records, because their repeats carry the same ``arrived_at``. The base is
-    written once, so all records from before ``moment`` must have landed.
+    The stream takes every change that the base does not cover. Those from before ``moment`` that
+    landed too late for it are also kept as ``stragglers``. ``base_revenue`` is what a group has
+    from the base and from them.
     """
     folder = JobFolder(spark, output_dir, "compact-restart", moment=moment, **asdict(view))
     result = result_table(folder)
-    in_base = f"arrived_at < {moment_literal(moment)}"
+    is_old = f"arrived_at < {moment_literal(moment)}"
+    base, covered = _write_base(read_book(spark, tables_dir, only=is_old), view, folder)
+    records = stream_records(folder, tables_dir, view, extra=["arrived_at"])
+    stragglers = folder.append_table("stragglers", records.schema)
 
     def merge(changes: Book, number: int) -> None:
         result.merge(changed_totals(changes, Batch(folder, number)), number)
 
-    base = _write_base(read_book(spark, tables_dir, only=in_base), folder)
+    def apply(changes: Book, batch: Batch) -> None:
+        note = partial(stragglers.append, changes.tagged().where(is_old), batch.number)
+        run_together(spark, [partial(merge, changes, _BASE_BATCH + 1 + batch.number), note])
+
     if result.last_batch() < _BASE_BATCH:
         merge(base.map(view.select), _BASE_BATCH)
-    apply_changes(
-        folder,
-        stream_records(folder, tables_dir, view, only=f"NOT {in_base}"),
-        lambda changes, batch: merge(changes, _BASE_BATCH + 1 + batch.number),
-    )
+    apply_changes(folder, records, apply, covered)
 
-    from_base = order_totals(base, view).selectExpr(*GROUP, "revenue AS base_revenue")
+    old = Book(*map(union_all, zip(base, Book.untag(stragglers.read()))))
+    from_base = order_totals(old, view).selectExpr(*GROUP, "revenue AS base_revenue")
     both = result.read().join(from_base, list(GROUP), "left")
     return both.selectExpr(*result.columns, "nvl(base_revenue, 0) AS base_revenue")

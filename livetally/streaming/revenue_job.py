@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 from dataclasses import asdict
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from livetally.functions.result_text import format_result
-from livetally.model import DEFAULT_VIEW, RevenueView
+from livetally.model import DEFAULT_VIEW, RELATIONS, Book, Relation, RevenueView
 from livetally.operators.changelog import union_all
 from livetally.plans.maintained import changed_totals, result_table
 from livetally.session import run_together
-from livetally.sources.change_files import FILE_ORIGIN, ChangeFiles
+from livetally.sources.change_files import FILE_ORIGIN, ChangeFiles, write_change_files
 from livetally.sources.change_lines import book_records, malformed, refuse_malformed
-from livetally.storage.folders import NumberedFolders
+from livetally.sources.feeds import read_feed, stream_feed
+from livetally.storage.folders import Location, NumberedFolders
 from livetally.storage.job_folder import Batch, JobFolder
 from livetally.storage.scratch import materialize, scratch_dir
 from livetally.streaming.runner import Flow, RunReport, run_flows
@@ -70,6 +72,31 @@ class RevenueStream:
         run_together(self.folder.spark, [update_totals, set_rejects_aside])
 
 
+def _job_on_feeds(spark: SparkSession, output_dir: str | None, view: RevenueView) -> RevenueStream:
+    output_dir = output_dir or scratch_dir(spark, "revenue-stream")
+    return RevenueStream(spark, ChangeFiles.under(f"{output_dir}/input"), output_dir, view)
+
+
+def _restore_new_lines(job: RevenueStream, tables_dir: str, name: str, only: str = "true") -> None:
+    """Turn the feeds' files that ``name`` has not yet read into change files for the job.
+
+    Progress is kept by file, so a line is restored once, however late its delivery lands.
+    """
+    spark = job.folder.spark
+
+    def flow(relation: Relation, path: str) -> Flow:
+        Location(spark, path).make_folder()
+        drops = NumberedFolders(spark, path, label=name)
+
+        def restore(lines: DataFrame, batch: Batch) -> None:
+            drops.commit(batch.number, partial(write_change_files, lines))
+
+        lines = stream_feed(spark, tables_dir, relation).where(only).select("raw_line")
+        return Flow(lines, restore, f"{name}-{relation.name}")
+
+    run_flows(job.folder, *map(flow, RELATIONS, job.files), may_poll=False)
+
+
 def order_revenue_stream_job(
     spark: SparkSession,
     tables_dir: str,
@@ -77,9 +104,8 @@ def order_revenue_stream_job(
     view: RevenueView = DEFAULT_VIEW,
 ) -> DataFrame:
     """Restore the archived feeds as change files, stream them, and return the final result."""
-    output_dir = output_dir or scratch_dir(spark, "revenue-stream")
-    job = RevenueStream(spark, ChangeFiles.under(f"{output_dir}/input"), output_dir, view)
-    job.files.restore(spark, tables_dir)
+    job = _job_on_feeds(spark, output_dir, view)
+    _restore_new_lines(job, tables_dir, "drop")
     job.run()
     return job.result.read()
 
@@ -91,13 +117,27 @@ def order_revenue_resume_job(
     view: RevenueView = DEFAULT_VIEW,
     stop_after: int = 6,
 ) -> DataFrame:
-    """Stream the deliveries up to ``stop_after``, then resume with the rest; give both results."""
-    output_dir = output_dir or scratch_dir(spark, "revenue-stream")
-    files = ChangeFiles.under(f"{output_dir}/input")
-    results = []
-    for run_no, last_delivery in enumerate([stop_after, None], start=1):
-        files.restore(spark, tables_dir, last_delivery)
-        job = RevenueStream(spark, files, output_dir, view)
-        job.run()
-        results.append(job.result.read().selectExpr(f"{run_no} AS run_no", "*"))
-    return union_all(results)
+    """Stream the deliveries up to ``stop_after``, then resume with the rest; give both results.
+
+    The first run is over once a later delivery is there. Its result then stands, and whatever lands
+    afterwards goes to the second.
+    """
+    folder = JobFolder(spark, output_dir, "revenue-resume", stop_after=stop_after)
+    first_run_end = Location(spark, f"{folder.path}/first_run_end")
+    first, second = (_job_on_feeds(spark, f"{folder.path}/stream", view) for _ in range(2))
+    later = f"delivery > {stop_after}"
+
+    _restore_new_lines(first, tables_dir, "early", only=f"NOT {later}")
+    if first_run_end.exists():
+        last_batch = int(first_run_end.read_text())
+    else:
+        first.run()
+        last_batch = first.result.last_batch()
+        if not Book.of(partial(read_feed, spark, tables_dir)).tagged().where(later).isEmpty():
+            first_run_end.write_text(str(last_batch))
+    if first_run_end.exists():
+        _restore_new_lines(second, tables_dir, "later", only=later)
+        second.run()
+
+    results = enumerate([first.result.read(last_batch), second.result.read()], start=1)
+    return union_all(rows.selectExpr(f"{run_no} AS run_no", "*") for run_no, rows in results)

@@ -1,7 +1,7 @@
 """Results kept on top of the changing order totals.
 
 A maximum or a ranking cannot be taken back the way a sum can. Both jobs therefore store every open
-order's total, and go back to those when a leader falls.
+order's total, and go back to those when their leaders have fallen.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from livetally.model import DEFAULT_VIEW, GROUP, TOTAL, Book, RevenueView
-from livetally.operators.changelog import union_all
+from livetally.operators.changelog import WEIGHT, negated, net, union_all
 from livetally.operators.lookup import KeySet
 from livetally.operators.ranking import top
 from livetally.plans.maintained import RESULT_SCHEMA, changed_totals, result_table
@@ -26,17 +26,35 @@ from livetally.streaming.log_streams import apply_changes, stream_records
 _RANKING = f"place int, {RESULT_SCHEMA}"
 _OPEN_ORDERS = f"o_custkey bigint, l_orderkey bigint, revenue {TOTAL}, old_revenue {TOTAL}"
 _CUSTOMERS = f"c_custkey bigint, n_orders bigint, revenue {TOTAL}, max_order_revenue {TOTAL}"
+_RESERVE = f"{RESULT_SCHEMA}, floor {TOTAL}, {WEIGHT} bigint"
+_RESERVE_GROUPS = 4096
 
 _FELL = "action = 'delete' OR revenue < old_revenue"
 
 
-def _contenders(leaders: DataFrame, merged: DataFrame) -> DataFrame | None:
-    """The only groups that can lead after a merge; None if a leader fell, for then any can."""
-    moved = merged.join(leaders.selectExpr(*GROUP, "revenue AS old_revenue"), list(GROUP))
-    if not moved.where(_FELL).isEmpty():
-        return None
-    unmoved = leaders.drop("place").join(moved, list(GROUP), "left_anti")
-    return unmoved.unionByName(merged.where("action != 'delete'").drop("action"))
+def _contenders(result: UpsertTable, merged: DataFrame, count: int, batch: Batch) -> DataFrame:
+    """The groups that can lead after a merge: a reserve of the best, kept from batch to batch.
+
+    The reserve holds every group above its ``floor``, and all groups if that is null. The whole
+    result is read only when so many leaders have fallen that too few are left in it.
+    """
+    reserve = batch.folder.state("reserve", _RESERVE, [*result.columns, "floor"])
+    before = materialize(reserve.read(batch.previous))
+    floor = before.selectExpr("max(floor)").first()[0]
+    unmoved = before.join(merged, list(GROUP), "left_anti").select(*result.columns)
+    known = unmoved.unionByName(merged.where("action != 'delete'").drop("action"))
+    if floor is not None:
+        known = known.where(F.col("revenue") > floor)
+    if before.isEmpty() or (floor is not None and len(known.take(count)) < count):
+        known, floor = result.read(batch.number), None
+
+    best = materialize(top(known, by_revenue(), count + _RESERVE_GROUPS))
+    if last := best.where(f"place = {count + _RESERVE_GROUPS}").first():
+        floor = last.revenue
+    kept = best.withColumns({"floor": F.lit(floor).cast(TOTAL), WEIGHT: F.lit(1)}).drop("place")
+    kept = kept.where("floor IS NULL OR revenue > floor")
+    reserve.add(net(kept.unionByName(negated(before)), reserve.keys), batch.number)
+    return best
 
 
 def order_revenue_top_ten_stream(
@@ -53,10 +71,7 @@ def order_revenue_top_ten_stream(
 
     def rank(changes: Book, batch: Batch) -> None:
         merged = result.merge(changed_totals(changes, batch), batch.number)
-        contenders = _contenders(read_published(spark, ranking, _RANKING, batch.previous), merged)
-        if contenders is None:
-            contenders = result.read(batch.number)
-        leaders = top(contenders, by_revenue(), count)
+        leaders = _contenders(result, merged, count, batch).where(f"place <= {count}")
         versions(spark, ranking).commit(batch.number, leaders.write.parquet)
 
     apply_changes(folder, stream_records(folder, tables_dir, view), rank)

@@ -5,15 +5,15 @@ from __future__ import annotations
 import logging
 import threading
 import time
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from livetally.session import is_local
+from livetally.operators.lookup import SKIP_BETWEEN_KEYS
+from livetally.session import is_local, unless_chosen
 from livetally.settings import POLL_SECONDS
 from livetally.storage.job_folder import Batch, JobFolder
 from livetally.storage.scratch import scratch_scope
@@ -46,32 +46,23 @@ class RunReport(NamedTuple):
     seconds: float
 
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Streams started inside keep aggregation state in RocksDB, unless the session has chosen."""
-    defaults = dict(_STATE_ON_DISK)
+def _state_defaults(spark: SparkSession) -> dict[str, str]:
+    """What a stream's own copy of the session starts with: aggregation state in RocksDB."""
+    defaults = {**_STATE_ON_DISK, **SKIP_BETWEEN_KEYS}
     if is_local(spark):
         # Each partition opens a store of its own, and Spark would not merge the small ones.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    with _starting:
-        unset = [key for key in defaults if spark.conf.get(key, None) is None]
-        try:
-            for key in unset:
-                spark.conf.set(key, defaults[key])
-            yield
-        finally:
-            for key in unset:
-                spark.conf.unset(key)
-
-
-def run_flows(folder: JobFolder, *flows: Flow) -> RunReport:
+    return defaults
+
+
+def run_flows(folder: JobFolder, *flows: Flow, may_poll: bool = True) -> RunReport:
     """Run streams from their saved progress until their input is used up, or they are stopped.
 
     They show in ``spark.streams`` and report to its listeners. If one fails, the others are stopped
-    and its error is raised.
+    and its error is raised. Without ``may_poll`` they always end once they have caught up.
     """
     started = time.monotonic()
-    poll = POLL_SECONDS.of(folder.spark)
+    poll = may_poll and POLL_SECONDS.of(folder.spark)
     trigger = {"processingTime": f"{poll} seconds"} if poll else {"availableNow": True}
     applied: list[int] = []
     errors: list[Exception] = []
@@ -79,7 +70,7 @@ def run_flows(folder: JobFolder, *flows: Flow) -> RunReport:
     def start(flow: Flow) -> StreamingQuery:
         def apply(rows: DataFrame, number: int) -> None:
             try:
-                with scratch_scope():
+                with scratch_scope(), unless_chosen(folder.spark, SKIP_BETWEEN_KEYS):
                     flow.apply(rows, Batch(folder, number))
             except Exception as error:
                 errors.append(error)
@@ -91,7 +82,7 @@ def run_flows(folder: JobFolder, *flows: Flow) -> RunReport:
 
     queries: list[StreamingQuery] = []
     try:
-        with _state_defaults(folder.spark):
+        with _starting, unless_chosen(folder.spark, _state_defaults(folder.spark)):
             queries.extend(map(start, flows))
         running = queries
         while running:

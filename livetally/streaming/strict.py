@@ -6,29 +6,31 @@ is live while its inserts outnumber its deletes, and switches the orders held fo
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from livetally.model import DEFAULT_VIEW, GROUP, LINEITEM, ORDER, Book, RevenueView
+from livetally.model import DEFAULT_VIEW, GROUP, LINEITEM, ORDER, Book, Relation, RevenueView
 from livetally.operators.changelog import latest, live, retractable_sum
 from livetally.operators.incremental import set_changes
 from livetally.operators.joins import live_semi_join
-from livetally.plans.comparisons import totals_differ
-from livetally.plans.maintained import merge_rows, result_table, update_book
+from livetally.plans.maintained import RESULT_SCHEMA, merge_rows, update_book
 from livetally.plans.revenue import CUSTOMER_KEY, ORDER_DETAILS, ORDER_KEY, Grain
 from livetally.session import run_together
 from livetally.sources.change_lines import book_records, malformed, parse_book
-from livetally.sources.feeds import FEED_ORDER, FEED_ORIGIN, stream_feed
-from livetally.sources.logs import ARRIVAL_ORDER
+from livetally.sources.feeds import FEED_ORDER, FEED_ORIGIN, read_feed, stream_feed
+from livetally.sources.logs import ARRIVAL_ORDER, read_book
 from livetally.storage.job_folder import Batch, JobFolder
 from livetally.storage.scratch import materialize
+from livetally.storage.tables import UpsertTable
 from livetally.streaming.log_streams import apply_changes, stream_records
 from livetally.streaming.revenue_job import write_totals
 from livetally.streaming.runner import Flow, run_flows
 
+_VALUES = (*ORDER_DETAILS, "revenue", "n_live")
+
 
 def _held_totals(held: Book, order: Sequence[str], prefix: str) -> DataFrame:
     """The totals of the held lines, under the last inserted order that has a live customer."""
@@ -36,31 +38,40 @@ def _held_totals(held: Book, order: Sequence[str], prefix: str) -> DataFrame:
     newest = latest(live(active, [*GROUP, *order]), ["l_orderkey"], order)
     totals = retractable_sum(held.lines, ["l_orderkey"], ["revenue"]).where("n_live > 0")
     return newest.join(totals, "l_orderkey").selectExpr(
-        *GROUP, f"revenue AS {prefix}_revenue", f"n_live AS {prefix}_n_live"
+        "l_orderkey", *(f"{name} AS {prefix}_{name}" for name in _VALUES)
     )
 
 
-def _changed_totals(changes: Book, batch: Batch, order: Sequence[str]) -> DataFrame:
+def _changed_totals(
+    changes: Book, batch: Batch, order: Sequence[str], source: Callable[[], Book]
+) -> DataFrame:
     """Apply a batch of records in ``order`` to the held rows; give the totals' ``merge_rows``."""
-    orders, lines = run_together(
-        batch.folder.spark,
-        [
-            partial(set_changes, changes.orders, ORDER.core, order, batch, "held_orders", order),
-            partial(set_changes, changes.lines, LINEITEM.core, order, batch, "held_lines"),
-        ],
-    )
+
+    def hold(relation: Relation, details: Sequence[str] = ()) -> DataFrame:
+        records, rank = changes[relation.rank], relation.rank
+        return set_changes(
+            records, relation.core, order, batch, relation.name, details, lambda: source()[rank]
+        )
+
+    held = run_together(batch.folder.spark, [partial(hold, ORDER, order), partial(hold, LINEITEM)])
     grain = Grain(order=(*ORDER_DETAILS, *order))
-    update = update_book(Book(changes.customers, orders, lines), grain, batch)
+    update = update_book(Book(changes.customers, *held), grain, batch)
     after = _held_totals(update.combined(), order, "new")
-    if update.stored is None:
-        return merge_rows(after.selectExpr("*", "NULL AS old_n_live"))
-    both = _held_totals(update.stored, order, "old").join(after, list(GROUP), "full")
-    return merge_rows(both.where(totals_differ("old", "new")))
+    stored = update.stored or update.changes.map(lambda rows, _: rows.limit(0))
+    both = _held_totals(stored, order, "old").join(after, "l_orderkey", "full")
+    changed = both.where(" OR ".join(f"NOT old_{name} <=> new_{name}" for name in _VALUES))
+    details = (f"nvl(new_{name}, old_{name}) AS {name}" for name in ORDER_DETAILS)
+    return merge_rows(changed.selectExpr("*", *details))
+
 
+def _result(folder: JobFolder) -> UpsertTable:
+    return folder.upsert_table("result", RESULT_SCHEMA, ["l_orderkey"])
 
-def _upsert(changes: Book, batch: Batch, order: Sequence[str]) -> None:
-    merged = result_table(batch.folder).merge(_changed_totals(changes, batch, order), batch.number)
-    write_totals(merged, batch, valid="action != 'delete'")
+
+def _upsert(changes: Book, batch: Batch, order: Sequence[str], source: Callable[[], Book]) -> None:
+    """``source`` reads all records that have landed. It is asked only when some come late."""
+    totals = _changed_totals(changes, batch, order, source)
+    write_totals(_result(batch.folder).merge(totals, batch.number), batch, "action != 'delete'")
 
 
 def order_revenue_strict_stream(
@@ -72,13 +83,14 @@ def order_revenue_strict_stream(
     """Keep the ``result`` current by liveness, so that a repeated insert never doubles a total.
 
     A delete takes its row out of the state. Changed totals also go to ``text``, where a line that
-    is not valid is the tombstone of an emptied order. Records apply in order of arrival; one that
-    lands after later ones were applied takes effect then.
+    is not valid is the tombstone of an emptied order. Records apply in order of arrival, however
+    they land: a late one is weighed against the log, which must therefore be kept that long.
     """
     folder = JobFolder(spark, output_dir, "strict-revenue", **asdict(view))
     records = stream_records(folder, tables_dir, view, extra=["arrived_at"], in_order=True)
-    apply_changes(folder, records, partial(_upsert, order=ARRIVAL_ORDER))
-    return result_table(folder).read()
+    logs = partial(read_book, spark, tables_dir, ["arrived_at"])
+    apply_changes(folder, records, partial(_upsert, order=ARRIVAL_ORDER, source=logs))
+    return _result(folder).read()
 
 
 def order_revenue_strict_feeds(
@@ -89,16 +101,19 @@ def order_revenue_strict_feeds(
 ) -> DataFrame:
     """Keep the ``result`` current by liveness from the feeds, whose resent lines carry no id.
 
-    Lines apply by delivery and ``line_id``. Malformed ones go to ``quarantine``.
+    Lines apply by delivery and ``line_id``, however they land. Malformed ones go to ``quarantine``.
     """
     folder = JobFolder(spark, output_dir, "strict-feed-revenue", **asdict(view))
     feeds = Book.of(partial(stream_feed, spark, tables_dir, in_order=True))
 
+    def landed() -> Book:
+        return book_records(parse_book(Book.of(partial(read_feed, spark, tables_dir)), view))
+
     def upsert(lines: DataFrame, batch: Batch) -> None:
         parsed = materialize(lines, spark)
         rejects = malformed(parsed, FEED_ORIGIN)
         folder.append_table("quarantine", rejects.schema).append(rejects, batch.number)
-        _upsert(book_records(parsed), batch, FEED_ORDER)
+        _upsert(book_records(parsed), batch, FEED_ORDER, landed)
 
     run_flows(folder, Flow(parse_book(feeds, view), upsert))
-    return result_table(folder).read()
+    return _result(folder).read()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
+from decimal import Decimal
 
 import pytest
 
@@ -11,6 +12,7 @@ from livetally.definitions import with_terms
 from livetally.model import FOREIGN_KEYS, RELATIONS
 from livetally.plans.log_profile import arrival_lag_quantiles, changed_keys_estimate, hot_join_keys
 from livetally.plans.reports import order_revenue_quantiles
+from tests.order_book import customer, land, line, order
 from tests.support import run_sql
 
 
@@ -86,3 +88,9 @@ def test_changed_keys_estimate(spark, tables_dir):
             assert n_rows == len(keys)
             assert counts == pytest.approx([len(set(keys)), len(so_far)], rel=0.05, abs=2)
     assert not estimates
+
+
+def test_a_total_beyond_64_bits_of_cents_is_a_quantile_to_the_cent(spark, tmp_path):
+    lines = [line(1, "9999999999999.99") for _ in range(10_001)]
+    points = order_revenue_quantiles(spark, land(tmp_path, [customer(7), order(1, 7), *lines]))
+    assert [row.revenue_at for row in points.collect()] == [Decimal("100009999999999899.99")] * 5

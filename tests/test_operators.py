@@ -9,11 +9,11 @@ from random import Random
 import pytest
 
 from livetally.operators.changelog import clamp, live, net, retractable_sum, single_steps
-from livetally.operators.joins import live_join, live_semi_join, span_join
+from livetally.operators.joins import live_join, live_semi_join, span_join, span_max
 from livetally.operators.lookup import KeySet
 from livetally.operators.sequences import Sequences
 from livetally.operators.timeline import JoinTimeline
-from livetally.settings import MAX_BROADCAST_KEYS
+from livetally.settings import MAX_BROADCAST_KEYS, MAX_LISTED_KEYS
 from tests.support import frame_of, physical_plan, rows_of, with_settings
 
 PARENTS = "id bigint, color string, at int, weight int"
@@ -140,6 +140,20 @@ def test_span_join_pairs_spans_with_the_points_inside(spark):
     )
 
 
+def test_span_max_is_the_greatest_of_the_spans_over_a_point(spark):
+    random = Random(8)
+    spans = [(n % 30, *sorted(random.choices(range(1, 70), k=2)), n) for n in range(90)]
+    points = list(product(range(30), range(1, 70)))
+    found = span_max(
+        frame_of(spark, spans, "key int, low bigint, high bigint, value int"),
+        frame_of(spark, points, "key int, at bigint"),
+        ["key"],
+        *("low", "high", "at", "value"),
+    )
+    expected = {(key, at): n for key, low, high, n in spans for at in range(low, high + 1)}
+    assert {(key, at): value for key, at, value in found.collect()} == expected
+
+
 def test_sequences_equal_a_walk_along_each_key(session):
     random = Random(6)
     rows = [
@@ -151,8 +165,9 @@ def test_sequences_equal_a_walk_along_each_key(session):
         walk = [row for row in rows if row[0] == key]
         values = [row[3] for row in walk]
         upcoming = [value or None for value in values[1:]] + [None]
+        passed = [None] + [value or None for value in values]
         for n, row in enumerate(walk):
-            expected[(*row, sum(values[: n + 1]), sum(values), upcoming[n])] += 1
+            expected[(*row, sum(values[: n + 1]), sum(values), upcoming[n], passed[n])] += 1
 
     random.shuffle(rows)
     frame = frame_of(session, rows, "key string, day int, id int, value int")
@@ -161,6 +176,7 @@ def test_sequences_equal_a_walk_along_each_key(session):
         running={"so_far": "value"},
         totals={"total": "value"},
         following={"upcoming": "nullif(value, 0)"},
+        preceding={"passed": "nullif(value, 0)"},
     )
     assert rows_of(scanned) == expected
 
@@ -188,7 +204,7 @@ def test_timeline_totals_follow_each_version(session, family):
 
 @pytest.mark.parametrize(("limit", "join"), [(3, "BroadcastHashJoin"), (2, "SortMergeJoin")])
 def test_key_sets_are_broadcast_only_up_to_the_limit(spark, limit, join):
-    session = with_settings(spark, {MAX_BROADCAST_KEYS.key: str(limit)})
+    session = with_settings(spark, {MAX_BROADCAST_KEYS.key: limit, MAX_LISTED_KEYS.key: 2})
     keys = KeySet(session.range(5, 7), session.range(6, 90, 80))
     found = keys.exactly("id")(session.range(100))
     assert rows_of(found) == Counter([(5,), (6,), (86,)])

@@ -10,23 +10,25 @@ import pytest
 
 from livetally.catalog import INCREMENTAL_JOBS, QUERIES
 from livetally.model import RELATIONS
+from livetally.settings import LOOKUP_RATIO
 from livetally.storage.folders import NumberedFolders
 from tests.awkward import awkward_tables
-from tests.support import assert_as_defined, run_cases_together, write_tables
+from tests.support import assert_as_defined, run_cases_together, with_settings, write_tables
 
 PARTS = 3
-MOST_COMMITS_PER_BATCH = 10
+MOST_COMMITS_PER_BATCH = 20
 
-# These jobs count on records landing in the order of their arrival; the others take any order.
-IN_ORDER = {
+JOBS = [job.__name__ for job in INCREMENTAL_JOBS]
+
+# These jobs go another way when no record lands behind a later one.
+ORDERED_JOBS = [
     "duplicate_order_alerts",
-    "order_revenue_compact_restart",
     "order_revenue_daily_merge",
+    "order_revenue_liveness_job",
+    "order_revenue_resume_job",
     "order_revenue_strict_stream",
-}
-
-# The resume job stops and restarts by itself.
-JOBS = [job.__name__ for job in INCREMENTAL_JOBS if job.__name__ != "order_revenue_resume_job"]
+    "revenue_movement_stream",
+]
 
 
 class Crash(Exception):
@@ -34,13 +36,17 @@ class Crash(Exception):
 
 
 def _cut(in_order: bool) -> list[dict[str, list[dict]]]:
-    """The logs and feeds in parts. Each part of a log also repeats some earlier records."""
+    """The logs and feeds in parts. Each part of a log also repeats some earlier records.
+
+    Unless the parts are in order, every day and every delivery is spread over all of them.
+    """
     random = Random(5)
     tables = awkward_tables(seed=2)
     parts = [{name: [] for r in RELATIONS for name in (r.log, r.feed)} for _ in range(PARTS)]
     for relation in RELATIONS:
         for line in tables[relation.feed]:
-            parts[line["delivery"] // 5][relation.feed].append(line)
+            part = line["delivery"] // 5 if in_order else random.randrange(PARTS)
+            parts[part][relation.feed].append(line)
         days = sorted({record["arrived_at"].date() for record in tables[relation.log]})
         for record in tables[relation.log]:
             part = days.index(record["arrived_at"].date()) if in_order else random.randrange(PARTS)
@@ -77,10 +83,15 @@ def resumed_runs(request, spark, as_if_large, crashing, tmp_path_factory):
 
     def run_in_parts(name: str) -> None:
         job, output_dir = QUERIES[name], f"{root}/{name}/output"
-        first, second, third = _cut(name in IN_ORDER)
+        first, second, third = _cut(in_order=False)
 
         def run(session, tables_dir):
-            assert_as_defined(job(session, tables_dir, output_dir), job, tables_dir)
+            result, defined_by = job(session, tables_dir, output_dir), job
+            if name == "order_revenue_resume_job":
+                # Its first run is over before the later parts land.
+                result = result.where("run_no = 2").drop("run_no")
+                defined_by = QUERIES["order_revenue_stream_job"]
+            assert_as_defined(result, defined_by, tables_dir)
 
         run(spark, write_tables(root / name, first))
 
@@ -108,3 +119,22 @@ def resumed_runs(request, spark, as_if_large, crashing, tmp_path_factory):
 @pytest.mark.parametrize("name", JOBS)
 def test_job_resumes_after_stops_and_crashes(request, resumed_runs, name):
     resumed_runs[request.node.name].result()
+
+
+@pytest.fixture(scope="module")
+def runs_in_order(request, spark, tmp_path_factory):
+    root = tmp_path_factory.mktemp("in-order")
+    session = with_settings(spark, {LOOKUP_RATIO.key: 0})
+
+    def run_in_parts(name: str) -> None:
+        for part in [*_cut(in_order=True), {}]:
+            tables_dir = write_tables(root / name, part)
+            result = QUERIES[name](session, tables_dir, f"{root}/{name}/output")
+            assert_as_defined(result, QUERIES[name], tables_dir)
+
+    yield from run_cases_together(request, run_in_parts)
+
+
+@pytest.mark.parametrize("name", ORDERED_JOBS)
+def test_job_takes_parts_in_order_and_then_stays_the_same(request, runs_in_order, name):
+    runs_in_order[request.node.name].result()

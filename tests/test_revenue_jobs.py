@@ -17,14 +17,16 @@ from livetally.cli import build_parser, main
 from livetally.model import GROUP, RELATIONS
 from livetally.plans.batch_job import publish_order_revenue
 from livetally.plans.daily_merge import order_revenue_daily_merge
+from livetally.plans.feed_loads import feed_strict_load
 from livetally.plans.reports import order_revenue_all_views
-from livetally.plans.revenue import order_revenue_as_of, order_revenue_current
+from livetally.plans.revenue import order_revenue_current
 from livetally.plans.update_text import latest_totals, order_revenue_update_text
 from livetally.settings import BATCH_BYTES, POLL_SECONDS
 from livetally.sources.change_files import ChangeFiles
 from livetally.sources.change_lines import MalformedLineError
 from livetally.storage.published import current_version
 from livetally.streaming.ingest import feed_ingest_stream
+from livetally.streaming.liveness_job import ChangeFileLivenessJob
 from livetally.streaming.revenue_job import RevenueStream
 from tests.support import (
     AS_IF_LARGE,
@@ -186,9 +188,55 @@ def test_daily_merge_stops_at_the_last_full_day_and_goes_on(spark, awkward_dir,
     assert_as_defined(merges, order_revenue_daily_merge, awkward_dir)
 
 
-def test_without_a_moment_all_records_count(spark, awkward_dir):
-    result = order_revenue_as_of(spark, awkward_dir, moment=None)
-    assert_as_defined(result, order_revenue_current, awkward_dir)
+def test_without_a_moment_all_records_count(spark, awkward_dir, output_dir):
+    main(["order_revenue_as_of", awkward_dir, "--save", output_dir])
+    assert_as_defined(spark.read.parquet(output_dir), order_revenue_current, awkward_dir)
+
+
+def test_a_delivery_that_grows_is_completed_or_withdrawn(spark, tmp_path, output_dir):
+    def load(*lines):
+        rows = [dict(zip(("line_id", "delivery", "raw_line"), given)) for given in lines]
+        tables_dir = write_tables(tmp_path, {relation.feed: rows for relation in RELATIONS})
+        report = feed_strict_load(spark, tables_dir, output_dir).where("source = 'order_feed'")
+        return {row.delivery: (row.status, row.n_loaded) for row in report.collect()}
+
+    assert load((1, 1, ORDERS[0]), (2, 2, ORDERS[1])) == {1: ("loaded", 1), 2: ("loaded", 1)}
+    assert load((3, 1, ORDERS[2]), (4, 2, "broken")) == {1: ("loaded", 2), 2: ("refused", 0)}
+
+
+def test_liveness_gives_a_total_after_each_change_and_warns_of_duplicates(
+    spark, files, output_dir, caplog
+):
+    land(files.customers, CUSTOMERS[0])
+    land(files.orders, ORDERS[0], "broken")
+    land(files.lines, line(10, "10.00"), line(11, "-0.50", "DELETE"))
+    main(["liveness", *files, output_dir])
+    totals = [total(10, "9.00"), total(10, "9.05"), total(11, "-0.45"), total(11, "0.00")]
+    assert text_lines(f"{output_dir}/text") == totals
+    (warning,) = text_lines(f"{output_dir}/warnings")
+    assert warning.startswith("duplicate order 10 ") and "2.tbl" in warning
+    assert warning in caplog.text
+    assert spark.read.parquet(f"{output_dir}/quarantine").first().raw_line == "broken"
+
+    land(files.lines, "broken too")
+    with pytest.raises(MalformedLineError, match="broken too"):
+        main(["liveness", *files, output_dir, "--strict"])
+
+
+def test_liveness_orders_files_by_their_numbers_and_makes_up_for_a_late_one(
+    spark, files, output_dir
+):
+    Path(files.lines, "lines-10.tbl").write_text(line(10, "5.00", "DELETE"), encoding="utf-8")
+    Path(files.lines, "more-009.tbl").write_text(line(10, "5.00"), encoding="utf-8")
+    ChangeFileLivenessJob(spark, files, output_dir).run()
+    totals = [total(10, revenue) for revenue in ("9.00", "9.05", "13.55", "9.05")]
+    assert text_lines(f"{output_dir}/text") == [*totals, total(11, "-0.45")]
+
+    Path(files.orders, "rest-of-1.tbl").write_text(f"{ORDERS[1]}DELETE", encoding="utf-8")
+    job = ChangeFileLivenessJob(spark, files, output_dir)
+    job.run()
+    assert [row.l_orderkey for row in job.result().collect()] == [10] * 4
+    assert revenues(latest_totals(spark, f"{output_dir}/text", True)) == {10: "9.05", 11: "0.00"}
 
 
 def test_each_view_can_be_read_alone(spark, awkward_dir, output_dir):
@@ -197,7 +245,7 @@ def test_each_view_can_be_read_alone(spark, awkward_dir, output_dir):
     assert_as_defined(view, order_revenue_current, awkward_dir)
 
 
-@pytest.mark.parametrize("command", ["stream", "batch"])
+@pytest.mark.parametrize("command", ["stream", "batch", "liveness"])
 def test_command_line_runs_the_job_on_single_files(spark, files, output_dir, capsys, command):
     paths = [f"{folder}/1.tbl" for folder in files]
     options = ["--segment", "O'HARE", "--cutoff", "1995-03-31", "--save", f"{output_dir}-copy"]

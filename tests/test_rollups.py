@@ -2,15 +2,10 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
-from decimal import Decimal
-from itertools import count
-
 import pytest
 
-from livetally.model import CUSTOMER, LINEITEM, ORDER
 from livetally.streaming.rollups import customer_revenue_stream, order_revenue_top_ten_stream
-from tests.support import write_tables
+from tests.order_book import customer, land, line, order
 
 # Each batch's line items as (order, op, price), and the orders' totals afterwards.
 BATCHES = [
@@ -24,22 +19,11 @@ BATCHES = [
 @pytest.fixture
 def arrivals(tmp_path):
     """Lands one customer's batches one by one, and gives the tables and the totals after each."""
-    ids = count()
-
-    def record(relation, *values, op="INSERT"):
-        envelope = {"change_id": next(ids), "arrived_at": datetime(2024, 3, 4), "op": op}
-        return {**envelope, **dict(zip(relation.core, values))}
-
-    def land(lines):
-        records = [
-            record(LINEITEM, order, Decimal(price), Decimal(0), date(1995, 4, 1), op=op)
-            for order, op, price in lines
-        ]
-        return write_tables(tmp_path, {LINEITEM.log: records})
-
-    orders = [record(ORDER, key, 7, date(1995, 3, 1), 0) for key in (1, 2, 3)]
-    write_tables(tmp_path, {CUSTOMER.log: [record(CUSTOMER, 7, "BUILDING")], ORDER.log: orders})
-    return ((land(lines), totals) for lines, totals in BATCHES)
+    land(tmp_path, [customer(7), *(order(key, 7) for key in (1, 2, 3))])
+    return (
+        (land(tmp_path, (line(key, price, op) for key, op, price in lines)), totals)
+        for lines, totals in BATCHES
+    )
 
 
 def test_an_order_that_left_the_ranking_can_return(spark, arrivals, tmp_path):

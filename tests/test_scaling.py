@@ -12,7 +12,7 @@ from livetally.operators.joins import live_join
 from livetally.operators.lookup import KeySet
 from livetally.operators.sequences import Sequences
 from livetally.operators.timeline import JoinTimeline
-from livetally.settings import SLICE_ROWS, SMALL_BYTES
+from livetally.settings import MAX_LISTED_KEYS, SLICE_ROWS, SMALL_BYTES
 from tests.support import physical_plan, with_settings
 
 ROWS = 300_000
@@ -45,7 +45,7 @@ def _largest_share(rows, result):
 
 
 def test_revenue_filters_and_prunes_at_the_scans(spark, awkward_dir):
-    plan = physical_plan(QUERIES["order_revenue_as_of"](spark, awkward_dir))
+    plan = physical_plan(QUERIES["order_revenue_at_audit"](spark, awkward_dir))
     pushed = " ".join(re.findall(r"PushedFilters: (.*)", plan))
     assert "EqualTo(c_mktsegment,BUILDING)" in pushed
     assert "LessThan(o_orderdate,1995-03-15)" in pushed
@@ -68,6 +68,7 @@ def test_decoding_splits_each_line_once(spark, awkward_dir):
 
 
 def test_a_lookup_skips_the_keys_between_an_old_one_and_the_recent_ones(spark, tmp_path):
+    spark = with_settings(spark, {MAX_LISTED_KEYS.key: 9})
     spark.range(ROWS).write.parquet(f"{tmp_path}/table")
     keys = KeySet(spark.range(3, 4), spark.range(ROWS - 9, ROWS))
     found = keys.exactly("id")(spark.read.parquet(f"{tmp_path}/table"))
@@ -75,6 +76,11 @@ def test_a_lookup_skips_the_keys_between_an_old_one_and_the_recent_ones(spark, t
     assert found.count() == 10
 
 
+def test_sliced_running_totals_remove_repeats_once(as_if_large, awkward_dir):
+    plan = physical_plan(QUERIES["line_running_totals"](as_if_large, awkward_dir))
+    assert "_slice" in plan and "lineitem_log" not in plan
+
+
 def test_a_join_spreads_the_children_of_a_hot_parent(scaled_down):
     children = scaled_down.range(ROWS, numPartitions=16).selectExpr("id", SKEWED_KEY, "1 AS weight")
     parents = scaled_down.range(ROWS // 6).selectExpr("id AS parent", "1 AS weight")

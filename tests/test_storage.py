@@ -10,6 +10,7 @@ import pytest
 
 from livetally.operators.incremental import set_changes
 from livetally.session import run_together
+from livetally.storage import tables
 from livetally.storage.folders import Location
 from livetally.storage.job_folder import Batch, JobFolder
 from livetally.storage.published import publish, publish_table, read_published
@@ -73,6 +74,22 @@ def test_state_compacts_by_itself_and_frees_only_what_this_run_wrote(spark, tmp_
         assert dict(table.read(batch).collect()) == {0: -1, batch + 1: 1}
 
 
+@pytest.mark.parametrize("kind", [NetTable, UpsertTable])
+def test_small_batches_are_merged_without_rewriting_a_large_snapshot(
+    spark, tmp_path, monkeypatch, kind
+):
+    monkeypatch.setattr(tables, "_MERGE_BATCHES", 2)
+    table = kind(spark, str(tmp_path), "id bigint, weight bigint", ["id"])
+    apply = table.add if kind is NetTable else table.merge
+    apply(spark.range(50_000).selectExpr("id", "1L AS weight", "'insert' AS action"), 0)
+    for batch in range(1, 11):
+        apply(spark.sql(f"SELECT {batch}L AS id, -1L AS weight, 'delete' AS action"), batch)
+    assert table.snapshots.batches.numbers() == [1]
+    folders = {Path(file).parent.name for file in table.read().inputFiles()}
+    assert sorted(int(name.removeprefix("batch=")) for name in folders) == [1, 7, 9, 10]
+    assert sorted(row.id for row in table.read().where("id < 12").collect()) == [0, 11]
+
+
 def test_upsert_table_keeps_the_latest_rows_across_a_snapshot(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), "id int, name string", ["id"])
     batches = [
@@ -99,9 +116,9 @@ def test_a_stored_set_forgets_deleted_members(spark, tmp_path):
 
     assert apply(0, (1, 1, 1), (1, 2, 1), (2, 3, 1), (3, 4, 1), (3, 5, -1)) == {1: 1, 2: 1}
     assert apply(1, (1, 6, -1), (2, 7, 1), (4, 8, -1)) == {1: -1}
-    members = folder.state("members", "id int, weight bigint", ["id"])
+    members = folder.state("held_members", "id int, weight bigint", ["id"])
     members.compact(1)
-    assert dict(members.snapshots.read().collect()) == {2: 1}
+    assert dict(members.snapshots.read().select("id", "weight").collect()) == {2: 1}
 
 
 def test_a_job_folder_refuses_other_parameters(spark, tmp_path):
