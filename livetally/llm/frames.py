@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from livetally.llm.words import text_or_empty
+from livetally.session import unless_chosen
 from livetally.storage.scratch import scratch_dir, scratch_scope
 
-_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 # ``monotonically_increasing_id`` keeps the row's place in its partition in this many low bits.
 _PLACE_BITS = 33
@@ -29,12 +30,8 @@ def stored(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{folder or scratch_dir(spark, 'step')}/rows"
-    setting = spark.conf.get(_FREE_SHUFFLE_FILES)
-    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
-    try:
+    with unless_chosen(spark, _FREE_SHUFFLE_FILES):
         rows.write.parquet(path)
-    finally:
-        spark.conf.set(_FREE_SHUFFLE_FILES, setting)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -1,4 +1,4 @@
-"""Quality rules for single documents, and verdicts on the hosts whose documents mostly fail them."""
+"""Quality rules for documents, and verdicts on the hosts whose documents mostly fail them."""
 
 from __future__ import annotations
 

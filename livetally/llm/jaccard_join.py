@@ -78,7 +78,8 @@ def _members(entries: DataFrame, sets: DataFrame, part_elements: int) -> DataFra
 
     Similar sets meet in many buckets. Of the buckets that have the very same members, one is kept.
     """
-    loads = sets.groupBy("node").agg(F.expr(f"greatest(max(size(shingles)), {_LEAST_LOAD}) AS load"))
+    load = F.greatest(F.max(F.size("shingles")), F.lit(_LEAST_LOAD))
+    loads = sets.groupBy("node").agg(load.alias("load"))
     entries = stored(entries.join(loads, "node"))
     buckets = entries.groupBy("bucket").agg(
         F.bit_xor(F.xxhash64("node")).alias("membership"),

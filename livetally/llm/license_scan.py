@@ -29,7 +29,7 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def _rules_by_keyword(signatures: Sequence[Signature]) -> Column:
-    """A constant map. Its patterns run on numbered words, " 0:mit 1:license ", and so tell where."""
+    """A constant map. Its patterns run on numbered words, " 0:mit 1:license ", to tell where."""
     rules = defaultdict(list)
     for rule, (label, keyword, pattern, priority) in enumerate(signatures):
         regex = f" (?:{pattern})".replace(" ", " [0-9]++:") + "(?= )"
@@ -100,9 +100,9 @@ def scan_licenses(docs: DataFrame, signatures: Sequence[Signature] = SIGNATURES)
     """Add or replace ``n_words``, ``detections``, the sorted ``licenses`` and a ``score``.
 
     A detection has its ``first_word`` and ``last_word`` from 0, the number of its ``rule``, that
-    rule's ``label`` and ``priority``, and whether an overlapping one ``suppressed`` it. The licenses
-    are the labels of those that stand, and the score is their highest priority on a scale to 1.
-    A text without words or notices has none and the score 0.
+    rule's ``label`` and ``priority``, and whether an overlapping one ``suppressed`` it. The
+    licenses are the labels of those that stand, and the score is their highest priority on a scale
+    to 1. A text without words or notices has none and the score 0. Repeated rows are each scanned.
     """
     lowered = F.translate(text_or_empty(), ascii_uppercase, ascii_lowercase)
     words = boxed(docs, F.regexp_extract_all(lowered, F.lit(_WORD), 0).alias("words"))

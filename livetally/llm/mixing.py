@@ -105,7 +105,9 @@ def fit_mixture(
 
     start = float(min(max_rate, total_tokens / supply.sum() if supply.any() else 1))
     surpluses, reached = (), start * supply
-    while np.abs(reached - wanted).max() > _TOLERANCE * total_tokens and len(surpluses) < _MAX_STEPS:
+    for _ in range(_MAX_STEPS):
+        if np.abs(reached - wanted).max() <= _TOLERANCE * total_tokens:
+            break
         # Scaled by the supply, the problem's curvature is at most 1, so a full step is safe.
         surpluses += ((reached - wanted) / np.maximum(supply, 1),)
         before = reached

@@ -72,7 +72,7 @@ class Ftrl:
             for (at, values), label in zip(vectors, examples["label"].to_pylist()):
                 before = squares[at]
                 weights = self._weights(pull[at], before)
-                gradient = (_sigmoid(weights @ values) - label) * values
+                gradient = np.float64(_sigmoid(weights @ values) - label) * values
                 squares[at] = after = before + gradient**2
                 pull[at] += gradient - (np.sqrt(after) - np.sqrt(before)) / self.alpha * weights
         used = np.flatnonzero(np.abs(pull) > self.l1)

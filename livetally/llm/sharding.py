@@ -28,8 +28,8 @@ class _Line:
     """The places between groups, as offsets in bytes, of which only a few are ever fetched.
 
     It starts with the totals of blocks of about sqrt(groups / shards) groups. A block that has not
-    been fetched is taken to be divisible anywhere, and is noted in ``guessed`` when a cut falls into
-    it. A capacity found that way is a lower bound, and exact if its cuts needed no guess.
+    been fetched is taken to be divisible anywhere, and is noted in ``guessed`` when a cut falls
+    into it. A capacity found that way is a lower bound, and exact if its cuts needed no guess.
     """
 
     def __init__(self, groups: DataFrame, n_shards: int, block_groups: int):
@@ -132,7 +132,7 @@ def _plan(docs: DataFrame, n_shards: int) -> DataFrame:
     size = F.octet_length(text).cast("long") + RECORD_OVERHEAD
     content = F.unhex(F.md5(text))
     rows = stored(docs.select(document_key(), content.alias("content"), size.alias("size")))
-    groups = rows.groupBy("content").agg(F.min("doc.id").alias("first"), F.sum("size").alias("size"))
+    groups = rows.groupBy("content").agg(*map(F.expr, ["min(doc.id) first", "sum(size) size"]))
     groups = ranked(groups, ["first", "content"])
     shard = _shard_of_rank(minimax_cuts(groups, n_shards))
     placed = rows.join(groups.selectExpr("content", "rank AS turn", f"{shard} AS shard"), "content")

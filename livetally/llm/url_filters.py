@@ -84,7 +84,7 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
 def _intervals_by_day(intervals: DataFrame, probes: DataFrame) -> DataFrame:
     """For each target and ``day`` probed: the intervals that begin then, and the last before."""
     own = intervals.selectExpr("target", "date(valid_from) AS day", "struct(*) AS held")
-    last_of_day = own.groupBy("target", "day").agg(F.max_by("held", "held.valid_from").alias("held"))
+    last_of_day = own.groupBy("target", "day").agg(F.expr("max_by(held, held.valid_from) AS held"))
     probed = probes.select("target", "day").distinct().withColumn("is_probed", F.lit(True))
     calendar = probed.join(last_of_day, ["target", "day"], "full")
     earlier = Window.partitionBy("target").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
@@ -96,7 +96,8 @@ def _intervals_by_day(intervals: DataFrame, probes: DataFrame) -> DataFrame:
 def _deciding_entries(fetches: DataFrame, entries: DataFrame) -> DataFrame:
     """By ``url`` and ``moment``, the most specific entry that was in force, as ``held``."""
     intervals = stored(validity_intervals(entries))
-    labels, segments = intervals.selectExpr("nvl(max(n_labels), 1)", "nvl(max(n_segments), 0)").first()
+    deepest = intervals.selectExpr("nvl(max(n_labels), 1)", "nvl(max(n_segments), 0)")
+    labels, segments = deepest.first()
     # A URL is looked up under each target that covers it and is no deeper than any on the list.
     probes = _with_address(fetches.distinct(), "url").selectExpr(
         "*",

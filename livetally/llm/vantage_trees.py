@@ -62,7 +62,7 @@ def _bits(values: np.ndarray) -> np.ndarray:
 
 
 def _best_split(points: np.ndarray, half: int, radius: int) -> _Split | None:
-    """The best of a few vantage points; all bits serve where the points agree on the tree's half."""
+    """The best of a few vantage points; on all bits if the points agree on the tree's half."""
     probes = points[:: -(-len(points) // _PROBES)]
     best, least = None, _WORTHWHILE * len(probes) ** 2
     for mask, overlap in ((_HALVES[half], radius // 2), (_ALL_BITS, radius)):

@@ -54,7 +54,8 @@ def test_likeness_falls_with_the_share_of_common_text(spark):
         return text, text.upper().replace(" ", "\n"), *others
 
     names = ["same", "near", "half", "other"]
-    docs = frame(spark, map(variants, range(40)), ", ".join(f"{n} string" for n in ["text", *names]))
+    schema = ", ".join(f"{name} string" for name in ["text", *names])
+    docs = frame(spark, map(variants, range(40)), schema)
     alike = docs.select(*(likeness(fingerprint(), fingerprint(name)) for name in names))
     assert np.mean(alike.collect(), axis=0) == pytest.approx([1, 0.97, 0.67, 0.5], abs=0.03)
 

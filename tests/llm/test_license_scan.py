@@ -18,7 +18,7 @@ NOTICES = {
     "This work is licensed under the GNU General Public License, version 3.": "gpl-3.0",
     "GNU Lesser General Public License v2.1": "lgpl-2.1",
     "GNU Affero General\nPublic License": "agpl",
-    "the GNU General Public License as published by the Free Software Foundation; either version 2": (
+    "GNU General Public License as published by the Free Software Foundation; either version 2": (
         "gpl-2.0"
     ),
     "Licensed under the Apache License, Version 2.0. All rights reserved.": (
@@ -68,7 +68,8 @@ def expected_row(doc_id, text) -> tuple:
 def test_each_keyword_is_in_every_match_of_its_signature():
     assert len(SIGNATURES) > 300
     for signature in SIGNATURES:
-        required = re.sub(r"^\(\?:\w+ \)\?|\(\?: [^()]*\)(?:\?|\{[\d,]+\}\??)", "", signature.pattern)
+        optional_words = r"\(\?:[^()]* \)\?|\(\?: [^()]*\)(?:\?|\{[\d,]+\}\??)"
+        required = re.sub(optional_words, "", signature.pattern)
         while "(" in required:
             required = re.sub(r"\([^()]*\)", "#", required)
         assert all(signature.keyword in choice.split() for choice in required.split("|")), signature

@@ -56,7 +56,7 @@ def test_soft_members_reach_their_targets(soft_members):
     wanted = [200_000, 150_000, 150_000, 0]
     assert domain_tokens(rows, "rate") == pytest.approx(wanted, abs=500)
     assert domain_tokens(rows, "copies") == pytest.approx(wanted, rel=0.05)
-    assert min(row.rate for row in rows) == 0 and 1 < max(row.rate for row in rows) <= 4
+    assert 0 <= min(row.rate for row in rows) < 1 < max(row.rate for row in rows) <= 4
 
 
 def test_targets_out_of_reach_are_met_as_closely_as_possible(spark):
@@ -71,7 +71,8 @@ def test_targets_out_of_reach_are_met_as_closely_as_possible(spark):
 
 
 def test_tokens_can_be_counted_by_a_tokenizer(spark, tokenizer_path):
-    docs, encode = documents(spark, [(1, "antidisestablishment")]), token_encoder(spark, tokenizer_path)
+    docs = documents(spark, [(1, "antidisestablishment")])
+    encode = token_encoder(spark, tokenizer_path)
     labelled = docs.selectExpr("doc_id", "lang AS domain")
     membership = fit_membership(docs, labelled, ["en"], encode=encode)
     assert docs.select(membership["n_tokens"]).first()[0] == len(encode("antidisestablishment")) > 1

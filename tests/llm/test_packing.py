@@ -71,7 +71,8 @@ def test_sample_is_packed_within_one_percent_of_the_bound(
     spark, sample_dir, sample_texts, tokenizer_path
 ):
     packed = best_fit_packing(spark, sample_dir).collect()
-    assert Counter(row[:5] for row in packed) == expected_pieces(sample_texts.items(), tokenizer_path)
+    expected = expected_pieces(sample_texts.items(), tokenizer_path)
+    assert Counter(row[:5] for row in packed) == expected
     assert count_sequences(packed, 2048) <= 1.01 * sum(row.length for row in packed) / 2048 + 1
 
 

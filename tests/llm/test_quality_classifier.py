@@ -19,7 +19,8 @@ LABELS = "doc_id long, quality int"
 def test_held_out_documents_of_both_classes_are_recognised(spark, data_dir, scale):
     labels = spark.read.parquet(str(data_dir / scale / "labels.parquet"))
     scored = quality_classifier(spark, str(data_dir / scale)).join(labels, "doc_id")
-    recalls = scored.where("held_out").groupBy("quality").agg(F.expr("avg(int(predicted = quality))"))
+    is_right = (F.col("predicted") == F.col("quality")).cast("int")
+    recalls = scored.where("held_out").groupBy("quality").agg(F.avg(is_right))
     assert min(dict(recalls.collect()).values()) >= 0.97
 
 
@@ -54,7 +55,7 @@ def test_updates_are_those_of_the_published_algorithm():
             n[i] += g * g
 
     texts, labels = zip(*examples)
-    shard = pa.table({"text": [text.encode() for text in texts], "label": labels, "turn": range(30)})
+    shard = pa.table({"text": list(map(str.encode, texts)), "label": labels, "turn": range(30)})
     learnt = Ftrl(alpha, beta, l1, l2, epochs=2).learn(shard).to_pydict()
     assert dict(zip(*learnt.values())) == pytest.approx({i: weight(i) for i in z if weight(i)})
 

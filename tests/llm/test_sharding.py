@@ -31,7 +31,7 @@ def assert_gapless(rows):
 
 @pytest.mark.parametrize(
     ("n_groups", "n_shards", "giant_at"),
-    [(900, 7, None), (900, 12, 0), (900, 12, 450), (900, 12, 899), (5, 5, 2), (3, 6, 1), (50, 1, 0)],
+    [(900, 7, None), *((900, 12, at) for at in (0, 450, 899)), (5, 5, 2), (3, 6, 1), (50, 1, 0)],
 )
 def test_cuts_are_optimal_and_leave_no_shard_idle(spark, n_groups, n_shards, giant_at):
     draw = random.Random(n_groups)

@@ -26,7 +26,8 @@ def test_windows_hash_alike_exactly_if_they_are_equal(width):
 def test_components_are_found_across_many_tasks(spark):
     nodes = random.Random(1).sample(range(-(10**6), 10**6), 600)
     chain, star, pairs = nodes[:40], nodes[40:400], nodes[400:]
-    links = [*zip(chain, chain[1:]), *((max(star), node) for node in star), *zip(pairs, pairs[100:])]
+    spokes = [(max(star), node) for node in star]
+    links = [*zip(chain, chain[1:]), *spokes, *zip(pairs, pairs[100:])]
     found = connected_components(frame(spark, links * 2, LINKS), links_per_task=250).collect()
     expected = components(nodes, links).items()
     assert sorted(found) == sorted((node, root) for node, root in expected if node != root)
@@ -51,6 +52,7 @@ def test_a_sieve_of_any_size_loses_no_mark_and_no_row(spark, monkeypatch, sieve_
 def test_examples_keep_their_bound_and_can_be_balanced(spark):
     docs = documents(spark, ((n, "x") for n in range(2000)))
     labels = spark.range(4000).selectExpr("id AS doc_id", "int(id < 30) AS label")
-    counts = dict(labelled_texts(docs, labels, 100, balanced=True).groupBy("label").count().collect())
+    balanced = labelled_texts(docs, labels, 100, balanced=True)
+    counts = dict(balanced.groupBy("label").count().collect())
     assert counts[1] == 30 and 30 <= counts[0] <= 70
     assert 70 <= labelled_texts(docs, labels, 100).count() <= 100

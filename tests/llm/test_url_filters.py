@@ -86,7 +86,8 @@ def test_odd_captures(spark):
         ("", hour(2)): True,
         (None, None): True,
     }
-    entries = frame(spark, [(at, "block", hour(1)) for at in ("bad.test", "[2001:DB8::1]")], ENTRIES)
+    blocks = [(host, "block", hour(1)) for host in ("bad.test", "[2001:DB8::1]")]
+    entries = frame(spark, blocks, ENTRIES)
     captures = frame(spark, [*kept] * 2, CAPTURES)
     captures = captures.withColumns(dict.fromkeys(["moment", "held", "row", "kept"], F.lit("mine")))
     rows = filter_captures(captures, entries).collect()
