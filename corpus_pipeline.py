@@ -43,7 +43,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw documents to the languages' target weights. Rows without a ``lang`` are classified too."""
+    """Draw documents to the languages' weights. Rows without a ``lang`` are classified too."""
     docs = docs.select(*COLUMNS)
     return language_mixture(docs).resample(docs)
 
