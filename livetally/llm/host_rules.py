@@ -103,6 +103,8 @@ def apply_host_rules(docs: DataFrame, host: Column, rules: Rules = Rules()) -> D
     host is judged by itself, a text without words fails, and repeated rows each count.
     """
     measured = stored(measure_documents(docs, host, rules))
+    hosts = stored(judge_hosts(measured, rules))
     # Both sides are plain tables, so adaptive execution can split the rows of a hot host.
-    judged = measured.join(stored(judge_hosts(measured, rules)), "host", "left")
-    return judged.withColumn("kept", F.expr("NOT base_failed AND host_rejected IS NOT TRUE"))
+    judged = measured.join(hosts, "host", "left")
+    kept = "NOT base_failed AND host_rejected IS NOT TRUE AS kept"
+    return judged.selectExpr(*measured.drop("host").columns, kept, *hosts.columns)

@@ -6,8 +6,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from livetally.llm.__main__ import main
 from livetally.llm.host_rules import apply_host_rules, fit_prior
-from livetally.llm.queries import host_quality_rules
 from tests.llm.corpora import documents, frame, odd_documents, odd_rows, prose, windows_of, words_of
 
 MEASURES = "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed".split()
@@ -29,8 +29,9 @@ def measured(doc_id, text) -> tuple:
     )
 
 
-def test_sample_is_measured_and_its_sound_documents_are_kept(spark, sample_dir, sample_texts):
-    rows = host_quality_rules(spark, sample_dir).select(*MEASURES, "kept").collect()
+def test_the_command_line_measures_the_sample(spark, sample_dir, sample_texts, tmp_path):
+    main(["host_quality_rules", sample_dir, f"{tmp_path}/judged"])
+    rows = spark.read.parquet(f"{tmp_path}/judged").select(*MEASURES, "kept").collect()
     assert Counter(row[:-1] for row in rows) == Counter(measured(*d) for d in sample_texts.items())
     assert all(row.kept != row.base_failed for row in rows)
 
