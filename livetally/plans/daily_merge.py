@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from livetally.model import DEFAULT_VIEW, GROUP, RELATIONS, Book, RevenueView
 from livetally.operators.changelog import WEIGHT, negated, net
+from livetally.operators.lookup import SKIP_BETWEEN_KEYS
 from livetally.plans.maintained import changed_totals, result_table
+from livetally.session import unless_chosen
 from livetally.storage.job_folder import Batch, JobFolder
 from livetally.storage.scratch import scratch_scope
 from livetally.streaming.log_streams import apply_changes, stream_records
@@ -79,7 +81,7 @@ class _DailyMerge:
             records = self.journal.signed_rows(step.through)
             records = records.where(f"day BETWEEN DATE '{step.day}' AND DATE '{last}'")
             changes = Book.untag(negated(records) if step.takes_back else records)
-            with scratch_scope():
+            with scratch_scope(), unless_chosen(self.folder.spark, SKIP_BETWEEN_KEYS):
                 totals = changed_totals(changes, Batch(self.folder, step.number))
                 self.result.merge(totals, step.number)
 

@@ -25,8 +25,8 @@ from livetally.storage.folders import LATEST, Location, NumberedFolders
 _MERGE_BATCHES = 8
 _SNAPSHOT_SIZE_SHARE = 0.25
 
-# A lookup then reads one short page per key, and no dictionary of all keys.
-_FOR_LOOKUPS = {"parquet.page.row.count.limit": "512", "parquet.enable.dictionary": "false"}
+# A lookup in a sorted table reads one page of this many rows for each key.
+_PAGE_ROWS = 512
 
 _BATCH = StructField("batch", IntegerType())
 _ACTION = StructField("action", StringType())
@@ -89,7 +89,10 @@ class AppendTable:
             return
         if not is_small(rows):
             rows = rows.repartitionByRange(*self.sorted_by)
-        rows.sortWithinPartitions(*self.sorted_by).write.options(**_FOR_LOOKUPS).parquet(path)
+        # A dictionary of the keys would be read whole for every key that is looked up.
+        layout = {f"parquet.enable.dictionary#{name}": False for name in self.sorted_by}
+        layout["parquet.page.row.count.limit"] = _PAGE_ROWS
+        rows.sortWithinPartitions(*self.sorted_by).write.options(**layout).parquet(path)
 
 
 class _Parts(NamedTuple):
