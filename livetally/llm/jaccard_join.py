@@ -2,8 +2,11 @@
 
 A bucket is verified in one piece if it is small. A large one is dealt into parts, each of which is
 verified together with the bucket's most copied set. That connects a crowd of near copies in linear
-time. Only members that are then still apart from that set's component are compared with the whole
-bucket, tile by tile, so that no link between components is lost.
+time. The *strays*, which are then still apart from that set's component, get a second search.
+
+A set that is like a stray either has one of the stray's rare elements, or has only common ones in
+common with it, which limits how large it can be. So a stray meets the holders of its rare elements
+and the members of a fitting size, and no link between components is lost.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ from pyspark.sql import functions as F
 
 from livetally.llm.components import LINKS, Links, connected_components, star_table, stars
 from livetally.llm.frames import parts, stored, stores_result
+from livetally.operators.changelog import union_all
 
 # The elements of all sets in one part of a bucket, and in one task.
 _PART_ELEMENTS = 1 << 16
@@ -24,8 +28,12 @@ _TASK_ELEMENTS = 1 << 19
 
 _COLUMNS_AT_ONCE = 1024
 
-# Sets count as at least this large, which bounds how many of them share a part.
-_LEAST_LOAD = 64
+# Small sets count as larger than they are, which bounds how many of them share a part.
+_LOAD = "greatest(size, 64)"
+_ENTRY = ("bucket", "node", "load")
+
+# An element of a stray is rare if another of its elements has this many times the holders.
+_RARITY = 16
 
 
 def _similar(
@@ -74,13 +82,12 @@ def _verify(tiles: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
 
 
 def _members(entries: DataFrame, sets: DataFrame, part_elements: int) -> DataFrame:
-    """The entries with their ``load``, and their bucket's ``pivot`` and ``n_parts``.
+    """The entries with their ``size`` and ``load``, and their bucket's ``pivot`` and ``n_parts``.
 
     Similar sets meet in many buckets. Of the buckets that have the very same members, one is kept.
     """
-    load = F.greatest(F.max(F.size("shingles")), F.lit(_LEAST_LOAD))
-    loads = sets.groupBy("node").agg(load.alias("load"))
-    entries = stored(entries.join(loads, "node"))
+    sizes = sets.groupBy("node").agg(F.max(F.size("shingles")).alias("size"))
+    entries = stored(entries.join(sizes.withColumn("load", F.expr(_LOAD)), "node"))
     buckets = entries.groupBy("bucket").agg(
         F.bit_xor(F.xxhash64("node")).alias("membership"),
         F.max_by("node", "copies").alias("pivot"),
@@ -89,34 +96,69 @@ def _members(entries: DataFrame, sets: DataFrame, part_elements: int) -> DataFra
     return entries.join(stored(buckets.dropDuplicates(["membership"]).drop("membership")), "bucket")
 
 
-def _stray_tiles(members: DataFrame, components: DataFrame, part_elements: int) -> DataFrame:
-    """Tiles in which the members outside their pivot's component meet every part of the bucket."""
+def _strays(members: DataFrame, components: DataFrame) -> DataFrame:
+    """The members outside the component of their bucket's pivot."""
     rooted = members.join(components, "node", "left").withColumn("root", F.coalesce("root", "node"))
     homes = stored(rooted.where("node = pivot").selectExpr("bucket", "root AS home"))
-    strays = stored(rooted.join(homes, "bucket").where("root != home"))
-    flocks = strays.groupBy("bucket").agg(F.ceil(F.sum("load") / part_elements).alias("n_flocks"))
-    flocks = stored(flocks)
-    probes = strays.join(flocks, "bucket").selectExpr(
-        *members.columns,
-        "true AS is_probe",
-        "pmod(node, n_flocks) AS flock",
-        "explode(sequence(0, n_parts - 1)) AS part",
+    return rooted.join(homes, "bucket").where("root != home").select(*_ENTRY, "size")
+
+
+def _shared_elements(sets: DataFrame) -> DataFrame:
+    """Entries for buckets of the ``n_holders`` of an element; ``n_elements`` have just these."""
+    elements = sets.selectExpr("node", "size(shingles) AS size", "explode(shingles) AS element")
+    holders = elements.groupBy("element").agg(
+        F.count("*").alias("n_holders"), F.bit_xor(F.xxhash64("node")).alias("bucket")
+    )
+    held = elements.join(stored(holders.where("n_holders > 1")), "element")
+    by_bucket = held.withColumn("load", F.expr(_LOAD)).groupBy(*_ENTRY, "n_holders")
+    return by_bucket.agg(F.count("*").alias("n_elements"))
+
+
+def _stray_buckets(
+    strays: DataFrame, members: DataFrame, sets: DataFrame, threshold: float
+) -> tuple[DataFrame, DataFrame]:
+    """Entries of strays, and of the members that they must meet, in new and smaller buckets."""
+    held = stored(_shared_elements(sets.join(members, "node", "left_semi").distinct()))
+    is_rare = f"n_holders * {_RARITY} <= max(n_holders) OVER (PARTITION BY node) AS is_rare"
+    of_strays = held.join(strays, "node", "left_semi").selectExpr("*", is_rare)
+    common = of_strays.where("NOT is_rare").groupBy("node").agg(F.expr("sum(n_elements) AS common"))
+
+    # Sizes within one percent of each other share a bucket.
+    sized = members.withColumn("of_size", F.expr("xxhash64(bucket, floor(100 * ln(size)))"))
+    sizes = sized.groupBy("bucket", "of_size").agg(
+        F.min("size").alias("smallest"), F.max("size").alias("largest")
+    )
+    overlap = F.least("common", "largest")
+    at_best = overlap / (F.col("size") + F.greatest("smallest", overlap) - overlap)
+    fitting = strays.join(common, "node").join(stored(sizes), "bucket").where(at_best >= threshold)
+    by_size = ["of_size AS bucket", "node", "load"]
+    return (
+        of_strays.where("is_rare").select(*_ENTRY).unionByName(fitting.selectExpr(*by_size)),
+        held.select(*_ENTRY).unionByName(sized.selectExpr(*by_size)),
+    )
+
+
+def _tiles_across(probes: DataFrame, others: DataFrame, part_elements: int) -> DataFrame:
+    """Tiles in which each part of a bucket's probes meets each part of its other entries."""
+    sides = (rows.withColumn("is_probe", F.lit(rows is probes)) for rows in (probes, others))
+    entries = stored(union_all(sides))
+    grids = entries.groupBy("bucket").agg(
+        F.expr(f"ceil(sum(load) FILTER (WHERE is_probe) / {part_elements}) AS n_rows"),
+        F.expr(f"ceil(sum(load) FILTER (WHERE NOT is_probe) / {part_elements}) AS n_columns"),
     )
-    others = members.join(flocks, "bucket").selectExpr(
-        *members.columns,
-        "false AS is_probe",
-        "explode(sequence(0, n_flocks - 1)) AS flock",
-        "pmod(node, n_parts) AS part",
+    spread = entries.join(stored(grids.dropna()), "bucket").selectExpr(
+        "*",
+        "explode(if(is_probe, array(pmod(node, n_rows)), sequence(0, n_rows - 1))) AS y",
+        "explode(if(is_probe, sequence(0, n_columns - 1), array(pmod(node, n_columns)))) AS x",
     )
-    tiled = probes.unionByName(others)
-    return tiled.selectExpr("node", "load", "is_probe", "xxhash64(bucket, flock, part) AS tile")
+    return spread.selectExpr("node", "load", "is_probe", "xxhash64(bucket, y, x) AS tile")
 
 
 @stores_result
 def verified_links(
     entries: DataFrame, sets: DataFrame, threshold: float, part_elements: int = _PART_ELEMENTS
 ) -> DataFrame:
-    """Links that connect what all pairs of one bucket with that similarity would connect.
+    """Links that connect all similar sets of one bucket, and nothing that similarity does not.
 
     ``entries`` has ``bucket``, ``node`` and the node's ``copies``. ``sets`` is a stored table of
     ``node`` and its ``shingles``, which are distinct and at least one.
@@ -131,5 +173,8 @@ def verified_links(
     if crowds.isEmpty():
         return links
     components = connected_components(links)
-    tiles = _stray_tiles(crowds, components, part_elements)
+    strays = stored(_strays(crowds, components))
+    if strays.isEmpty():
+        return components
+    tiles = _tiles_across(*_stray_buckets(strays, crowds, sets, threshold), part_elements)
     return components.unionByName(_verify(tiles, sets, threshold))

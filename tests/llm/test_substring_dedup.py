@@ -5,7 +5,9 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
+from livetally.llm import jaccard_join
 from livetally.llm.jaccard_join import verified_links
 from livetally.llm.paragraph_minhash import Likeness, tune_bands
 from livetally.llm.substring_dedup import remove_repeated_passages, without_spans
@@ -24,7 +26,8 @@ from tests.llm.corpora import (
 
 
 def are_alike(one: set, other: set) -> bool:
-    return 5 * len(one & other) >= 4 * len(one | other)
+    common = len(one & other)
+    return 5 * common >= 4 * (len(one) + len(other) - common)
 
 
 def words_to_remove(texts: dict[int, str]) -> dict[int, set[int]]:
@@ -86,6 +89,37 @@ def test_buckets_of_any_size_lose_no_link(spark, part_elements):
     assert components(sets, links.collect()) == components(sets, alike)
 
 
+def test_a_crowd_of_templates_and_edits_is_linked_exactly_without_meeting_in_pairs(
+    spark, monkeypatch
+):
+    draw, template = random.Random(0), prose(0, 87).split()
+
+    def variant(node: int) -> set:
+        words = list(template)
+        for _ in range(draw.choice([1, 2, 2, 3]) if node else 0):
+            words[draw.randrange(4, 83)] = draw.choice(["often", f"only{node}"])
+        return set(Likeness().shingles(list(map(str.encode, words))).view("int64").tolist())
+
+    sets = {node: variant(node) for node in range(1500)}
+    alike = [pair for pair in combinations(sets, 2) if are_alike(*map(sets.get, pair))]
+    verify, compared = jaccard_join._verify, []
+
+    def counting_verify(tiles, *rest):
+        pairs = tiles.groupBy("tile").agg(F.expr("count_if(is_probe) * count(*) AS pairs"))
+        compared.append(pairs.selectExpr("sum(pairs)").first()[0])
+        return verify(tiles, *rest)
+
+    monkeypatch.setattr(jaccard_join, "_verify", counting_verify)
+    links = verified_links(
+        frame(spark, ((0, n, int(n == 0)) for n in sets), "bucket long, node long, copies long"),
+        frame(spark, ((n, sorted(s)) for n, s in sets.items()), "node long, shingles array<long>"),
+        0.8,
+        part_elements=2000,
+    )
+    assert components(sets, links.collect()) == components(sets, alike)
+    assert len(compared) == 2 and sum(compared) < len(sets) ** 2 / 10
+
+
 @pytest.mark.parametrize(
     ("spans", "rest"),
     [([(0, 4)], ""), ([(0, 1)], "b\nç d\n"), ([(1, 3)], " a\nd\n"), ([(1, 2), (3, 4)], " a\nç")],
