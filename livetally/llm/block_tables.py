@@ -7,6 +7,7 @@ comes to lie in one bucket (Manku et al., "Detecting Near-Duplicates for Web Cra
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
@@ -14,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from livetally.llm.components import stars
+from livetally.llm.components import Links, stars
 from livetally.llm.frames import parts, stored
 
 BITS = 128
@@ -24,6 +25,7 @@ _BUCKET_LOAD = 32
 
 _ENTRIES_PER_TASK = 50_000
 _LINKS_AT_ONCE = 1 << 20
+_SMALL_TILE = 64
 
 
 def table_masks(radius: int, n_points: int) -> np.ndarray:
@@ -36,33 +38,55 @@ def table_masks(radius: int, n_points: int) -> np.ndarray:
     return np.packbits([np.isin(block_of_bit, blocks) for blocks in choices], axis=1).view(np.int64)
 
 
+def _close_pairs(
+    bits: np.ndarray, starts: np.ndarray, sides: np.ndarray, radius: int
+) -> Iterator[Links]:
+    """The places of the close pairs in tiles that begin at ``starts``, a few at a time.
+
+    Entries of side 0 meet each other. Those of side -1 meet those of side 1, which follow them.
+    """
+    high, low = np.ascontiguousarray(bits.view(np.uint64).T)
+
+    def are_close(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        in_high = np.bitwise_count(high[one] ^ high[other])
+        return in_high + np.bitwise_count(low[one] ^ low[other]) <= radius
+
+    sizes = np.diff(starts, append=len(bits))
+    is_small = (sizes <= _SMALL_TILE) & (sides[starts] == 0)
+    # In all small tiles at once, each entry meets the next, then the next but one, and so on.
+    active, ends = np.flatnonzero(np.repeat(is_small, sizes)), np.repeat(starts + sizes, sizes)
+    for gap in range(1, _SMALL_TILE):
+        active = active[active + gap < ends[active]]
+        close = active[are_close(active, active + gap)]
+        yield close, close + gap
+    for start, size in zip(starts[~is_small], sizes[~is_small]):
+        tile = np.arange(start, start + size)
+        rows, columns = tile[sides[tile] <= 0], tile[sides[tile] >= 0]
+        for some in np.array_split(rows, parts(len(rows), _SMALL_TILE)):
+            left, right = np.nonzero(are_close(some[:, None], columns) & (some[:, None] < columns))
+            yield some[left], columns[right]
+
+
 def _scan(entries: pa.Table, masks: np.ndarray, radius: int) -> pa.Table:
-    """Compare each entry with the next in its tile, then with the next but one, and so on."""
+    """For each entry with close ones in its tile: their copies, and a node that it is linked to."""
     names = ["table_no", "bucket", "row_part", "column_part"]
-    entries = entries.sort_by([(name, "ascending") for name in names])
+    entries = entries.sort_by([(name, "ascending") for name in (*names, "side")])
     column = {name: entries[name].to_numpy() for name in entries.column_names}
     bits = np.column_stack([column["high"], column["low"]])
-    tile = np.any([np.diff(column[name], prepend=-1) != 0 for name in names], axis=0).cumsum()
-    tile = np.append(tile, -1)
-    is_diagonal = column["row_part"] == column["column_part"]
+    starts = np.flatnonzero(np.any([np.diff(column[name], prepend=-1) for name in names], axis=0))
     nearby = np.zeros(len(entries), np.int64)
     links, held = [], 0
-
-    active, gap = np.arange(len(entries)), 1
-    while len(active := active[tile[active] == tile[active + gap]]):
-        differing = bits[active] ^ bits[active + gap]
-        is_close = np.bitwise_count(differing.view(np.uint64)).sum(axis=1) <= radius
-        left, differing = active[is_close], differing[is_close]
-        # A pair counts once: in the first table that holds it, and in the tile of its two parts.
-        first_table = (differing[:, None] & masks).any(axis=2).argmin(axis=1)
-        is_across = is_diagonal[left] | (column["part"][left] != column["part"][left + gap])
-        left = left[is_across & (first_table == column["table_no"][left])]
-        nearby[left] += column["copies"][left + gap]
-        nearby[left + gap] += column["copies"][left]
-        links.append((left, left + gap))
+    for left, right in _close_pairs(bits, starts, column["side"], radius):
+        # A pair counts only in the first table that holds it.
+        differing = bits[left] ^ bits[right]
+        agrees = (differing[:, :1] & masks[:, 0] | differing[:, 1:] & masks[:, 1]) == 0
+        counts = agrees.argmax(axis=1) == column["table_no"][left]
+        left, right = left[counts], right[counts]
+        np.add.at(nearby, left, column["copies"][right])
+        np.add.at(nearby, right, column["copies"][left])
+        links.append((left, right))
         if (held := held + len(left)) > _LINKS_AT_ONCE:
             links, held = [stars(links)], 0
-        gap += 1
 
     members, centres = stars(links)
     root = column["node"].copy()
@@ -95,14 +119,17 @@ def close_fingerprints(points: DataFrame, radius: int, part_size: int = 1024) ->
 
     tiled = entries.join(crowded.drop("count"), "bucket", "left").selectExpr(
         *entries.columns,
-        "pmod(node, nvl(n_parts, 1)) AS part",
+        "pmod(xxhash64(node), nvl(n_parts, 1)) AS part",
         "explode(sequence(0, nvl(n_parts, 1) - 1)) AS other",
     )
-    tiled = tiled.withColumns(
-        {"row_part": F.least("part", "other"), "column_part": F.greatest("part", "other")}
+    tiled = tiled.selectExpr(
+        *entries.columns,
+        "least(part, other) AS row_part",
+        "greatest(part, other) AS column_part",
+        "int(sign(part - other)) AS side",
     )
     task = F.pmod(F.xxhash64("bucket", "row_part", "column_part"), F.lit(tasks))
-    dealt = tiled.drop("other").withColumn("task", task).groupBy("task")
+    dealt = tiled.withColumn("task", task).groupBy("task")
     return dealt.applyInArrow(
         lambda rows: _scan(rows, masks, radius), "node long, root long, nearby long"
     )

@@ -62,7 +62,7 @@ def _neighbourhoods(rows: DataFrame, radius: int) -> DataFrame:
     distinct = rows.groupBy("high", "low").agg(
         F.min("doc_id").alias("first_id"), F.count("*").alias("copies")
     )
-    points = stored(distinct.withColumn("node", F.xxhash64("high", "low", "first_id")))
+    points = stored(distinct.withColumn("node", F.monotonically_increasing_id()))
     found = stored(close_fingerprints(points, radius))
     nearby = found.groupBy("node").agg(F.sum("nearby").alias("nearby"))
     grouped = with_group_ids(points, found.where("node != root")).join(nearby, "node", "left")
