@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from livetally.functions.money import LINE_REVENUE
 from livetally.model import LINEITEM, ORDER, Relation
 from livetally.operators.changelog import WEIGHT, with_amount
-from livetally.operators.sequences import Sequences, scan_by
+from livetally.operators.sequences import Sequences
 from livetally.plans.revenue import LINE_DETAILS
 from livetally.sources.logs import ARRIVAL_ORDER, read_changes
 from livetally.storage.published import publish_table
@@ -34,8 +34,9 @@ def line_running_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Give an order's total and line count after each of its line item records: an audit trail."""
     changes = read_changes(spark, tables_dir, LINEITEM, ["arrived_at"])
     steps = with_amount(changes, "delta", LINE_REVENUE).drop(*LINE_DETAILS)
-    running = {"revenue": "delta", "n_live": WEIGHT}
-    totals = scan_by(steps, ["l_orderkey"], ARRIVAL_ORDER, running=running)
+    totals = Sequences.of(changes, ["l_orderkey"], ARRIVAL_ORDER).scan(
+        steps, running={"revenue": "delta", "n_live": WEIGHT}
+    )
     return totals.selectExpr("change_id", "l_orderkey", "delta", "revenue", "n_live")
 
 
@@ -46,8 +47,10 @@ def order_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     priority, and ``same`` otherwise.
     """
     changes = read_changes(spark, tables_dir, ORDER)
-    record = f"struct(change_id, o_custkey, o_orderdate, o_shippriority, {WEIGHT})"
-    paired = scan_by(changes, ["o_orderkey"], ["change_id"], following={"next": record})
+    paired = Sequences.of(changes, ["o_orderkey"], ["change_id"]).scan(
+        changes,
+        following={"next": f"struct(change_id, o_custkey, o_orderdate, o_shippriority, {WEIGHT})"},
+    )
     return paired.where(f"{WEIGHT} < 0 AND next.{WEIGHT} > 0").selectExpr(
         "change_id AS delete_id",
         "next.change_id AS insert_id",

@@ -135,8 +135,12 @@ class LivenessJob:
 
         def publish() -> None:
             updates = materialize(liveness_updates(_steps(applied, undone, batch)))
-            merged = self.updates.replace(updates, batch.number, from_first_of(entries, POSITION))
-            outputs = partial(_write_text, merged, batch), partial(_warn, merged, batch)
+            overtaken = from_first_of(entries, POSITION)
+            outputs = [
+                partial(self.updates.replace, updates, batch.number, overtaken),
+                partial(_write_text, updates, self.updates.read(batch.previous, overtaken), batch),
+                partial(_warn, updates, batch),
+            ]
             run_together(self.spark, outputs)
 
         run_together(self.spark, [publish, *(partial(update_set, relation) for relation in sets)])
@@ -194,11 +198,10 @@ def _steps(applied: Book, undone: Book, batch: Batch) -> Book:
     return priced(steps).map(after_opening)
 
 
-def _write_text(merged: DataFrame, batch: Batch) -> None:
+def _write_text(updates: DataFrame, replaced: DataFrame, batch: Batch) -> None:
     """Write the changed totals. An order whose totals were only withdrawn gets its earlier one."""
-    changed = merged.where("n_live != old_n_live")
-    totals = changed.where("action != 'delete'")
-    withdrawn = changed.join(totals.select("l_orderkey").distinct(), "l_orderkey", "left_anti")
+    totals, written = (rows.where("n_live != old_n_live") for rows in (updates, replaced))
+    withdrawn = written.join(totals.select("l_orderkey").distinct(), "l_orderkey", "left_anti")
     earlier = f"struct({', '.join(ORDER_DETAILS)}, old_revenue AS revenue)"
     first = F.expr(f"min_by({earlier}, struct({', '.join(POSITION)})) AS first")
     restored = withdrawn.groupBy("l_orderkey").agg(first).select("l_orderkey", "first.*")
@@ -209,10 +212,10 @@ def _write_text(merged: DataFrame, batch: Batch) -> None:
     )
 
 
-def _warn(merged: DataFrame, batch: Batch) -> None:
+def _warn(updates: DataFrame, batch: Batch) -> None:
     """Write a warning for each duplicate, and log the first few."""
-    duplicates = merged.where("duplicate AND action != 'delete'")
-    warnings = duplicates.selectExpr("*", BY_DELIVERY.source).selectExpr(
+    duplicates = updates.where("duplicate").selectExpr("*", BY_DELIVERY.source)
+    warnings = duplicates.selectExpr(
         "format_string('duplicate order %d at %s line %s', l_orderkey, source, string(line_id))"
     )
     spark = batch.folder.spark
