@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from livetally.llm.frames import boxed, stored, stores_result, unboxed
+from livetally.operators.changelog import union_all
+from livetally.operators.joins import join_children
+from livetally.operators.sequences import scan_by
 
 # What an entry can do. Of entries for one target and moment, the one that comes later here holds.
 ACTIONS = ("remove", "allow", "block")
@@ -22,6 +25,9 @@ _URL = (
 
 _END_OF_TIME = "TIMESTAMP_NTZ '9999-12-31 00:00:00'"
 
+_TARGET_DAY = ("target", "day")
+_SAME_TARGET_DAY = dict(zip(_TARGET_DAY, _TARGET_DAY))
+
 
 def _with_address(rows: DataFrame, url: str) -> DataFrame:
     """Add the lower-case ``labels`` of a URL's host and the ``segments`` of its path."""
@@ -72,9 +78,9 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     # whole history of a busy target.
     days = changes.groupBy("target", "day").agg(F.min("valid_from").alias("opens"))
     next_day = F.lead("opens").over(Window.partitionBy("target").orderBy("day"))
-    same_day = F.lead("valid_from").over(Window.partitionBy("target", "day").orderBy("valid_from"))
-    ended = changes.join(days.withColumn("next_day", next_day), ["target", "day"])
-    ended = ended.withColumn("valid_to", F.least("expires_at", F.coalesce(same_day, "next_day")))
+    ended = scan_by(changes, _TARGET_DAY, ["valid_from"], following={"same_day": "valid_from"})
+    ended = join_children(days.withColumn("next_day", next_day), ended, _SAME_TARGET_DAY)
+    ended = ended.withColumn("valid_to", F.least("expires_at", F.coalesce("same_day", "next_day")))
     holds = "action != 'remove' AND (valid_to IS NULL OR valid_to > valid_from)"
     return ended.where(holds).select(
         "target", "n_labels", "n_segments", "action", "category", "valid_from", "valid_to"
@@ -92,6 +98,21 @@ def _intervals_by_day(intervals: DataFrame, probes: DataFrame) -> DataFrame:
     return own.unionByName(carried.where("is_probed AND held IS NOT NULL").drop("is_probed"))
 
 
+def _as_of(probes: DataFrame, intervals: DataFrame) -> DataFrame:
+    """Give each probe the interval of its target and day that began last by its ``moment``.
+
+    Both are merged in the order of time and numbered by the intervals begun so far. Joining on that
+    number, a capture meets one version of an entry, however many there are.
+    """
+    starts = intervals.selectExpr("*", "held.valid_from AS moment")
+    begun = {"version": "int(held IS NOT NULL)"}
+    # A start has no URL, and so comes before the captures of its very moment.
+    timeline = scan_by(union_all([starts, probes]), _TARGET_DAY, ["moment", "url"], running=begun)
+    timeline = stored(timeline)
+    versions = timeline.where("held IS NOT NULL").drop("moment", "url")
+    return timeline.where("held IS NULL").drop("held").join(versions, [*_TARGET_DAY, "version"])
+
+
 @stores_result
 def _deciding_entries(fetches: DataFrame, entries: DataFrame) -> DataFrame:
     """By ``url`` and ``moment``, the most specific entry that was in force, as ``held``."""
@@ -109,9 +130,8 @@ def _deciding_entries(fetches: DataFrame, entries: DataFrame) -> DataFrame:
     )
     targets = stored(intervals.select("target").distinct())
     probes = stored(probes.join(targets, "target", "left_semi"))
-    # Joining by day, a capture meets only that day's versions of an entry, not its whole history.
-    met = probes.join(stored(_intervals_by_day(intervals, probes)), ["target", "day"])
-    in_force = met.where("held.valid_from <= moment AND (moment < held.valid_to) IS NOT FALSE")
+    met = _as_of(probes, stored(_intervals_by_day(intervals, probes)))
+    in_force = met.where("(moment < held.valid_to) IS NOT FALSE")
     most_specific = F.max_by("held", F.struct("held.n_labels", "held.n_segments"))
     return in_force.groupBy("url", "moment").agg(most_specific.alias("held"))
 
