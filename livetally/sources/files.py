@@ -30,8 +30,8 @@ def stream_files(
 ) -> DataFrame:
     """The file at ``path``, or the files under it, as a stream.
 
-    Files may hold records in any order, so a job that applies them ``in_order`` gets all new files
-    in one batch, whatever the batch size is set to.
+    Files may hold records in any order, so a job that writes them out ``in_order`` gets all new
+    files in one batch, whatever the batch size is set to.
     """
     reader = spark.readStream.options(maxFileAge=_NO_AGE_LIMIT, **options)
     batch_bytes = BATCH_BYTES.of(spark)

@@ -88,8 +88,6 @@ def duplicate_order_alerts(
         count = partial(counters.add, net(changes.orders, ["o_orderkey"]), batch.number)
         run_together(spark, [alert, count])
 
-    records = stream_records(
-        folder, tables_dir, relations=[ORDER], extra=["arrived_at"], in_order=True
-    )
+    records = stream_records(folder, tables_dir, relations=[ORDER], extra=["arrived_at"])
     apply_changes(folder, records, watch)
     return alerts.read()

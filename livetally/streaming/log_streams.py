@@ -50,7 +50,6 @@ def stream_records(
     view: RevenueView | None = None,
     relations: Sequence[Relation] = RELATIONS,
     extra: Sequence[str] = (),
-    in_order: bool = False,
 ) -> DataFrame:
     """The signed records of some logs as one tagged stream, repeats still included.
 
@@ -59,7 +58,7 @@ def stream_records(
 
     def records(relation: Relation) -> DataFrame:
         wanted = view.condition(relation) if view else "true"
-        log = stream_log(folder.spark, tables_dir, relation, in_order).where(wanted)
+        log = stream_log(folder.spark, tables_dir, relation).where(wanted)
         return relation.tag(signed_records(log, relation, extra))
 
     return union_all(map(records, relations))

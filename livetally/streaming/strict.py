@@ -87,7 +87,7 @@ def order_revenue_strict_stream(
     they land: a late one is weighed against the log, which must therefore be kept that long.
     """
     folder = JobFolder(spark, output_dir, "strict-revenue", **asdict(view))
-    records = stream_records(folder, tables_dir, view, extra=["arrived_at"], in_order=True)
+    records = stream_records(folder, tables_dir, view, extra=["arrived_at"])
     logs = partial(read_book, spark, tables_dir, ["arrived_at"])
     apply_changes(folder, records, partial(_upsert, order=ARRIVAL_ORDER, source=logs))
     return _result(folder).read()
@@ -104,7 +104,7 @@ def order_revenue_strict_feeds(
     Lines apply by delivery and ``line_id``, however they land. Malformed ones go to ``quarantine``.
     """
     folder = JobFolder(spark, output_dir, "strict-feed-revenue", **asdict(view))
-    feeds = Book.of(partial(stream_feed, spark, tables_dir, in_order=True))
+    feeds = Book.of(partial(stream_feed, spark, tables_dir))
 
     def landed() -> Book:
         return book_records(parse_book(Book.of(partial(read_feed, spark, tables_dir)), view))
