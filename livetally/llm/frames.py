@@ -81,8 +81,9 @@ def unboxed(rows: DataFrame, *added: str) -> DataFrame:
 
 def document_key() -> Column:
     """The struct ``doc``: the id and a hash of the text. It joins even where the id is null."""
-    digest = F.xxhash64(text_or_empty())
-    return F.struct(F.col("doc_id").cast("long").alias("id"), digest.alias("digest")).alias("doc")
+    key = F.struct("doc_id", F.xxhash64(text_or_empty()))
+    # Typed as a stored table has it, the key keeps a join's partitioning for the steps after it.
+    return key.cast("struct<id long, digest long>").alias("doc")
 
 
 class Sifted(NamedTuple):
