@@ -7,7 +7,7 @@ from functools import wraps
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from livetally.llm.words import text_or_empty
@@ -16,6 +16,13 @@ from livetally.storage.scratch import scratch_dir, scratch_scope
 
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+# Spark's own batch sizes suit short rows. With whole texts they hold tens of megabytes, several
+# times over: in the reader, in the JVM's buffers and in each Python worker.
+_BATCHES_OF_TEXTS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "1m",
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+}
+
 # ``monotonically_increasing_id`` keeps the row's place in its partition in this many low bits.
 _PLACE_BITS = 33
 
@@ -23,6 +30,16 @@ _PLACE_BITS = 33
 _SIEVE_WORDS = 1 << 20
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Size the session's batches for texts, unless it has chosen for itself.
+
+    The sizes stay set, because an operator's result is computed only after it has returned.
+    """
+    for key, size in _BATCHES_OF_TEXTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, size)
+
+
 def stored(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a table in shared scratch space, and read it back.
 
@@ -30,6 +47,7 @@ def stored(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{folder or scratch_dir(spark, 'step')}/rows"
+    use_small_batches(spark)
     with unless_chosen(spark, _FREE_SHUFFLE_FILES):
         rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -10,7 +10,7 @@ and the short history of those surpluses. Each step is one Spark sum, and no rat
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,24 +25,27 @@ from livetally.llm.frames import boxed, stored, unboxed, uniform
 _TOLERANCE = 1e-3
 _MAX_STEPS = 100
 
+Rate = Callable[[Column], Column]
 
-def _rate(start: float, max_rate: float, surpluses: Sequence[np.ndarray]) -> Column:
-    """The rate that the steps so far give to a row's ``posteriors``."""
 
-    def replay(posteriors: pa.Array) -> pa.Array:
-        shares = posteriors.flatten().to_numpy()
-        rates = ahead = np.full(len(posteriors), start)
+def _rate(start: float, max_rate: float, surpluses: Sequence[np.ndarray]) -> Rate:
+    """The rate that the steps so far give to a membership."""
+
+    def replay(memberships: pa.Array) -> pa.Array:
+        shares = memberships.field("posteriors").flatten().to_numpy()
+        rates = ahead = np.full(len(memberships), start)
         for step, surplus in enumerate(surpluses):
             gradient = shares.reshape(-1, len(surplus)) @ surplus
             before, rates = rates, np.clip(ahead - gradient, 0, max_rate)
             ahead = rates + step / (step + 3) * (rates - before)
         return pa.array(rates)
 
-    return F.arrow_udf(replay, "double")("posteriors")
+    return F.arrow_udf(replay, "double")
 
 
-def _domain_tokens(members: DataFrame, rate: Column, n_classes: int) -> np.ndarray:
-    taken = members.select((rate * F.col("n_tokens")).alias("tokens"), "posteriors")
+def _domain_tokens(members: DataFrame, rate: Rate, n_classes: int) -> np.ndarray:
+    tokens = rate(F.struct("posteriors")) * F.col("n_tokens")
+    taken = members.select(tokens.alias("tokens"), "posteriors")
     sums = (f"nvl(sum(tokens * posteriors[{number}]), 0)" for number in range(n_classes))
     return np.array(taken.selectExpr(*sums).first())
 
@@ -55,24 +58,25 @@ class Mixture:
     expected: dict[str, float]
     members: DataFrame
     membership: Column
-    rate: Column
+    rate: Rate
 
     def rates(self, seed: int = 0) -> DataFrame:
         """For each row ``doc_id``, ``n_tokens``, ``posteriors``, its ``rate`` and its ``copies``.
 
         The copies are the rate, rounded up or down by a draw from the id and the ``seed``.
         """
-        return self._with_copies(self.members, seed)
+        rated = self.members.withColumn("rate", self.rate(F.struct("posteriors")))
+        return rated.withColumn("copies", _copies(seed))
 
     def resample(self, docs: DataFrame, seed: int = 0) -> DataFrame:
         """Each row as often as its ``copies``. Texts are classified anew rather than shuffled."""
-        rows = boxed(docs, "doc_id", self.membership["posteriors"].alias("posteriors"))
-        repeats = F.array_repeat(F.lit(True), F.col("copies"))
-        return unboxed(self._with_copies(rows, seed).select("row", F.explode(repeats)))
+        # Applied straight to the membership, the rate shares its Python worker.
+        rows = boxed(docs, "doc_id", self.rate(self.membership).alias("rate"))
+        return unboxed(rows.select("row", F.explode(F.array_repeat(F.lit(True), _copies(seed)))))
+
 
-    def _with_copies(self, members: DataFrame, seed: int) -> DataFrame:
-        copies = F.floor(F.col("rate") + uniform("doc_id", F.lit(seed))).cast("int")
-        return members.withColumn("rate", self.rate).withColumn("copies", copies)
+def _copies(seed: int) -> Column:
+    return F.floor(F.col("rate") + uniform("doc_id", F.lit(seed))).cast("int")
 
 
 def fit_mixture(
@@ -94,7 +98,7 @@ def fit_mixture(
     if weights.min() < 0 or not weights.any() or max_rate <= 0:
         raise ValueError("weights must not be negative or all zero, and max_rate must be positive")
     members = stored(docs.select("doc_id", membership.alias("of")).select("doc_id", "of.*"))
-    supply = _domain_tokens(members, F.lit(1.0), len(weights))
+    supply = _domain_tokens(members, lambda _: F.lit(1.0), len(weights))
     weights[supply < 1] = 0
     if not weights.any():
         weights = supply.copy()

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from livetally.llm.examples import labelled_texts
-from livetally.llm.frames import parts, stored
+from livetally.llm.frames import parts, stored, use_small_batches
 from livetally.llm.words import hash_windows, hash_words, of_each_text, scrambled
 from livetally.storage.scratch import scratch_scope
 
@@ -113,6 +113,7 @@ def score_quality(docs: DataFrame, weights: np.ndarray) -> DataFrame:
     Only the text counts, and every row is scored by itself without a shuffle. A text without words
     gets the score of the intercept, and untrained weights give every text 0.5.
     """
+    use_small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(weights)
 
     def score(text: bytes) -> float:

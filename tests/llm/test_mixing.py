@@ -15,7 +15,7 @@ from livetally.llm.queries import (
     soft_domain_mixing,
 )
 from livetally.llm.tokens import token_encoder
-from tests.llm.corpora import documents, frame, odd_documents, odd_rows
+from tests.llm.corpora import documents, frame, odd_documents, odd_rows, physical_plan
 
 
 def as_given():
@@ -83,6 +83,7 @@ def test_one_domain_or_none_leaves_odd_rows_as_they_are(spark, lang):
     docs = odd_documents(spark).withColumn("lang", F.lit(lang).cast("string"))
     mixed = language_mixture(docs).resample(docs)
     assert mixed.columns == docs.columns
+    assert physical_plan(mixed).count("ArrowEvalPython") == 1
     assert Counter(row[:2] for row in mixed.collect()) == Counter(odd_rows())
 
 
