@@ -13,7 +13,7 @@ from itertools import accumulate
 from math import isqrt
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from livetally.llm.frames import boxed, document_key, parts, ranked, stored, stores_result, unboxed
@@ -127,7 +127,7 @@ def minimax_cuts(
 
 @stores_result
 def _plan(docs: DataFrame, n_shards: int) -> DataFrame:
-    """``shard`` and first ``slot`` by ``doc``. It reads the texts once and moves none."""
+    """``shard``, first ``slot`` and ``n_rows`` by ``doc``, from one scan that moves no text."""
     text = text_or_empty()
     size = F.octet_length(text).cast("long") + RECORD_OVERHEAD
     content = F.unhex(F.md5(text))
@@ -139,7 +139,11 @@ def _plan(docs: DataFrame, n_shards: int) -> DataFrame:
     placed = ranked(placed.select("doc", "turn", "shard"), ["turn", "doc"])
     starts = placed.groupBy("shard").agg(F.min("rank").alias("start"))
     slots = placed.join(F.broadcast(starts), "shard").groupBy("doc")
-    return slots.agg(F.min("shard").alias("shard"), F.expr("min(rank - start) AS slot"))
+    return slots.agg(
+        F.min("shard").alias("shard"),
+        F.expr("min(rank - start) AS slot"),
+        F.count("*").alias("n_rows"),
+    )
 
 
 def _shard_of_rank(cuts: list[int], first: int = 0) -> str:
@@ -152,15 +156,24 @@ def _shard_of_rank(cuts: list[int], first: int = 0) -> str:
     return f"if(rank < {cuts[middle]}L, {below}, {above})"
 
 
+def _side_by_side(repeats: DataFrame) -> DataFrame:
+    """Deal the rows that share a ``doc`` onto its slots, in many tasks if they are many."""
+    told_apart = stored(repeats.withColumn("turn", F.monotonically_increasing_id()))
+    # The ranks of a document's rows are consecutive, so they leave each remainder once.
+    return ranked(told_apart, ["doc", "turn"]).withColumn("slot", F.expr("slot + rank % n_rows"))
+
+
 def shard_documents(docs: DataFrame, n_shards: int) -> DataFrame:
     """Add or replace ``shard``, from 0, and ``slot``, the row's place in it, gapless from 0.
 
     A row weighs the UTF-8 bytes of its text plus ``RECORD_OVERHEAD``. Repeated rows get slots side
     by side, and rows without an id come first. Shards stay empty only if there are too few groups.
     """
-    placed = boxed(docs, document_key()).join(_plan(docs, n_shards), "doc")
-    repeat = F.row_number().over(Window.partitionBy("doc").orderBy("slot")) - 1
-    return unboxed(placed.withColumn("slot", F.col("slot") + repeat), "shard", "slot")
+    rows, plan = boxed(docs, document_key()), _plan(docs, n_shards)
+    placed = rows.join(plan.where("n_rows = 1"), "doc")
+    if not (repeated := plan.where("n_rows > 1")).isEmpty():
+        placed = placed.union(_side_by_side(rows.join(repeated, "doc")).select(*placed.columns))
+    return unboxed(placed, "shard", "slot")
 
 
 def write_shards(docs: DataFrame, n_shards: int, path: str) -> None:

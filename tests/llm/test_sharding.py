@@ -11,6 +11,7 @@ import pytest
 from livetally.llm.queries import minimax_sharding
 from livetally.llm.sharding import minimax_cuts, shard_documents, write_shards
 from tests.llm.corpora import documents, frame, odd_documents, odd_rows, prose
+from tests.support import with_settings
 
 
 def least_capacity(sizes, n_shards) -> int:
@@ -70,6 +71,20 @@ def test_odd_rows_each_get_a_slot(spark):
     assert shard_documents(documents(spark, []), 3).isEmpty()
 
 
+def test_a_hot_row_without_an_id_is_numbered_in_many_tasks(spark):
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.files.minPartitionNum": 64,
+    }
+    docs = with_settings(spark, settings).range(9000)
+    docs = docs.selectExpr("if(id % 3 = 0, NULL, id) AS doc_id", "nvl(string(doc_id), 'x') AS text")
+    rows = shard_documents(docs, 3).selectExpr("*", "spark_partition_id() AS task").collect()
+    copies_by_task = Counter(row.task for row in rows if row.doc_id is None)
+    assert len(rows) == 9000 and copies_by_task.total() == 3000
+    assert max(copies_by_task.values()) < 1000
+    assert_gapless(rows)
+
+
 def test_written_shards_hold_the_documents_in_order(spark, tmp_path):
     docs = documents(spark, ((n, prose(n, 20)) for n in range(200)))
     write_shards(docs, 3, str(tmp_path / "shards"))
