@@ -69,9 +69,12 @@ def _junctions(links: DataFrame) -> DataFrame:
 
 
 def with_group_ids(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Add ``group_id`` to rows of ``node`` and ``first_id``: the least such id in the component."""
+    """Add to rows of ``node`` and ``first_id`` their component's ``root`` and its ``group_id``.
+
+    That is the least such id in the component, or null if it has none.
+    """
     rooted = nodes.join(connected_components(links), "node", "left")
     rooted = stored(rooted.withColumn("root", F.coalesce("root", "node")))
     groups = rooted.groupBy("root").agg(F.min("first_id").alias("least"), F.count("*").alias("n"))
     named = rooted.join(stored(groups.where("n > 1").drop("n")), "root", "left")
-    return named.select(*nodes.columns, F.coalesce("least", "first_id").alias("group_id"))
+    return named.select(*nodes.columns, "root", F.coalesce("least", "first_id").alias("group_id"))

@@ -41,7 +41,7 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     rows = stored(docs.select(document_key(), fingerprint.alias("node")))
     points = stored(rows.groupBy("node").agg(F.min("doc.id").alias("first_id")))
     groups = with_group_ids(points, close_links(points, max_distance))
-    return rows.join(stored(groups.select("node", "group_id")), "node")
+    return rows.join(stored(groups.select("node", "root", "group_id")), "node")
 
 
 def near_duplicate_groups(
@@ -63,12 +63,17 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """The documents that name their groups, with all their columns.
+    """One row of each group, that with the smallest id, with all its columns.
 
-    Of rows that agree in both id and text, one stays.
+    Where several rows share that id, or none of the group has an id, the hashes of their texts
+    decide. Of rows that agree in both id and text, any one stays.
     """
     grouped = _grouped(docs, shingle_words, max_distance)
-    marks = grouped.groupBy("doc", F.expr("doc.id <=> group_id").alias("stays")).count()
+    names_group = F.expr("doc.id <=> group_id")
+    digests = F.min("doc.digest").alias("winner"), F.max("doc.digest").alias("rival")
+    ties = stored(grouped.where(names_group).groupBy("root").agg(*digests).where("winner != rival"))
+    stays = names_group & F.expr("(doc.digest = winner) IS NOT FALSE")
+    marks = grouped.join(ties, "root", "left").groupBy("doc", stays.alias("stays")).count()
     sifted = sift(docs, stored(marks.where("NOT stays OR count > 1").drop("count")))
     staying = sifted.joined.where("stays IS NOT FALSE").dropDuplicates(["doc"])
     return unboxed(sifted.passed.unionByName(staying.drop("stays")))

@@ -18,6 +18,8 @@ from tests.llm.corpora import (
     lowered,
     odd_documents,
     odd_rows,
+    prose,
+    reworded,
     windows_of,
     words_of,
 )
@@ -73,3 +75,19 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     expected = [odd_rows()[at] for at in (0, 3, 4, 5, 6, 7, 8, 9, 11, 13, 14, 15)]
     assert kept.columns == docs.columns
     assert Counter(row[:2] for row in kept.collect()) == Counter(expected)
+
+
+def test_one_row_stays_where_ids_cannot_decide(spark):
+    def variants(seed: int) -> list[str]:
+        text = prose(seed, 4000)
+        texts = [text, text.upper(), *(reworded(text, at) for at in range(100, 4000, 500))]
+        first, *others = map(plain_simhash, texts)
+        assert 0 < max((first ^ other).bit_count() for other in others) <= 3
+        return texts
+
+    nameless, namesakes = variants(7), variants(10)
+    rows = [*((None, text) for text in nameless), *((4, text) for text in namesakes)]
+    rows += [(9, namesakes[0]), (None, prose(9, 60))]
+    kept = drop_near_duplicates(documents(spark, rows)).collect()
+    assert Counter(row.doc_id for row in kept) == {None: 2, 4: 1}
+    assert sum(row.text in nameless for row in kept) == 1
