@@ -63,7 +63,8 @@ class Mixture:
     def rates(self, seed: int = 0) -> DataFrame:
         """For each row ``doc_id``, ``n_tokens``, ``posteriors``, its ``rate`` and its ``copies``.
 
-        The copies are the rate, rounded up or down by a draw from the id and the ``seed``.
+        The copies are the rate, rounded up or down by a draw from the id and the ``seed``. Rows
+        that share an id share their draw, and so do all rows without one.
         """
         rated = self.members.withColumn("rate", self.rate(F.struct("posteriors")))
         return rated.withColumn("copies", _copies(seed))
