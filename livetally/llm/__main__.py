@@ -11,8 +11,10 @@ from livetally.session import build_session
 _QUERIES = (
     queries.quality_classifier,
     queries.host_quality_rules,
+    queries.url_verdicts,
     queries.license_scan,
     queries.simhash_near_dedup,
+    queries.fingerprint_classes,
     queries.substring_dedup,
     queries.soft_domain_mixing,
     queries.best_fit_packing,

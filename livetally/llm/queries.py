@@ -1,7 +1,8 @@
 """The corpus operators with their production settings, on a folder of tables.
 
 ``documents`` has ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``. ``labels`` marks the
-``quality`` of some documents as 0 or 1.
+``quality`` of some documents as 0 or 1. The URL filter reads ``captures``, which has ``url`` and
+``fetched_at``, and the dated entries of ``url_list``.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from livetally.llm.domain_classifier import fit_membership
+from livetally.llm.fingerprints import as_hex, fingerprint, with_neighbours
 from livetally.llm.host_rules import apply_host_rules
 from livetally.llm.license_scan import scan_licenses
 from livetally.llm.license_signatures import BASE
@@ -21,6 +23,7 @@ from livetally.llm.quality_classifier import fit_quality_weights, score_quality
 from livetally.llm.sharding import RECORD_OVERHEAD, shard_documents
 from livetally.llm.simhash_dedup import near_duplicate_groups
 from livetally.llm.substring_dedup import remove_repeated_passages
+from livetally.llm.url_filters import filter_captures
 from livetally.llm.words import text_or_empty
 from livetally.sources.files import table_path
 
@@ -129,6 +132,18 @@ def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each capture with the verdict of the URL list as it stood when the page was fetched."""
+    paths = (table_path(tables_dir, name) for name in ("captures", "url_list"))
+    return filter_captures(*map(spark.read.parquet, paths))
+
+
+def fingerprint_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's 128-bit fingerprint, how many others are close to it, and its class."""
+    prints = read_documents(spark, tables_dir).select("doc_id", fingerprint().alias("fingerprint"))
+    return with_neighbours(prints).withColumn("fingerprint", as_hex(F.col("fingerprint")))
+
+
 def substring_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document without the passages that an earlier one has, and which words were removed."""
     return remove_repeated_passages(read_documents(spark, tables_dir).select("doc_id", "text"))

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from livetally.llm.__main__ import main
 from livetally.llm.block_tables import close_fingerprints, table_masks
 from livetally.llm.fingerprints import as_hex, fingerprint, likeness, with_neighbours
 from tests.llm.corpora import components, documents, frame, odd_documents, prose, reworded
@@ -68,3 +69,12 @@ def test_odd_rows_find_their_neighbours(spark):
     assert Counter(row[:3] for row in rows) == Counter([*linked, *[(50, 1, 50)] * 2, *alone])
     assert {row[3] for row in rows if row.class_id == 0} == {"0" * 32}
     assert with_neighbours(documents(spark, []).withColumn("fingerprint", fingerprint())).isEmpty()
+
+
+def test_the_command_line_gives_copies_one_class(spark, tmp_path):
+    texts = [prose(1, 200), prose(2, 200), prose(1, 200).upper(), None]
+    documents(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    main(["fingerprint_classes", str(tmp_path), f"{tmp_path}/classes"])
+    rows = sorted(spark.read.parquet(f"{tmp_path}/classes").collect())
+    assert [(row.class_id, row.n_links) for row in rows] == [(0, 1), (1, 0), (0, 1), (3, 0)]
+    assert rows[0].fingerprint == rows[2].fingerprint and rows[3].fingerprint == "0" * 32
