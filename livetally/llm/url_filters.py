@@ -6,7 +6,7 @@ until it expires. Everything here is plain DataFrame code; no Python runs in the
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from livetally.llm.frames import boxed, stored, stores_result, unboxed
@@ -23,20 +23,34 @@ _URL = (
     r"(\[[^\]/?#]*\]|[^\s:/?#]*)(?::[0-9]*)?((?:/[^?#\s]*)?)(?:[?#\s]|$)"
 )
 
+# Each ".." takes back the segment before it, if there is one.
+_RESOLVED_SEGMENTS = """if(
+    array_contains(segments, '..'),
+    aggregate(segments, CAST(array() AS array<string>), (path, step) ->
+        if(step = '..', slice(path, 1, greatest(size(path) - 1, 0)), concat(path, array(step)))),
+    segments
+)"""
+
 _END_OF_TIME = "TIMESTAMP_NTZ '9999-12-31 00:00:00'"
 
 _TARGET_DAY = ("target", "day")
 _SAME_TARGET_DAY = dict(zip(_TARGET_DAY, _TARGET_DAY))
 
 
+def _unescaped(part: Column) -> Column:
+    """A host or segment with its percent escapes undone, if they spell text. "/" stays escaped."""
+    plain = F.try_url_decode(F.replace(part, F.lit("+"), F.lit("%2B")))
+    is_text = ~plain.contains("\N{REPLACEMENT CHARACTER}")
+    return F.when(is_text, F.replace(plain, F.lit("/"), F.lit("%2F"))).otherwise(part)
+
+
 def _with_address(rows: DataFrame, url: str) -> DataFrame:
     """Add the lower-case ``labels`` of a URL's host and the ``segments`` of its path."""
     host, path = (F.regexp_extract(url, _URL, group) for group in (1, 2))
-    labels, segments = F.split(F.lower(host), r"\."), F.split(path, "/")
-    parsed = rows.withColumns(
-        {"labels": F.array_remove(labels, ""), "segments": F.array_remove(segments, "")}
-    )
-    return parsed.where("size(labels) > 0")
+    labels = F.array_remove(F.split(F.lower(_unescaped(host)), r"\."), "")
+    segments = F.array_remove(F.transform(F.array_remove(F.split(path, "/"), ""), _unescaped), ".")
+    parsed = rows.withColumns({"labels": labels, "segments": segments}).where("size(labels) > 0")
+    return parsed.withColumn("segments", F.expr(_RESOLVED_SEGMENTS))
 
 
 def _target(n_labels: str, n_segments: str) -> str:
@@ -143,7 +157,8 @@ def filter_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     This adds or replaces its ``target``, ``category``, ``valid_from`` and ``valid_to``, the
     ``verdict`` (block, allow or unlisted), and ``kept``, which is false for a block. A capture
     without a time is judged by the list as it stands in the end, and one without a host is
-    unlisted. Repeated rows each get their verdict.
+    unlisted. Repeated rows each get their verdict. URLs and patterns are compared with their
+    percent escapes undone and their "." and ".." resolved, so that neither gets around an entry.
     """
     moment = F.coalesce(F.col("fetched_at").cast("timestamp_ntz"), F.expr(_END_OF_TIME))
     rows = boxed(captures, F.col("url").cast("string").alias("url"), moment.alias("moment"))

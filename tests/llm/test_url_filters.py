@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
+from livetally.llm.__main__ import main
 from livetally.llm.url_filters import ACTIONS, filter_captures, validity_intervals
 from tests.llm.corpora import frame
 
@@ -95,3 +96,28 @@ def test_odd_captures(spark):
     assert {row.moment for row in rows} == {"mine"}
     assert filter_captures(captures, entries.limit(0)).where("kept").count() == len(rows)
     assert filter_captures(captures.limit(0), entries).isEmpty()
+
+
+def test_other_spellings_of_an_address_get_its_verdict(spark, tmp_path):
+    blocked = ["bad.test", "a.test/private", "a.test/c++/caf%C3%A9", "a.test/%E9", "a.test/x/y"]
+    history = [*((one, "block", hour(1)) for one in blocked), ("bad.test/open", "allow", hour(1))]
+    verdicts = {
+        "bad.test/open/./page": "allow",
+        "bad.test/open/../page": "block",
+        "bad.test/open/%2e%2E/page": "block",
+        "%42ad%2Etest/": "block",
+        "a.test/%70rivate/100%/%FF": "block",
+        "a.test/../one/two/../.././private": "block",
+        "a.test/private/..": "unlisted",
+        "a.test/c%2b%2B/café": "block",
+        "a.test/c%20%20/café": "unlisted",
+        "a.test/%E9": "block",
+        "a.test/%E8": "unlisted",
+        "a.test/x%2fy": "unlisted",
+    }
+    captures = ((f"http://{address}", hour(2)) for address in verdicts)
+    frame(spark, captures, CAPTURES).write.parquet(f"{tmp_path}/captures.parquet")
+    frame(spark, history, ENTRIES).write.parquet(f"{tmp_path}/url_list.parquet")
+    main(["url_verdicts", str(tmp_path), f"{tmp_path}/judged"])
+    rows = spark.read.parquet(f"{tmp_path}/judged").collect()
+    assert {row.url.removeprefix("http://"): row.verdict for row in rows} == verdicts
