@@ -3,12 +3,15 @@
 The bits are cut into more blocks than the radius, so that two close fingerprints agree on some
 whole blocks. There is a table for each choice of those blocks, sorted by them, in which such a pair
 comes to lie in one bucket (Manku et al., "Detecting Near-Duplicates for Web Crawling", 2007).
+
+A wide radius leaves short blocks and so large buckets: a fixed share of all pairs is compared.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import combinations
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -23,15 +26,28 @@ BITS = 128
 # Unrelated fingerprints may fill a bucket to about this size before more tables are built.
 _BUCKET_LOAD = 32
 
+# Each table shuffles every fingerprint. Beyond this many, buckets may grow to fill a task instead.
+_FEW_TABLES = 128
+
 _ENTRIES_PER_TASK = 50_000
 _LINKS_AT_ONCE = 1 << 20
+_ROWS_AT_ONCE = 32
 _SMALL_TILE = 64
 
 
+def _bucket_load(n_points: int, n_bits: int) -> int:
+    """How many unrelated fingerprints share a bucket of a table that is sorted by ``n_bits``."""
+    return parts(n_points, 1 << n_bits)
+
+
 def table_masks(radius: int, n_points: int) -> np.ndarray:
     """For each table, the bits by which it is sorted, as a row of two signed 64-bit masks."""
     agreeing = 1
-    while agreeing < radius and n_points > _BUCKET_LOAD << BITS * agreeing // (radius + agreeing):
+    while agreeing < radius:
+        are_few = comb(radius + agreeing + 1, radius) <= _FEW_TABLES
+        load = _bucket_load(n_points, BITS * agreeing // (radius + agreeing))
+        if load <= (_BUCKET_LOAD if are_few else _ENTRIES_PER_TASK):
+            break
         agreeing += 1
     block_of_bit = np.arange(BITS) * (radius + agreeing) // BITS
     choices = combinations(range(radius + agreeing), agreeing)
@@ -60,11 +76,18 @@ def _close_pairs(
         close = active[are_close(active, active + gap)]
         yield close, close + gap
     for start, size in zip(starts[~is_small], sizes[~is_small]):
-        tile = np.arange(start, start + size)
-        rows, columns = tile[sides[tile] <= 0], tile[sides[tile] >= 0]
-        for some in np.array_split(rows, parts(len(rows), _SMALL_TILE)):
-            left, right = np.nonzero(are_close(some[:, None], columns) & (some[:, None] < columns))
-            yield some[left], columns[right]
+        end = start + size
+        first_column, rows_end = start + np.searchsorted(sides[start:end], [0, 1])
+        for row in range(start, rows_end, _ROWS_AT_ONCE):
+            column = max(first_column, row)
+            some = high[row : min(row + _ROWS_AT_ONCE, rows_end), None]
+            # One half of the bits rules out nearly all unrelated pairs.
+            hits = np.flatnonzero(np.bitwise_count(some ^ high[column:end]) <= radius)
+            left, right = np.divmod(hits, end - column)
+            left, right = left + row, right + column
+            close = are_close(left, right) & (left < right)
+            if close.any():
+                yield left[close], right[close]
 
 
 def _scan(entries: pa.Table, masks: np.ndarray, radius: int) -> pa.Table:
@@ -101,11 +124,14 @@ def close_fingerprints(points: DataFrame, radius: int, part_size: int = 1024) ->
     number of ``copies``. In the result, a node's ``nearby`` add up to the copies of all others that
     are close to it, and the links from ``node`` to ``root`` connect what the pairs connect.
 
-    A bucket of more than ``part_size`` fingerprints is dealt into parts, and each two of its parts
-    meet in a tile of their own. Crowds of near copies are so spread over many tasks.
+    A bucket with over ``part_size`` fingerprints more than chance puts there is dealt into parts,
+    and each two of its parts meet in a tile of their own. Crowds of near copies are so spread over
+    many tasks.
     """
     n_points = points.count()
     masks = table_masks(radius, n_points)
+    fewest_bits = int(np.bitwise_count(masks.view(np.uint64)).sum(axis=1).min())
+    part_size += _bucket_load(n_points, fewest_bits)
     keys = (
         F.xxhash64(F.col("high").bitwiseAND(high), F.col("low").bitwiseAND(low), F.lit(number))
         for number, (high, low) in enumerate(masks.tolist())

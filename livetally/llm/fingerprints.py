@@ -16,7 +16,8 @@ from livetally.llm.components import with_group_ids
 from livetally.llm.frames import boxed, stored, stores_result, unboxed
 from livetally.llm.words import hash_shingles, hash_words, of_each_text, scrambled
 
-RADIUS = 6
+# A cosine of about 0.9. Lightly edited copies lie some 12 bits apart, and unrelated texts some 64.
+RADIUS = 18
 
 # Single words would make all texts of one language look alike.
 _TERM_WORDS = 2

@@ -29,7 +29,17 @@ def test_every_close_pair_agrees_in_some_table(n_points, n_tables):
     assert not (differing[:, None] & masks).any(axis=2).all(axis=1).any()
 
 
-@pytest.mark.parametrize(("radius", "part_size"), [(6, 1024), (6, 20), (3, 50)])
+@pytest.mark.parametrize(("n_points", "n_tables"), [(10**6, 19), (10**8, 190)])
+def test_a_wide_radius_gets_more_tables_only_once_buckets_outgrow_a_task(n_points, n_tables):
+    masks, draw = table_masks(18, n_points), random.Random(0)
+    differing = as_longs(some_bits(draw, 18) for _ in range(5000))
+    assert len(masks) == n_tables
+    assert not (differing[:, None] & masks).any(axis=2).all(axis=1).any()
+
+
+@pytest.mark.parametrize(
+    ("radius", "part_size"), [(6, 1024), (6, 20), (3, 50), (18, 1024), (18, 20)]
+)
 def test_tables_count_and_connect_what_all_pairs_do(spark, radius, part_size):
     draw = random.Random(radius)
     prints = {draw.getrandbits(128) for _ in range(300)}
@@ -61,6 +71,15 @@ def test_likeness_falls_with_the_share_of_common_text(spark):
     assert np.mean(alike.collect(), axis=0) == pytest.approx([1, 0.97, 0.67, 0.5], abs=0.03)
 
 
+def test_near_copies_share_a_class_and_other_texts_do_not(spark):
+    # Made up for the test: 40 texts, and a copy of each with 3 of its 300 words replaced.
+    texts = [prose(seed, 300) for seed in range(40)]
+    texts += [reworded(text, 50, 150, 250) for text in texts]
+    docs = documents(spark, enumerate(texts)).withColumn("fingerprint", fingerprint())
+    rows = sorted(with_neighbours(docs).select("doc_id", "n_links", "class_id").collect())
+    assert rows == [(doc_id, 1, doc_id % 40) for doc_id in range(80)]
+
+
 def test_odd_rows_find_their_neighbours(spark):
     found = with_neighbours(odd_documents(spark).withColumn("fingerprint", fingerprint()))
     rows = found.select("doc_id", "n_links", "class_id", as_hex(F.col("fingerprint"))).collect()
