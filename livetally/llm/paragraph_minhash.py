@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import accumulate, chain, groupby, pairwise
 from math import ceil, log
 
 import numpy as np
@@ -42,9 +43,25 @@ def tune_bands(threshold: float, recall: float, max_hashes: int) -> tuple[int, i
     raise ValueError(f"{max_hashes} hashes cannot reach a recall of {recall} at {threshold}")
 
 
+def _spans(line_lengths: list[int], min_words: int) -> Iterator[tuple[int, int]]:
+    """In words: each long line, each run of short lines, and a run's parts between blank lines."""
+    lines = pairwise(accumulate(line_lengths, initial=0))
+    for is_long, run in groupby(lines, lambda line: line[1] - line[0] >= min_words):
+        if is_long:
+            yield from run
+        else:
+            run = list(run)
+            edges = [run[0][0], *(start for start, end in run if start == end), run[-1][1]]
+            yield from dict.fromkeys([(edges[0], edges[-1]), *pairwise(edges)])
+
+
 @dataclass(frozen=True)
 class Likeness:
-    """When two passages count as the same. A paragraph is a line of at least ``min_words``."""
+    """When two passages count as the same.
+
+    A paragraph has at least ``min_words``. It is one line, or a whole run of shorter lines, or a
+    part of such a run that blank lines set off, as in hard-wrapped text.
+    """
 
     min_words: int = 50
     shingle_words: int = 5
@@ -54,13 +71,13 @@ class Likeness:
 
     def paragraphs(self, text: bytes) -> Iterator[tuple[int, int, int, list[bytes]]]:
         """Each paragraph's node, its span in words of the text, and its words."""
-        start = 0
-        for line in text.lower().split(b"\n"):
-            words = line.split()
-            if len(words) >= self.min_words:
+        lines = [line.split() for line in text.lower().split(b"\n")]
+        all_words = list(chain.from_iterable(lines))
+        for start, end in _spans(list(map(len, lines)), self.min_words):
+            if end - start >= self.min_words:
+                words = all_words[start:end]
                 node = xxhash.xxh3_64_intdigest(b" ".join(words)) - (1 << 63)
-                yield node, start, start + len(words), words
-            start += len(words)
+                yield node, start, end, words
 
     def shingles(self, words: list[bytes]) -> np.ndarray:
         return hash_shingles(hash_words(words), self.shingle_words)

@@ -1,8 +1,10 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter, defaultdict
 from itertools import combinations
+from textwrap import fill
 
 import pytest
 from pyspark.sql import functions as F
@@ -30,6 +32,15 @@ def are_alike(one: set, other: set) -> bool:
     return 5 * common >= 4 * (len(one) + len(other) - common)
 
 
+def paragraph_places(text: str) -> list[range]:
+    """Long lines, and the short ones between them, with and without blank lines as borders."""
+    lengths = [len(words_of(line)) for line in text.split("\n")]
+    kinds = "".join("L" if length >= 50 else "s" if length else " " for length in lengths)
+    found = (match.span() for form in ("L", "[s ]+", "s+") for match in re.finditer(form, kinds))
+    places = {range(sum(lengths[:first]), sum(lengths[:last])) for first, last in found}
+    return [place for place in places if len(place) >= 50]
+
+
 def words_to_remove(texts: dict[int, str]) -> dict[int, set[int]]:
     """By remembering every window, and comparing all paragraphs that have a shingle in common."""
     removed, first_holder = defaultdict(set), {}
@@ -38,13 +49,11 @@ def words_to_remove(texts: dict[int, str]) -> dict[int, set[int]]:
         for at, window in enumerate(windows_of(words_of(lowered(text)), 50)):
             if first_holder.setdefault(window, doc_id) != doc_id:
                 removed[doc_id].update(range(at, at + 50))
-        start = 0
-        for words in map(words_of, lowered(text).split("\n")):
-            if len(words) >= 50:
-                for shingle in (shingles := set(windows_of(words, 5))):
-                    holders[shingle].append(len(paragraphs))
-                paragraphs.append((doc_id, range(start, start + len(words)), shingles))
-            start += len(words)
+        words = words_of(lowered(text))
+        for place in paragraph_places(text):
+            for shingle in (shingles := set(windows_of(words[place.start : place.stop], 5))):
+                holders[shingle].append(len(paragraphs))
+            paragraphs.append((doc_id, place, shingles))
     pairs = {pair for sharing in holders.values() for pair in combinations(sharing, 2)}
     links = (pair for pair in pairs if are_alike(*(paragraphs[n][2] for n in pair)))
     for number, first in components(range(len(paragraphs)), links).items():
@@ -138,11 +147,13 @@ def test_sample_and_planted_passages_equal_brute_force(spark, sample_texts):
         f"title\n{reworded(paragraph, 35)}\nfooter",
         reworded(paragraph, 35, 50),
         reworded(paragraph, 10, 25, 40, 55),
+        f"{prose(5, 30)} just {passage.rpartition(' ')[0]} here {prose(6, 30)}",
     ]
     texts = sample_texts | dict(enumerate(planted, start=5000))
     rows = sorted(remove_repeated_passages(documents(spark, texts.items())).collect())
-    assert [row.text for row in rows[-7:]] == [
-        *(planted[0], "before\nafter", planted[2], planted[3], "title\nfooter", "", planted[6])
+    # The third is like the second as a whole. The last has the same 49 words, too few for a run.
+    assert [row.text for row in rows[-8:]] == [
+        *(planted[0], "before\nafter", "", planted[3], "title\nfooter", "", *planted[6:])
     ]
     expected = words_to_remove(texts)
     assert [row.doc_id for row in rows] == sorted(texts)
@@ -153,6 +164,30 @@ def test_sample_and_planted_passages_equal_brute_force(spark, sample_texts):
         assert row.n_removed_words == len(gone) and (gone or row.text == texts[row.doc_id])
 
 
+def test_edited_passages_of_short_lines_go_and_lone_footers_stay(spark):
+    # Made up for the test. The edits leave no 50 words in a row unchanged.
+    one, two, three, four = (prose(seed, 96) for seed in range(4))
+    footer, before, after = prose(4, 20), fill(prose(5, 80)), fill(prose(6, 80))
+    kept = [
+        fill(one),
+        two,
+        fill(three).replace("\n", "\n\n"),
+        f"{fill(prose(7, 80))}\n\n{fill(four)}\n\n{footer}",
+        f"{prose(8, 80)}\n{footer}",
+        fill(reworded(one, 20, 40, 60, 80)),
+    ]
+    cut = {
+        fill(reworded(one, 48), 40): "",
+        fill(reworded(two, 48)): "",
+        fill(reworded(three, 48)).replace("\n", "\n\n"): "",
+        f"{before}\n\n{fill(reworded(four, 48))}\n\n{after}\n\n{footer}": (
+            f"{before}\n{after}\n\n{footer}"
+        ),
+    }
+    rows = sorted(remove_repeated_passages(documents(spark, enumerate([*kept, *cut]))).collect())
+    assert [row.text for row in rows] == [*kept, *cut.values()]
+
+
 def test_odd_rows_are_cut_only_against_other_ids(spark):
     rows = remove_repeated_passages(odd_documents(spark)).collect()
     expected = odd_rows()
